@@ -96,6 +96,14 @@ def restate_flows(storage: Storage) -> DataFrame:
     return merged.where("weight <> old_weight").selectExpr(*FLOW, "old_weight", "weight AS new_weight")
 
 
+def apply_moves(storage: Storage, updates: DataFrame) -> DataFrame:
+    """Merge a batch of updates and restate the flows, which are stored first if they never were."""
+    if not MoveTables(storage).flows.versions():
+        store_flows(storage)
+    merge_updates(storage, updates)
+    return restate_flows(storage)
+
+
 def _corrections(shipments: DataFrame, compared: DataFrame) -> DataFrame:
     """Signed changes to the count and weight of flows, given each location's old and new region."""
     both_regions = save(compared.selectExpr("location_code", "struct(old_region AS old, new_region AS new) AS region_code"))
@@ -126,6 +134,4 @@ def location_region_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_flows_after_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the region flows, apply the location updates, correct the flows and show what changed."""
     storage = Storage.scratch(spark, data_dir)
-    store_flows(storage)
-    merge_updates(storage, storage.read("location_updates"))
-    return restate_flows(storage)
+    return apply_moves(storage, storage.read("location_updates"))

@@ -7,7 +7,7 @@ from freightflow.operators.lanes import LANE, WEIGHTS
 from freightflow.operators.routing import FLOW, read_routed
 
 
-def read_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lanes of the shipments and locations in a folder of tables."""
     return lanes.total_lanes(read_routed(spark, data_dir)).select(*LANE, *WEIGHTS)
 
@@ -25,7 +25,7 @@ def orient_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lane_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of both directions between each pair of regions, side by side."""
-    return read_lanes(spark, data_dir).selectExpr("*", "region_a = region_b AS is_intra")
+    return _read_lanes(spark, data_dir).selectExpr("*", "region_a = region_b AS is_intra")
 
 
 def preview_lanes(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
@@ -35,44 +35,44 @@ def preview_lanes(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
 
 def inter_region_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lanes between two different regions."""
-    return lanes.between_regions(read_lanes(spark, data_dir))
+    return lanes.between_regions(_read_lanes(spark, data_dir))
 
 
 def unbalanced_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lane on which one direction falls short of the other by 33% or more."""
-    return lanes.unbalanced(read_lanes(spark, data_dir))
+    return lanes.unbalanced(_read_lanes(spark, data_dir))
 
 
 def top_unbalanced_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 60 unbalanced lanes with the largest gap: where the most capacity travels back empty."""
-    return lanes.most_unbalanced(read_lanes(spark, data_dir))
+    return lanes.most_unbalanced(_read_lanes(spark, data_dir))
 
 
 def volume_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lightest and heaviest lane totals, and the marks for High and Low between them."""
-    return lanes.thresholds(read_lanes(spark, data_dir))
+    return lanes.thresholds(_read_lanes(spark, data_dir))
 
 
 def lanes_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lanes between regions ranked by weight and marked High, Middle or Low."""
-    return lanes.ranked_by_volume(read_lanes(spark, data_dir))
+    return lanes.ranked_by_volume(_read_lanes(spark, data_dir))
 
 
 def high_volume_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The High list: the lanes in the top 37% of the range of totals, heaviest first."""
-    return lanes.ranked_in_band(read_lanes(spark, data_dir), "High")
+    return lanes.ranked_in_band(_read_lanes(spark, data_dir), "High")
 
 
 def low_volume_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Low list: the lanes in the bottom 1.6% of the range of totals, heaviest first."""
-    return lanes.ranked_in_band(read_lanes(spark, data_dir), "Low")
+    return lanes.ranked_in_band(_read_lanes(spark, data_dir), "Low")
 
 
 def intra_region_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Hidden list: regions ranked by the freight that stays inside them."""
-    return lanes.inside_regions(read_lanes(spark, data_dir))
+    return lanes.inside_regions(_read_lanes(spark, data_dir))
 
 
 def lane_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Unbalanced, High, Low and Hidden lists of the network in one table."""
-    return lanes.report_lists(read_lanes(spark, data_dir))
+    return lanes.report_lists(_read_lanes(spark, data_dir))

@@ -50,11 +50,18 @@ class ReportFolder:
         """Store a result of any size and columns as Parquet, failing if the serial is in use."""
         with files.staging_folder(self.spark, self.path) as staging:
             rows.write.parquet(f"{staging}/table")
-            files.publish(self.spark, staging, f"{self.path}/{PREFIX}{checked_serial(serial)}")
+            files.publish(self.spark, staging, self._folder(serial))
+
+    def has_table(self, serial: str) -> bool:
+        """Whether the result was stored by ``write_table``."""
+        return files.exists(self.spark, f"{self._folder(serial)}/table")
 
     def read_table(self, serial: str) -> DataFrame:
         """A result stored by ``write_table``."""
-        return self.spark.read.parquet(f"{self.path}/{PREFIX}{checked_serial(serial)}/table")
+        return self.spark.read.parquet(f"{self._folder(serial)}/table")
+
+    def _folder(self, serial: str) -> str:
+        return f"{self.path}/{PREFIX}{checked_serial(serial)}"
 
 
 def body_lines(result_files: DataFrame) -> DataFrame:
