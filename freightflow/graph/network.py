@@ -89,8 +89,8 @@ class OutEdges:
 def spread_minimum(edges: OutEdges, labels: DataFrame, offer: Column, within: Sequence[str] = ()) -> Saved:
     """Pass labels along the edges until every ``node`` holds the least ``label`` that can reach it.
 
-    ``offer`` is what an edge makes of its source's label. Only nodes whose label just improved make
-    offers. ``within`` names columns of ``labels`` that keep several searches apart.
+    ``offer`` is what an edge makes of its source's label, or null for nothing. Only nodes whose label
+    just improved make offers. ``within`` names columns of ``labels`` that keep several searches apart.
     """
     state = save(labels.withColumn("is_fresh", F.lit(True)), n_fresh=F.count_if("is_fresh"))
     improved = F.expr("min(label) IS DISTINCT FROM min(if(is_fresh IS NULL, NULL, label)) AS is_fresh")
@@ -100,7 +100,7 @@ def spread_minimum(edges: OutEdges, labels: DataFrame, offer: Column, within: Se
             offers.select(*within, F.col("dst").alias("node"), offer.alias("label")), allowMissingColumns=True
         )
         best = candidates.groupBy(*within, "node").agg(F.expr("min(label) AS label"), improved)
-        state = save(best, n_fresh=F.count_if("is_fresh"))
+        state = save(best.where("label IS NOT NULL"), n_fresh=F.count_if("is_fresh"))
     return state.select(*within, "node", "label")
 
 

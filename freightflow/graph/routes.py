@@ -1,6 +1,6 @@
 """Fastest routes with transfers, from the busiest location and between all regions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.graph.network import Graph, OutEdges, spread_minimum
@@ -23,7 +23,7 @@ def routes_from_hub(shipments: DataFrame) -> DataFrame:
     start = graph.nodes.frame.where(F.col("location_code") == F.lit(hub and hub["origin"])).selectExpr(
         "node", "struct(0L AS days, 0L AS n_legs, bigint(NULL) AS previous) AS label"
     )
-    onward = F.expr("struct(label.days + days AS days, label.n_legs + 1 AS n_legs, src AS previous)")
+    onward = _one_leg_further("days", "src AS previous")
     best = spread_minimum(OutEdges(graph.edges.where("days IS NOT NULL")), start, onward).frame
     named = graph.with_codes(best.select("node", "label.*"), node="location_code", previous="previous_stop")
     return named.select("location_code", "days", "n_legs", "previous_stop")
@@ -42,13 +42,17 @@ def routes_between_regions(legs: DataFrame) -> DataFrame:
     starts = edges.edges.frame.select("src").distinct().selectExpr(
         "src AS origin_region", "src AS node", "struct(0L AS days, 0L AS n_legs, array(src) AS stops) AS label"
     )
-    onward = F.expr(
-        "struct(label.days + direct_days AS days, label.n_legs + 1 AS n_legs, concat(label.stops, array(dst)) AS stops)"
-    )
+    onward = _one_leg_further("direct_days", "concat(label.stops, array(dst)) AS stops")
     best = spread_minimum(edges, starts, onward, within=["origin_region"]).frame
     return best.where("node <> origin_region").selectExpr("origin_region", "node AS destination_region", "label.*")
 
 
+def _one_leg_further(leg_days: str, trail: str) -> Column:
+    """A route's label after one more leg. A route whose days exceed 64 bits is not followed."""
+    days = f"try_add(label.days, {leg_days})"
+    return F.expr(f"if({days} IS NULL, NULL, struct({days} AS days, label.n_legs + 1 AS n_legs, {trail}))")
+
+
 def fastest_routes_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast freight can get from the busiest origin to every location."""
     return routes_from_hub(read_table(spark, data_dir, "shipments"))

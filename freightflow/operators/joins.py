@@ -19,20 +19,24 @@ class HotKeys:
     """The keys too frequent for one task, each with the number of slices to cut its rows into."""
 
     keys: Sequence[str]
-    slices: Saved
+    slices: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], n_slices: int | None = None) -> "HotKeys":
-        """Find the keys that hold more than one of ``n_slices`` equal parts of ``rows``.
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Find the keys that fill more than one slice, a slice being an eighth of a shuffle partition.
 
-        There are fewer than ``n_slices`` of them, which bounds the broadcasts below. The sample only
+        There are fewer such keys than slices, which bounds the broadcasts below. The sample only
         decides how work is spread, never which rows are joined.
         """
-        n_slices = n_slices or SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
-        counts = save(sample.groupBy(F.struct(*keys).alias("_hot_key")).count(), total=F.sum("count"))
-        slices = F.ceil(F.col("count") * n_slices / (counts.measures["total"] or 1))
-        return cls(keys, save(counts.frame.select("_hot_key", slices.alias("_slices")).where("_slices > 1")))
+        counted = sample.groupBy(F.struct(*keys).alias("_hot_key")).count()
+        counts = save(counted, total=F.sum("count"), largest=F.max("count"))
+        n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        per_slice = max(1.0, (counts.measures["total"] or 0) / n_slices)
+        if (counts.measures["largest"] or 0) <= per_slice:
+            return cls(keys, None)
+        slices = counts.frame.select("_hot_key", F.ceil(F.col("count") / per_slice).alias("_slices"))
+        return cls(keys, slices.where("_slices > 1"))
 
     def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add the salt of one slice to each row. It is a hash, so a retried task picks the same one."""
@@ -45,7 +49,9 @@ class HotKeys:
         return self._with_slices(rows).withColumn(SALT, salts).drop("_slices")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(self.slices.frame), F.struct(*self.keys) == F.col("_hot_key"), "left")
+        if self.slices is None:
+            return rows.withColumn("_slices", F.lit(1))
+        joined = rows.join(F.broadcast(self.slices), F.struct(*self.keys) == F.col("_hot_key"), "left")
         return joined.drop("_hot_key").fillna({"_slices": 1})
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freightflow.functions.balance import STANDARD_RULES, LaneRules
 from freightflow.functions.dates import booking_date, week_start
 from freightflow.functions.packages import clean_requirements
+from freightflow.operators.joins import join_lookup
 from freightflow.operators.lanes import LANE, WEIGHTS, most_unbalanced, total_flows, total_lanes, unbalanced
 from freightflow.operators.ordering import first_ranked
 from freightflow.operators.routing import FLOW, read_routed
@@ -18,13 +19,11 @@ HEAVIER_DIRECTION = (
 
 
 def main_senders(routed: DataFrame, n_senders: int = 3, rules: LaneRules = STANDARD_RULES) -> DataFrame:
-    """For each lane of the Unbalanced list, the origins that send most in its heavier direction.
-
-    The shipments are read twice, so that only those on the listed lanes are ever shuffled by origin.
-    """
-    listed = most_unbalanced(total_lanes(routed), rules=rules)
+    """For each lane of the Unbalanced list, the origins that send most in its heavier direction."""
+    by_origin = save(total_flows(routed, by=["origin"]).drop("n_shipments")).frame
+    listed = most_unbalanced(total_lanes(by_origin), rules=rules)
     heavier = save(listed.selectExpr(*LANE, *HEAVIER_DIRECTION, "greatest(weight_ab, weight_ba) AS heavier"))
-    senders = total_flows(routed.join(heavier.for_join, list(FLOW)), by=[*LANE, "heavier", "origin"])
+    senders = join_lookup(by_origin, heavier, FLOW, spread_by=["origin"])
     ranked = first_ranked(senders, n_senders, order=[F.desc("weight"), "origin"], within=LANE)
     return ranked.selectExpr(*LANE, "rank", "origin", "weight", "weight / heavier AS share")
 

@@ -140,7 +140,7 @@ class KeyedTable(StoredTable):
         reader = self.spark.read.schema(f"{self.schema}, {VERSION} bigint, {IS_KEY} boolean")
         rows = reader.parquet(*folders).where(f"{IS_KEY} IS NOT TRUE")
         if len(folders) > 1:
-            latest = reader.parquet(*folders[1:]).groupBy(*self.key).agg(F.max(VERSION).alias("_latest"))
+            latest = save(reader.parquet(*folders[1:]).groupBy(*self.key).agg(F.max(VERSION).alias("_latest"))).for_join
             outdated = same_key(rows, latest, self.key) & (rows[VERSION] < latest["_latest"])
             rows = rows.join(latest, outdated, "left_anti")
         return rows.drop(VERSION, IS_KEY)

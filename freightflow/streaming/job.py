@@ -38,7 +38,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one micro-batch of the transformed stream."""
+        """Bring the stored tables up to date with one micro-batch of the transformed stream.
+
+        Spark only advances its state while a batch is read. A job with such state must therefore
+        ``save`` the batch, even a repeated one that is not written again.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:

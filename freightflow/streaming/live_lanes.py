@@ -56,7 +56,7 @@ class HourlyWeight(StreamJob):
         return hours.selectExpr("origin_region", "window.start AS hour_start", "n_shipments", "weight")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(batch, batch_id)
+        self.hours.upsert(save(batch).frame, batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.operators.updates import applicable, latest_update
+from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
 from freightflow.streaming.job import StreamJob
 
@@ -26,7 +27,7 @@ class LocationLookup(StreamJob):
         return latest.select("location_code", "latest.region_code", "latest.changed_at", "n_updates")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.lookup.upsert(batch, batch_id)
+        self.lookup.upsert(save(batch).frame, batch_id)
 
     def result(self) -> DataFrame:
         return self.lookup.read()

@@ -5,33 +5,30 @@ from contextlib import ExitStack
 
 import pytest
 
-from freightflow.operators.ordering import SINGLE_BLOCK_ROWS
 from freightflow.session import build_session, setting
 from freightflow.sources.storage import Storage
-from tests.helpers import write_tables
+from tests.helpers import AS_IF_LARGE, write_tables
 from tests.odd_tables import odd_tables
 
-# Settings under which small tables take the paths meant for large ones: salted shuffles and ranking in blocks.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    SINGLE_BLOCK_ROWS: "0",
+# These only cut the fixed cost of running very many tiny queries.
+QUICK_START = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session tuned for many tiny queries. Its zone has daylight saving time, which no result may depend on."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        },
-    )
+    """A local session in a zone with daylight saving time, which no result may depend on."""
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
+    session = build_session("local[*]", {**settings, **QUICK_START})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import freightflow
+from freightflow.operators.ordering import SINGLE_BLOCK_ROWS
 from freightflow.sources import files
 from freightflow.sql_statements import with_shared_steps
 
@@ -58,6 +59,13 @@ ARROW_TYPES = {
 
 NOON = datetime(2024, 2, 5, 12)
 
+# Settings under which small tables take the paths meant for large ones: salted shuffles and ranking in blocks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    SINGLE_BLOCK_ROWS: "0",
+}
+
 
 def write_tables(folder: Path, **rows) -> str:
     """Write every input table, from the given tuples or empty."""
@@ -114,15 +122,17 @@ def select(data_dir: str, sql: str):
     return in_order(database(data_dir).execute(with_shared_steps(sql)).fetchall())
 
 
-def assert_same_result(frame, data_dir: str, statement: str) -> None:
-    """Compare columns and rows with those of a complete statement. Only floats may differ, by rounding."""
+def stated_result(data_dir: str, statement: str):
+    """The columns and sorted rows of a complete statement. Floats compare equal up to rounding."""
     cursor = database(data_dir).execute(statement)
-    assert frame.columns == [column[0] for column in cursor.description]
-    expected = [
+    return [column[0] for column in cursor.description], [
         tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
         for row in in_order(cursor.fetchall())
     ]
-    assert rows(frame) == expected
+
+
+def assert_same_result(frame, data_dir: str, statement: str) -> None:
+    assert (frame.columns, rows(frame)) == stated_result(data_dir, statement)
 
 
 @cache
