@@ -9,7 +9,17 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame
 
 from freightflow.errors import FreightflowError, NotFoundError
-from freightflow.jobs import analyses, daily_lanes, examples, export, housekeeping, ingest, lane_reports, moves, summaries
+from freightflow.jobs import (
+    analyses,
+    daily_lanes,
+    examples,
+    export,
+    housekeeping,
+    ingest,
+    lane_reports,
+    moves,
+    summaries,
+)
 from freightflow.operators.generate import DEFAULT_SEED
 from freightflow.session import build_session
 from freightflow.sources.datasets import N_SHARDS
@@ -40,7 +50,9 @@ def summarize_pending(storage: Storage, args: Namespace) -> DataFrame:
 
 def lanes(storage: Storage, args: Namespace) -> DataFrame:
     """Store the lane report of one uploaded dataset or of all."""
-    return lane_reports.store_lane_reports(storage, args.serial, args.strict).orderBy("dataset_serial", "section", "rank")
+    return lane_reports.store_lane_reports(storage, args.serial, args.strict).orderBy(
+        "dataset_serial", "section", "rank"
+    )
 
 
 def load(storage: Storage, args: Namespace) -> None:

@@ -32,7 +32,9 @@ def first_return_loads(routed: DataFrame, max_wait: timedelta = MAX_WAIT) -> Dat
     )
     matched = join_as_of(arrivals, loads, on=FLOW, time="due_at", row_id="shipment_id", direction="forward")
     in_time = F.when(F.col("event.due_at") <= F.col("due_at") + max_wait, F.col("event"))
-    return matched.withColumn("event", in_time).select("shipment_id", "due_at", "event.return_id", "event.return_weight")
+    return matched.withColumn("event", in_time).select(
+        "shipment_id", "due_at", "event.return_id", "event.return_weight"
+    )
 
 
 def backhaul_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

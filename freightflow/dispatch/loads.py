@@ -19,6 +19,7 @@ from freightflow.operators.daily import REGION_DAY
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.ordering import with_rank
 from freightflow.operators.routing import read_routed
+from freightflow.session import shuffle_partitions
 from freightflow.sources.scratch import save
 
 VEHICLE_CAPACITY = 250
@@ -68,11 +69,15 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[
 def assign_loads(routed: DataFrame, capacity: int = VEHICLE_CAPACITY) -> DataFrame:
     """Each shipment's ``load_no`` within its region and date. One heavier than ``capacity`` travels alone."""
     size = F.least("weight", F.lit(capacity + 1)).alias("size")
-    shipments = save(routed.where("booked_at IS NOT NULL").select("shipment_id", "origin_region", booking_date(), "weight", size))
+    shipments = save(
+        routed.where("booked_at IS NOT NULL").select("shipment_id", "origin_region", booking_date(), "weight", size)
+    )
     same_size = [*REGION_DAY, "size"]
+    # Histograms are small but slow to pack, so their partitions must not be coalesced by size.
     histograms = (
         shipments.frame.groupBy(*same_size)
         .count()
+        .repartition(shuffle_partitions(routed.sparkSession), *REGION_DAY)
         .groupBy(*REGION_DAY)
         .agg(F.expr("map_from_entries(collect_list(struct(size, count))) AS histogram"))
     )

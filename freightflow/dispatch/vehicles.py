@@ -30,7 +30,9 @@ def plan_vehicles(shipments: DataFrame, lookup: Saved, capacity: int = VEHICLE_C
     loaded = save(flows.selectExpr(*FLOW, f"(weight - 1) DIV {capacity} + 1 AS n_vehicles", "weight")).frame
     routes = routes_between_regions(_roads(loaded, usual_days(shipments, lookup)))
     empty = reposition(_arrivals_less_departures(loaded), routes.select(*FLOW, "days"))
-    moves = loaded.selectExpr("'loaded' AS kind", "*").unionByName(empty.selectExpr("'empty' AS kind", "*", "0L AS weight"))
+    moves = loaded.selectExpr("'loaded' AS kind", "*").unionByName(
+        empty.selectExpr("'empty' AS kind", "*", "0L AS weight")
+    )
     return moves.join(routes, list(FLOW)).selectExpr(
         "kind", *FLOW, "array_join(stops, ' > ') AS stops", "days", "n_vehicles", "weight", "double(n_vehicles) * days AS vehicle_days"
     )

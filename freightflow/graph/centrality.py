@@ -1,4 +1,12 @@
-"""How central each location is: PageRank over the weight that moves between locations."""
+"""How central each location is: PageRank over the weight that moves between locations.
+
+Every node starts with the same *base* amount *pending*. In a step, a node adds what is pending to its
+score and passes a damped share of it along its edges. Nodes with next to nothing pending sit out, so
+the later steps only touch the few that have not settled.
+
+If no node has more than a share ``e`` of the base pending, every score is within ``e`` of its limit,
+and scaling the scores to a sum of 1 leaves them within ``2e / (1 - e)`` of the exact PageRank.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,46 +21,54 @@ STEPS_PER_CHECKPOINT = 5
 
 
 def pagerank(shipments: DataFrame, damping: float = 0.85, max_error: float = 0.01) -> DataFrame:
-    """Each location's ``score``. Scores sum to 1, and each is within the relative ``max_error`` of exact.
-
-    A step gives each node a common base plus the damped scores of its senders. Once no score changes by
-    more than a share ``e`` of that base, every score is within ``e`` of the solution for that base, and
-    scaling the scores to sum 1 leaves them within ``2e / (1 - e)``.
-    """
+    """Each location's ``score``. Scores sum to 1, and each is within the relative ``max_error`` of exact."""
     graph = Graph.of(loaded_legs(shipments))
-    n_nodes = graph.nodes.n_rows
-    edges = OutEdges(_with_shares(graph))
-    scores = graph.nodes.select("node", "1D AS score")
-    total, base = 1.0, 1 - damping
-    while n_nodes:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            step = _step(edges, scores, base, damping)
-            scores = Saved(step.select("node", "score"), n_nodes, scores.n_bytes)
-        saved = save(step, total=F.sum("score"), stuck=F.expr("sum(score * is_dead_end)"), change=F.expr("max(abs(score - previous))"))
-        scores, total = saved.select("node", "score"), saved.measures["total"]
-        if saved.measures["change"] <= base * max_error / (2 + max_error):
-            break
-        # What is not passed along edges, dead ends included, is shared equally. This keeps the total steady.
-        base = ((1 - damping) * total + damping * saved.measures["stuck"]) / n_nodes
-    scaled = scores.frame.select("node", (F.col("score") / total).alias("score"))
+    edges = OutEdges(_damped_shares(graph, damping))
+    tolerance = max_error / (2 + max_error)
+    state = graph.nodes.frame.selectExpr("node", "0D AS score", "1D AS pending")
+    base = most_pending = total = 1.0
+    while graph.nodes.n_rows and most_pending > tolerance * base:
+        saved = save(
+            _advance(edges, state, graph.nodes.n_rows, negligible=tolerance * base / 2),
+            total=F.sum("score"),
+            mean=F.avg("pending"),
+            extremes=F.array(F.min("pending"), F.max("pending")),
+        )
+        # Scaling removes the base anyway, so what is pending on average can be taken out of it at once.
+        total, mean = saved.measures["total"], saved.measures["mean"]
+        base -= mean
+        state = saved.frame.withColumn("pending", F.col("pending") - mean)
+        most_pending = max(abs(extreme - mean) for extreme in saved.measures["extremes"])
+    scaled = state.select("node", (F.col("score") / total).alias("score"))
     return graph.with_codes(scaled, node="location_code").select("location_code", "score")
 
 
-def _with_shares(graph: Graph) -> DataFrame:
-    """Each edge's ``share`` of what its source sends, plus a loop without share that keeps each node's row."""
+def _damped_shares(graph: Graph, damping: float) -> DataFrame:
+    """Each edge's ``share`` of what its source passes on, plus a loop through which a node keeps its row."""
     edges = save(graph.edges).frame
-    at_each_end = edges.selectExpr("stack(2, src, weight, dst, 0L) AS (src, weight)")
-    sent = save(at_each_end.groupBy("src").agg(F.expr("sum(weight) AS sent")))
-    shares = join_lookup(edges, sent, ["src"], spread_by=["dst"]).selectExpr("src", "dst", "weight / sent AS share", "0 AS is_dead_end")
-    return shares.unionByName(sent.frame.selectExpr("src", "src AS dst", "0D AS share", "int(sent = 0) AS is_dead_end"))
-
-
-def _step(edges: OutEdges, scores: Saved, base: float, damping: float) -> DataFrame:
-    return edges.join(scores).groupBy(F.expr("dst AS node")).agg(
-        F.expr(f"{base!r}D + {damping!r}D * sum(score * share) AS score"),
-        F.expr("max(if(src = dst, score, 0)) AS previous"),
-        F.expr("max(is_dead_end) AS is_dead_end"),
-    )
+    sent = save(edges.groupBy("src").agg(F.expr("sum(weight) AS sent")))
+    shares = join_lookup(edges, sent, ["src"], spread_by=["dst"])
+    loops = graph.nodes.frame.selectExpr("node AS src", "node AS dst", "0D AS share")
+    return loops.union(shares.select("src", "dst", damping * F.col("weight") / F.col("sent")))
+
+
+def _advance(edges: OutEdges, state: DataFrame, n_nodes: int, negligible: float) -> DataFrame:
+    """The state some steps later. Only the nodes that are unsettled, or get reached, take part in them."""
+    is_unsettled = F.abs("pending") > negligible
+    is_loop = F.col("src") == F.col("dst")
+    passed_on = F.when(is_unsettled, F.col("pending")).otherwise(0.0)
+    effects = [
+        F.col("dst").alias("node"),
+        F.when(is_loop, F.col("score") + passed_on).otherwise(0.0).alias("score"),
+        F.when(is_loop, F.col("pending") - passed_on).otherwise(passed_on * F.col("share")).alias("pending"),
+    ]
+    matters, sums = is_unsettled | is_loop, [F.sum(name).alias(name) for name in ("score", "pending")]
+
+    touched = state.where(is_unsettled)
+    for _ in range(STEPS_PER_CHECKPOINT):
+        received = edges.join(Saved(touched, n_nodes)).where(matters).select(effects)
+        touched = received.groupBy("node").agg(*sums)
+    return state.where(~is_unsettled).unionByName(received).groupBy("node").agg(*sums)
 
 
 def location_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightflow.functions.balance import lane_total
-from freightflow.graph.network import EDGE, Graph, OutEdges, both_ways, contract, find_roots, named_groups, numbered, spread_minimum
+from freightflow.graph.network import (
+    EDGE,
+    Graph,
+    OutEdges,
+    both_ways,
+    contract,
+    find_roots,
+    named_groups,
+    numbered,
+    spread_minimum,
+)
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.lanes import LOCATION_LANE, location_lanes
 from freightflow.operators.routing import ENDS
@@ -58,7 +68,9 @@ def circulating_groups(shipments: DataFrame) -> DataFrame:
         reached = _reached_both_ways(edges.frame, passable, attempt)
         finished = reached.frame.where("forward = backward")
         leaders = save(finished.where("forward = priority").selectExpr("forward", "node AS group"))
-        groups = groups.unionByName(join_lookup(finished, leaders, ["forward"], spread_by=["node"]).select("node", "group"))
+        groups = groups.unionByName(
+            join_lookup(finished, leaders, ["forward"], spread_by=["node"]).select("node", "group")
+        )
         unfinished = reached.where("forward <> backward").select("node", "struct(forward, backward) AS class")
         edges = save_as_table(_within_classes(edges.frame, unfinished))
     return named_groups(graph, groups, "group_code")
@@ -78,7 +90,9 @@ def _within_classes(edges: DataFrame, classes: Saved) -> DataFrame:
     """The edges whose two ends are listed in ``classes`` with the same ``class``."""
     kept = edges
     for end in EDGE:
-        kept = join_lookup(kept, classes.select(f"node AS {end}", f"class AS {end}_class"), [end], spread_by=EDGE, keys_like=edges)
+        kept = join_lookup(
+            kept, classes.select(f"node AS {end}", f"class AS {end}_class"), [end], spread_by=EDGE, keys_like=edges
+        )
     return kept.where("src_class = dst_class").select(*EDGE)
 
 
@@ -91,9 +105,13 @@ def _reached_both_ways(edges: DataFrame, nodes: Saved, attempt: int) -> Saved:
     def shuffled(node):
         return F.xxhash64(F.lit(attempt), node.cast("bigint"))
 
-    priority = shuffled(F.col("node")).bitwiseXOR(shuffled(F.lit(nodes.measures["busiest"]))).bitwiseXOR(SMALLEST_BIGINT)
+    priority = (
+        shuffled(F.col("node")).bitwiseXOR(shuffled(F.lit(nodes.measures["busiest"]))).bitwiseXOR(SMALLEST_BIGINT)
+    )
     doubled = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
-    starts = nodes.frame.withColumn("label", priority).selectExpr("explode(array(2 * node, 2 * node + 1)) AS node", "label")
+    starts = nodes.frame.withColumn("label", priority).selectExpr(
+        "explode(array(2 * node, 2 * node + 1)) AS node", "label"
+    )
     labels = spread_minimum(OutEdges(doubled), starts, F.col("label")).frame
     paired = labels.selectExpr("node DIV 2 AS node", "node % 2 AS side", "label").groupBy("node").agg(
         F.expr("min_by(label, side) AS forward"), F.expr("max_by(label, side) AS backward")
@@ -116,10 +134,18 @@ def spanning_lanes(shipments: DataFrame) -> DataFrame:
     edges = save(Graph.of(lanes.frame.selectExpr("location_a AS origin", "location_b AS destination", "lane")).edges)
     chosen = literal_table(shipments.sparkSession, "lane bigint")
     while edges.n_rows:
-        best = both_ways(edges.frame).groupBy("src").agg(F.expr("min(lane) AS lane"), F.expr("min_by(dst, lane) AS dst"))
+        best = (
+            both_ways(edges.frame).groupBy("src").agg(F.expr("min(lane) AS lane"), F.expr("min_by(dst, lane) AS dst"))
+        )
         # Where two clusters take the same lane, the smaller one becomes the root.
         is_root = (F.count("*").over(Window.partitionBy("lane")) == 2) & F.expr("src < dst")
-        hooks = save(best.select(F.col("src").alias("node"), F.when(is_root, F.col("src")).otherwise(F.col("dst")).alias("parent"), "lane"))
+        hooks = save(
+            best.select(
+                F.col("src").alias("node"),
+                F.when(is_root, F.col("src")).otherwise(F.col("dst")).alias("parent"),
+                "lane",
+            )
+        )
         chosen = chosen.unionByName(hooks.frame.where("node <> parent").select("lane"))
         between_clusters = contract(edges.frame, find_roots(hooks.select("node", "parent")))
         edges = save(between_clusters.groupBy(*EDGE).agg(F.expr("min(lane) AS lane")))

@@ -44,7 +44,9 @@ class Graph:
         nodes = numbered(shipment_ends(edges), ["location_code"], "node")
         linking = edges.where("origin <> destination")
         for end, name in zip(ENDS, EDGE):
-            linking = join_lookup(linking, nodes.renamed(location_code=end, node=name), [end], spread_by=ENDS, keys_like=edges)
+            linking = join_lookup(
+                linking, nodes.renamed(location_code=end, node=name), [end], spread_by=ENDS, keys_like=edges
+            )
         return cls(nodes, linking.drop(*ENDS))
 
     def with_codes(self, rows: DataFrame, **names: str) -> DataFrame:
@@ -122,7 +124,9 @@ def contract(edges: DataFrame, roots: Saved) -> DataFrame:
     """Move both ends of each edge to their roots, smaller first, and drop the edges inside one tree."""
     moved = edges
     for end in EDGE:
-        moved = join_lookup(moved, roots.renamed(node=end, parent=f"{end}_root"), [end], spread_by=EDGE, keys_like=edges)
+        moved = join_lookup(
+            moved, roots.renamed(node=end, parent=f"{end}_root"), [end], spread_by=EDGE, keys_like=edges
+        )
     others = [name for name in edges.columns if name not in EDGE]
     return moved.where("src_root <> dst_root").selectExpr(
         "least(src_root, dst_root) AS src", "greatest(src_root, dst_root) AS dst", *others
@@ -134,6 +138,10 @@ def named_groups(graph: Graph, groups: DataFrame, name: str) -> DataFrame:
 
     Groups are identified by one of their nodes. A node without a row in ``groups`` stands alone.
     """
-    members = save(graph.nodes.frame.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))).frame
+    members = save(
+        graph.nodes.frame.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    ).frame
     described = members.groupBy("group").agg(F.min("location_code").alias(name), F.expr("count(*) AS n_locations"))
-    return join_lookup(members, save(described), ["group"], spread_by=["node"]).select("location_code", name, "n_locations")
+    return join_lookup(members, save(described), ["group"], spread_by=["node"]).select(
+        "location_code", name, "n_locations"
+    )

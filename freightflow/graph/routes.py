@@ -18,7 +18,13 @@ def routes_from_hub(shipments: DataFrame) -> DataFrame:
     pairs = save(
         shipments.groupBy(*ENDS).agg(F.expr("min(if(duration >= 0, duration, NULL)) AS days"), F.expr("count(*) AS n"))
     ).frame
-    hub = pairs.where("origin IS NOT NULL").groupBy("origin").agg(F.expr("sum(n) AS n")).orderBy(F.desc("n"), "origin").first()
+    hub = (
+        pairs.where("origin IS NOT NULL")
+        .groupBy("origin")
+        .agg(F.expr("sum(n) AS n"))
+        .orderBy(F.desc("n"), "origin")
+        .first()
+    )
     graph = Graph.of(pairs.drop("n"))
     start = graph.nodes.frame.where(F.col("location_code") == F.lit(hub and hub["origin"])).selectExpr(
         "node", "struct(0L AS days, 0L AS n_legs, bigint(NULL) AS previous) AS label"

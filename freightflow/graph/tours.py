@@ -28,7 +28,9 @@ def find_triangles(shipments: DataFrame) -> DataFrame:
     cycles = closing.selectExpr("*", "explode(array_intersect(map_keys(onward), map_keys(back))) AS third")
     stops = [*ENDS, "third"]
     rotations = [
-        F.struct(*(F.col(stops[(start + place) % 3]).alias(f"stop_{place + 1}") for place in range(3))) for start in range(3)
+        F.struct(
+            *(F.col(stops[(start + place) % 3]).alias(f"stop_{place + 1}") for place in range(3))
+        ) for start in range(3)
     ]
     return cycles.withColumn("stops", F.least(*rotations)).selectExpr(
         "stops.*",
@@ -42,7 +44,9 @@ def _towards_busier(legs: DataFrame) -> DataFrame:
     degrees = save(legs.select(F.explode(F.array(*ENDS)).alias("code")).groupBy("code").count())
     compared = legs
     for end in ENDS:
-        compared = join_lookup(compared, degrees.renamed(code=end, count=f"{end}_legs"), [end], spread_by=ENDS, keys_like=legs)
+        compared = join_lookup(
+            compared, degrees.renamed(code=end, count=f"{end}_legs"), [end], spread_by=ENDS, keys_like=legs
+        )
     is_upward = "origin_legs < destination_legs OR (origin_legs = destination_legs AND origin < destination) AS is_upward"
     return save(compared.selectExpr(*legs.columns, is_upward)).frame
 

@@ -56,7 +56,9 @@ def _present_zones(graph: Graph, neighbours: DataFrame, lookup: Saved) -> Saved:
 def _move(edges: OutEdges, zones: Saved, n_link_ends: int, step: int) -> tuple[Saved, Fraction]:
     """The zones after one step, and the exact modularity of the zones before it."""
     volumes = save(zones.frame.groupBy("zone").agg(F.expr("sum(degree) AS volume")))
-    sized = Saved(join_lookup(zones.frame, volumes, ["zone"], spread_by=["node"]), zones.n_rows, zones.n_bytes + 8 * zones.n_rows)
+    sized = Saved(
+        join_lookup(zones.frame, volumes, ["zone"], spread_by=["node"]), zones.n_rows, zones.n_bytes + 8 * zones.n_rows
+    )
     # A node's loop tells it its own zone, which stays an option even without a neighbour in it.
     options = edges.join(sized).groupBy(F.expr("dst AS node"), "zone", "volume").agg(
         F.expr("count_if(src <> dst) AS n_links"), F.expr("any(src = dst) AS is_own")
@@ -70,11 +72,19 @@ def _move(edges: OutEdges, zones: Saved, n_link_ends: int, step: int) -> tuple[S
     )
     may_move = Draws(step, "node").uniform("move") < MOVING_SHARE
     moved = save_as_table(
-        choices.select("node", "degree", F.when(may_move, F.col("best")).otherwise(F.col("own.zone")).alias("zone"), "own.n_links", "own.volume"),
+        choices.select(
+            "node",
+            "degree",
+            F.when(may_move, F.col("best")).otherwise(F.col("own.zone")).alias("zone"),
+            "own.n_links",
+            "own.volume",
+        ),
         inside=F.sum("n_links"),
         squares=F.expr("sum(CAST(degree AS decimal(19, 0)) * volume)"),
     )
-    modularity = Fraction(moved.measures["inside"], n_link_ends) - Fraction(int(moved.measures["squares"]), n_link_ends**2)
+    modularity = Fraction(moved.measures["inside"], n_link_ends) - Fraction(
+        int(moved.measures["squares"]), n_link_ends**2
+    )
     return moved.select("node", "degree", "zone"), modularity
 
 

@@ -60,7 +60,9 @@ def typed_relations(storage: Storage, dataset: str) -> tuple[DataFrame, DataFram
     orders = decode_orders(storage.lines("order_lines", dataset)).drop("dataset_serial", "shard")
     return (
         storage.lines("region_lines", dataset).selectExpr("line AS region_code"),
-        decode_locations(storage.lines("location_lines", dataset)).selectExpr("line_id AS seq", "location_code", "region_code"),
+        decode_locations(storage.lines("location_lines", dataset)).selectExpr(
+            "line_id AS seq", "location_code", "region_code"
+        ),
         orders.withColumnRenamed("line_id", "shipment_id").withColumn("booked_at", F.lit(None).cast("timestamp_ntz")),
     )
 
@@ -77,7 +79,9 @@ def run_analysis(storage: Storage, name: str, dataset: str, run_date: date, tria
         return AnalysisResult(None, rows)
     serial = new_result_serials(storage, 1).first()["result_serial"]
     storage.results.write_table(rows, serial)
-    entry = literal_table(storage.spark, "position bigint, dataset_id bigint, result_serial string", [(1, dataset_id, serial)])
+    entry = literal_table(
+        storage.spark, "position bigint, dataset_id bigint, result_serial string", [(1, dataset_id, serial)]
+    )
     register_results(storage, entry, name, run_date)
     return AnalysisResult(serial, storage.results.read_table(serial))
 

@@ -47,9 +47,15 @@ def create_example(storage: Storage, username: str, seed: int, run_date: date) -
     """Write an example dataset for a user and return its serial. It enters the catalog only when complete."""
     account_id = account_id_of(storage, username)
     serial = new_dataset_serial(storage)
-    in_order = example_lines(storage.spark, seed).repartition("file_name").sortWithinPartitions("file_name", "position", "line")
+    in_order = (
+        example_lines(storage.spark, seed)
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "position", "line")
+    )
     write_files(in_order, storage.dataset_folder(serial), [REGIONS_FILE, LOCATIONS_FILE, *shard_names()])
-    entry = literal_table(storage.spark, "position bigint, account_id bigint, dataset_serial string", [(1, account_id, serial)])
+    entry = literal_table(
+        storage.spark, "position bigint, account_id bigint, dataset_serial string", [(1, account_id, serial)]
+    )
     register_datasets(storage, entry, run_date)
     return serial
 

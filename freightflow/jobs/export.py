@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from freightflow.functions.lines import encoded_order, encoding_fault, is_writable_code
 from freightflow.operators.routing import last_listings
-from freightflow.sources.datasets import LOCATIONS_FILE, N_SHARDS, REGIONS_FILE, read_relation, scan_files, shard_name, shard_names
+from freightflow.sources.datasets import (
+    LOCATIONS_FILE,
+    N_SHARDS,
+    REGIONS_FILE,
+    read_relation,
+    scan_files,
+    shard_name,
+    shard_names,
+)
 from freightflow.sources.scratch import save, scratch_folder
 from freightflow.sources.tables import read_table, read_tables
 from freightflow.sources.text import write_files
@@ -43,7 +51,9 @@ def export_shipments(shipments: DataFrame, folder: str, n_shards: int = N_SHARDS
     """
     checked = shipments.withColumn("reason", encoding_fault())
     shard = F.pmod(F.xxhash64("shipment_id"), F.lit(n_shards))
-    lines = checked.where("reason IS NULL").select(shard_name(shard, n_shards).alias("file_name"), encoded_order().alias("line"))
+    lines = checked.where("reason IS NULL").select(
+        shard_name(shard, n_shards).alias("file_name"), encoded_order().alias("line")
+    )
     write_files(lines, folder, shard_names(n_shards))
     return _set_aside(checked.where("reason IS NOT NULL"), f"{folder}/{REJECTED_SHIPMENTS}")
 

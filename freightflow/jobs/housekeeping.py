@@ -42,7 +42,9 @@ def audit(storage: Storage) -> DataFrame:
     """One row per ``kind``, ``serial`` and ``problem``: entries without data, data without entries, missing files."""
 
     def evidence(kind: Kind, rows: DataFrame, part: Column) -> DataFrame:
-        return rows.select(F.lit(kind.name).alias("kind"), F.col(kind.serial_column).alias("serial"), part.alias("part"))
+        return rows.select(
+            F.lit(kind.name).alias("kind"), F.col(kind.serial_column).alias("serial"), part.alias("part")
+        )
 
     shard = F.when(F.col("shard").between(0, N_SHARDS - 1), F.col("shard").cast("string")).otherwise("other shard")
     sightings = [
@@ -53,7 +55,12 @@ def audit(storage: Storage) -> DataFrame:
         evidence(RESULT, storage.read("result_files"), F.lit("file")),
         evidence(RESULT, storage.results.serials().toDF(RESULT.serial_column), F.lit("file")),
     ]
-    found = reduce(DataFrame.unionByName, sightings).distinct().groupBy("kind", "serial").agg(F.collect_list("part").alias("parts"))
+    found = (
+        reduce(DataFrame.unionByName, sightings)
+        .distinct()
+        .groupBy("kind", "serial")
+        .agg(F.collect_list("part").alias("parts"))
+    )
 
     def lacks(*parts: str) -> Column:
         return F.array_size(F.array_except(F.lit(list(parts)), "parts")) > 0
@@ -91,7 +98,9 @@ def _delete(storage: Storage, is_deleted: dict[Kind, Column]) -> DataFrame:
     """Data goes first and input entries last, so a restart still finds everything that is left to do."""
     entries = {kind: storage.read(kind.catalog).withColumn("is_deleted", is_deleted[kind]) for kind in is_deleted}
     rows_before = {kind: _stored_serials(storage, kind) for kind in entries}
-    deleted = {kind: save(entries[kind].where("is_deleted").select(kind.id_column, kind.serial_column)) for kind in entries}
+    deleted = {
+        kind: save(entries[kind].where("is_deleted").select(kind.id_column, kind.serial_column)) for kind in entries
+    }
     for kind in entries:
         _delete_data(storage, kind, deleted[kind])
 

@@ -27,9 +27,13 @@ class IngestTables:
     def __init__(self, storage: Storage):
         self.shipments = storage.keyed_table("dataset_shipments", uploads.DECODED_ORDERS_SCHEMA, [DATASET])
         self.rejected_orders = storage.keyed_table("rejected_order_lines", uploads.REJECTED_ORDERS_SCHEMA, [DATASET])
-        self.regions = storage.keyed_table("dataset_regions", f"line_id bigint, {DATASET} string, region_code string", [DATASET])
+        self.regions = storage.keyed_table(
+            "dataset_regions", f"line_id bigint, {DATASET} string, region_code string", [DATASET]
+        )
         self.locations = storage.keyed_table("dataset_locations", LOOKUP_SCHEMA, [DATASET])
-        self.rejected_locations = storage.keyed_table("rejected_location_lines", uploads.REJECTED_LOCATIONS_SCHEMA, [DATASET])
+        self.rejected_locations = storage.keyed_table(
+            "rejected_location_lines", uploads.REJECTED_LOCATIONS_SCHEMA, [DATASET]
+        )
         self.routed = storage.table("routed_shipments", ROUTED_SCHEMA)
         self.unrouted = storage.table("unrouted_shipments", f"{ROUTED_SCHEMA}, reason string")
 
@@ -107,7 +111,10 @@ def ingest_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     load_orders(storage)
     stored = IngestTables(storage).shipments.read()
     described = stored.withColumns(
-        {"n_requirements": F.array_size("requirements").cast("bigint"), "requirements": F.array_join("requirements", "|")}
+        {
+            "n_requirements": F.array_size("requirements").cast("bigint"),
+            "requirements": F.array_join("requirements", "|"),
+        }
     )
     return described.select("*", F.posexplode("packages")).selectExpr(
         "line_id", "pos + 1L AS package_no", DATASET, *ENDS, "duration", "n_requirements", "requirements", "col.*"

@@ -29,7 +29,9 @@ class MoveTables:
 
     def __init__(self, storage: Storage):
         self.lookup = storage.keyed_table("location_lookup", LOOKUP_SCHEMA, LOCATION)
-        self.ignored = storage.keyed_table("ignored_updates", f"{SCHEMAS['location_updates']}, reason string", ["update_id"])
+        self.ignored = storage.keyed_table(
+            "ignored_updates", f"{SCHEMAS['location_updates']}, reason string", ["update_id"]
+        )
         self.update_log = storage.table("location_update_log", SCHEMAS["location_updates"])
         self.history = storage.keyed_table("location_history", HISTORY_SCHEMA, LOCATION)
         self.flows = storage.table("region_flows", FLOWS_SCHEMA)
@@ -106,7 +108,9 @@ def apply_moves(storage: Storage, updates: DataFrame) -> DataFrame:
 
 def _corrections(shipments: DataFrame, compared: DataFrame) -> DataFrame:
     """Signed changes to the count and weight of flows, given each location's old and new region."""
-    both_regions = save(compared.selectExpr("location_code", "struct(old_region AS old, new_region AS new) AS region_code"))
+    both_regions = save(
+        compared.selectExpr("location_code", "struct(old_region AS old, new_region AS new) AS region_code")
+    )
     moved = route(shipments, both_regions).where(
         "origin_region.old IS DISTINCT FROM origin_region.new "
         "OR destination_region.old IS DISTINCT FROM destination_region.new"

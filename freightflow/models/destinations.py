@@ -27,7 +27,9 @@ def likely_destinations(shipments: DataFrame, n: int = 5) -> DataFrame:
 
     rated = join_lookup(habits, popularity, ["destination"], spread_by=["origin"])
     own = first_ranked(rated, n, order=[F.desc("n_own"), *by_popularity], within=["origin"])
-    filled = own.groupBy("origin").agg(F.expr(IN_RANK_ORDER)).withColumn("choices", F.array_union("choices", favourites))
+    filled = (
+        own.groupBy("origin").agg(F.expr(IN_RANK_ORDER)).withColumn("choices", F.array_union("choices", favourites))
+    )
     listed = filled.select("origin", F.posexplode(F.slice("choices", 1, n)))
     return listed.selectExpr("origin", "pos + 1L AS rank", "col AS destination")
 

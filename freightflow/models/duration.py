@@ -43,7 +43,11 @@ def fit_durations(routed: DataFrame) -> DataFrame:
     features = _features()
     examples = routed.where(F.col("duration").isin(*DURATIONS)).withColumns(features)
     counts = F.array(*(F.count_if(F.col("duration") == days) for days in DURATIONS))
-    return examples.unpivot("duration", list(features), "feature", "value").groupBy("feature", "value").agg(counts.alias("counts"))
+    return (
+        examples.unpivot("duration", list(features), "feature", "value")
+        .groupBy("feature", "value")
+        .agg(counts.alias("counts"))
+    )
 
 
 def with_predicted_duration(routed: DataFrame, model: DataFrame) -> DataFrame:

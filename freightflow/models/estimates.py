@@ -39,7 +39,9 @@ def reach_between(sketches: DataFrame, first_week: date = date.min, last_week: d
     """Each region's shipments and estimated destinations over a range of weeks, from the sketches alone."""
     in_range = sketches.where(F.col("week_start").between(first_week.isoformat(), last_week.isoformat()))
     return in_range.groupBy("origin_region").agg(
-        F.expr("sum(n_shipments) AS n_shipments"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS n_destinations")
+        F.expr("sum(n_shipments) AS n_shipments"), F.expr(
+            "hll_sketch_estimate(hll_union_agg(sketch)) AS n_destinations"
+        )
     )
 
 
@@ -68,7 +70,9 @@ def busiest_pairs(shipments: DataFrame, min_share: float = 0.0005) -> DataFrame:
 def flows_from_sample(shipments: DataFrame, lookup: Saved, one_in: int = 10, seed: int = 1) -> DataFrame:
     """Flow weights scaled up from a sample, which is drawn before any shipment is weighed or joined."""
     sample = fraction_sample(shipments, 1 / one_in, seed, row_id="shipment_id")
-    return total_flows(route(sample, lookup)).selectExpr(*FLOW, "n_shipments AS n_sampled", f"{one_in} * weight AS estimated_weight")
+    return total_flows(route(sample, lookup)).selectExpr(
+        *FLOW, "n_shipments AS n_sampled", f"{one_in} * weight AS estimated_weight"
+    )
 
 
 def approx_region_reach(spark: SparkSession, data_dir: str) -> DataFrame:

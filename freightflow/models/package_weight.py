@@ -43,7 +43,11 @@ def measured_packages(shipments: DataFrame) -> DataFrame:
 
 def fit_weights(packages: DataFrame) -> DataFrame:
     """The rows of ``model_table``, from the measured packages with a positive weight."""
-    shapes = save(packages.where("weight > 0").groupBy(*SHAPE).agg(F.expr("count(*) AS n"), F.expr("avg(ln(weight)) AS log_weight"))).frame
+    shapes = save(
+        packages.where("weight > 0").groupBy(*SHAPE).agg(
+            F.expr("count(*) AS n"), F.expr("avg(ln(weight)) AS log_weight")
+        )
+    ).frame
     common = shapes.where(F.col("n") >= MIN_PACKAGES_OF_SHAPE).selectExpr(*SHAPE, "log_weight", "0D AS exponent")
     power_law = shapes.selectExpr(
         f"coalesce(avg(log_weight) - {EXPONENT} * avg({LOG_VOLUME}), 0D) AS log_weight", f"{EXPONENT} AS exponent"

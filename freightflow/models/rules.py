@@ -12,7 +12,9 @@ from freightflow.sources.scratch import Saved, save
 from freightflow.sources.tables import read_table
 
 
-def implied_requirements(shipments: DataFrame, max_given: int = 3, one_in: int = 1000, min_confidence: float = 0.5) -> DataFrame:
+def implied_requirements(
+    shipments: DataFrame, max_given: int = 3, one_in: int = 1000, min_confidence: float = 0.5
+) -> DataFrame:
     """The rules ``given`` to ``implied`` that hold for at least one in ``one_in`` shipments with requirements.
 
     ``confidence`` is the share of shipments with the given words that also have the implied one, and
@@ -25,9 +27,13 @@ def implied_requirements(shipments: DataFrame, max_given: int = 3, one_in: int =
     total = baskets.measures["total"] or 0
     frequent = _frequent_sets(baskets.frame, max_given + 1, f"{one_in} * n_both >= {total}")
 
-    rules = frequent.frame.selectExpr("*", "explode(words) AS implied").selectExpr("array_remove(words, implied) AS given", "implied", "n_both")
+    rules = frequent.frame.selectExpr("*", "explode(words) AS implied").selectExpr(
+        "array_remove(words, implied) AS given", "implied", "n_both"
+    )
     alone = frequent.where("array_size(words) = 1").select("words[0] AS implied", "n_both AS n_implied")
-    counted = rules.join(frequent.select("words AS given", "n_both AS n_given").for_join, "given").join(alone.for_join, "implied")
+    counted = rules.join(frequent.select("words AS given", "n_both AS n_given").for_join, "given").join(
+        alone.for_join, "implied"
+    )
     rated = counted.selectExpr(
         "array_join(given, ',') AS given", "implied", "n_both", "n_both / n_given AS confidence", f"confidence / (n_implied / {total}) AS lift"
     )

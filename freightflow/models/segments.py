@@ -29,8 +29,12 @@ def segments_table(storage: Storage) -> StoredTable:
 
 def weight_profiles(shipments: DataFrame) -> DataFrame:
     """Each origin's share of packages in each weight class."""
-    packages = shipments.selectExpr("origin", "explode(packages.weight) AS weight").where("origin IS NOT NULL AND weight >= 0")
-    return packages.groupBy("origin").agg(*(F.expr(f"count_if({rule}) / count(*) AS {name}") for name, rule in CLASSES.items()))
+    packages = shipments.selectExpr("origin", "explode(packages.weight) AS weight").where(
+        "origin IS NOT NULL AND weight >= 0"
+    )
+    return packages.groupBy("origin").agg(
+        *(F.expr(f"count_if({rule}) / count(*) AS {name}") for name, rule in CLASSES.items())
+    )
 
 
 def fit_centres(profiles: DataFrame) -> list[Profile]:

@@ -23,12 +23,18 @@ def similar_senders(shipments: DataFrame, min_similarity: float = 0.6, min_size:
     """Every pair of origins whose sets of destinations have at least that Jaccard ``similarity``."""
     served = save(shipments.select(*ENDS).dropna().distinct()).frame
     hashes = [F.bit_xor(F.xxhash64(F.lit(name), "destination")).alias(name) for name in SET_IDENTITY[1:]]
-    sets = save(served.groupBy("origin").agg(F.expr("count(*) AS size"), *hashes).where(F.col("size") >= min_size)).frame
+    sets = save(
+        served.groupBy("origin").agg(F.expr("count(*) AS size"), *hashes).where(F.col("size") >= min_size)
+    ).frame
     leaders = save(sets.groupBy(*SET_IDENTITY).agg(F.expr("min(origin) AS leader"), F.expr("count(*) AS n_origins")))
-    members = save(join_lookup(served, leaders.select("leader AS origin", "size"), ["origin"], spread_by=["destination"]))
+    members = save(
+        join_lookup(served, leaders.select("leader AS origin", "size"), ["origin"], spread_by=["destination"])
+    )
 
     overlaps = _overlaps(_candidates(members.frame, Fraction(str(min_similarity))), members)
-    with_twins = leaders.frame.where("n_origins > 1").selectExpr("leader AS small", "leader AS large", "size AS n_shared", "1D AS similarity")
+    with_twins = leaders.frame.where("n_origins > 1").selectExpr(
+        "leader AS small", "leader AS large", "size AS n_shared", "1D AS similarity"
+    )
     matches = overlaps.where(F.col("similarity") >= min_similarity).unionByName(with_twins)
 
     followers = save(join_lookup(sets, leaders, SET_IDENTITY, spread_by=["origin"]).select("origin", "leader"))
@@ -49,11 +55,17 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of sets that share a destination early enough in both to still reach the threshold."""
     popularity = save(members.groupBy("destination").count())
     rated = save(join_lookup(members, popularity, ["destination"], spread_by=["origin"]))
-    ranked = with_rank(rated, order=["count", "destination"], within=["origin"]).withColumn("n_from_here", F.expr("size - rank + 1"))
-    prefixes = save(ranked.where((F.col("count") > 1) & (F.col("n_from_here") >= _share_of(F.col("size"), threshold)))).frame
+    ranked = with_rank(rated, order=["count", "destination"], within=["origin"]).withColumn(
+        "n_from_here", F.expr("size - rank + 1")
+    )
+    prefixes = save(
+        ranked.where((F.col("count") > 1) & (F.col("n_from_here") >= _share_of(F.col("size"), threshold)))
+    ).frame
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr("destination", f"origin AS {name}", f"size AS {name}_size", f"n_from_here AS {name}_left")
+        return rows.selectExpr(
+            "destination", f"origin AS {name}", f"size AS {name}_size", f"n_from_here AS {name}_left"
+        )
 
     of_both_sizes = threshold / (1 + threshold)
     short_prefixes = prefixes.where(F.col("n_from_here") >= _share_of(2 * F.col("size"), of_both_sizes))
@@ -70,9 +82,13 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _overlaps(candidates: DataFrame, members: Saved) -> DataFrame:
     """Count the shared destinations row by row, so that not even a hub's set is gathered in one place."""
     probes = candidates.join(members.select("origin AS small", "destination").for_join, "small")
-    shared = probes.join(members.select("origin AS large", "destination").for_join, ["large", "destination"], "left_semi")
+    shared = probes.join(
+        members.select("origin AS large", "destination").for_join, ["large", "destination"], "left_semi"
+    )
     counted = shared.groupBy(*candidates.columns).agg(F.expr("count(*) AS n_shared"))
-    return counted.selectExpr("small", "large", "n_shared", "n_shared / (small_size + large_size - n_shared) AS similarity")
+    return counted.selectExpr(
+        "small", "large", "n_shared", "n_shared / (small_size + large_size - n_shared) AS similarity"
+    )
 
 
 def similar_origins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""As-of joins: match each row with the nearest event of its key, before or after its time."""
+"""As-of joins: match each row with the nearest event of its key, before or after its time.
+
+Rows and events share their key columns and a time column, which rows must fill; an event without a
+time precedes all others. The match is a struct of the event's time and its other columns, the first
+of which breaks ties.
+"""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -6,7 +11,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightflow.operators.joins import join_lookup
 from freightflow.operators.ordering import max_before, min_before, with_running
+from freightflow.sources.scratch import save
+
+MAX_LISTED_EVENTS = 128
 
 
 def join_as_of(
@@ -18,11 +27,7 @@ def join_as_of(
     row_id: str,
     direction: Literal["backward", "forward"] = "backward",
 ) -> DataFrame:
-    """Add ``event``: the latest event at or before each row's time, or the earliest at or after it.
-
-    Both tables have the columns ``on`` and ``time``, which rows must fill; an event without a time
-    precedes all others. ``event`` is a struct of the time and the other event columns, the first of
-    which breaks ties. It is null without a match.
+    """Add ``event``: the latest one at or before each row's time, or the earliest at or after it, or null.
 
     Rows and events are merged into one timeline per key and the nearest event is carried along it.
     No pairs are formed, and the timeline of a busy key is shared by many tasks.
@@ -35,3 +40,39 @@ def join_as_of(
     order = [by_time(time), F.asc_nulls_first(row_id), F.col("_event")[details[0]]]
     matched = with_running(timeline, order=order, within=on, event=nearest(F.col("_event")))
     return matched.where("_event IS NULL").drop("_event")
+
+
+class History:
+    """Events prepared for backward as-of joins in which most keys have only a few of them.
+
+    Such keys get their events as one sorted list, which makes the join an ordinary lookup. Only the
+    rows of the other keys go through ``join_as_of``.
+    """
+
+    def __init__(self, events: DataFrame, key: str, time: str):
+        self.key, self.time = key, time
+        saved = save(events).frame
+        self.busy = save(saved.groupBy(key).count().where(F.col("count") > MAX_LISTED_EVENTS).select(key))
+        self.of_busy = join_lookup(saved, self.busy, [key], how="left_semi", spread_by=saved.columns)
+        of_quiet = join_lookup(saved, self.busy, [key], how="left_anti", spread_by=saved.columns)
+        event = F.struct(time, *(name for name in events.columns if name not in (key, time)))
+        lists = of_quiet.groupBy(key).agg(F.sort_array(F.collect_list(event)).alias("_events"))
+        self.lists = save(lists.unionByName(self.busy.frame, allowMissingColumns=True))
+
+    def join(self, rows: DataFrame, key: str, row_id: str) -> DataFrame:
+        """The rows whose column ``key`` has an event at or before their time, each with the latest ``event``."""
+        renaming = {self.key: key}
+        listed = join_lookup(rows, self.lists.renamed(**renaming), [key], spread_by=[row_id])
+        past = F.filter("_events", lambda event: ~(event[self.time] > F.col(self.time)).eqNullSafe(True))
+        matched = listed.select(*rows.columns, F.array_max(past).alias("event"), F.isnull("_events").alias("_is_busy"))
+        if self.busy.n_rows:
+            matched = save(matched).frame
+            of_busy = join_as_of(
+                matched.where("_is_busy").drop("event"),
+                self.of_busy.withColumnsRenamed(renaming),
+                on=[key],
+                time=self.time,
+                row_id=row_id,
+            )
+            matched = matched.unionByName(of_busy)
+        return matched.where("event IS NOT NULL").drop("_is_busy")

@@ -12,4 +12,6 @@ def in_arrival_order(rows: DataFrame, id_column: str, n_batches: int = DEFAULT_B
     if first is None:
         return []
     starts = [first + (last - first + 1) * batch // n_batches for batch in range(n_batches + 1)]
-    return [rows.where(F.col(id_column).between(start, end - 1)) for start, end in zip(starts, starts[1:]) if start < end]
+    return [
+        rows.where(F.col(id_column).between(start, end - 1)) for start, end in zip(starts, starts[1:]) if start < end
+    ]

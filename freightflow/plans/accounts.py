@@ -53,7 +53,9 @@ def compare_uploads(input_datasets: DataFrame, order_lines: DataFrame, location_
     compared = (
         join_lookup(flows, save(sides), [DATASET], spread_by=FLOW)
         .groupBy("dataset_id", *FLOW, "previous_id")
-        .agg(F.expr("sum(if(is_later, 0, weight)) AS previous_weight"), F.expr("sum(if(is_later, weight, 0)) AS weight"))
+        .agg(
+            F.expr("sum(if(is_later, 0, weight)) AS previous_weight"), F.expr("sum(if(is_later, weight, 0)) AS weight")
+        )
     )
     return compared.where("weight <> previous_weight").selectExpr("*", "weight - previous_weight AS weight_change")
 

@@ -46,7 +46,9 @@ def lasting_imbalances(routed: DataFrame, min_weeks: int = 3, rules: LaneRules =
 
 def unbalanced_by_requirement(routed: DataFrame, rules: LaneRules = STANDARD_RULES) -> DataFrame:
     """One Unbalanced list per handling requirement; a shipment counts in full for each that it has."""
-    by_requirement = routed.where("array_size(requirements) > 0").withColumn("requirement", F.explode(clean_requirements()))
+    by_requirement = routed.where("array_size(requirements) > 0").withColumn(
+        "requirement", F.explode(clean_requirements())
+    )
     listed = most_unbalanced(total_lanes(by_requirement, by=["requirement"]), ["requirement"], rules)
     return listed.select("requirement", "rank", *LANE, *WEIGHTS, "gap")
 

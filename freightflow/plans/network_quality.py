@@ -17,7 +17,9 @@ LATE_AFTER_SECONDS = 600
 def find_unmapped(shipments: DataFrame, locations: DataFrame) -> DataFrame:
     """Each code without a region, per role, with the number of shipments it blocks."""
     ends = shipments.unpivot("shipment_id", list(ENDS), "role", "location_code")
-    unmapped = join_lookup(ends, region_lookup(locations), ["location_code"], how="left_anti", spread_by=["shipment_id"])
+    unmapped = join_lookup(
+        ends, region_lookup(locations), ["location_code"], how="left_anti", spread_by=["shipment_id"]
+    )
     return unmapped.groupBy("role", "location_code").agg(F.expr("count(*) AS n_shipments"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightflow.functions.dates import booking_date
-from freightflow.operators.asof import join_as_of
+from freightflow.operators.asof import History
 from freightflow.operators.daily import daily_weights, without_gaps
 from freightflow.operators.lanes import total_flows
 from freightflow.operators.routing import ENDS, current_regions, read_routed, weighed
@@ -70,13 +70,13 @@ def under_way(routed: DataFrame) -> DataFrame:
 
 def route_as_of_booking(shipments: DataFrame, locations: DataFrame, updates: DataFrame) -> DataFrame:
     """Weighed shipments with the region that each end was in when the shipment was booked."""
-    changes = save(applicable(updates).distinct().unionByName(current_regions(locations), allowMissingColumns=True)).frame
-    placed = weighed(shipments).select("shipment_id", *ENDS, "booked_at", "weight").dropna(subset=[*ENDS, "booked_at"])
+    changes = applicable(updates).distinct().unionByName(current_regions(locations), allowMissingColumns=True)
+    events = changes.selectExpr("location_code", "changed_at AS booked_at", "update_id", "region_code")
+    history = History(events, key="location_code", time="booked_at")
+    placed = weighed(shipments).where("booked_at IS NOT NULL").select("shipment_id", *ENDS, "booked_at", "weight")
     for end in ENDS:
-        events = changes.selectExpr(f"location_code AS {end}", "changed_at AS booked_at", "update_id", "region_code")
-        matched = join_as_of(placed, events, on=[end], time="booked_at", row_id="shipment_id")
-        in_region = matched.where("event.region_code IS NOT NULL")
-        placed = in_region.withColumn(f"{end}_region", F.col("event.region_code")).drop("event", end)
+        matched = history.join(placed, key=end, row_id="shipment_id").where("event.region_code IS NOT NULL")
+        placed = matched.withColumn(f"{end}_region", F.col("event.region_code")).drop("event")
     return placed
 
 

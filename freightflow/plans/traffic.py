@@ -75,14 +75,18 @@ def cube_flows(routed: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("n_shipments", "weight")]
     finest = routed.groupBy("origin", *FLOW, "duration").agg(F.expr("count(*) AS n_shipments"), sums[1])
     sender = ["origin", "origin_region"]
-    subsets = [[*sender, "destination_region", "duration"], [*sender, "destination_region"], [*sender, "duration"], sender]
+    subsets = [
+        [*sender, "destination_region", "duration"], [*sender, "destination_region"], [*sender, "duration"], sender
+    ]
     per_origin = finest.groupingSets(subsets, *subsets[0]).agg(F.grouping_id().alias("rolled_up"), *sums)
     per_region = per_origin.groupBy("rolled_up", *FLOW, "duration").agg(F.expr("count(*) AS n_origins"), *sums)
     rest = ["rolled_up", "destination_region", "duration"]
     cube = per_region.groupingSets([["origin_region", *rest], rest], "origin_region", *rest).agg(
         F.expr("4 * grouping(origin_region) AS origin_bit"), F.expr("sum(n_origins) AS n_origins"), *sums
     )
-    return cube.selectExpr("rolled_up + origin_bit AS rolled_up", *FLOW, "duration", "n_shipments", "n_origins", "weight")
+    return cube.selectExpr(
+        "rolled_up + origin_bit AS rolled_up", *FLOW, "duration", "n_shipments", "n_origins", "weight"
+    )
 
 
 def size_class() -> Column:
@@ -98,7 +102,9 @@ def size_class() -> Column:
 def mix_of_sizes(shipments: DataFrame, lookup: Saved) -> DataFrame:
     """The number, weight, volume and share of each size class among the packages that a region sends."""
     placed = with_regions(shipments, lookup, ends=["origin"])
-    packages = placed.select("origin_region", F.explode("packages").alias("package")).select("origin_region", "package.*")
+    packages = placed.select("origin_region", F.explode("packages").alias("package")).select(
+        "origin_region", "package.*"
+    )
     totals = packages.withColumn("size_class", size_class()).groupBy("origin_region", "size_class").agg(
         F.expr("count(*) AS n_packages"),
         F.expr("sum(if(size_class = 'invalid', NULL, weight)) AS weight"),

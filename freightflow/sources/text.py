@@ -39,7 +39,9 @@ def with_line_numbers(lines: DataFrame, within: Sequence[str]) -> DataFrame:
     )
     up_to_here = F.sum("n_lines").over(Window.partitionBy(*within).orderBy("path", "split"))
     shift = up_to_here - F.col("n_lines") + 1 - F.col("first_id")
-    shifted = lines.join(splits.select(*within, "path", "split", shift.alias("shift")), [*within, "path", "split"], "left")
+    shifted = lines.join(
+        splits.select(*within, "path", "split", shift.alias("shift")), [*within, "path", "split"], "left"
+    )
     return shifted.selectExpr(*lines.columns, "line_id + shift AS line_no")
 
 

@@ -6,6 +6,7 @@ are therefore neither lost nor doubled. No job sets a watermark: shipments count
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -67,21 +68,27 @@ class StreamJob(ABC):
         return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
 
     def backfill(self, n_batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Land the feed's stored table in order of arrival, one micro-batch at a time, and return the result."""
+        """Land the feed's stored table in order of arrival, one micro-batch at a time, and return the result.
+
+        Each batch is staged while the job works on the one before. Batches that have landed are skipped.
+        """
         rows = self.storage.read(self.feed)
+        batches = in_arrival_order(rows, ARRIVAL_ORDER[self.feed], n_batches) or [rows]
+        self._land(batches[0], 0, wait=lambda: None)
         with shuffles_sized_for(self.spark, rows.count()):
-            query = None
-            try:
-                for number, batch in enumerate(in_arrival_order(rows, ARRIVAL_ORDER[self.feed], n_batches)):
-                    with files.staging_folder(self.spark, self.landing) as staging:
-                        batch.write.parquet(staging, mode="append")
-                        if query:
-                            query.processAllAvailable()
-                        files.publish(self.spark, staging, f"{self.landing}/backfill-{number}")
-                    query = query or self.start()
-                if query:
-                    query.processAllAvailable()
-            finally:
-                if query:
-                    query.stop()
+            query = self.start()
+        try:
+            for number, batch in enumerate(batches[1:], start=1):
+                self._land(batch, number, wait=query.processAllAvailable)
+            query.processAllAvailable()
+        finally:
+            query.stop()
         return self.result()
+
+    def _land(self, batch: DataFrame, number: int, wait: Callable[[], None]) -> None:
+        target = f"{self.landing}/backfill-{number}"
+        if not files.exists(self.spark, target):
+            with files.staging_folder(self.spark, self.landing) as staging:
+                batch.write.parquet(staging, mode="append")
+                wait()
+                files.publish(self.spark, staging, target)

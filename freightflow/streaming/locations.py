@@ -23,7 +23,9 @@ class LocationLookup(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         first_seen = applicable(arrivals).dropDuplicates(["update_id"])
-        latest = first_seen.groupBy("location_code").agg(latest_update().alias("latest"), F.expr("count(*) AS n_updates"))
+        latest = first_seen.groupBy("location_code").agg(
+            latest_update().alias("latest"), F.expr("count(*) AS n_updates")
+        )
         return latest.select("location_code", "latest.region_code", "latest.changed_at", "n_updates")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -33,9 +33,18 @@ def bursts(shipments: DataFrame, gap: timedelta) -> DataFrame:
     This leaves even a hub with one row per slot of the calendar.
     """
     singles = shipments.dropna(subset=["origin", "booked_at"]).withColumns(
-        {"first_at": F.col("booked_at"), "last_at": F.col("booked_at"), "n_shipments": F.lit(1), "n_packages": package_count()}
+        {
+            "first_at": F.col("booked_at"),
+            "last_at": F.col("booked_at"),
+            "n_shipments": F.lit(1),
+            "n_packages": package_count(),
+        }
+    )
+    return (
+        singles.groupBy("origin", time_slot(F.col("booked_at"), gap).alias("slot"))
+        .agg(*map(F.expr, SESSION_TOTALS))
+        .drop("slot")
     )
-    return singles.groupBy("origin", time_slot(F.col("booked_at"), gap).alias("slot")).agg(*map(F.expr, SESSION_TOTALS)).drop("slot")
 
 
 def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
@@ -88,7 +97,9 @@ def pair_returns(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataF
     wait = F.expr("abs(other.booked_at - own.booked_at)")
     # Two new shipments find each other twice, so only the outward one reports the pair.
     matched = seeking.join(offered, [*ENDS, "slot"]).where(
-        F.expr("own.booked_at < other.booked_at OR (own.booked_at > other.booked_at AND NOT is_new)") & (wait <= F.lit(within))
+        F.expr(
+            "own.booked_at < other.booked_at OR (own.booked_at > other.booked_at AND NOT is_new)"
+        ) & (wait <= F.lit(within))
     )
     roles = matched.withColumns(
         {
@@ -119,11 +130,15 @@ class ReturnPairs(StreamJob):
         self.seen = storage.table("return_pair_shipments", f"shipment_id bigint, {ends}, booked_at timestamp_ntz")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where("booked_at IS NOT NULL AND origin <> destination").select("shipment_id", *ENDS, "booked_at")
+        return arrivals.where("booked_at IS NOT NULL AND origin <> destination").select(
+            "shipment_id", *ENDS, "booked_at"
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("booked_at"), F.max("booked_at")).first()
-        nearby = self.seen.read().where(F.col("booked_at").between(zoneless(first) - self.within, zoneless(last) + self.within))
+        nearby = self.seen.read().where(
+            F.col("booked_at").between(zoneless(first) - self.within, zoneless(last) + self.within)
+        )
         self.pairs.append(pair_returns(batch, nearby, self.within), batch_id)
         self.seen.append(batch, batch_id)
 

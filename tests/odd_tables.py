@@ -54,7 +54,9 @@ def _packages(random: Random) -> list | None:
     if random.random() < 0.12:
         faulty = [None, (None, None, None, None), (1, 1, 1, None), (1, 1, 1, -3), (0, 1, 1, 2), (None, -1, 1, 2)]
         return random.choice([None, [], [(1, 1, 1, 0)], [(9, 9, 9, 4), random.choice(faulty)], faulty])
-    sizes = [(10, 15, 1, 1), (15, 15, 15, 5), (70, 20, 50, 10), (120, 120, 120, 60), (2**40, 2**40, 3, 125), (4, 5, 6, 0)]
+    sizes = [
+        (10, 15, 1, 1), (15, 15, 15, 5), (70, 20, 50, 10), (120, 120, 120, 60), (2**40, 2**40, 3, 125), (4, 5, 6, 0)
+    ]
     return random.choices(sizes, k=random.randint(1, 4))
 
 
@@ -77,7 +79,9 @@ def _network(random: Random) -> dict[str, list[tuple]]:
     bodies += [("lonely", None, 1, None, packages, None) for packages in ([None], [(None, None, None, None)], [], None)]
     ids = random.sample(range(-5000, 5000), len(bodies) - 2) + [-BIGGEST - 1, BIGGEST]
 
-    listings = [(code, random.choice([*REGIONS, *REGIONS[:3], None])) for code in [*LOCATIONS, *LOCATIONS, "idle", None]]
+    listings = [
+        (code, random.choice([*REGIONS, *REGIONS[:3], None])) for code in [*LOCATIONS, *LOCATIONS, "idle", None]
+    ]
     listings.append(("hub", "aa"))
     updates = [(number, end(1 / 3), random.choice([*REGIONS[:4], None]), _moment(random)) for number in range(-20, 130)]
     return {
@@ -123,7 +127,9 @@ def _catalog(random: Random) -> dict[str, list[tuple]]:
     return {
         "accounts": [(number, name, datetime(2023, 1, 1)) for number, name in enumerate(["Ann", "ann", "Ann", "idle"])],
         "input_datasets": [
-            (number, random.choice([0, 0, 0, 1, 1, 77, None]), serial, *dates()) for number, serial in enumerate(serials)
+            (
+                number, random.choice([0, 0, 0, 1, 1, 77, None]), serial, *dates()
+            ) for number, serial in enumerate(serials)
         ],
         "result_datasets": [
             (number, random.choice([*range(6), 99, None]), serial, *dates(), random.choice(["count", "Count", ""]), [])

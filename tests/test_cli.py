@@ -26,7 +26,9 @@ def run(spark, tmp_path, data_dir, capsys, monkeypatch):
     write_dataset(tmp_path, "clean", golden.FILES)
 
     def printed(*arguments, status=0):
-        assert cli.main(["--root", str(tmp_path), "--data-dir", data_dir, "--run-date", "2024-04-01", *arguments]) == status
+        assert cli.main(
+            ["--root", str(tmp_path), "--data-dir", data_dir, "--run-date", "2024-04-01", *arguments]
+        ) == status
         return "".join(capsys.readouterr())
 
     return printed

@@ -67,7 +67,9 @@ def test_an_example_is_catalogued_only_when_complete(storage_with, tmp_path):
 
 
 def test_generated_locations_have_uniform_codes_and_uneven_regions(spark, odd_dir):
-    regions = [code for (code,) in select(odd_dir, "SELECT DISTINCT region_code FROM regions WHERE region_code IS NOT NULL")]
+    regions = [
+        code for (code,) in select(odd_dir, "SELECT DISTINCT region_code FROM regions WHERE region_code IS NOT NULL")
+    ]
     codes, homes = zip(*rows(examples.generate_locations(spark, odd_dir)))
     assert 7990 <= len(set(codes)) == len(codes) and all(re.fullmatch("[a-z]{6}", code) for code in codes)
     for place in range(6):

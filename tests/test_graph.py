@@ -105,7 +105,9 @@ def test_pagerank_is_within_one_percent(spark, data_dir):
 
 def test_routes_from_the_hub(spark, data_dir):
     ((hub,),) = select(data_dir, "SELECT mode(origin) FROM shipments")
-    legs = select(data_dir, "SELECT origin, destination, duration FROM shipments WHERE origin <> destination AND duration >= 0")
+    legs = select(
+        data_dir, "SELECT origin, destination, duration FROM shipments WHERE origin <> destination AND duration >= 0"
+    )
     expected = [(code, *best) for code, best in dijkstra(legs, hub).items()]
     assert rows(routes.fastest_routes_from_hub(spark, data_dir)) == in_order(expected)
 
@@ -150,6 +152,10 @@ def test_proposed_zones_beat_the_present_regions(spark, data_dir):
     proposal = rows(zones.propose_regions(spark, data_dir))
     zone_of = {code: zone for code, _, zone in proposal}
 
-    assert [row[:2] for row in proposal] == [(code, regions.get(code)) for code in sorted({code for link in links for code in link})]
+    assert [row[:2] for row in proposal] == [
+        (code, regions.get(code)) for code in sorted({code for link in links for code in link})
+    ]
     assert all(zone <= code and zone_of[zone] == zone for code, zone in zone_of.items())
-    assert modularity(links, zone_of) >= modularity(links, {code: regions.get(code, (code,)) for code in zone_of}) + 0.02
+    assert modularity(links, zone_of) >= modularity(
+        links, {code: regions.get(code, (code,)) for code in zone_of}
+    ) + 0.02

@@ -27,7 +27,9 @@ def test_updates_may_be_merged_in_any_order_and_again(storage, odd_dir):
 
     moves.merge_updates(storage, updates.where("update_id < 60"))
     again = moves.merge_updates(storage, updates)
-    expected = select(odd_dir, "SELECT location_code, new_region, 'unchanged' FROM moved_regions WHERE new_region IS NOT NULL")
+    expected = select(
+        odd_dir, "SELECT location_code, new_region, 'unchanged' FROM moved_regions WHERE new_region IS NOT NULL"
+    )
     assert rows(again, "location_code", "new_region", "outcome") == expected
     ignored = "SELECT DISTINCT update_id FROM location_updates WHERE location_code IS NULL OR changed_at IS NULL"
     assert rows(tables.ignored.read(), "update_id") == select(odd_dir, ignored)

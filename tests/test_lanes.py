@@ -57,7 +57,9 @@ def test_lane_weights_add_up_to_shipment_weights(spark, odd_dir):
 
 def test_reversing_all_shipments_swaps_the_directions(spark, odd_dir):
     swapped = {"origin": F.col("destination"), "destination": F.col("origin")}
-    mirrored = total_lanes(route(read_table(spark, odd_dir, "shipments").withColumns(swapped), read_lookup(spark, odd_dir)))
+    mirrored = total_lanes(
+        route(read_table(spark, odd_dir, "shipments").withColumns(swapped), read_lookup(spark, odd_dir))
+    )
     assert rows(mirrored.where("region_a <> region_b"), "region_a", "region_b", "weight_ba", "weight_ab") == rows(
         lanes.inter_region_lanes(spark, odd_dir)
     )

@@ -52,8 +52,12 @@ def test_stored_sketches_answer_a_range_of_weeks(spark, small_dir, storage_with)
 
 
 def test_weight_quantiles(spark, data_dir):
-    exact = select(data_dir, "SELECT origin_region, destination_region, count(*), list(weight) FROM routed_shipments GROUP BY ALL")
-    for estimated, (*flow, weights) in zip(rows(estimates.approx_weight_quantiles(spark, data_dir)), exact, strict=True):
+    exact = select(
+        data_dir, "SELECT origin_region, destination_region, count(*), list(weight) FROM routed_shipments GROUP BY ALL"
+    )
+    for estimated, (*flow, weights) in zip(
+        rows(estimates.approx_weight_quantiles(spark, data_dir)), exact, strict=True
+    ):
         assert list(estimated[:3]) == flow
         for quantile, value in zip((0.5, 0.9, 0.99), estimated[3:]):
             assert value in weights
@@ -77,7 +81,9 @@ def test_flows_from_a_sample(spark, data_dir):
 
 def test_every_later_shipment_gets_a_standard_duration(spark, as_if_large, odd_dir):
     predictions = rows(duration.predict_duration(spark, odd_dir))
-    assert [row[:2] for row in predictions] == select(odd_dir, f"SELECT shipment_id, duration FROM routed_shipments WHERE {IS_LATER}")
+    assert [row[:2] for row in predictions] == select(
+        odd_dir, f"SELECT shipment_id, duration FROM routed_shipments WHERE {IS_LATER}"
+    )
     assert {row[2] for row in predictions} <= {1, 2, 5}
 
 
@@ -87,7 +93,11 @@ def test_a_stored_duration_model_beats_the_commonest_duration(spark, request, st
     with pytest.raises(NotFoundError):
         stored_model(table)
     table.replace(duration.fit_durations(routed.where(booked_before(DEFAULT_CUTOFF))))
-    later = routed.where(~booked_before(DEFAULT_CUTOFF)).where("duration IN (1, 2, 5)").withColumnRenamed("duration", "truth")
+    later = (
+        routed.where(~booked_before(DEFAULT_CUTOFF))
+        .where("duration IN (1, 2, 5)")
+        .withColumnRenamed("duration", "truth")
+    )
     outcomes = rows(duration.with_predicted_duration(later, stored_model(table)), "truth", "predicted")
     best_constant = max(Counter(truth for truth, _ in outcomes).values()) / len(outcomes)
     assert np.mean([truth == predicted for truth, predicted in outcomes]) >= best_constant + 0.1
@@ -145,7 +155,9 @@ def test_predicted_destinations_beat_the_most_popular_ones(spark, medium_dir):
     assert all(list(ranks.values()) == [1, 2, 3, 4, 5] for ranks in choices.values())
     popular = dict(Counter(destination for _, destination in earlier).most_common(5))
     known = [(origin, destination) for origin, destination in later if origin in choices]
-    assert sum(destination in choices[origin] for origin, destination in known) >= 2 * sum(pair[1] in popular for pair in known)
+    assert sum(destination in choices[origin] for origin, destination in known) >= 2 * sum(
+        pair[1] in popular for pair in known
+    )
 
 
 def test_short_histories_are_filled_with_popular_destinations(spark, tables):
@@ -161,7 +173,9 @@ def test_segments_explain_most_of_the_variation(spark, request, tmp_path, folder
     segmented = segments.segment_origins(storage).toPandas()
     profiles, by_segment = segmented[list(segments.CLASSES)], segmented.drop(columns="origin").groupby("segment")
     assert np.allclose(profiles.sum(axis=1), 1) and segmented.origin.is_unique
-    within, overall = (((profiles - means) ** 2).values.sum() for means in (by_segment.transform("mean"), profiles.mean()))
+    within, overall = (
+        ((profiles - means) ** 2).values.sum() for means in (by_segment.transform("mean"), profiles.mean())
+    )
     assert within <= 0.4 * overall
     stored = rows(segments.segments_table(storage).read().drop("n_origins"))
     assert len(stored) == 4 and np.allclose(stored, by_segment.mean().reset_index())
@@ -169,17 +183,26 @@ def test_segments_explain_most_of_the_variation(spark, request, tmp_path, folder
 
 @pytest.mark.parametrize("n_profiles", [2, 4])
 def test_similar_profiles_still_use_every_segment(spark, tables, n_profiles):
-    legs = [(f"{copy}{n}", "x", weight) for copy in "ab" for n in range(n_profiles) for weight in [0] * (9 + n) + [60, -1, None]]
+    legs = [
+        (f"{copy}{n}", "x", weight)
+        for copy in "ab"
+        for n in range(n_profiles)
+        for weight in [0] * (9 + n) + [60, -1, None]
+    ]
     segmented = segments.cluster_origins(spark, tables(shipments=shipments_between(*legs, (None, "x"))))
     assert segmented.select("segment").distinct().count() == segmented.drop("origin").distinct().count() == n_profiles
 
 
 def assert_least_squares(storage):
     sizes = dict(select(storage.data_dir, "SELECT region_code, count(*) FROM current_regions GROUP BY ALL"))
-    flows = select(storage.data_dir, "SELECT origin_region, destination_region, weight FROM flow_totals WHERE weight > 0")
+    flows = select(
+        storage.data_dir, "SELECT origin_region, destination_region, weight FROM flow_totals WHERE weight > 0"
+    )
     terms = np.array([[1, log(sizes[source]), log(sizes[target]), source == target] for source, target, _ in flows])
     fitted = terms @ np.linalg.lstsq(terms, np.log([flow[2] for flow in flows]))[0]
-    expected = [(*flow, pytest.approx(value), pytest.approx(flow[2] / value)) for flow, value in zip(flows, np.exp(fitted))]
+    expected = [
+        (*flow, pytest.approx(value), pytest.approx(flow[2] / value)) for flow, value in zip(flows, np.exp(fitted))
+    ]
     assert rows(gravity.compare_with_gravity(storage)) == expected
     stored = dict(rows(gravity.coefficients_table(storage).read()))
     assert np.allclose(terms @ [stored[name] for name in ("constant", *gravity.TERMS)], fitted)
@@ -191,4 +214,6 @@ def test_gravity_is_the_least_squares_fit(spark, tmp_path, data_dir):
 
 def test_gravity_with_collinear_terms(storage_with):
     locations = listed(a="aa", b="bb", b2="bb", c="cc", c2="cc", c3="cc")
-    assert_least_squares(storage_with(locations=locations, shipments=shipments_between(("a", "a", 3), ("b", "b", 50), ("c", "c", 20))))
+    assert_least_squares(
+        storage_with(locations=locations, shipments=shipments_between(("a", "a", 3), ("b", "b", 50), ("c", "c", 20)))
+    )

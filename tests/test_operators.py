@@ -7,17 +7,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from freightflow.errors import StorageError
-from freightflow.operators.asof import join_as_of
+from freightflow.operators import asof
 from freightflow.operators.batches import in_arrival_order
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.ordering import first_ranked, max_before, sum_before, with_rank, with_running
 from freightflow.operators.sampling import exact_sample
 from freightflow.plans.shipments import sample_shipments
+from freightflow.plans.timeline import flows_as_of_booking
 from freightflow.plans.upload_quality import find_duplicates
 from freightflow.session import setting
 from freightflow.sources.scratch import BROADCAST_BYTES, checkpoint_folder, save
 from freightflow.sources.tables import literal_table, read_table
-from tests.helpers import rows, select
+from freightflow.sql_statements import statement
+from tests.helpers import assert_same_result, rows, select
 
 
 @pytest.fixture
@@ -28,14 +30,18 @@ def skewed(spark):
 
 
 def largest_task_share(frame):
-    sizes = [size for _, size in frame.withColumn("task", F.spark_partition_id()).toPandas().value_counts("task").items()]
+    sizes = [
+        size for _, size in frame.withColumn("task", F.spark_partition_id()).toPandas().value_counts("task").items()
+    ]
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, skewed, how):
     lookup = spark.range(500).selectExpr("id AS key", "-id AS found")
-    assert rows(join_lookup(skewed, save(lookup), ["key"], how=how, spread_by=["id"])) == rows(skewed.join(lookup, "key", how))
+    assert rows(join_lookup(skewed, save(lookup), ["key"], how=how, spread_by=["id"])) == rows(
+        skewed.join(lookup, "key", how)
+    )
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, as_if_large, skewed):
@@ -54,7 +60,9 @@ def test_running_aggregates_equal_a_plain_window(as_if_large, skewed, within):
     order = [F.desc("value"), "id"]
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select("*", F.zeroifnull(F.sum("value").over(earlier)), F.max("id").over(earlier))
-    running = with_running(skewed, order=order, within=within, total=sum_before(F.col("value")), top=max_before(F.col("id")))
+    running = with_running(
+        skewed, order=order, within=within, total=sum_before(F.col("value")), top=max_before(F.col("id"))
+    )
     assert rows(running) == rows(expected)
 
 
@@ -67,12 +75,16 @@ def test_first_ranked_keeps_the_head_of_the_order(skewed, n):
     assert rows(first_ranked(skewed, n, order=["id"]), "id", "rank") == [(number, number + 1) for number in range(n)]
 
 
-@pytest.mark.parametrize(("direction", "expected"), [("backward", [None, 2, 2, 3, None]), ("forward", [1, 1, 3, None, None])])
+@pytest.mark.parametrize(
+    ("direction", "expected"), [("backward", [None, 2, 2, 3, None]), ("forward", [1, 1, 3, None, None])]
+)
 def test_as_of_join_includes_equal_times_and_breaks_ties(spark, as_if_large, direction, expected):
     probes = [(1, "a", 5), (2, "a", 10), (3, "a", 15), (4, "a", 25), (5, "b", 15)]
-    matched = join_as_of(
+    matched = asof.join_as_of(
         literal_table(spark, "id int, key string, time int", probes),
-        literal_table(spark, "key string, time int, number int", [("a", 10, 1), ("a", 10, 2), ("a", 20, 3), ("c", 15, 4)]),
+        literal_table(
+            spark, "key string, time int, number int", [("a", 10, 1), ("a", 10, 2), ("a", 20, 3), ("c", 15, 4)]
+        ),
         on=["key"],
         time="time",
         row_id="id",
@@ -81,6 +93,12 @@ def test_as_of_join_includes_equal_times_and_breaks_ties(spark, as_if_large, dir
     assert [number for _, number in rows(matched, "id", "event.number")] == expected
 
 
+@pytest.mark.parametrize("max_listed", [0, 3])
+def test_long_and_short_histories_give_the_same_flows(spark, odd_dir, monkeypatch, max_listed):
+    monkeypatch.setattr(asof, "MAX_LISTED_EVENTS", max_listed)
+    assert_same_result(flows_as_of_booking(spark, odd_dir), odd_dir, statement("flows_as_of_booking"))
+
+
 def test_batches_cover_every_row_once_in_rising_order(spark):
     ids = [-(2**63), -1, 0, 7, 2**63 - 1]
     batches = in_arrival_order(literal_table(spark, "id bigint", [(number,) for number in ids]), "id")
@@ -101,14 +119,18 @@ def test_a_sample_is_uniform_and_depends_only_on_the_seed(spark):
     numbers = spark.range(4000)
     drawn = rows(exact_sample(numbers, 800, seed=1, row_id="id"))
     assert drawn == rows(exact_sample(numbers.repartition(5), 800, seed=1, row_id="id"))
-    assert [sum(number // 1000 == quarter for (number,) in drawn) for quarter in range(4)] == [pytest.approx(200, abs=45)] * 4
+    assert [sum(number // 1000 == quarter for (number,) in drawn) for quarter in range(4)] == [
+        pytest.approx(200, abs=45)
+    ] * 4
     assert len(set(drawn) & set(rows(exact_sample(numbers, 800, seed=2, row_id="id")))) == pytest.approx(160, abs=45)
 
 
 def test_duplicate_datasets_stay_exact_when_fingerprints_collide(spark, tables):
     contents = {"a": "pq", "b": "pp", "c": "qp", "d": "pp", "e": "qq"}
     lines = [(serial, 0, line) for serial, text in contents.items() for line in text]
-    order_lines = read_table(spark, tables(order_lines=[(number, *row) for number, row in enumerate(lines)]), "order_lines")
+    order_lines = read_table(
+        spark, tables(order_lines=[(number, *row) for number, row in enumerate(lines)]), "order_lines"
+    )
     expected = [("a", "a", 2, 2), ("b", "b", 2, 2), ("c", "a", 2, 2), ("d", "b", 2, 2)]
     assert rows(find_duplicates(order_lines, line_hash=F.lit(0))) == expected
 

@@ -51,7 +51,9 @@ def test_each_fault_gets_its_reason(spark):
 
 NUMBERS = st.sampled_from(["1", "7", "20", "007", "0" * 25, str(2**63 - 1), str(2**63), "", "x"])
 PACKAGES = st.lists(st.lists(NUMBERS, min_size=3, max_size=5).map(",".join), max_size=2).map(";".join)
-LINES = st.tuples(st.sampled_from(["a\tb", "a_1\t2", "a\t"]), NUMBERS, st.text("a,", max_size=3), PACKAGES).map("\t".join)
+LINES = st.tuples(
+    st.sampled_from(["a\tb", "a_1\t2", "a\t"]), NUMBERS, st.text("a,", max_size=3), PACKAGES
+).map("\t".join)
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)

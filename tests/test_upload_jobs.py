@@ -35,7 +35,9 @@ def test_a_summary_is_one_text_file_and_is_never_rewritten(storage, tmp_path):
     assert {row.dataset_serial for row in summaries.store_summaries(storage).collect()} == {"dirty"}
     assert report_file(tmp_path, "clean") == first
     assert first.read_text() == "".join(f"{line}\n" for line in golden.SUMMARY)
-    assert report_file(tmp_path, "dirty").read_text().splitlines()[2:] == ["Number of orders: 3", "Number of packages: 3"]
+    assert report_file(tmp_path, "dirty").read_text().splitlines()[2:] == [
+        "Number of orders: 3", "Number of packages: 3"
+    ]
     assert rows(summaries.short_lines_table(storage).read(), "dataset_serial", "line") == [("dirty", "cut\tshort")]
     assert rows(summaries.store_summaries(storage)) == []
 
@@ -106,7 +108,9 @@ def test_loading_dimensions_again_replaces_that_dataset_alone(storage, tmp_path)
     tables = IngestTables(storage)
     ingest.load_dimensions(storage)
     is_dirty = "dataset_serial = 'dirty'"
-    assert rows(tables.locations.read().where(is_dirty)) == [("dirty", "a", "aa", 2, True), ("dirty", "b", "bb", 1, False)]
+    assert rows(tables.locations.read().where(is_dirty)) == [
+        ("dirty", "a", "aa", 2, True), ("dirty", "b", "bb", 1, False)
+    ]
     assert rows(tables.regions.read().where(is_dirty), "region_code") == [("aa",), ("aa",)]
     assert rows(tables.rejected_locations.read()) == [(4, "dirty", "no tab", "too_few_fields")]
 
