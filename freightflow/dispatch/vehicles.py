@@ -34,7 +34,13 @@ def plan_vehicles(shipments: DataFrame, lookup: Saved, capacity: int = VEHICLE_C
         empty.selectExpr("'empty' AS kind", "*", "0L AS weight")
     )
     return moves.join(routes, list(FLOW)).selectExpr(
-        "kind", *FLOW, "array_join(stops, ' > ') AS stops", "days", "n_vehicles", "weight", "double(n_vehicles) * days AS vehicle_days"
+        "kind",
+        *FLOW,
+        "array_join(stops, ' > ') AS stops",
+        "days",
+        "n_vehicles",
+        "weight",
+        "double(n_vehicles) * days AS vehicle_days",
     )
 
 

@@ -11,7 +11,8 @@ and scaling the scores to a sum of 1 leaves them within ``2e / (1 - e)`` of the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.graph.network import Graph, OutEdges
+from freightflow.graph.network import Graph
+from freightflow.graph.propagation import OutEdges
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.lanes import loaded_legs
 from freightflow.sources.scratch import Saved, save
@@ -22,7 +23,7 @@ STEPS_PER_CHECKPOINT = 5
 
 def pagerank(shipments: DataFrame, damping: float = 0.85, max_error: float = 0.01) -> DataFrame:
     """Each location's ``score``. Scores sum to 1, and each is within the relative ``max_error`` of exact."""
-    graph = Graph.of(loaded_legs(shipments))
+    graph = Graph.of(save(loaded_legs(shipments)))
     edges = OutEdges(_damped_shares(graph, damping))
     tolerance = max_error / (2 + max_error)
     state = graph.nodes.frame.selectExpr("node", "0D AS score", "1D AS pending")

@@ -1,167 +1,95 @@
-"""Which locations hang together: separate networks, round-trip groups and the backbone."""
+"""Which locations hang together, in any direction, and by which lanes.
+
+Both algorithms work in passes that hook every node onto a neighbour and contract the resulting trees.
+The graph shrinks with each pass, and even a long chain needs only logarithmically many steps.
+"""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightflow.functions.balance import lane_total
-from freightflow.graph.network import (
-    EDGE,
-    Graph,
-    OutEdges,
-    both_ways,
-    contract,
-    find_roots,
-    named_groups,
-    numbered,
-    spread_minimum,
-)
-from freightflow.operators.joins import join_lookup
+from freightflow.graph.network import EDGE, Graph, both_ways, numbered
+from freightflow.operators.joins import join_at_ends, join_lookup
 from freightflow.operators.lanes import LOCATION_LANE, location_lanes
 from freightflow.operators.routing import ENDS
 from freightflow.sources.scratch import Saved, save, save_as_table
 from freightflow.sources.tables import literal_table, read_table
 
-SMALLEST_BIGINT = -(2**63)
-
 
 def connected_networks(shipments: DataFrame) -> DataFrame:
-    """Each location's ``network``: the smallest code joined to it by shipments in any direction.
-
-    Every pass hooks each node onto its smallest neighbour and contracts the resulting trees, so the
-    graph shrinks quickly and even long chains need only logarithmically many passes.
-    """
-    graph = Graph.of(shipments.select(*ENDS).distinct())
-    edges = save(graph.edges)
-    merges = []
+    """Each location's ``network``: the smallest code that a chain of shipments joins it to."""
+    graph = Graph.of(save(shipments.select(*ENDS).distinct()))
+    edges, merges = save(graph.edges), []
     while edges.n_rows:
-        hooks = both_ways(edges.frame).groupBy("src").agg(F.expr("least(src, min(dst)) AS parent"))
-        merges.append(find_roots(save(hooks.withColumnRenamed("src", "node"))))
-        edges = save(contract(edges.frame, merges[-1]).distinct())
-
-    def follow(later: Saved, earlier: Saved) -> Saved:
-        onward = later.select("node AS parent", "parent AS root")
-        joined = join_lookup(earlier.frame, onward, ["parent"], how="left", spread_by=["node"])
-        return save(joined.selectExpr("node", "coalesce(root, parent) AS parent"))
-
-    groups = reduce(follow, reversed(merges)).frame.toDF("node", "group") if merges else _no_groups(shipments)
-    return named_groups(graph, groups, "network")
-
-
-def circulating_groups(shipments: DataFrame) -> DataFrame:
-    """Each location's ``group_code``: the smallest code that it can reach and be reached from.
-
-    Every pass gives the nodes shuffled priorities and spreads the least one both along and against
-    the edges. Nodes that receive the same priority both ways form a finished group. Members of any
-    group receive the same two, so edges between nodes that differ are on no round trip and are dropped.
-    """
-    graph = Graph.of(shipments.select(*ENDS).distinct())
-    groups = _no_groups(shipments)
-    edges = save(graph.edges)
-    for attempt in count():
-        passable = _passable_nodes(edges.frame)
-        if not passable.n_rows:
-            break
-        edges = save_as_table(_within_classes(edges.frame, passable.select("node", "0 AS class")))
-        reached = _reached_both_ways(edges.frame, passable, attempt)
-        finished = reached.frame.where("forward = backward")
-        leaders = save(finished.where("forward = priority").selectExpr("forward", "node AS group"))
-        groups = groups.unionByName(
-            join_lookup(finished, leaders, ["forward"], spread_by=["node"]).select("node", "group")
-        )
-        unfinished = reached.where("forward <> backward").select("node", "struct(forward, backward) AS class")
-        edges = save_as_table(_within_classes(edges.frame, unfinished))
-    return named_groups(graph, groups, "group_code")
-
-
-def _passable_nodes(edges: DataFrame) -> Saved:
-    """The nodes with both an incoming and an outgoing edge, and the ``busiest`` of them."""
-    degrees = (
-        edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaves, enters)")
-        .groupBy("node")
-        .agg(F.expr("least(sum(leaves), sum(enters)) AS degree"))
-    )
-    return save(degrees.where("degree > 0"), busiest=F.max_by("node", "degree"))
-
-
-def _within_classes(edges: DataFrame, classes: Saved) -> DataFrame:
-    """The edges whose two ends are listed in ``classes`` with the same ``class``."""
-    kept = edges
-    for end in EDGE:
-        kept = join_lookup(
-            kept, classes.select(f"node AS {end}", f"class AS {end}_class"), [end], spread_by=EDGE, keys_like=edges
-        )
-    return kept.where("src_class = dst_class").select(*EDGE)
-
-
-def _reached_both_ways(edges: DataFrame, nodes: Saved, attempt: int) -> Saved:
-    """Each node's ``priority``, and the least that reaches it ``forward`` and ``backward``.
-
-    Hashing one 64-bit value loses nothing, so priorities are unique. The busiest node gets the least,
-    which finishes the largest group at once. Both searches run together, on even and odd node ids.
-    """
-    def shuffled(node):
-        return F.xxhash64(F.lit(attempt), node.cast("bigint"))
-
-    priority = (
-        shuffled(F.col("node")).bitwiseXOR(shuffled(F.lit(nodes.measures["busiest"]))).bitwiseXOR(SMALLEST_BIGINT)
-    )
-    doubled = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
-    starts = nodes.frame.withColumn("label", priority).selectExpr(
-        "explode(array(2 * node, 2 * node + 1)) AS node", "label"
-    )
-    labels = spread_minimum(OutEdges(doubled), starts, F.col("label")).frame
-    paired = labels.selectExpr("node DIV 2 AS node", "node % 2 AS side", "label").groupBy("node").agg(
-        F.expr("min_by(label, side) AS forward"), F.expr("max_by(label, side) AS backward")
-    )
-    return save(paired.withColumn("priority", priority))
-
-
-def _no_groups(like: DataFrame) -> DataFrame:
-    return literal_table(like.sparkSession, "node bigint, group bigint")
+        hooks = both_ways(edges.frame).groupBy("src").agg(F.expr("least(src, min(dst))")).toDF("node", "parent")
+        merges.append(_find_roots(save(hooks)))
+        edges = save(_contract(edges.frame, merges[-1]).distinct())
+    if not merges:
+        return graph.name_groups(literal_table(shipments.sparkSession, "node bigint, group bigint"), "network")
+    return graph.name_groups(reduce(_follow_merge, reversed(merges)).frame.toDF("node", "group"), "network")
 
 
 def spanning_lanes(shipments: DataFrame) -> DataFrame:
     """The maximum spanning forest of the lanes between locations, ties going to the smaller codes.
 
-    This is Borůvka's algorithm: every cluster takes its best lane, and the clusters so joined merge,
-    which at least halves their number.
+    This is Borůvka's algorithm: every cluster takes its best lane, and the clusters so joined merge.
     """
     totals = location_lanes(shipments).select(*LOCATION_LANE, lane_total().alias("total"))
     lanes = numbered(totals, [F.desc("total"), *LOCATION_LANE], "lane")
-    edges = save(Graph.of(lanes.frame.selectExpr("location_a AS origin", "location_b AS destination", "lane")).edges)
+    edges = save(Graph.of(lanes.select("location_a AS origin", "location_b AS destination", "lane")).edges)
     chosen = literal_table(shipments.sparkSession, "lane bigint")
     while edges.n_rows:
-        best = (
-            both_ways(edges.frame).groupBy("src").agg(F.expr("min(lane) AS lane"), F.expr("min_by(dst, lane) AS dst"))
-        )
-        # Where two clusters take the same lane, the smaller one becomes the root.
-        is_root = (F.count("*").over(Window.partitionBy("lane")) == 2) & F.expr("src < dst")
-        hooks = save(
-            best.select(
-                F.col("src").alias("node"),
-                F.when(is_root, F.col("src")).otherwise(F.col("dst")).alias("parent"),
-                "lane",
-            )
-        )
+        hooks = save(_best_lanes(edges.frame))
         chosen = chosen.unionByName(hooks.frame.where("node <> parent").select("lane"))
-        between_clusters = contract(edges.frame, find_roots(hooks.select("node", "parent")))
+        between_clusters = _contract(edges.frame, _find_roots(hooks.select("node", "parent")))
         edges = save(between_clusters.groupBy(*EDGE).agg(F.expr("min(lane) AS lane")))
     return lanes.frame.join(save(chosen).for_join, "lane", "left_semi").drop("lane")
 
 
+def _best_lanes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its first ``lane``, whose other end is its ``parent``.
+
+    Where two nodes take the same lane, the smaller one becomes a root instead.
+    """
+    best = both_ways(edges).groupBy("src").agg(F.expr("min(lane) AS lane"), F.expr("min_by(dst, lane) AS dst"))
+    counted = best.withColumn("n_takers", F.count("*").over(Window.partitionBy("lane")))
+    return counted.selectExpr("src AS node", "if(n_takers = 2, least(src, dst), dst) AS parent", "lane")
+
+
+def _find_roots(parents: Saved) -> Saved:
+    """Point each ``node`` of a forest at its root, which is its own ``parent``. Each step skips two levels."""
+    while True:
+        jumped = parents.frame
+        for below, above in (("parent", "second"), ("second", "third")):
+            jumped = join_lookup(jumped, parents.renamed(node=below, parent=above), [below], spread_by=["node"])
+        step = save_as_table(jumped.select("node", "second", "third"), n_open=F.expr("count_if(second <> third)"))
+        parents = step.select("node", "third AS parent")
+        if not step.measures["n_open"]:
+            return parents
+
+
+def _contract(edges: DataFrame, roots: Saved) -> DataFrame:
+    """Move both ends of each edge to their roots, smaller first, and drop the edges inside one tree."""
+    between_trees = join_at_ends(edges, roots, "node", EDGE).where("src_parent <> dst_parent")
+    return between_trees.selectExpr(
+        "least(src_parent, dst_parent) AS src", "greatest(src_parent, dst_parent) AS dst", *edges.drop(*EDGE).columns
+    )
+
+
+def _follow_merge(later: Saved, earlier: Saved) -> Saved:
+    """Point the nodes of an earlier pass at the roots that their own roots got later."""
+    onward = later.select("node AS parent", "parent AS root")
+    joined = join_lookup(earlier.frame, onward, ["parent"], how="left", spread_by=["node"])
+    return save(joined.selectExpr("node", "coalesce(root, parent) AS parent"))
+
+
 def location_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the locations into networks that exchange no freight with each other."""
     return connected_networks(read_table(spark, data_dir, "shipments"))
 
 
-def round_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the locations between which vehicles can circulate; groups of one are dead ends."""
-    return circulating_groups(read_table(spark, data_dir, "shipments"))
-
-
 def network_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heaviest set of location lanes that keeps every network connected without a cycle."""
     return spanning_lanes(read_table(spark, data_dir, "shipments"))

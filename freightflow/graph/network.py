@@ -1,20 +1,14 @@
-"""The location graph, and the two kinds of step that the graph algorithms repeat.
-
-Every step is saved to the shared checkpoint folder, so plans stay short and a lost executor costs at
-most one step. All loops run until they have converged.
-"""
+"""The graph that shipments form between locations."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightflow.operators.joins import SALT, HotKeys, join_lookup
-from freightflow.operators.routing import ENDS, shipment_ends
-from freightflow.session import setting, shuffle_partitions
-from freightflow.sources.scratch import Saved, save, save_as_table
+from freightflow.operators.joins import join_at_ends, join_lookup
+from freightflow.operators.routing import ENDS
+from freightflow.sources.scratch import Saved, save
 
 EDGE = ("src", "dst")
 
@@ -24,6 +18,11 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> Saved
     return save(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge and its reverse."""
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *edges.drop(*EDGE).columns)
+
+
 @dataclass(frozen=True)
 class Graph:
     """``nodes`` gives each ``location_code`` a ``node`` id in code order; ``edges`` link ``src`` to ``dst``.
@@ -35,19 +34,15 @@ class Graph:
     edges: DataFrame
 
     @classmethod
-    def of(cls, pairs: DataFrame) -> "Graph":
+    def of(cls, pairs: Saved) -> "Graph":
         """Build the graph of distinct ``origin`` and ``destination`` pairs, whose other columns stay.
 
         A pair with a null end, or with the same location twice, adds a node but no edge.
         """
-        edges = save(pairs).frame
-        nodes = numbered(shipment_ends(edges), ["location_code"], "node")
-        linking = edges.where("origin <> destination")
-        for end, name in zip(ENDS, EDGE):
-            linking = join_lookup(
-                linking, nodes.renamed(location_code=end, node=name), [end], spread_by=ENDS, keys_like=edges
-            )
-        return cls(nodes, linking.drop(*ENDS))
+        codes = pairs.frame.select(F.explode(F.array(*ENDS)).alias("location_code"))
+        nodes = numbered(codes.dropna().distinct(), ["location_code"], "node")
+        linked = join_at_ends(pairs.frame.where("origin <> destination"), nodes, "location_code", ENDS)
+        return cls(nodes, linked.drop(*ENDS).withColumnsRenamed({"origin_node": "src", "destination_node": "dst"}))
 
     def with_codes(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace id columns of a table with one row per ``node`` by codes, given as ``column="new name"``."""
@@ -56,92 +51,14 @@ class Graph:
             rows = join_lookup(rows, codes, [column], how="left", spread_by=["node"])
         return rows.drop(*names)
 
+    def name_groups(self, groups: DataFrame, name: str) -> DataFrame:
+        """Every ``location_code`` with the smallest code of its ``group``, as ``name``, and the group's size.
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Every edge and its reverse."""
-    others = [name for name in edges.columns if name not in EDGE]
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
-
-
-class OutEdges:
-    """Edges that are joined, again and again, with values of the nodes they leave."""
-
-    def __init__(self, edges: DataFrame):
-        self.edges = save(edges)
-
-    def join(self, values: Saved) -> DataFrame:
-        """Each edge with the columns of its source's row in ``values``, which is keyed by ``node``."""
-        sources = values.renamed(node="src")
-        if sources.is_small:
-            return self.edges.frame.join(sources.for_join, "src")
-        hubs, partitioned = self._partitioned
-        return partitioned.join(hubs.replicate(sources.frame).hint("merge"), ["src", SALT]).drop(SALT)
-
-    @cached_property
-    def _partitioned(self) -> tuple[HotKeys, DataFrame]:
-        """The edges sorted into partitions once, hubs split, so that later joins shuffle only the values."""
-        edges = self.edges.frame
-        hubs = HotKeys.of(edges, ["src"])
-        # A checkpoint remembers its partitioning only if it was planned without adaptive execution.
-        with setting(edges.sparkSession, "spark.sql.adaptive.enabled", "false"):
-            spread = hubs.scatter(edges, ["dst"]).repartition(shuffle_partitions(edges.sparkSession), "src", SALT)
-            return hubs, save(spread.sortWithinPartitions("src", SALT)).frame
-
-
-def spread_minimum(edges: OutEdges, labels: DataFrame, offer: Column, within: Sequence[str] = ()) -> Saved:
-    """Pass labels along the edges until every ``node`` holds the least ``label`` that can reach it.
-
-    ``offer`` is what an edge makes of its source's label, or null for nothing. Only nodes whose label
-    just improved make offers. ``within`` names columns of ``labels`` that keep several searches apart.
-    """
-    state = save(labels.withColumn("is_fresh", F.lit(True)), n_fresh=F.count_if("is_fresh"))
-    improved = F.expr("min(label) IS DISTINCT FROM min(if(is_fresh IS NULL, NULL, label)) AS is_fresh")
-    while state.measures["n_fresh"]:
-        offers = edges.join(state.where("is_fresh", state.measures["n_fresh"]))
-        candidates = state.frame.unionByName(
-            offers.select(*within, F.col("dst").alias("node"), offer.alias("label")), allowMissingColumns=True
-        )
-        best = candidates.groupBy(*within, "node").agg(F.expr("min(label) AS label"), improved)
-        state = save(best.where("label IS NOT NULL"), n_fresh=F.count_if("is_fresh"))
-    return state.select(*within, "node", "label")
-
-
-def find_roots(parents: Saved) -> Saved:
-    """Point each ``node`` of a forest at its root, the ``parent`` of itself. Each step halves the depth."""
-    while True:
-        upper = parents.select("node AS parent", "parent AS grandparent")
-        jumped = join_lookup(parents.frame, upper, ["parent"], spread_by=["node"])
-        step = save_as_table(
-            jumped.selectExpr("node", "grandparent AS parent", "grandparent <> parent AS has_moved"),
-            n_moved=F.count_if("has_moved"),
-        )
-        parents = step.select("node", "parent")
-        if not step.measures["n_moved"]:
-            return parents
-
-
-def contract(edges: DataFrame, roots: Saved) -> DataFrame:
-    """Move both ends of each edge to their roots, smaller first, and drop the edges inside one tree."""
-    moved = edges
-    for end in EDGE:
-        moved = join_lookup(
-            moved, roots.renamed(node=end, parent=f"{end}_root"), [end], spread_by=EDGE, keys_like=edges
+        A ``node`` without a row in ``groups`` stands alone.
+        """
+        members = save(self.nodes.frame.join(groups, "node", "left")).frame
+        described = members.groupBy("group").agg(F.expr("min(location_code) AS smallest"), F.expr("count(*) AS n"))
+        joined = join_lookup(members, save(described), ["group"], how="left", spread_by=["node"])
+        return joined.selectExpr(
+            "location_code", f"coalesce(smallest, location_code) AS {name}", "coalesce(n, 1) AS n_locations"
         )
-    others = [name for name in edges.columns if name not in EDGE]
-    return moved.where("src_root <> dst_root").selectExpr(
-        "least(src_root, dst_root) AS src", "greatest(src_root, dst_root) AS dst", *others
-    )
-
-
-def named_groups(graph: Graph, groups: DataFrame, name: str) -> DataFrame:
-    """Every ``location_code`` with the smallest code of its ``group``, as ``name``, and the group's size.
-
-    Groups are identified by one of their nodes. A node without a row in ``groups`` stands alone.
-    """
-    members = save(
-        graph.nodes.frame.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    ).frame
-    described = members.groupBy("group").agg(F.min("location_code").alias(name), F.expr("count(*) AS n_locations"))
-    return join_lookup(members, save(described), ["group"], spread_by=["node"]).select(
-        "location_code", name, "n_locations"
-    )

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.graph.network import Graph, OutEdges, spread_minimum
+from freightflow.graph.network import Graph
+from freightflow.graph.propagation import OutEdges, spread_minimum
 from freightflow.operators.routing import ENDS, FLOW, read_lookup, with_regions
 from freightflow.sources.scratch import Saved, save
 from freightflow.sources.tables import read_table
@@ -15,22 +16,16 @@ def routes_from_hub(shipments: DataFrame) -> DataFrame:
     A leg takes the shortest duration ever agreed for it. Among equally fast routes the one with the
     fewest legs counts, and among those the smallest ``previous_stop``.
     """
-    pairs = save(
-        shipments.groupBy(*ENDS).agg(F.expr("min(if(duration >= 0, duration, NULL)) AS days"), F.expr("count(*) AS n"))
-    ).frame
-    hub = (
-        pairs.where("origin IS NOT NULL")
-        .groupBy("origin")
-        .agg(F.expr("sum(n) AS n"))
-        .orderBy(F.desc("n"), "origin")
-        .first()
-    )
-    graph = Graph.of(pairs.drop("n"))
-    start = graph.nodes.frame.where(F.col("location_code") == F.lit(hub and hub["origin"])).selectExpr(
+    shortest = F.expr("min(if(duration >= 0, duration, NULL)) AS days")
+    pairs = save(shipments.groupBy(*ENDS).agg(shortest, F.expr("count(*) AS n")))
+    sent = pairs.frame.where("origin IS NOT NULL").groupBy("origin").agg(F.expr("sum(n) AS n"))
+    hub = sent.orderBy(F.desc("n"), "origin").limit(1).select("origin").scalar()
+    graph = Graph.of(pairs.select(*ENDS, "days"))
+    start = graph.nodes.frame.where(F.col("location_code") == hub).selectExpr(
         "node", "struct(0L AS days, 0L AS n_legs, bigint(NULL) AS previous) AS label"
     )
     onward = _one_leg_further("days", "src AS previous")
-    best = spread_minimum(OutEdges(graph.edges.where("days IS NOT NULL")), start, onward).frame
+    best = spread_minimum(OutEdges(graph.edges.where("days IS NOT NULL")), start, onward)
     named = graph.with_codes(best.select("node", "label.*"), node="location_code", previous="previous_stop")
     return named.select("location_code", "days", "n_legs", "previous_stop")
 
@@ -45,11 +40,11 @@ def usual_days(shipments: DataFrame, lookup: Saved) -> DataFrame:
 def routes_between_regions(legs: DataFrame) -> DataFrame:
     """The least ``days``, then the fewest legs, and the ``stops`` on the way, for all connected region pairs."""
     edges = OutEdges(legs.selectExpr("origin_region AS src", "destination_region AS dst", "direct_days"))
-    starts = edges.edges.frame.select("src").distinct().selectExpr(
+    starts = edges.edges.select("src").distinct().selectExpr(
         "src AS origin_region", "src AS node", "struct(0L AS days, 0L AS n_legs, array(src) AS stops) AS label"
     )
     onward = _one_leg_further("direct_days", "concat(label.stops, array(dst)) AS stops")
-    best = spread_minimum(edges, starts, onward, within=["origin_region"]).frame
+    best = spread_minimum(edges, starts, onward, within=["origin_region"])
     return best.where("node <> origin_region").selectExpr("origin_region", "node AS destination_region", "label.*")
 
 

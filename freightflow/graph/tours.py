@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.operators.joins import join_lookup
+from freightflow.operators.joins import join_at_ends, join_lookup
 from freightflow.operators.lanes import loaded_legs
 from freightflow.operators.routing import ENDS
 from freightflow.sources.scratch import Saved, save
@@ -17,23 +17,17 @@ def find_triangles(shipments: DataFrame) -> DataFrame:
     the square root of twice the number of legs, and a hub's is nearly empty. A cycle is then found
     exactly once, by intersecting two lists at the leg opposite its busiest stop.
     """
-    legs = save(loaded_legs(shipments)).frame
-    compared = _towards_busier(legs)
-    onward = _partners(compared.where("is_upward"), of="origin", partner="destination")
-    back = _partners(compared.where("NOT is_upward"), of="destination", partner="origin")
-    closing = legs
-    for end, name, partners in (("destination", "onward", onward), ("origin", "back", back)):
-        closing = join_lookup(closing, partners.renamed(code=end, partners=name), [end], spread_by=ENDS, keys_like=legs)
-
+    legs = _towards_busier(save(loaded_legs(shipments)).frame)
+    onward = _partners(legs.where("is_upward"), of="origin", partner="destination")
+    back = _partners(legs.where("NOT is_upward"), of="destination", partner="origin")
+    closing = join_lookup(legs, onward.renamed(code="destination", partners="onward"), ["destination"], spread_by=ENDS)
+    closing = join_lookup(
+        closing, back.renamed(code="origin", partners="back"), ["origin"], spread_by=ENDS, keys_like=legs
+    )
     cycles = closing.selectExpr("*", "explode(array_intersect(map_keys(onward), map_keys(back))) AS third")
-    stops = [*ENDS, "third"]
-    rotations = [
-        F.struct(
-            *(F.col(stops[(start + place) % 3]).alias(f"stop_{place + 1}") for place in range(3))
-        ) for start in range(3)
-    ]
-    return cycles.withColumn("stops", F.least(*rotations)).selectExpr(
-        "stops.*",
+    from_smallest = F.least(F.array(*ENDS, "third"), F.array("third", *ENDS), F.array("destination", "third", "origin"))
+    return cycles.withColumn("stops", from_smallest).selectExpr(
+        *(f"stops[{place}] AS stop_{place + 1}" for place in range(3)),
         "least(weight, onward[third], back[third]) AS min_weight",
         "weight + onward[third] + back[third] AS total_weight",
     )
@@ -42,13 +36,8 @@ def find_triangles(shipments: DataFrame) -> DataFrame:
 def _towards_busier(legs: DataFrame) -> DataFrame:
     """Add ``is_upward``: whether the destination has more legs than the origin, codes breaking ties."""
     degrees = save(legs.select(F.explode(F.array(*ENDS)).alias("code")).groupBy("code").count())
-    compared = legs
-    for end in ENDS:
-        compared = join_lookup(
-            compared, degrees.renamed(code=end, count=f"{end}_legs"), [end], spread_by=ENDS, keys_like=legs
-        )
-    is_upward = "origin_legs < destination_legs OR (origin_legs = destination_legs AND origin < destination) AS is_upward"
-    return save(compared.selectExpr(*legs.columns, is_upward)).frame
+    is_upward = "if(origin_count = destination_count, origin < destination, origin_count < destination_count)"
+    return save(join_at_ends(legs, degrees, "code", ENDS).selectExpr(*legs.columns, f"{is_upward} AS is_upward")).frame
 
 
 def _partners(legs: DataFrame, of: str, partner: str) -> Saved:

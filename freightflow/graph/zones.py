@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.functions.draws import Draws
-from freightflow.graph.network import Graph, OutEdges, both_ways, named_groups
+from freightflow.graph.network import Graph, both_ways
+from freightflow.graph.propagation import OutEdges
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.routing import region_lookup
 from freightflow.sources.scratch import Saved, save, save_as_table
@@ -27,65 +28,63 @@ def draw_zones(shipments: DataFrame, locations: DataFrame, min_gain: float = 0.0
     links = shipments.where("origin <> destination").selectExpr(
         "least(origin, destination) AS origin", "greatest(origin, destination) AS destination"
     )
-    graph, lookup = Graph.of(links.distinct()), region_lookup(locations)
-    neighbours = save(both_ways(graph.edges))
-    edges = OutEdges(neighbours.frame.unionByName(graph.nodes.frame.selectExpr("node AS src", "node AS dst")))
-    zones = best = _present_zones(graph, neighbours.frame, lookup)
+    graph, lookup = Graph.of(save(links.distinct())), region_lookup(locations)
+    neighbours = both_ways(graph.edges)
+    degrees = save(neighbours.groupBy("dst").agg(F.expr("count(*) AS degree")), total=F.sum("degree"))
+    # A node's loop tells it its own zone, which stays an option even without a neighbour in it.
+    loops = degrees.frame.withColumn("src", F.col("dst"))
+    edges = OutEdges(join_lookup(neighbours, degrees, ["dst"], spread_by=["src"]).unionByName(loops))
+
+    zones = best = _present_zones(graph, degrees.renamed(dst="node"), lookup)
     best_modularity, n_idle_steps = Fraction(-1), 0
     for step in count():
         if n_idle_steps == PATIENCE or not zones.n_rows:
             break
-        moved, modularity = _move(edges, zones, neighbours.n_rows, step)
+        moved, modularity = _move(_choices(edges, zones, degrees.measures["total"]), step)
         n_idle_steps = 0 if modularity >= best_modularity + min_gain else n_idle_steps + 1
         if modularity > best_modularity:
             best, best_modularity = zones, modularity
         zones = moved
-    named = named_groups(graph, best.frame.selectExpr("node", "zone AS group"), "zone_code")
+    named = graph.name_groups(best.frame.selectExpr("node", "zone AS group"), "zone_code")
     return named.join(lookup.for_join, "location_code", "left").select("location_code", "region_code", "zone_code")
 
 
-def _present_zones(graph: Graph, neighbours: DataFrame, lookup: Saved) -> Saved:
+def _present_zones(graph: Graph, degrees: Saved, lookup: Saved) -> Saved:
     """Each ``node`` with its ``degree`` and the ``zone`` of its region; without a region it stands alone."""
-    degrees = neighbours.groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS degree"))
-    placed = save(degrees.join(graph.nodes.for_join, "node").join(lookup.for_join, "location_code", "left")).frame
+    placed = save(graph.nodes.frame.join(degrees.for_join, "node").join(lookup.for_join, "location_code", "left")).frame
     founders = save(placed.groupBy("region_code").agg(F.expr("min(node) AS zone")))
     zoned = join_lookup(placed, founders, ["region_code"], how="left", spread_by=["node"])
     return save(zoned.selectExpr("node", "degree", "coalesce(zone, node) AS zone"))
 
 
-def _move(edges: OutEdges, zones: Saved, n_link_ends: int, step: int) -> tuple[Saved, Fraction]:
-    """The zones after one step, and the exact modularity of the zones before it."""
+def _choices(edges: OutEdges, zones: Saved, total_degree: int) -> DataFrame:
+    """Each node's ``best`` zone, and its present ``zone`` with its ``n_links`` into it and that zone's ``volume``."""
     volumes = save(zones.frame.groupBy("zone").agg(F.expr("sum(degree) AS volume")))
-    sized = Saved(
-        join_lookup(zones.frame, volumes, ["zone"], spread_by=["node"]), zones.n_rows, zones.n_bytes + 8 * zones.n_rows
-    )
-    # A node's loop tells it its own zone, which stays an option even without a neighbour in it.
-    options = edges.join(sized).groupBy(F.expr("dst AS node"), "zone", "volume").agg(
-        F.expr("count_if(src <> dst) AS n_links"), F.expr("any(src = dst) AS is_own")
-    )
-    weighed = join_lookup(options, zones.select("node", "degree"), ["node"], spread_by=["zone"]).withColumn(
-        "gain", F.expr(f"n_links - double(degree) * (volume - if(is_own, degree, 0)) / {n_link_ends}")
-    )
-    choices = weighed.groupBy("node", "degree").agg(
-        F.expr("max_by(zone, struct(gain, is_own, -zone)) AS best"),
-        F.expr("max_by(struct(zone, n_links, volume), is_own) AS own"),
+    sized = join_lookup(zones.frame.drop("degree"), volumes, ["zone"], spread_by=["node"])
+    expected_links = f"double(degree) * (volume - if(is_own, degree, 0)) / {total_degree}"
+    return (
+        edges.join(Saved(sized, zones.n_rows))
+        .groupBy(F.expr("dst AS node"), "degree", "zone", "volume")
+        .agg(F.expr("count_if(src <> dst) AS n_links"), F.expr("any(src = dst) AS is_own"))
+        .groupBy("node", "degree")
+        .agg(
+            F.expr(f"max_by(zone, struct(n_links - {expected_links}, is_own, -zone)) AS best"),
+            *(F.max_by(name, "is_own").alias(name) for name in ("zone", "n_links", "volume")),
+        )
     )
+
+
+def _move(choices: DataFrame, step: int) -> tuple[Saved, Fraction]:
+    """The zones after one step, and the modularity before it. That is exact, so that every run agrees."""
     may_move = Draws(step, "node").uniform("move") < MOVING_SHARE
     moved = save_as_table(
-        choices.select(
-            "node",
-            "degree",
-            F.when(may_move, F.col("best")).otherwise(F.col("own.zone")).alias("zone"),
-            "own.n_links",
-            "own.volume",
-        ),
+        choices.withColumn("zone", F.when(may_move, F.col("best")).otherwise(F.col("zone"))),
+        total=F.sum("degree"),
         inside=F.sum("n_links"),
         squares=F.expr("sum(CAST(degree AS decimal(19, 0)) * volume)"),
     )
-    modularity = Fraction(moved.measures["inside"], n_link_ends) - Fraction(
-        int(moved.measures["squares"]), n_link_ends**2
-    )
-    return moved.select("node", "degree", "zone"), modularity
+    total, inside, squares = (int(moved.measures[name]) for name in ("total", "inside", "squares"))
+    return moved.select("node", "degree", "zone"), Fraction(inside, total) - Fraction(squares, total**2)
 
 
 def propose_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,10 @@ KIND_OF_FOLDER = {"inputs": INPUT, "results": RESULT}
 
 
 def audit(storage: Storage) -> DataFrame:
-    """One row per ``kind``, ``serial`` and ``problem``: entries without data, data without entries, missing files."""
+    """One row per ``kind``, ``serial`` and ``problem``: entries without data, data without entries, missing files.
+
+    Each serial is reduced to the parts of it that exist, of which there are ten at most.
+    """
 
     def evidence(kind: Kind, rows: DataFrame, part: Column) -> DataFrame:
         return rows.select(
@@ -151,5 +154,5 @@ def storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_expired_datasets(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Delete expired datasets and results from stored copies of the tables, keeping results that outlive their input."""
+    """Delete what has expired from stored copies of the tables, keeping results that outlive their input."""
     return purge_expired(Storage.scratch(spark, data_dir), run_date)

@@ -17,6 +17,7 @@ from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
 from freightflow.sources.tables import SCHEMAS
 
+REGIONS_SCHEMA = f"line_id bigint, {DATASET} string, region_code string"
 LOOKUP_SCHEMA = f"{DATASET} string, location_code string, region_code string, n_lines bigint, region_listed boolean"
 ROUTED_SCHEMA = f"{SCHEMAS['shipments']}, origin_region string, destination_region string"
 
@@ -27,9 +28,7 @@ class IngestTables:
     def __init__(self, storage: Storage):
         self.shipments = storage.keyed_table("dataset_shipments", uploads.DECODED_ORDERS_SCHEMA, [DATASET])
         self.rejected_orders = storage.keyed_table("rejected_order_lines", uploads.REJECTED_ORDERS_SCHEMA, [DATASET])
-        self.regions = storage.keyed_table(
-            "dataset_regions", f"line_id bigint, {DATASET} string, region_code string", [DATASET]
-        )
+        self.regions = storage.keyed_table("dataset_regions", REGIONS_SCHEMA, [DATASET])
         self.locations = storage.keyed_table("dataset_locations", LOOKUP_SCHEMA, [DATASET])
         self.rejected_locations = storage.keyed_table(
             "rejected_location_lines", uploads.REJECTED_LOCATIONS_SCHEMA, [DATASET]
@@ -81,9 +80,8 @@ def load_dimensions(storage: Storage, serial: str | None = None, strict: bool =
         uploads.refuse_any(rejected, "malformed location lines")
 
     listed = save(regions.select(DATASET, "region_code", F.lit(True).alias("region_listed")).distinct())
-    lookup = join_lookup(
-        uploads.dataset_regions(location_lines), listed, [DATASET, "region_code"], how="left", spread_by=["location_code"]
-    )
+    locations = uploads.dataset_regions(location_lines)
+    lookup = join_lookup(locations, listed, [DATASET, "region_code"], how="left", spread_by=["location_code"])
     datasets = save(uploads.serials_of(location_lines, regions)).frame
     tables.rejected_locations.upsert(rejected, keys=datasets)
     tables.regions.upsert(regions, keys=datasets)

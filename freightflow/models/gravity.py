@@ -6,16 +6,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.operators.joins import join_at_ends
 from freightflow.operators.lanes import total_flows
-from freightflow.operators.routing import ENDS, FLOW, region_lookup, route
+from freightflow.operators.routing import FLOW, region_lookup, route
 from freightflow.sources.scratch import Saved, save
 from freightflow.sources.storage import Storage
 from freightflow.sources.stored import StoredTable
 from freightflow.sources.tables import literal_table
 
 TERMS = {
-    "log_origin_size": "ln(origin_size)",
-    "log_destination_size": "ln(destination_size)",
+    "log_origin_size": "ln(origin_region_size)",
+    "log_destination_size": "ln(destination_region_size)",
     "same_region": "double(origin_region = destination_region)",
 }
 # Directions with less than this share of the variance are taken to be collinear.
@@ -29,11 +30,9 @@ def coefficients_table(storage: Storage) -> StoredTable:
 
 def sized_flows(shipments: DataFrame, lookup: Saved) -> DataFrame:
     """The flows with a positive weight, each with the number of locations in its two regions."""
-    sizes = save(lookup.frame.groupBy("region_code").count())
-    flows = total_flows(route(shipments, lookup)).where("weight > 0")
-    for end in ENDS:
-        flows = flows.join(sizes.renamed(region_code=f"{end}_region", count=f"{end}_size").for_join, f"{end}_region")
-    return flows
+    sizes = save(lookup.frame.groupBy("region_code").agg(F.expr("count(*) AS size")))
+    flows = save(total_flows(route(shipments, lookup)).where("weight > 0"))
+    return join_at_ends(flows.frame, sizes, "region_code", FLOW)
 
 
 def fit_gravity(flows: DataFrame) -> dict[str, float]:
@@ -50,7 +49,7 @@ def fit_gravity(flows: DataFrame) -> dict[str, float]:
 
 def compare_with_gravity(storage: Storage) -> DataFrame:
     """Fit and store the model, and give each flow its ``expected`` weight and the ``ratio`` to it."""
-    flows = save(sized_flows(storage.read("shipments"), region_lookup(storage.read("locations")))).frame
+    flows = sized_flows(storage.read("shipments"), region_lookup(storage.read("locations")))
     coefficients, table = fit_gravity(flows), coefficients_table(storage)
     table.replace(literal_table(storage.spark, table.schema, coefficients.items()))
     fitted = sum((coefficients[name] * F.expr(term) for name, term in TERMS.items()), F.lit(coefficients["constant"]))

@@ -35,7 +35,11 @@ def implied_requirements(
         alone.for_join, "implied"
     )
     rated = counted.selectExpr(
-        "array_join(given, ',') AS given", "implied", "n_both", "n_both / n_given AS confidence", f"confidence / (n_implied / {total}) AS lift"
+        "array_join(given, ',') AS given",
+        "implied",
+        "n_both",
+        "n_both / n_given AS confidence",
+        f"n_both / n_given / (n_implied / {total}) AS lift",
     )
     return rated.where(F.col("confidence") >= min_confidence)
 

@@ -74,3 +74,32 @@ def join_lookup(
     hot = HotKeys.of(rows if keys_like is None else keys_like, on)
     copies = hot.replicate(lookup.frame).hint("merge")
     return hot.scatter(rows, spread_by).join(copies, [*on, SALT], how).drop(SALT)
+
+
+def join_at_ends(
+    rows: DataFrame,
+    lookup: Saved,
+    key: str,
+    ends: Sequence[str],
+    *,
+    how: str = "inner",
+    within: Sequence[str] = (),
+    spread_by: Sequence[str] | None = None,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Look up each of the columns ``ends`` as ``key``, adding the values found as ``<end>_<value>``.
+
+    ``within`` names further join columns. Rows are spread by their ends unless ``spread_by`` is given.
+    """
+    values = [name for name in lookup.frame.columns if name not in (key, *within)]
+    joined = rows
+    for end in ends:
+        joined = join_lookup(
+            joined,
+            lookup.renamed(**{key: end}, **{name: f"{end}_{name}" for name in values}),
+            [*within, end],
+            how=how,
+            spread_by=spread_by or ends,
+            keys_like=rows if keys_like is None else keys_like,
+        )
+    return joined.select(*rows.columns, *(f"{end}_{name}" for end in ends for name in values))

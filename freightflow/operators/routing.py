@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.functions.packages import is_weighable, total_weight
-from freightflow.operators.joins import join_lookup
+from freightflow.operators.joins import join_at_ends
 from freightflow.sources.scratch import Saved, save
 from freightflow.sources.tables import read_table
 
@@ -43,17 +43,10 @@ def with_regions(
 
     ``within`` names further join columns, for a lookup that differs from dataset to dataset.
     """
-    placed = shipments
-    for end in ends:
-        placed = join_lookup(
-            placed,
-            lookup.renamed(location_code=end, region_code=f"{end}_region"),
-            [*within, end],
-            how=how,
-            spread_by=spread_by,
-            keys_like=shipments if keys_like is None else keys_like,
-        )
-    return placed.select(*shipments.columns, *(f"{end}_region" for end in ends))
+    regions = lookup.renamed(region_code="region")
+    return join_at_ends(
+        shipments, regions, "location_code", ends, how=how, within=within, spread_by=spread_by, keys_like=keys_like
+    )
 
 
 def weighed(shipments: DataFrame) -> DataFrame:
@@ -74,9 +67,3 @@ def read_lookup(spark: SparkSession, data_dir: str) -> Saved:
 def read_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routed shipments of a folder of tables."""
     return route(read_table(spark, data_dir, "shipments"), read_lookup(spark, data_dir))
-
-
-def shipment_ends(shipments: DataFrame) -> DataFrame:
-    """The distinct non-null codes, as ``location_code``, that occur at either end of a shipment."""
-    codes = shipments.select(F.explode(F.array(*ENDS)).alias("location_code"))
-    return codes.where("location_code IS NOT NULL").distinct()

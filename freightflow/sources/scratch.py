@@ -72,7 +72,7 @@ class Saved:
 
     def renamed(self, **new_names: str) -> "Saved":
         """The same rows with columns renamed, given as ``old="new"``."""
-        return replace(self, frame=self.frame.withColumnsRenamed(new_names))
+        return replace(self, frame=self.frame.toDF(*(new_names.get(name, name) for name in self.frame.columns)))
 
     def select(self, *expressions: str) -> "Saved":
         """Some of the columns, possibly renamed or regrouped."""

@@ -82,38 +82,28 @@ class DispatchSessions(StreamJob):
 def pair_returns(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
     """The pairs of an outward and a return shipment of which at least one is in ``new``.
 
-    Shipments meet only in neighbouring time slots, which also spreads a busy pair of locations over tasks.
+    Shipments meet only in neighbouring time slots, which spreads a busy pair of locations over many
+    tasks. Both sides are plain shuffles, so adaptive execution can split a slot that is still too busy.
     """
     slot = time_slot(F.col("booked_at"), within)
-    shipment = F.struct("shipment_id", *ENDS, "booked_at")
     known = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    offered = known.select(*ENDS, slot.alias("slot"), shipment.alias("other"), "is_new")
     seeking = new.select(
-        F.col("destination").alias("origin"),
-        F.col("origin").alias("destination"),
+        F.expr("destination AS origin"),
+        F.expr("origin AS destination"),
         F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"),
-        shipment.alias("own"),
+        F.expr("shipment_id AS seeker_id"),
+        F.expr("booked_at AS seeker_at"),
     )
-    wait = F.expr("abs(other.booked_at - own.booked_at)")
+    wait = F.expr("abs(booked_at - seeker_at)")
+    near = seeking.join(known.withColumn("slot", slot), [*ENDS, "slot"]).where(wait <= F.lit(within))
     # Two new shipments find each other twice, so only the outward one reports the pair.
-    matched = seeking.join(offered, [*ENDS, "slot"]).where(
-        F.expr(
-            "own.booked_at < other.booked_at OR (own.booked_at > other.booked_at AND NOT is_new)"
-        ) & (wait <= F.lit(within))
-    )
-    roles = matched.withColumns(
-        {
-            "outward": F.expr("if(own.booked_at < other.booked_at, own, other)"),
-            "back": F.expr("if(own.booked_at < other.booked_at, other, own)"),
-        }
-    )
-    return roles.select(
-        F.col("outward.shipment_id").alias("outward_id"),
-        F.col("back.shipment_id").alias("return_id"),
-        "outward.origin",
-        "outward.destination",
-        whole_seconds(wait).alias("wait_seconds"),
+    once = near.where("seeker_at < booked_at OR (seeker_at > booked_at AND NOT is_new)")
+    roles = F.expr(
+        "if(seeker_at < booked_at, "
+        "struct(seeker_id AS outward_id, shipment_id AS return_id, destination AS origin, origin AS destination), "
+        "struct(shipment_id AS outward_id, seeker_id AS return_id, origin, destination))"
     )
+    return once.withColumn("roles", roles).select("roles.*", whole_seconds(wait).alias("wait_seconds"))
 
 
 class ReturnPairs(StreamJob):
@@ -130,9 +120,8 @@ class ReturnPairs(StreamJob):
         self.seen = storage.table("return_pair_shipments", f"shipment_id bigint, {ends}, booked_at timestamp_ntz")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where("booked_at IS NOT NULL AND origin <> destination").select(
-            "shipment_id", *ENDS, "booked_at"
-        )
+        timed = arrivals.where("booked_at IS NOT NULL AND origin <> destination")
+        return timed.select("shipment_id", *ENDS, "booked_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("booked_at"), F.max("booked_at")).first()

@@ -36,8 +36,8 @@ def test_packing_a_histogram_is_first_fit_decreasing(weights):
 
 def assert_well_packed(spark, data_dir):
     packed = rows(load_consolidation(spark, data_dir))
-    dated = "SELECT shipment_id, origin_region, booked_at::DATE, weight FROM routed_shipments WHERE booked_at IS NOT NULL"
-    assert [row[:4] for row in packed] == select(data_dir, dated)
+    dated = "SELECT shipment_id, origin_region, booked_at::DATE AS day, weight FROM routed_shipments"
+    assert [row[:4] for row in packed] == select(data_dir, f"{dated} WHERE day IS NOT NULL")
     days = defaultdict(lambda: defaultdict(list))
     for _, region, day, weight, load_no in packed:
         days[region, day][load_no].append(weight)
@@ -77,7 +77,7 @@ def test_a_vehicle_plan_carries_everything_and_balances(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     plan = route_planning_advice(spark, data_dir).collect()
     loaded = {(move.origin_region, move.destination_region): move for move in plan if move.kind == "loaded"}
-    flows = "SELECT origin_region, destination_region, weight FROM flow_totals WHERE origin_region <> destination_region"
+    flows = "SELECT * EXCLUDE (n_shipments) FROM flow_totals WHERE origin_region <> destination_region"
     assert sorted((*flow, move.weight) for flow, move in loaded.items()) == select(data_dir, f"{flows} AND weight > 0")
     assert all(0 <= 250 * move.n_vehicles - move.weight < 250 for move in loaded.values())
 

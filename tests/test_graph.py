@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from freightflow.graph import centrality, connectivity, routes, zones
+from freightflow.graph import centrality, circulation, connectivity, routes, zones
 from tests.helpers import in_order, listed, rows, select, shipment, shipments_between, write_tables
 
 LEG_WEIGHTS = "SELECT origin, destination, sum(weight) FROM weighed_shipments WHERE origin <> destination GROUP BY ALL"
@@ -73,7 +73,13 @@ def test_a_long_chain_is_one_network(spark, tables):
 
 
 def test_round_trip_groups(spark, data_dir):
-    assert rows(connectivity.round_trip_groups(spark, data_dir)) == groups_by_hand(data_dir, directed=True)
+    assert rows(circulation.round_trip_groups(spark, data_dir)) == groups_by_hand(data_dir, directed=True)
+
+
+def test_a_long_ring_with_a_tail(spark, tables):
+    legs = [(f"{number:02}", f"{number + 1:02}") for number in range(42)] + [("39", "00")]
+    groups = circulation.round_trip_groups(spark, tables(shipments=shipments_between(*legs)))
+    assert rows(groups.groupBy("n_locations").count()) == [(1, 3), (40, 40)]
 
 
 def test_backbone(spark, data_dir):
@@ -146,7 +152,8 @@ def modularity(links, group_of):
 def test_proposed_zones_beat_the_present_regions(spark, data_dir):
     links = select(
         data_dir,
-        "SELECT DISTINCT least(origin, destination), greatest(origin, destination) FROM shipments WHERE origin <> destination",
+        """SELECT DISTINCT least(origin, destination), greatest(origin, destination)
+           FROM shipments WHERE origin <> destination""",
     )
     regions = dict(select(data_dir, "SELECT * FROM current_regions"))
     proposal = rows(zones.propose_regions(spark, data_dir))

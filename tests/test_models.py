@@ -18,7 +18,8 @@ from tests.helpers import NOON, listed, rows, select, shipment, shipments_betwee
 IS_LATER = "booked_at >= DATE '2024-03-18'"
 LATER = datetime(2024, 3, 20)
 WITH_ORIGIN_REGION = (
-    "FROM shipments JOIN current_regions ON location_code = origin WHERE destination IS NOT NULL AND booked_at IS NOT NULL"
+    "FROM shipments JOIN current_regions ON location_code = origin "
+    "WHERE destination IS NOT NULL AND booked_at IS NOT NULL"
 )
 
 
@@ -67,7 +68,8 @@ def test_weight_quantiles(spark, data_dir):
 def test_flows_from_a_sample(spark, data_dir):
     exact = select(
         data_dir,
-        "SELECT origin_region, destination_region, count(*), sum(weight), sum(weight * weight) FROM routed_shipments GROUP BY ALL",
+        """SELECT origin_region, destination_region, count(*), sum(weight), sum(weight * weight)
+           FROM routed_shipments GROUP BY ALL""",
     )
     sampled = rows(estimates.estimate_flows_from_sample(spark, data_dir))
     n_shipments, weight, squares = (sum(row[column] for row in exact) for column in (2, 3, 4))

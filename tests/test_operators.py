@@ -108,7 +108,8 @@ def test_batches_cover_every_row_once_in_rising_order(spark):
 
 def test_a_sample_holds_real_routed_shipments(spark, odd_dir):
     routed = select(
-        odd_dir, "SELECT shipment_id, origin, destination, origin_region, destination_region, weight FROM routed_shipments"
+        odd_dir,
+        "SELECT shipment_id, origin, destination, origin_region, destination_region, weight FROM routed_shipments",
     )
     drawn = rows(sample_shipments(spark, odd_dir))
     assert len(set(drawn)) == 2 and set(drawn) <= set(routed)
