@@ -20,6 +20,7 @@ from freightflow.jobs import (
     moves,
     summaries,
 )
+from freightflow.models import duration, package_weight
 from freightflow.operators.generate import DEFAULT_SEED
 from freightflow.session import build_session
 from freightflow.sources.datasets import N_SHARDS
@@ -32,6 +33,7 @@ from freightflow.streaming.pickups import DispatchSessions, ReturnPairs
 
 Command = Callable[[Storage, Namespace], DataFrame | None]
 
+MODELS = {"duration": duration, "package_weight": package_weight}
 STREAM_JOBS = {
     job.name: job
     for job in (OrderIngest, LaneReport, HourlyWeight, ImbalanceAlerts, LocationLookup, DispatchSessions, ReturnPairs)
@@ -125,6 +127,16 @@ def follow(storage: Storage, args: Namespace) -> DataFrame:
     return job.result()
 
 
+def train(storage: Storage, args: Namespace) -> None:
+    """Fit and store a model on the bookings before the run date."""
+    MODELS[args.model].train(storage, args.run_date)
+
+
+def score(storage: Storage, args: Namespace) -> DataFrame:
+    """Apply a stored model to the bookings from the run date on."""
+    return MODELS[args.model].score(storage, args.run_date)
+
+
 def query(storage: Storage, args: Namespace) -> DataFrame:
     """Run any query over the folder of tables, for example plans.lanes.top_unbalanced_lanes."""
     try:
@@ -166,6 +178,8 @@ def build_parser() -> ArgumentParser:
     add(move_locations, path=required)
     add(refresh_lanes, number={"type": int}, path=required)
     add(follow, job={"choices": sorted(STREAM_JOBS)}, until_caught_up=flag)
+    add(train, model={"choices": sorted(MODELS)})
+    add(score, model={"choices": sorted(MODELS)})
     add(query, name=required)
     return parser
 

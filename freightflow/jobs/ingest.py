@@ -69,6 +69,11 @@ def load_orders(storage: Storage, serial: str | None = None, strict: bool = Fals
     return counts
 
 
+def loaded_shipments(storage: Storage, serial: str) -> DataFrame:
+    """The stored typed shipments of one dataset."""
+    return IngestTables(storage).shipments.read().where(F.col(DATASET) == serial)
+
+
 def load_dimensions(storage: Storage, serial: str | None = None, strict: bool = False) -> None:
     """Store the region list, repeats included, and the location lookup of one dataset or all."""
     storage.require_dataset(serial)

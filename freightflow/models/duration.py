@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freightflow.functions.packages import clean_requirements
 from freightflow.models.holdout import DEFAULT_CUTOFF, booked_before, stored_model
 from freightflow.operators.joins import join_lookup
-from freightflow.operators.routing import FLOW, read_routed
+from freightflow.operators.routing import FLOW, region_lookup, route
 from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
 from freightflow.sources.stored import StoredTable
@@ -75,9 +75,24 @@ def _shares(feature: str, priors: Sequence[Column]) -> list[Column]:
     return [(F.expr(count) + PRIOR_STRENGTH * prior) / total for count, prior in zip(counts, priors)]
 
 
+def train(storage: Storage, cutoff: date) -> None:
+    """Fit a model on the shipments booked before ``cutoff`` and store it."""
+    model_table(storage).replace(fit_durations(_routed(storage).where(booked_before(cutoff))))
+
+
+def score(storage: Storage, cutoff: date) -> DataFrame:
+    """What the stored model predicts for the shipments booked from ``cutoff`` on, beside their own duration."""
+    model = stored_model(model_table(storage))
+    later = _routed(storage).where(~booked_before(cutoff))
+    return with_predicted_duration(later, model).select("shipment_id", "duration", "predicted")
+
+
+def _routed(storage: Storage) -> DataFrame:
+    return route(storage.read("shipments"), region_lookup(storage.read("locations")))
+
+
 def predict_duration(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Fit and store a model on the bookings before ``cutoff``, and predict the duration of later ones."""
-    table, routed = model_table(Storage.scratch(spark, data_dir)), read_routed(spark, data_dir)
-    table.replace(fit_durations(routed.where(booked_before(cutoff))))
-    later = routed.where(~booked_before(cutoff))
-    return with_predicted_duration(later, stored_model(table)).select("shipment_id", "duration", "predicted")
+    """Learn from the bookings before ``cutoff``, and predict the duration of later ones."""
+    storage = Storage.scratch(spark, data_dir)
+    train(storage, cutoff)
+    return score(storage, cutoff)

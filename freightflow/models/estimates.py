@@ -35,6 +35,13 @@ def sketch_reach(shipments: DataFrame, lookup: Saved) -> DataFrame:
     )
 
 
+def store_reach(storage: Storage) -> DataFrame:
+    """Sketch the network's shipments into ``reach_table``, and return its rows."""
+    table = reach_table(storage)
+    table.replace(sketch_reach(storage.read("shipments"), region_lookup(storage.read("locations"))))
+    return table.read()
+
+
 def reach_between(sketches: DataFrame, first_week: date = date.min, last_week: date = date.max) -> DataFrame:
     """Each region's shipments and estimated destinations over a range of weeks, from the sketches alone."""
     in_range = sketches.where(F.col("week_start").between(first_week.isoformat(), last_week.isoformat()))
@@ -77,10 +84,7 @@ def flows_from_sample(shipments: DataFrame, lookup: Saved, one_in: int = 10, see
 
 def approx_region_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many destinations each region serves per week and, with a null week, overall."""
-    storage = Storage.scratch(spark, data_dir)
-    table = reach_table(storage)
-    table.replace(sketch_reach(storage.read("shipments"), region_lookup(storage.read("locations"))))
-    sketches = table.read()
+    sketches = store_reach(Storage.scratch(spark, data_dir))
     weekly = sketches.withColumn("n_destinations", F.hll_sketch_estimate("sketch")).drop("sketch")
     return weekly.unionByName(reach_between(sketches), allowMissingColumns=True)
 

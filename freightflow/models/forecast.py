@@ -22,16 +22,20 @@ MIN_DAYS_FOR_TREND = 4 * WEEK
 
 
 def network_index(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """The fitted network total for each of the consecutive days given and for ``horizon`` days after."""
+    """The fitted network total for each of the consecutive days given and for ``horizon`` days after.
+
+    Profile, slope and level are all medians, so a holiday or a flood of repeats does not carry forward.
+    """
     days = np.arange(len(totals) + horizon)
-    if len(totals) < WEEK or not totals.any():
+    if len(totals) < WEEK:
         return np.ones(len(days))
-    profile = np.array([totals[weekday::WEEK].mean() for weekday in range(WEEK)])[days % WEEK]
-    if len(totals) < MIN_DAYS_FOR_TREND:
+    profile = np.array([np.median(totals[weekday::WEEK]) for weekday in range(WEEK)])[days % WEEK]
+    known = np.flatnonzero(profile[: len(totals)])
+    if len(known) < MIN_DAYS_FOR_TREND:
         return profile
-    seasonal = profile[: len(totals)]
-    (level, slope), *_ = np.linalg.lstsq(np.column_stack([seasonal, seasonal * days[: len(totals)]]), totals)
-    return profile * np.maximum(level + slope * days, 0)
+    relative, half = totals[known] / profile[known], len(known) // 2
+    slope = np.median((relative[half:] - relative[:-half]) / (known[half:] - known[:-half]))
+    return profile * np.maximum(np.median(relative - slope * known) + slope * days, 0)
 
 
 def forecast_weights(routed: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -63,11 +63,22 @@ def with_estimated_weight(packages: DataFrame, model: DataFrame) -> DataFrame:
     return matched.select(*packages.columns, F.exp(F.coalesce("log_weight", by_volume)).alias("estimated_weight"))
 
 
+def train(storage: Storage, cutoff: date) -> None:
+    """Fit a model on the packages booked before ``cutoff`` and store it."""
+    packages = measured_packages(storage.read("shipments"))
+    model_table(storage).replace(fit_weights(packages.where(booked_before(cutoff))))
+
+
+def score(storage: Storage, cutoff: date) -> DataFrame:
+    """The stored model's estimate for every package that is later, undated or without a positive weight."""
+    was_example = (booked_before(cutoff) & (F.col("weight") > 0)).eqNullSafe(True)
+    packages = measured_packages(storage.read("shipments")).where(~was_example)
+    estimated = with_estimated_weight(packages, stored_model(model_table(storage)))
+    return estimated.select("shipment_id", "package_no", "weight", "estimated_weight")
+
+
 def impute_package_weight(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Fit and store a model on packages weighed before ``cutoff``, and estimate the weight of all others."""
+    """Learn from the packages weighed before ``cutoff``, to fill in missing weights and check later ones."""
     storage = Storage.scratch(spark, data_dir)
-    table, packages = model_table(storage), measured_packages(storage.read("shipments"))
-    is_example = (booked_before(cutoff) & (F.col("weight") > 0)).eqNullSafe(True)
-    table.replace(fit_weights(packages.where(booked_before(cutoff))))
-    estimated = with_estimated_weight(packages.where(~is_example), stored_model(table))
-    return estimated.select("shipment_id", "package_no", "weight", "estimated_weight")
+    train(storage, cutoff)
+    return score(storage, cutoff)

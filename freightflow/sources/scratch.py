@@ -113,7 +113,7 @@ def _measured(
         frame.observe(
             observation,
             F.expr("count(*) AS _rows"),
-            F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS _bytes"),
+            F.expr(f"coalesce(sum({_size_sql('struct(*)', frame.schema)}), 0) AS _bytes"),
             *(measure.alias(name) for name, measure in measures.items()),
         )
     )
@@ -128,13 +128,12 @@ def _fixed_width(data_type: DataType) -> float:
     return math.inf if isinstance(data_type, (StringType, BinaryType, DecimalType, ArrayType, MapType)) else WORD
 
 
-def _row_bytes(schema: StructType) -> str:
-    """SQL for the size of a row in memory. A nested value is allowed a word per character of its text."""
-    terms = [f"{2 * WORD}L"]
-    for column in schema:
-        if math.isfinite(width := _fixed_width(column.dataType)):
-            terms.append(str(width))
-        else:
-            per_byte = 1 if isinstance(column.dataType, (StringType, BinaryType)) else WORD
-            terms.append(f"{2 * WORD} + coalesce({per_byte}L * octet_length(string(`{column.name}`)), 0)")
-    return " + ".join(terms)
+def _size_sql(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes in memory. A list or map is allowed a word per character of its text."""
+    if math.isfinite(width := _fixed_width(data_type)):
+        return f"{width}L"
+    if isinstance(data_type, StructType):
+        fields = (_size_sql(f"{value}.`{column.name}`", column.dataType) for column in data_type)
+        return " + ".join([f"{2 * WORD}L", *fields])
+    per_byte = 1 if isinstance(data_type, (StringType, BinaryType)) else WORD
+    return f"{2 * WORD}L + coalesce({per_byte}L * octet_length(string({value})), 0)"

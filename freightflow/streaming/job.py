@@ -49,8 +49,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
-    def landed(self) -> DataFrame:
-        """The rows in the landing folder right now, which show what keys to expect in the stream."""
+    def rows_like_arrivals(self) -> DataFrame:
+        """Rows that show which keys will be hot in the stream: those landed so far, or else the stored table."""
+        if not files.exists(self.spark, f"{self.landing}/[^_.]*"):
+            return self.storage.read(self.feed)
         return self.spark.read.schema(SCHEMAS[self.feed]).parquet(self.landing, recursiveFileLookup=True)
 
     def start(self, until_caught_up: bool = False, max_files_per_batch: int | None = None) -> StreamingQuery:

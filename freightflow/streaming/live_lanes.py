@@ -14,6 +14,10 @@ from freightflow.streaming.job import StreamJob
 LANE_SCHEMA = "region_a string, region_b string, weight_ab bigint, weight_ba bigint"
 
 
+def _routed(job: StreamJob, arrivals: DataFrame) -> DataFrame:
+    return route(arrivals, region_lookup(job.storage.read("locations")), keys_like=job.rows_like_arrivals())
+
+
 class LaneReport(StreamJob):
     """Replace the stored lane report after each batch. The state is one row per lane."""
 
@@ -27,7 +31,7 @@ class LaneReport(StreamJob):
         self.report = storage.table("live_lane_report", REPORT_SCHEMA)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return total_lanes(route(arrivals, region_lookup(self.storage.read("locations")), keys_like=self.landed()))
+        return total_lanes(_routed(self, arrivals))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.report.replace(report_lists(batch, rules=self.rules), batch_id)
@@ -49,7 +53,7 @@ class HourlyWeight(StreamJob):
         self.hours = storage.keyed_table("hourly_region_weight", schema, ["origin_region", "hour_start"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        routed = route(arrivals, region_lookup(self.storage.read("locations")), keys_like=self.landed())
+        routed = _routed(self, arrivals)
         hours = routed.groupBy("origin_region", F.window("booked_at", "1 hour")).agg(
             F.expr("count(*) AS n_shipments"), F.expr("sum(weight) AS weight")
         )
@@ -75,7 +79,7 @@ class ImbalanceAlerts(StreamJob):
         self.totals = storage.table("imbalance_lane_totals", LANE_SCHEMA)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        routed = route(arrivals, region_lookup(self.storage.read("locations")), keys_like=self.landed())
+        routed = _routed(self, arrivals)
         return between_regions(orient(routed)).select("shipment_id", *LANE, *WEIGHTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

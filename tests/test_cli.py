@@ -57,6 +57,12 @@ def test_batches_of_changes(run, data_dir):
     assert "77" in run("refresh-lanes", "1", f"{data_dir}/shipments.parquet")
 
 
+def test_a_model_scores_only_after_it_was_trained(run):
+    assert "no model" in run("score", "package_weight", status=1)
+    run("train", "package_weight")
+    assert "estimated_weight" in run("score", "package_weight")
+
+
 def test_any_query_can_be_written_to_parquet(spark, run, tmp_path):
     run("--output", f"{tmp_path}/out", "query", "plans.lanes.directed_flows")
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == [("aa", "bb", 1, 77)]

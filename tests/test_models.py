@@ -133,6 +133,12 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, folder):
     assert np.abs(predicted - actual).sum() <= 0.9 * np.abs(baseline - actual).sum()
 
 
+def test_one_freak_day_does_not_bend_the_forecast():
+    steady = np.tile([100.0, 90, 80, 90, 100, 40, 0], 10)
+    flooded = steady + 5000 * (np.arange(len(steady)) == 65)
+    assert forecast.network_index(flooded, horizon=14)[-14:] == pytest.approx(steady[:14])
+
+
 def test_the_forecast_covers_every_day_and_ignores_later_bookings(spark, odd_dir):
     booked = select(odd_dir, "SELECT origin_region, booked_at::DATE, sum(weight) FROM routed_shipments GROUP BY ALL")
     weights = {(region, (day - DEFAULT_CUTOFF).days): weight for region, day, weight in booked if day}

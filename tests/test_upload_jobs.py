@@ -96,9 +96,8 @@ def test_loading_orders_again_replaces_that_dataset_alone(storage, tmp_path):
 
     write_dataset(tmp_path, "dirty", {"orders-part-00000": ["b\ta\t5\tcold,,dry\t1,2,3,4;5,6,7,8,9"]})
     assert ingest.load_orders(storage, "dirty", strict=True) == LoadCounts(n_read=1, n_stored=1, n_rejected=0)
-    stored = tables.shipments.read()
-    assert stored.where("dataset_serial = 'clean'").count() == 15
-    assert rows(stored.where("dataset_serial = 'dirty'"), "origin", "duration", "requirements", "packages") == [
+    assert ingest.loaded_shipments(storage, "clean").count() == 15
+    assert rows(ingest.loaded_shipments(storage, "dirty"), "origin", "duration", "requirements", "packages") == [
         ("b", 5, ["cold", "", "dry"], [(1, 2, 3, 4), (5, 6, 7, 8)])
     ]
     assert rows(tables.rejected_orders.read()) == []
