@@ -31,6 +31,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes stored in a folder and below it."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def base_name(path: str) -> str:
     """The last part of a path."""
     return path.rsplit("/", 1)[-1]

@@ -21,7 +21,8 @@ from freightflow.sources.tables import literal_table
 VERSION = "_version"
 IS_KEY = "_is_key"
 WHOLE = "-whole"
-MAX_UPSERTS_ON_READ = 16
+UPSERTS_BETWEEN_REWRITES = 16
+REWRITE_AT_SHARE = 0.25
 
 
 def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
@@ -103,8 +104,8 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table in which a new version replaces all rows of the keys that it mentions.
 
-    An upsert writes only the changed keys. Every so often one rewrites the whole table instead, so
-    that readers never have many versions to reconcile.
+    An upsert writes only the changed keys. Once many upserts make up a good share of the table, the
+    next one rewrites it whole, so that readers have little to reconcile.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
@@ -117,7 +118,7 @@ class KeyedTable(StoredTable):
         if keys is not None:
             bare_keys = keys.select(*self.key, F.lit(True).alias(IS_KEY))
             change = change.unionByName(bare_keys, allowMissingColumns=True)
-        if len(self._current_folders()) <= MAX_UPSERTS_ON_READ:
+        if not self._is_due_for_rewrite():
             self._publish(change, version)
         else:
             stored, changed = self.read(), change.select(*self.key).distinct()
@@ -136,6 +137,14 @@ class KeyedTable(StoredTable):
         stored, wanted = self.read(), keys.select(*self.key).distinct()
         return stored.join(wanted, same_key(stored, wanted, self.key), "left_semi")
 
+    def _is_due_for_rewrite(self) -> bool:
+        folders = self._current_folders()
+        n_upserts = len(folders) - 1
+        if n_upserts < 1 or n_upserts % UPSERTS_BETWEEN_REWRITES:
+            return False
+        first, *later = (files.size_of(self.spark, folder) for folder in folders)
+        return sum(later) >= REWRITE_AT_SHARE * first
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {VERSION} bigint, {IS_KEY} boolean")
         rows = reader.parquet(*folders).where(f"{IS_KEY} IS NOT TRUE")

@@ -1,14 +1,15 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
 import pytest
 
 from freightflow.session import build_session, setting
 from freightflow.sources.storage import Storage
-from tests.helpers import AS_IF_LARGE, write_tables
-from tests.odd_tables import odd_tables
+from tests.helpers import AS_IF_LARGE, Result, rows, write_tables
+from tests.odd_tables import odd_tables, sparse_network
 
 # These only cut the fixed cost of running very many tiny queries.
 QUICK_START = {
@@ -56,6 +57,11 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("sparse"), **sparse_network())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -71,3 +77,36 @@ def tables(tmp_path_factory):
 def storage_with(spark, tmp_path, tables):
     """A storage root at ``tmp_path`` whose input tables hold the given rows."""
     return lambda **rows: Storage(spark, str(tmp_path), tables(**rows) if rows else None)
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """Start the queries of a module's selected ``runs`` tests, several at once, since each leaves most cores idle."""
+
+    def run(query, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        frame = query(session, data_dir)
+        return Result(frame.columns, rows(frame))
+
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    cases = dict.fromkeys((test.callspec.params["query"], test.callspec.params["folder"]) for test in tests)
+    with ThreadPoolExecutor(5) as pool:
+        for query, folder in cases:
+            settings = AS_IF_LARGE if folder in ("odd_dir", "sparse_dir") else {}
+            cases[query, folder] = pool.submit(run, query, request.getfixturevalue(folder), settings)
+        yield cases
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, query, folder):
+    """The columns and sorted rows that the query of a ``runs`` test returned."""
+    return started_queries[query, folder].result()
+
+
+@pytest.fixture
+def data_dir(request, folder):
+    """The folder of tables whose fixture the test parameter ``folder`` names."""
+    return request.getfixturevalue(folder)

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import cache
 from importlib import import_module
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -67,6 +68,19 @@ AS_IF_LARGE = {
 }
 
 
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+
+
+def runs(query, *folders: str):
+    """Give a test the ``result`` of a query over each named folder fixture, and that folder as ``data_dir``.
+
+    The odd and the sparse tables are run as if they were large, so that those plans are tested too.
+    """
+    return pytest.mark.parametrize(("query", "folder"), [(query, folder) for folder in folders], ids=folders)
+
+
 def write_tables(folder: Path, **rows) -> str:
     """Write every input table, from the given tuples or empty."""
     for name, types in ARROW_TYPES.items():

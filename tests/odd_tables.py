@@ -3,6 +3,8 @@
 from datetime import date, datetime, timedelta
 from random import Random
 
+from tests.helpers import listed, shipment
+
 BIGGEST = 2**63 - 1
 
 # The last two sort one way by UTF-8 bytes and the other way by UTF-16 units.
@@ -43,6 +45,21 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     return {**_network(random), **_uploads(random), **_catalog(random)}
 
 
+def sparse_network(seed: int = 3) -> dict[str, list[tuple]]:
+    """A hub, a few random legs, linked cycles, a dead-end chain, and locations without any partner."""
+    random = Random(seed)
+    codes = [f"n{number}" for number in range(24)]
+    legs = [("hub", code) for code in codes[:12]] + [tuple(random.sample([*codes, "hub"], 2)) for _ in range(24)]
+    legs += [*zip("abcdee", "bcaedd"), ("c", "d"), ("n0", "a"), ("e", ""), ("", "É"), *zip("xyz", "yzx")]
+    legs += [("self", "self"), ("half", None), (None, None)]
+    shipments = [
+        shipment(number, *leg, random.choice([0, 1, 1, 5, 60]), duration=random.choice([0, 1, 1, 2, 2, 5, -1, None]))
+        for number, leg in enumerate(legs * 2)
+    ]
+    regions = {code: f"r{random.randrange(9)}" for code in codes}
+    return {"shipments": shipments, "locations": listed(hub="hub", **regions)}
+
+
 def _moment(random: Random) -> datetime | None:
     """Times on a half-hour grid, or a microsecond off it, across a change to daylight saving time."""
     day = random.choice([0, 1, 2, 19, 20, 20, 21, 22, random.randrange(42)])

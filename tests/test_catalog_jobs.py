@@ -45,8 +45,7 @@ def test_new_serials_skip_those_in_use(spark):
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
-def test_pending_datasets_get_their_totals(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_pending_datasets_get_their_totals(spark, data_dir):
     expected = select(
         data_dir,
         """SELECT dataset_id, DATE '2024-04-01', DATE '2024-04-06', coalesce(COLUMNS('^n_'), 0)

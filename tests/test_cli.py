@@ -10,7 +10,7 @@ from tests.helpers import NOON, listed, rows, shipments_between, write_dataset
 
 
 @pytest.fixture
-def data_dir(tables):
+def network_dir(tables):
     return tables(
         regions=[("aa",), ("bb",)],
         locations=listed(a="aa", b="bb"),
@@ -21,13 +21,13 @@ def data_dir(tables):
 
 
 @pytest.fixture
-def run(spark, tmp_path, data_dir, capsys, monkeypatch):
+def run(spark, tmp_path, network_dir, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     write_dataset(tmp_path, "clean", golden.FILES)
 
     def printed(*arguments, status=0):
         assert cli.main(
-            ["--root", str(tmp_path), "--data-dir", data_dir, "--run-date", "2024-04-01", *arguments]
+            ["--root", str(tmp_path), "--data-dir", network_dir, "--run-date", "2024-04-01", *arguments]
         ) == status
         return "".join(capsys.readouterr())
 
@@ -52,9 +52,9 @@ def test_an_exported_network_is_an_upload(run):
     assert "Number of orders: 1" in run("summarize", "netwk")
 
 
-def test_batches_of_changes(run, data_dir):
-    assert "moved" in run("move-locations", f"{data_dir}/location_updates.parquet")
-    assert "77" in run("refresh-lanes", "1", f"{data_dir}/shipments.parquet")
+def test_batches_of_changes(run, network_dir):
+    assert "moved" in run("move-locations", f"{network_dir}/location_updates.parquet")
+    assert "77" in run("refresh-lanes", "1", f"{network_dir}/shipments.parquet")
 
 
 def test_a_model_scores_only_after_it_was_trained(run):

@@ -73,8 +73,7 @@ def test_spare_vehicles_go_to_the_nearest_shortage(spark, tables):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_a_vehicle_plan_carries_everything_and_balances(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_a_vehicle_plan_carries_everything_and_balances(spark, data_dir):
     plan = route_planning_advice(spark, data_dir).collect()
     loaded = {(move.origin_region, move.destination_region): move for move in plan if move.kind == "loaded"}
     flows = "SELECT * EXCLUDE (n_shipments) FROM flow_totals WHERE origin_region <> destination_region"

@@ -2,39 +2,27 @@
 
 import heapq
 from collections import Counter, defaultdict
-from random import Random
 
 import numpy as np
 import pytest
 
 from freightflow.graph import centrality, circulation, connectivity, routes, zones
-from tests.helpers import in_order, listed, rows, select, shipment, shipments_between, write_tables
+from tests.helpers import in_order, rows, runs, select, shipments_between, write_tables
 
 LEG_WEIGHTS = "SELECT origin, destination, sum(weight) FROM weighed_shipments WHERE origin <> destination GROUP BY ALL"
 
 
 @pytest.fixture(scope="module")
-def sparse_dir(tmp_path_factory):
-    """A hub, a few random legs, linked cycles, a dead-end chain, and locations without any partner."""
-    random = Random(3)
-    codes = [f"n{number}" for number in range(24)]
-    legs = [("hub", code) for code in codes[:12]] + [tuple(random.sample([*codes, "hub"], 2)) for _ in range(24)]
-    legs += [*zip("abcdee", "bcaedd"), ("c", "d"), ("n0", "a"), ("e", ""), ("", "É"), *zip("xyz", "yzx")]
-    legs += [("self", "self"), ("half", None), (None, None)]
-    shipments = [
-        shipment(number, *leg, random.choice([0, 1, 1, 5, 60]), duration=random.choice([0, 1, 1, 2, 2, 5, -1, None]))
-        for number, leg in enumerate(legs * 2)
-    ]
-    locations = listed(hub="hub", **{code: f"r{random.randrange(9)}" for code in codes})
-    return write_tables(tmp_path_factory.mktemp("sparse"), shipments=shipments, locations=locations)
+def chain_dir(tmp_path_factory):
+    legs = [(f"{number:04}", f"{number + 1:04}") for number in range(2000)]
+    return write_tables(tmp_path_factory.mktemp("chain"), shipments=shipments_between(*legs))
 
 
-@pytest.fixture(params=["sample tables", "sparse tables without broadcasts"])
-def data_dir(request):
-    if request.param == "sample tables":
-        return request.getfixturevalue("small_dir")
-    request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("sparse_dir")
+@pytest.fixture(scope="module")
+def ring_dir(tmp_path_factory):
+    """A ring that is long enough for searches to take shortcuts, with a dead-end tail."""
+    legs = [(f"{number:02}", f"{number + 1:02}") for number in range(42)] + [("39", "00")]
+    return write_tables(tmp_path_factory.mktemp("ring"), shipments=shipments_between(*legs))
 
 
 def dijkstra(legs, start):
@@ -62,27 +50,23 @@ def groups_by_hand(data_dir, directed):
     return in_order((code, min(group), len(group)) for code, group in groups.items())
 
 
-def test_components(spark, data_dir):
-    assert rows(connectivity.location_components(spark, data_dir)) == groups_by_hand(data_dir, directed=False)
+@runs(connectivity.location_components, "small_dir", "sparse_dir")
+def test_components(result, data_dir):
+    assert result.rows == groups_by_hand(data_dir, directed=False)
 
 
-def test_a_long_chain_is_one_network(spark, tables):
-    chain = shipments_between(*((f"{number:04}", f"{number + 1:04}") for number in range(2000)))
-    networks = connectivity.location_components(spark, tables(shipments=chain))
-    assert rows(networks.select("network", "n_locations").distinct()) == [("0000", 2001)]
+@runs(connectivity.location_components, "chain_dir")
+def test_a_long_chain_is_one_network(result):
+    assert Counter(row[1:] for row in result.rows) == {("0000", 2001): 2001}
 
 
-def test_round_trip_groups(spark, data_dir):
-    assert rows(circulation.round_trip_groups(spark, data_dir)) == groups_by_hand(data_dir, directed=True)
-
-
-def test_a_long_ring_with_a_tail(spark, tables):
-    legs = [(f"{number:02}", f"{number + 1:02}") for number in range(42)] + [("39", "00")]
-    groups = circulation.round_trip_groups(spark, tables(shipments=shipments_between(*legs)))
-    assert rows(groups.groupBy("n_locations").count()) == [(1, 3), (40, 40)]
+@runs(circulation.round_trip_groups, "small_dir", "sparse_dir", "ring_dir")
+def test_round_trip_groups(result, data_dir):
+    assert result.rows == groups_by_hand(data_dir, directed=True)
 
 
-def test_backbone(spark, data_dir):
+@runs(connectivity.network_backbone, "small_dir", "sparse_dir")
+def test_backbone(result, data_dir):
     totals = Counter()
     for source, target, weight in select(data_dir, LEG_WEIGHTS):
         totals[min(source, target), max(source, target)] += weight
@@ -92,10 +76,11 @@ def test_backbone(spark, data_dir):
             merged = clusters[a] | clusters[b]
             clusters.update(dict.fromkeys(merged, merged))
             expected.append((a, b, totals[a, b]))
-    assert rows(connectivity.network_backbone(spark, data_dir)) == sorted(expected)
+    assert result.rows == sorted(expected)
 
 
-def test_pagerank_is_within_one_percent(spark, data_dir):
+@runs(centrality.location_pagerank, "small_dir", "sparse_dir")
+def test_pagerank_is_within_one_percent(result, data_dir):
     legs = [leg for leg in select(data_dir, LEG_WEIGHTS) if leg[2] > 0]
     codes = sorted({code for leg in legs for code in leg[:2]})
     weights = np.zeros((len(codes), len(codes)))
@@ -104,18 +89,19 @@ def test_pagerank_is_within_one_percent(spark, data_dir):
     weights[:, weights.sum(axis=0) == 0] = 1
     system = np.eye(len(codes)) - 0.85 * weights / weights.sum(axis=0)
     exact = np.linalg.solve(system, np.full(len(codes), 0.15 / len(codes)))
-    scores = dict(rows(centrality.location_pagerank(spark, data_dir)))
+    scores = dict(result.rows)
     assert scores == pytest.approx(dict(zip(codes, exact)), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_routes_from_the_hub(spark, data_dir):
+@runs(routes.fastest_routes_from_hub, "small_dir", "sparse_dir")
+def test_routes_from_the_hub(result, data_dir):
     ((hub,),) = select(data_dir, "SELECT mode(origin) FROM shipments")
     legs = select(
         data_dir, "SELECT origin, destination, duration FROM shipments WHERE origin <> destination AND duration >= 0"
     )
     expected = [(code, *best) for code, best in dijkstra(legs, hub).items()]
-    assert rows(routes.fastest_routes_from_hub(spark, data_dir)) == in_order(expected)
+    assert result.rows == in_order(expected)
 
 
 def test_a_hub_without_legs_reaches_only_itself(spark, tables):
@@ -123,7 +109,8 @@ def test_a_hub_without_legs_reaches_only_itself(spark, tables):
     assert rows(routes.fastest_routes_from_hub(spark, folder)) == [("", 0, 0, None)]
 
 
-def test_routes_between_regions(spark, data_dir):
+@runs(routes.region_fastest_routes, "small_dir", "sparse_dir")
+def test_routes_between_regions(result, data_dir):
     legs = select(
         data_dir,
         """SELECT o.region_code AS source, d.region_code AS target, duration
@@ -140,7 +127,7 @@ def test_routes_between_regions(spark, data_dir):
         for target, (days, n_legs, _) in dijkstra(legs, source).items()
         if target != source
     ]
-    assert rows(routes.region_fastest_routes(spark, data_dir)) == in_order(expected)
+    assert result.rows == in_order(expected)
 
 
 def modularity(links, group_of):
@@ -149,14 +136,15 @@ def modularity(links, group_of):
     return inside / len(links) - sum((volume / (2 * len(links))) ** 2 for volume in volumes.values())
 
 
-def test_proposed_zones_beat_the_present_regions(spark, data_dir):
+@runs(zones.propose_regions, "small_dir", "sparse_dir")
+def test_proposed_zones_beat_the_present_regions(result, data_dir):
     links = select(
         data_dir,
         """SELECT DISTINCT least(origin, destination), greatest(origin, destination)
            FROM shipments WHERE origin <> destination""",
     )
     regions = dict(select(data_dir, "SELECT * FROM current_regions"))
-    proposal = rows(zones.propose_regions(spark, data_dir))
+    proposal = result.rows
     zone_of = {code: zone for code, _, zone in proposal}
 
     assert [row[:2] for row in proposal] == [

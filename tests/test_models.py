@@ -13,7 +13,7 @@ from freightflow.models.holdout import DEFAULT_CUTOFF, booked_before, stored_mod
 from freightflow.operators.routing import read_lookup, read_routed
 from freightflow.sources.storage import Storage
 from freightflow.sources.tables import read_table
-from tests.helpers import NOON, listed, rows, select, shipment, shipments_between
+from tests.helpers import NOON, listed, rows, runs, select, shipment, shipments_between
 
 IS_LATER = "booked_at >= DATE '2024-03-18'"
 LATER = datetime(2024, 3, 20)
@@ -23,22 +23,18 @@ WITH_ORIGIN_REGION = (
 )
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_reach(estimated, exact):
-    assert rows(estimated) == [(*row, pytest.approx(n, rel=0.05, abs=2)) for *row, n in exact]
+    assert estimated == [(*row, pytest.approx(n, rel=0.05, abs=2)) for *row, n in exact]
 
 
-def test_region_reach(spark, data_dir):
+@runs(estimates.approx_region_reach, "medium_dir", "odd_dir")
+def test_region_reach(result, data_dir):
     exact = select(
         data_dir,
         f"""SELECT region_code, date_trunc('week', booked_at)::DATE AS week, count(*), count(DISTINCT destination)
             {WITH_ORIGIN_REGION} GROUP BY region_code, ROLLUP (week)""",
     )
-    assert_reach(estimates.approx_region_reach(spark, data_dir), exact)
+    assert_reach(result.rows, exact)
 
 
 def test_stored_sketches_answer_a_range_of_weeks(spark, small_dir, storage_with):
@@ -49,15 +45,16 @@ def test_stored_sketches_answer_a_range_of_weeks(spark, small_dir, storage_with)
         f"""SELECT region_code, count(*), count(DISTINCT destination) {WITH_ORIGIN_REGION}
             AND booked_at::DATE BETWEEN '2024-01-08' AND '2024-02-11' GROUP BY ALL""",
     )
-    assert_reach(estimates.reach_between(table.read(), date(2024, 1, 8), date(2024, 2, 5)), exact)
+    assert_reach(rows(estimates.reach_between(table.read(), date(2024, 1, 8), date(2024, 2, 5))), exact)
 
 
-def test_weight_quantiles(spark, data_dir):
+@runs(estimates.approx_weight_quantiles, "medium_dir", "odd_dir")
+def test_weight_quantiles(result, data_dir):
     exact = select(
         data_dir, "SELECT origin_region, destination_region, count(*), list(weight) FROM routed_shipments GROUP BY ALL"
     )
     for estimated, (*flow, weights) in zip(
-        rows(estimates.approx_weight_quantiles(spark, data_dir)), exact, strict=True
+        result.rows, exact, strict=True
     ):
         assert list(estimated[:3]) == flow
         for quantile, value in zip((0.5, 0.9, 0.99), estimated[3:]):
@@ -65,13 +62,14 @@ def test_weight_quantiles(spark, data_dir):
             assert np.mean(np.less(weights, value)) - 0.01 <= quantile <= np.mean(np.less_equal(weights, value)) + 0.01
 
 
-def test_flows_from_a_sample(spark, data_dir):
+@runs(estimates.estimate_flows_from_sample, "medium_dir", "odd_dir")
+def test_flows_from_a_sample(spark, result, data_dir):
     exact = select(
         data_dir,
         """SELECT origin_region, destination_region, count(*), sum(weight), sum(weight * weight)
            FROM routed_shipments GROUP BY ALL""",
     )
-    sampled = rows(estimates.estimate_flows_from_sample(spark, data_dir))
+    sampled = result.rows
     n_shipments, weight, squares = (sum(row[column] for row in exact) for column in (2, 3, 4))
     assert sum(row[2] for row in sampled) == pytest.approx(n_shipments / 10, abs=1.5 * sqrt(n_shipments))
     assert sum(row[3] for row in sampled) == pytest.approx(weight, abs=15 * sqrt(squares))
@@ -81,8 +79,9 @@ def test_flows_from_a_sample(spark, data_dir):
     assert rows(estimates.flows_from_sample(shuffled, read_lookup(spark, data_dir))) == sampled
 
 
-def test_every_later_shipment_gets_a_standard_duration(spark, as_if_large, odd_dir):
-    predictions = rows(duration.predict_duration(spark, odd_dir))
+@runs(duration.predict_duration, "odd_dir")
+def test_every_later_shipment_gets_a_standard_duration(result, odd_dir):
+    predictions = result.rows
     assert [row[:2] for row in predictions] == select(
         odd_dir, f"SELECT shipment_id, duration FROM routed_shipments WHERE {IS_LATER}"
     )
@@ -90,8 +89,8 @@ def test_every_later_shipment_gets_a_standard_duration(spark, as_if_large, odd_d
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
-def test_a_stored_duration_model_beats_the_commonest_duration(spark, request, storage_with, folder):
-    routed, table = read_routed(spark, request.getfixturevalue(folder)), duration.model_table(storage_with())
+def test_a_stored_duration_model_beats_the_commonest_duration(spark, data_dir, storage_with):
+    routed, table = read_routed(spark, data_dir), duration.model_table(storage_with())
     with pytest.raises(NotFoundError):
         stored_model(table)
     table.replace(duration.fit_durations(routed.where(booked_before(DEFAULT_CUTOFF))))
@@ -105,14 +104,15 @@ def test_a_stored_duration_model_beats_the_commonest_duration(spark, request, st
     assert np.mean([truth == predicted for truth, predicted in outcomes]) >= best_constant + 0.1
 
 
-def test_estimated_package_weights_halve_the_error_of_the_median(spark, data_dir):
+@runs(package_weight.impute_package_weight, "medium_dir", "odd_dir")
+def test_estimated_package_weights_halve_the_error_of_the_median(result, data_dir):
     packages = select(
         data_dir,
         f"""SELECT shipment_id, place, p.weight, coalesce(NOT {IS_LATER} AND p.weight > 0, false)
             FROM (SELECT *, generate_subscripts(packages, 1) AS place, unnest(packages) AS p FROM shipments)
             WHERE p.x > 0 AND p.y > 0 AND p.z > 0""",
     )
-    estimated = rows(package_weight.impute_package_weight(spark, data_dir))
+    estimated = result.rows
     assert [row[:3] for row in estimated] == [row[:3] for row in packages if not row[3]]
     assert all(0 < row[3] < float("inf") for row in estimated)
     weights, guesses = np.array([row[2:] for row in estimated if (row[2] or 0) > 0]).T
@@ -126,10 +126,9 @@ def test_an_unseen_shape_follows_the_power_law(spark, tables):
     assert rows(package_weight.impute_package_weight(spark, folder)) == [(9, 2, None, pytest.approx(100))]
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
-def test_the_forecast_beats_repeating_the_last_week(spark, request, folder):
-    result = forecast.forecast_region_weight(spark, request.getfixturevalue(folder))
-    actual, baseline, predicted = np.array(rows(result, "actual", "baseline", "forecast")).T
+@runs(forecast.forecast_region_weight, "small_dir", "medium_dir")
+def test_the_forecast_beats_repeating_the_last_week(result):
+    actual, baseline, predicted = np.array([row[2:] for row in result.rows]).T
     assert np.abs(predicted - actual).sum() <= 0.9 * np.abs(baseline - actual).sum()
 
 
@@ -176,8 +175,8 @@ def test_short_histories_are_filled_with_popular_destinations(spark, tables):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
-def test_segments_explain_most_of_the_variation(spark, request, tmp_path, folder):
-    storage = Storage(spark, str(tmp_path), request.getfixturevalue(folder))
+def test_segments_explain_most_of_the_variation(spark, data_dir, tmp_path):
+    storage = Storage(spark, str(tmp_path), data_dir)
     segmented = segments.segment_origins(storage).toPandas()
     profiles, by_segment = segmented[list(segments.CLASSES)], segmented.drop(columns="origin").groupby("segment")
     assert np.allclose(profiles.sum(axis=1), 1) and segmented.origin.is_unique
@@ -216,6 +215,7 @@ def assert_least_squares(storage):
     assert np.allclose(terms @ [stored[name] for name in ("constant", *gravity.TERMS)], fitted)
 
 
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_gravity_is_the_least_squares_fit(spark, tmp_path, data_dir):
     assert_least_squares(Storage(spark, str(tmp_path), data_dir))
 

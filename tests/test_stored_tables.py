@@ -45,13 +45,14 @@ def test_a_stopped_write_leaves_no_trace(spark, frame, tmp_path):
     assert rows(table.read()) == [] and list(tmp_path.iterdir()) == []
 
 
-@pytest.mark.parametrize("upserts_on_read", [1, 16])
-def test_upserts_replace_whole_keys(spark, frame, tmp_path, monkeypatch, upserts_on_read):
-    monkeypatch.setattr(stored, "MAX_UPSERTS_ON_READ", upserts_on_read)
+@pytest.mark.parametrize(("between_rewrites", "at_share", "n_superseded"), [(1, 0, 2), (1, 100, 0), (16, 0, 0)])
+def test_upserts_replace_whole_keys(spark, frame, tmp_path, monkeypatch, between_rewrites, at_share, n_superseded):
+    monkeypatch.setattr(stored, "UPSERTS_BETWEEN_REWRITES", between_rewrites)
+    monkeypatch.setattr(stored, "REWRITE_AT_SHARE", at_share)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(frame([("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]))
     table.upsert(frame([("a", 6)]))
     table.upsert(frame([(None, 7)]), keys=frame([("b", 0)]))
     table.add_up(frame([("a", 10), ("d", 1)]), ["n"], version=3)
     assert rows(table.read()) == [("a", 16), ("c", 4), ("d", 1), (None, 7)]
-    assert len(table.superseded()) == (2 if upserts_on_read == 1 else 0)
+    assert len(table.superseded()) == n_superseded
