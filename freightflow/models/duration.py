@@ -30,7 +30,6 @@ def model_table(storage: Storage) -> StoredTable:
 
 def _features() -> dict[str, Column]:
     return {
-        "everything": F.lit(""),
         "reach": F.expr("if(origin_region = destination_region, 'inside', 'between')"),
         "lane": F.concat_ws("|", F.least(*FLOW), F.greatest(*FLOW)),
         "weight_band": F.expr("string(floor(log2(weight + 1D)))"),
@@ -58,7 +57,7 @@ def with_predicted_duration(routed: DataFrame, model: DataFrame) -> DataFrame:
         counts = saved.where(f"feature = '{feature}'").select(f"value AS {feature}", f"counts AS {feature}_counts")
         scored = join_lookup(scored, counts, [feature], how="left", spread_by=["shipment_id"], keys_like=described)
 
-    overall = _shares("everything", [F.lit(1 / len(DURATIONS))] * len(DURATIONS))
+    overall = _overall_shares(saved.frame)
     on_lane = _shares("lane", _shares("reach", overall))
     evidence = zip(DURATIONS, overall, on_lane, _shares("weight_band", overall), _shares("handling", overall))
     options = [
@@ -68,6 +67,13 @@ def with_predicted_duration(routed: DataFrame, model: DataFrame) -> DataFrame:
     return scored.select(*routed.columns, F.least(*options)["days"].alias("predicted"))
 
 
+def _overall_shares(model: DataFrame) -> list[Column]:
+    """The share of each duration in training. Each counts once more than it occurred, so none is impossible."""
+    sums = [f"coalesce(sum(counts[{index}]), 0) + 1" for index in range(len(DURATIONS))]
+    counts = model.where("feature = 'reach'").selectExpr(*sums).first()
+    return [F.lit(count / sum(counts)) for count in counts]
+
+
 def _shares(feature: str, priors: Sequence[Column]) -> list[Column]:
     """The share of each duration for a row's value of ``feature``, drawn towards ``priors``."""
     counts = [f"coalesce({feature}_counts[{index}], 0)" for index in range(len(DURATIONS))]

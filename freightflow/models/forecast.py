@@ -7,7 +7,7 @@ learnt from the whole network. A region's forecast is its median share of that n
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightflow.models.holdout import DEFAULT_CUTOFF
@@ -16,7 +16,7 @@ from freightflow.operators.routing import read_routed
 from freightflow.sources.scratch import save
 
 WEEK = 7
-HISTORY_DAYS = 10 * WEEK
+HISTORY = timedelta(weeks=10)
 HORIZON_DAYS = 2 * WEEK
 MIN_DAYS_FOR_TREND = 4 * WEEK
 
@@ -46,12 +46,9 @@ def forecast_weights(routed: DataFrame, cutoff: date, horizon: int = HORIZON_DAY
     is_past = F.col("booking_date") < F.lit(cutoff)
     daily = save(daily_weights(routed), first=F.min(F.when(is_past, F.col("booking_date"))))
     past = daily.frame.where(is_past)
-    start = max(daily.measures["first"] or cutoff, cutoff - timedelta(HISTORY_DAYS))
-    totals = dict(past.where(F.col("booking_date") >= F.lit(start)).groupBy("booking_date").sum("weight").collect())
-    history = np.array([totals.get(start + timedelta(day), 0) for day in range((cutoff - start).days)], float)
-    index = F.get(F.lit(network_index(history, horizon)), F.datediff("booking_date", F.lit(start)))
+    index = _index_by_date(past, max(daily.measures["first"] or cutoff, cutoff - HISTORY), cutoff, horizon)
 
-    calendar = F.sequence(F.lit(cutoff - timedelta(HISTORY_DAYS)), F.lit(cutoff + timedelta(horizon - 1)))
+    calendar = F.sequence(F.lit(cutoff - HISTORY), F.lit(cutoff + timedelta(horizon - 1)))
     days = past.select("origin_region").distinct().withColumn("booking_date", F.explode(calendar))
     series = days.join(daily.frame, list(REGION_DAY), "left").fillna({"weight": 0}).withColumn("index", index)
     share = F.median(F.when(is_past, F.try_divide("weight", "index"))).over(Window.partitionBy("origin_region"))
@@ -66,6 +63,13 @@ def forecast_weights(routed: DataFrame, cutoff: date, horizon: int = HORIZON_DAY
     )
 
 
+def _index_by_date(past: DataFrame, start: date, cutoff: date, horizon: int) -> Column:
+    """The network index of a ``booking_date``, null before ``start``. It is fitted to one total per day."""
+    totals = dict(past.where(F.col("booking_date") >= F.lit(start)).groupBy("booking_date").sum("weight").collect())
+    history = np.array([totals.get(start + timedelta(day), 0) for day in range((cutoff - start).days)], float)
+    return F.get(F.lit(network_index(history, horizon)), F.datediff("booking_date", F.lit(start)))
+
+
 def forecast_region_weight(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast the freight leaving each region on each of the 14 days from ``cutoff`` on."""
     return forecast_weights(read_routed(spark, data_dir), cutoff)

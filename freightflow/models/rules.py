@@ -31,9 +31,8 @@ def implied_requirements(
         "array_remove(words, implied) AS given", "implied", "n_both"
     )
     alone = frequent.where("array_size(words) = 1").select("words[0] AS implied", "n_both AS n_implied")
-    counted = rules.join(frequent.select("words AS given", "n_both AS n_given").for_join, "given").join(
-        alone.for_join, "implied"
-    )
+    given = frequent.select("words AS given", "n_both AS n_given")
+    counted = rules.join(given.for_join, "given").join(alone.for_join, "implied")
     rated = counted.selectExpr(
         "array_join(given, ',') AS given",
         "implied",

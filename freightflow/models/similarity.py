@@ -1,79 +1,69 @@
-"""Senders that serve nearly the same destinations: an exact similarity join with prefix filtering.
+"""Senders that serve nearly the same destinations: a similarity join with prefix filtering.
 
 With every set sorted from its rarest destination to its most popular, two similar sets must share one
-of their first few members. Popular destinations come last and so bring no senders together. Equal sets
-are collapsed beforehand and compared only once.
+of their first few members, so no pair is missed. Popular destinations come last and bring no senders
+together. Equal sets, recognised by a 128-bit fingerprint, are compared only once, through a *leader*.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.operators.joins import join_lookup
+from freightflow.operators.joins import join_lookup, join_many_to_many
 from freightflow.operators.ordering import with_rank
 from freightflow.operators.routing import ENDS
 from freightflow.sources.scratch import Saved, save
 from freightflow.sources.tables import read_table
 
-SET_IDENTITY = ["size", "hash_1", "hash_2"]
+HASHES = ["hash_1", "hash_2"]
+SET_IDENTITY = ["size", *HASHES]
 
 
 def similar_senders(shipments: DataFrame, min_similarity: float = 0.6, min_size: int = 3) -> DataFrame:
     """Every pair of origins whose sets of destinations have at least that Jaccard ``similarity``."""
     served = save(shipments.select(*ENDS).dropna().distinct()).frame
-    hashes = [F.bit_xor(F.xxhash64(F.lit(name), "destination")).alias(name) for name in SET_IDENTITY[1:]]
-    sets = save(
-        served.groupBy("origin").agg(F.expr("count(*) AS size"), *hashes).where(F.col("size") >= min_size)
-    ).frame
+    hashes = [F.bit_xor(F.xxhash64(F.lit(name), "destination")).alias(name) for name in HASHES]
+    described = served.groupBy("origin").agg(F.expr("count(*) AS size"), *hashes)
+    sets = save(described.where(F.col("size") >= min_size)).frame
     leaders = save(sets.groupBy(*SET_IDENTITY).agg(F.expr("min(origin) AS leader"), F.expr("count(*) AS n_origins")))
-    members = save(
-        join_lookup(served, leaders.select("leader AS origin", "size"), ["origin"], spread_by=["destination"])
-    )
-
-    overlaps = _overlaps(_candidates(members.frame, Fraction(str(min_similarity))), members)
-    with_twins = leaders.frame.where("n_origins > 1").selectExpr(
-        "leader AS small", "leader AS large", "size AS n_shared", "1D AS similarity"
-    )
-    matches = overlaps.where(F.col("similarity") >= min_similarity).unionByName(with_twins)
+    members = save(join_lookup(served, leaders.select("leader AS origin", "size"), ["origin"], spread_by=ENDS))
 
-    followers = save(join_lookup(sets, leaders, SET_IDENTITY, spread_by=["origin"]).select("origin", "leader"))
-    pairs = matches.join(followers.renamed(leader="small", origin="one").for_join, "small").join(
-        followers.renamed(leader="large", origin="other").for_join, "large"
-    )
-    return pairs.where("small <> large OR one < other").selectExpr(
-        "least(one, other) AS origin_a", "greatest(one, other) AS origin_b", "n_shared", "similarity"
-    )
+    threshold = Fraction(str(min_similarity))
+    compared = _overlaps(_candidates(_prefixes(members.frame, threshold), threshold), members)
+    with_itself = leaders.frame.where("n_origins > 1").selectExpr("leader", "leader", "size", "1D")
+    matches = save(compared.where(F.col("similarity") >= min_similarity).union(with_itself))
+    return _between_origins(matches, join_lookup(sets, leaders, SET_IDENTITY, spread_by=["origin"]))
 
 
-def _share_of(size: Column, share: Fraction) -> Column:
-    """``size * share`` rounded up, in exact integer arithmetic."""
-    return F.call_function("div", size * share.numerator + (share.denominator - 1), F.lit(share.denominator))
+def _at_least(count: str, share: Fraction, size: str) -> str:
+    """SQL for ``count >= share * size`` in exact integer arithmetic."""
+    return f"{share.denominator} * {count} >= {share.numerator} * {size}"
 
 
-def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that share a destination early enough in both to still reach the threshold."""
+def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that could be the first shared one of a similar pair, with ``n_left`` from there on."""
     popularity = save(members.groupBy("destination").count())
     rated = save(join_lookup(members, popularity, ["destination"], spread_by=["origin"]))
-    ranked = with_rank(rated, order=["count", "destination"], within=["origin"]).withColumn(
-        "n_from_here", F.expr("size - rank + 1")
-    )
-    prefixes = save(
-        ranked.where((F.col("count") > 1) & (F.col("n_from_here") >= _share_of(F.col("size"), threshold)))
-    ).frame
+    ranked = with_rank(rated, order=["count", "destination"], within=["origin"]).where("count > 1")
+    placed = ranked.selectExpr("destination", "origin", "size", "size - rank + 1 AS n_left")
+    return save(placed.where(_at_least("n_left", threshold, "size"))).frame
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(
-            "destination", f"origin AS {name}", f"size AS {name}_size", f"n_from_here AS {name}_left"
-        )
 
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of sets that share a destination early enough in both to still reach the threshold."""
     of_both_sizes = threshold / (1 + threshold)
-    short_prefixes = prefixes.where(F.col("n_from_here") >= _share_of(2 * F.col("size"), of_both_sizes))
+    as_smaller = prefixes.where(_at_least("n_left", 2 * of_both_sizes, "size"))
+    meetings = join_many_to_many(
+        as_smaller.toDF("destination", "small", "small_size", "small_left"),
+        prefixes.toDF("destination", "large", "large_size", "large_left"),
+        ["destination"],
+        left_id="small",
+        right_id="large",
+    )
     return (
-        side(short_prefixes, "small")
-        .join(side(prefixes, "large"), "destination")
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(F.least("small_left", "large_left") >= _share_of(F.expr("small_size + large_size"), of_both_sizes))
+        meetings.where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .where(_at_least("least(small_left, large_left)", of_both_sizes, "(small_size + large_size)"))
         .select("small", "large", "small_size", "large_size")
         .distinct()
     )
@@ -81,13 +71,23 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _overlaps(candidates: DataFrame, members: Saved) -> DataFrame:
     """Count the shared destinations row by row, so that not even a hub's set is gathered in one place."""
-    probes = candidates.join(members.select("origin AS small", "destination").for_join, "small")
-    shared = probes.join(
-        members.select("origin AS large", "destination").for_join, ["large", "destination"], "left_semi"
+    of_small, of_large = (members.select(f"origin AS {side}", "destination") for side in ("small", "large"))
+    probes = join_lookup(of_small.frame, save(candidates), ["small"], spread_by=["destination"])
+    return (
+        join_lookup(probes, of_large, ["large", "destination"], how="left_semi", spread_by=["small"])
+        .groupBy(*candidates.columns)
+        .agg(F.expr("count(*) AS n_shared"))
+        .selectExpr("small", "large", "n_shared", "n_shared / (small_size + large_size - n_shared) AS similarity")
     )
-    counted = shared.groupBy(*candidates.columns).agg(F.expr("count(*) AS n_shared"))
-    return counted.selectExpr(
-        "small", "large", "n_shared", "n_shared / (small_size + large_size - n_shared) AS similarity"
+
+
+def _between_origins(matches: Saved, sets: DataFrame) -> DataFrame:
+    """Turn each match of two leaders into the matches of the origins that they stand for."""
+    halfway = join_lookup(sets.selectExpr("leader AS small", "origin AS one"), matches, ["small"], spread_by=["one"])
+    others = sets.selectExpr("leader AS large", "origin AS other")
+    pairs = join_many_to_many(halfway, others, ["large"], left_id="one", right_id="other")
+    return pairs.where("small <> large OR one < other").selectExpr(
+        "least(one, other) AS origin_a", "greatest(one, other) AS origin_b", "n_shared", "similarity"
     )
 
 

@@ -1,9 +1,9 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.session import shuffle_partitions
@@ -11,7 +11,7 @@ from freightflow.sources.scratch import Saved, save
 
 SALT = "_salt"
 HOT_KEY_SAMPLE = 0.01
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -23,13 +23,13 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the keys that fill more than one slice, a slice being an eighth of a shuffle partition.
+        """Find the keys that fill more than one slice, a slice being a fixed part of a shuffle partition.
 
         There are fewer such keys than slices, which bounds the broadcasts below. The sample only
         decides how work is spread, never which rows are joined.
         """
         sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
-        counted = sample.groupBy(F.struct(*keys).alias("_hot_key")).count()
+        counted = sample.groupBy(_packed(keys).alias("_hot_key")).count()
         counts = save(counted, total=F.sum("count"), largest=F.max("count"))
         n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         per_slice = max(1.0, (counts.measures["total"] or 0) / n_slices)
@@ -48,13 +48,23 @@ class HotKeys:
         salts = F.explode(F.expr("sequence(0L, _slices - 1)"))
         return self._with_slices(rows).withColumn(SALT, salts).drop("_slices")
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        """Shuffle scattered ``rows`` and a replicated ``lookup`` together."""
+        copies = self.replicate(lookup).hint("merge")
+        return self.scatter(rows, spread_by).join(copies, [*self.keys, SALT], how).drop(SALT)
+
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         if self.slices is None:
             return rows.withColumn("_slices", F.lit(1))
-        joined = rows.join(F.broadcast(self.slices), F.struct(*self.keys) == F.col("_hot_key"), "left")
+        joined = rows.join(F.broadcast(self.slices), _packed(self.keys) == F.col("_hot_key"), "left")
         return joined.drop("_hot_key").fillna({"_slices": 1})
 
 
+def _packed(keys: Sequence[str]) -> Column:
+    """The key columns as one value, in which null equals null, so that a missing key can be hot as well."""
+    return F.struct(*(F.col(name).alias(f"key_{place}") for place, name in enumerate(keys)))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: Saved,
@@ -71,9 +81,7 @@ def join_lookup(
     """
     if lookup.is_small:
         return rows.join(lookup.for_join, list(on), how)
-    hot = HotKeys.of(rows if keys_like is None else keys_like, on)
-    copies = hot.replicate(lookup.frame).hint("merge")
-    return hot.scatter(rows, spread_by).join(copies, [*on, SALT], how).drop(SALT)
+    return HotKeys.of(rows if keys_like is None else keys_like, on).join(rows, lookup.frame, how, spread_by)
 
 
 def join_at_ends(
@@ -87,19 +95,32 @@ def join_at_ends(
     spread_by: Sequence[str] | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Look up each of the columns ``ends`` as ``key``, adding the values found as ``<end>_<value>``.
+    """``join_lookup`` with each of the columns ``ends`` as ``key``, adding the values as ``<end>_<value>``.
 
     ``within`` names further join columns. Rows are spread by their ends unless ``spread_by`` is given.
+    One sample finds the hot keys of all ends.
     """
     values = [name for name in lookup.frame.columns if name not in (key, *within)]
+    all_ends = (rows if keys_like is None else keys_like).select(*within, F.explode(F.array(*ends)).alias(key))
+    hot = None if lookup.is_small else HotKeys.of(all_ends, [*within, key])
     joined = rows
     for end in ends:
-        joined = join_lookup(
-            joined,
-            lookup.renamed(**{key: end}, **{name: f"{end}_{name}" for name in values}),
-            [*within, end],
-            how=how,
-            spread_by=spread_by or ends,
-            keys_like=rows if keys_like is None else keys_like,
-        )
+        at_end = lookup.renamed(**{key: end}, **{name: f"{end}_{name}" for name in values})
+        if hot is None:
+            joined = joined.join(at_end.for_join, [*within, end], how)
+        else:
+            joined = replace(hot, keys=[*within, end]).join(joined, at_end.frame, how, spread_by or ends)
     return joined.select(*rows.columns, *(f"{end}_{name}" for end in ends for name in values))
+
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, on: Sequence[str], *, left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both.
+
+    Each side's hot keys are cut into slices by its id column, and every two slices meet in some task.
+    """
+    hot_left, hot_right = HotKeys.of(left, on), HotKeys.of(right, on)
+    left = hot_right.replicate(hot_left.scatter(left, [left_id]).withColumnRenamed(SALT, "_left_salt"))
+    right = hot_right.scatter(hot_left.replicate(right).withColumnRenamed(SALT, "_left_salt"), [right_id])
+    return left.join(right.hint("merge"), [*on, "_left_salt", SALT]).drop("_left_salt", SALT)

@@ -20,7 +20,7 @@ class ReportFolder:
         self.path = path
 
     def serials(self) -> DataFrame:
-        """The ``serial`` of every stored report."""
+        """The ``serial`` of every stored report. This lists names only; a scan would overlook empty files."""
         folders = {files.base_name(entry.rsplit("/", 1)[0]) for entry in files.matching(self.spark, f"{self.path}/*/*")}
         stored = [name.removeprefix(PREFIX) for name in sorted(folders) if not name.startswith(("_", "."))]
         return literal_table(self.spark, "serial string", [(serial,) for serial in stored])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from freightflow.functions.dates import time_slot, whole_seconds, zoneless
 from freightflow.functions.packages import package_count
+from freightflow.operators.joins import join_many_to_many
 from freightflow.operators.routing import ENDS
 from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
@@ -82,8 +83,7 @@ class DispatchSessions(StreamJob):
 def pair_returns(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
     """The pairs of an outward and a return shipment of which at least one is in ``new``.
 
-    Shipments meet only in neighbouring time slots, which spreads a busy pair of locations over many
-    tasks. Both sides are plain shuffles, so adaptive execution can split a slot that is still too busy.
+    Shipments meet only if they go opposite ways in neighbouring time slots.
     """
     slot = time_slot(F.col("booked_at"), within)
     known = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
@@ -95,7 +95,9 @@ def pair_returns(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataF
         F.expr("booked_at AS seeker_at"),
     )
     wait = F.expr("abs(booked_at - seeker_at)")
-    near = seeking.join(known.withColumn("slot", slot), [*ENDS, "slot"]).where(wait <= F.lit(within))
+    near = join_many_to_many(
+        seeking, known.withColumn("slot", slot), [*ENDS, "slot"], left_id="seeker_id", right_id="shipment_id"
+    ).where(wait <= F.lit(within))
     # Two new shipments find each other twice, so only the outward one reports the pair.
     once = near.where("seeker_at < booked_at OR (seeker_at > booked_at AND NOT is_new)")
     roles = F.expr(

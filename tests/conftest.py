@@ -27,8 +27,12 @@ QUICK_START = {
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a zone with daylight saving time, which no result may depend on."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
+    """A local session that refuses cross joins, in a zone with daylight saving time that no result may depend on."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.crossJoin.enabled": "false",
+    }
     session = build_session("local[*]", {**settings, **QUICK_START})
     session.sparkContext.setLogLevel("ERROR")
     return session

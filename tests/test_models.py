@@ -3,17 +3,28 @@
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from math import log, sqrt
+from random import Random
 
 import numpy as np
 import pytest
 
 from freightflow.errors import NotFoundError
-from freightflow.models import destinations, duration, estimates, forecast, gravity, package_weight, segments
+from freightflow.models import (
+    destinations,
+    duration,
+    estimates,
+    forecast,
+    gravity,
+    package_weight,
+    segments,
+    similarity,
+)
 from freightflow.models.holdout import DEFAULT_CUTOFF, booked_before, stored_model
 from freightflow.operators.routing import read_lookup, read_routed
 from freightflow.sources.storage import Storage
 from freightflow.sources.tables import read_table
-from tests.helpers import NOON, listed, rows, runs, select, shipment, shipments_between
+from freightflow.sql_statements import statement
+from tests.helpers import NOON, assert_same_result, listed, rows, runs, select, shipment, shipments_between
 
 IS_LATER = "booked_at >= DATE '2024-03-18'"
 LATER = datetime(2024, 3, 20)
@@ -225,3 +236,11 @@ def test_gravity_with_collinear_terms(storage_with):
     assert_least_squares(
         storage_with(locations=locations, shipments=shipments_between(("a", "a", 3), ("b", "b", 50), ("c", "c", 20)))
     )
+
+
+def test_similar_origins_with_equal_sets_and_a_popular_destination(spark, as_if_large, tables):
+    random = Random(5)
+    sets = [["hub", *random.sample("abcdefgh", random.randint(1, 6))] for _ in range(60)]
+    legs = [(f"origin{number}", code) for number, codes in enumerate(sets + sets[:10] * 3) for code in codes]
+    folder = tables(shipments=shipments_between(*legs))
+    assert_same_result(similarity.similar_origins(spark, folder), folder, statement("similar_origins"))

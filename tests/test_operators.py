@@ -1,5 +1,6 @@
 """The skew-proof building blocks give the same rows as plain joins and windows, and really spread hot keys."""
 
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from freightflow.errors import StorageError
 from freightflow.operators import asof
 from freightflow.operators.batches import in_arrival_order
-from freightflow.operators.joins import join_lookup
+from freightflow.operators.joins import join_lookup, join_many_to_many
 from freightflow.operators.ordering import first_ranked, max_before, sum_before, with_rank, with_running
 from freightflow.operators.sampling import exact_sample
 from freightflow.plans.shipments import sample_shipments
@@ -30,10 +31,8 @@ def skewed(spark):
 
 
 def largest_task_share(frame):
-    sizes = [
-        size for _, size in frame.withColumn("task", F.spark_partition_id()).toPandas().value_counts("task").items()
-    ]
-    return max(sizes) / sum(sizes)
+    sizes = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -49,6 +48,14 @@ def test_a_salted_join_spreads_the_hot_key(spark, as_if_large, skewed):
     assert largest_task_share(join_lookup(skewed, lookup, ["key"], how="left", spread_by=["id"])) < 0.25
 
 
+def test_a_many_to_many_join_spreads_keys_that_are_hot_on_either_side(spark, as_if_large):
+    left = spark.range(30_000).selectExpr("id AS left_id", "if(id > 2, 0, 1) AS key")
+    right = spark.range(30_000).selectExpr("id AS right_id", "if(id > 1, 1, 0) AS key")
+    joined = join_many_to_many(left, right, ["key"], left_id="left_id", right_id="right_id")
+    assert rows(joined) == rows(left.join(right, "key"))
+    assert largest_task_share(joined) < 0.25
+
+
 def test_only_measured_small_tables_are_broadcast(spark):
     short, long = (save(spark.range(100).selectExpr(f"repeat('x', {length}) AS code")) for length in (1, 1000))
     with setting(spark, BROADCAST_BYTES, "50000"):
