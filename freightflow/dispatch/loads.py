@@ -19,7 +19,7 @@ from freightflow.operators.daily import REGION_DAY
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.ordering import with_rank
 from freightflow.operators.routing import read_routed
-from freightflow.session import shuffle_partitions
+from freightflow.session import on_all_cores
 from freightflow.sources.scratch import save
 
 VEHICLE_CAPACITY = 250
@@ -73,14 +73,9 @@ def assign_loads(routed: DataFrame, capacity: int = VEHICLE_CAPACITY) -> DataFra
         routed.where("booked_at IS NOT NULL").select("shipment_id", "origin_region", booking_date(), "weight", size)
     )
     same_size = [*REGION_DAY, "size"]
-    # Histograms are small but slow to pack, so their partitions must not be coalesced by size.
-    histograms = (
-        shipments.frame.groupBy(*same_size)
-        .count()
-        .repartition(shuffle_partitions(routed.sparkSession), *REGION_DAY)
-        .groupBy(*REGION_DAY)
-        .agg(F.expr("map_from_entries(collect_list(struct(size, count))) AS histogram"))
-    )
+    counts = on_all_cores(shipments.frame.groupBy(*same_size).count(), *REGION_DAY)
+    histogram = F.expr("map_from_entries(collect_list(struct(size, count))) AS histogram")
+    histograms = counts.groupBy(*REGION_DAY).agg(histogram)
     schema = ", ".join(["origin_region string", "booking_date date", *(f"{name} bigint" for name in RUN_FIELDS)])
     runs = save(histograms.mapInArrow(partial(_pack_batches, capacity=capacity), schema))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from freightflow.graph.network import Graph
 from freightflow.graph.propagation import OutEdges, spread_minimum
 from freightflow.operators.routing import ENDS, FLOW, read_lookup, with_regions
-from freightflow.session import shuffle_partitions
+from freightflow.session import on_all_cores
 from freightflow.sources.scratch import Saved, save
 from freightflow.sources.tables import read_table
 
@@ -40,8 +40,7 @@ def usual_days(shipments: DataFrame, lookup: Saved) -> DataFrame:
 
 def routes_between_regions(legs: DataFrame) -> DataFrame:
     """The least ``days``, then the fewest legs, and the ``stops`` on the way, for all connected region pairs."""
-    # The legs are few, but each is followed once per starting region, so they are spread over all tasks.
-    spread = legs.repartition(shuffle_partitions(legs.sparkSession), "destination_region")
+    spread = on_all_cores(legs, "destination_region")
     edges = OutEdges(spread.selectExpr("origin_region AS src", "destination_region AS dst", "direct_days"))
     starts = edges.edges.select("src").distinct().selectExpr(
         "src AS origin_region", "src AS node", "struct(0L AS days, 0L AS n_legs, array(src) AS stops) AS label"

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_ROWS_PER_PARTITION = 25_000
@@ -33,6 +33,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Partition rows that are small but costly to process. Adaptive execution would merge them into one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block."""

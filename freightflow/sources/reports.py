@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.session import shuffle_partitions
+from freightflow.session import on_all_cores
 from freightflow.sources import files
 from freightflow.sources.datasets import PLAIN_SERIAL, checked_serial
 from freightflow.sources.tables import literal_table
@@ -37,9 +37,7 @@ class ReportFolder:
         """
         missing = self.without_report(lines, serial)
         named = missing.select(_folder_name(missing[serial]).alias("serial"), "line_no", "line")
-        # The cost lies in creating files, not in their bytes, so the tasks must not be coalesced by size.
-        spread = named.repartition(shuffle_partitions(self.spark), "serial")
-        ordered = spread.sortWithinPartitions("serial", "line_no")
+        ordered = on_all_cores(named, "serial").sortWithinPartitions("serial", "line_no")
         ordered.drop("line_no").write.mode("append").partitionBy("serial").text(self.path)
 
     def read(self, serial: str | None = None) -> DataFrame:
