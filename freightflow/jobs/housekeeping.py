@@ -52,8 +52,8 @@ def audit(storage: Storage) -> DataFrame:
     shard = F.when(F.col("shard").between(0, N_SHARDS - 1), F.col("shard").cast("string")).otherwise("other shard")
     sightings = [
         *(evidence(kind, storage.read(kind.catalog), F.lit("entry")) for kind in (INPUT, RESULT)),
-        evidence(INPUT, storage.lines("region_lines"), F.lit("regions")),
-        evidence(INPUT, storage.lines("location_lines"), F.lit("locations")),
+        evidence(INPUT, storage.lines("region_lines", in_order=False), F.lit("regions")),
+        evidence(INPUT, storage.lines("location_lines", in_order=False), F.lit("locations")),
         evidence(INPUT, storage.lines("order_lines"), shard),
         evidence(RESULT, storage.read("result_files"), F.lit("file")),
         evidence(RESULT, storage.results.serials().toDF(RESULT.serial_column), F.lit("file")),

@@ -31,7 +31,7 @@ def store_summaries(storage: Storage, serial: str | None = None) -> DataFrame:
     """Summarise one dataset or all, skipping those that have a report, and return the new reports' lines."""
     storage.require_dataset(serial)
     region_lines, location_lines, order_lines = (
-        storage.summaries.without_report(storage.lines(table, serial), DATASET) for table in LINE_TABLES
+        storage.summaries.without_report(storage.lines(table, serial, in_order=False), DATASET) for table in LINE_TABLES
     )
     totals = save(count_uploads(region_lines, location_lines, order_lines))
     reports = summary_lines(totals.frame, by=[DATASET])
@@ -52,7 +52,7 @@ def summarize_pending(storage: Storage, run_date: date) -> DataFrame:
     pending = save(live.join(summarized.select("dataset_id").distinct(), "dataset_id", "left_anti"))
 
     lines = [
-        join_lookup(storage.lines(table), pending, [DATASET], how="left_semi", spread_by=["line_id"])
+        join_lookup(storage.lines(table, in_order=False), pending, [DATASET], how="left_semi", spread_by=["line_id"])
         for table in LINE_TABLES
     ]
     results = save(

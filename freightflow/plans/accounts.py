@@ -1,4 +1,4 @@
-"""What each account has uploaded, and how its freight changed from upload to upload."""
+"""What each account has uploaded and produced, and how its freight changed from upload to upload."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +60,44 @@ def compare_uploads(input_datasets: DataFrame, order_lines: DataFrame, location_
     return compared.where("weight <> previous_weight").selectExpr("*", "weight - previous_weight AS weight_change")
 
 
+def describe_results(
+    accounts: DataFrame, input_datasets: DataFrame, result_datasets: DataFrame, result_files: DataFrame
+) -> DataFrame:
+    """Each catalogued result with its input, that input's owner and its ``stored_bytes``; null where one is gone."""
+    owners = save(accounts.select("account_id", "username"))
+    inputs = join_lookup(input_datasets, owners, ["account_id"], how="left", spread_by=["dataset_id"])
+    lookups = {
+        "dataset_id": inputs.select("dataset_id", DATASET, "username"),
+        "result_serial": result_files.selectExpr("result_serial", "bigint(octet_length(body)) AS stored_bytes"),
+    }
+    described = result_datasets
+    for key, lookup in lookups.items():
+        described = join_lookup(described, save(lookup), [key], how="left", spread_by=["result_id"])
+    return described.selectExpr(
+        "result_id",
+        "result_serial",
+        "signature",
+        "array_join(sort_array(array_distinct(array_remove(tags, ''))), ',') AS tags",
+        "publish_date",
+        "exp_date",
+        DATASET,
+        "username",
+        "stored_bytes",
+    )
+
+
 def account_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account with its uploads, their size and its latest result."""
     tables = read_tables(spark, data_dir, "accounts", "input_datasets", "result_datasets", "order_lines")
     return summarize_accounts(*tables)
 
 
+def result_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each result came from, whose it is, how it is tagged, how large it is and when it expires."""
+    tables = read_tables(spark, data_dir, "accounts", "input_datasets", "result_datasets", "result_files")
+    return describe_results(*tables)
+
+
 def dataset_flow_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the freight between regions changed from each upload of an account to its next."""
     return compare_uploads(*read_tables(spark, data_dir, "input_datasets", "order_lines", "location_lines"))

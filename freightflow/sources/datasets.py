@@ -49,14 +49,16 @@ def scan_files(spark: SparkSession, folders: str, file_pattern: str) -> DataFram
     )
 
 
-def read_relation(spark: SparkSession, folders: str, table: str) -> DataFrame:
+def read_relation(spark: SparkSession, folders: str, table: str, in_order: bool = True) -> DataFrame:
     """One relation of one dataset folder, or of a glob of them, in the shape of its line table.
 
     Any number of order shards is read in a single scan. Their lines need no order, so they only get
-    a unique ``line_id``; region and location lines get their line number.
+    a unique ``line_id``. Region and location lines get their line number, unless ``in_order`` is off.
     """
     lines = scan_files(spark, folders, FILE_PATTERNS[table])
     if table == "order_lines":
         shard = F.substring_index("file_name", "-", -1).try_cast("int")
         return lines.select("line_id", "dataset_serial", shard.alias("shard"), "line")
-    return with_line_numbers(lines, ["dataset_serial"]).selectExpr("line_no AS line_id", "dataset_serial", "line")
+    if in_order:
+        lines = with_line_numbers(lines, ["dataset_serial"]).withColumn("line_id", F.col("line_no"))
+    return lines.select("line_id", "dataset_serial", "line")

@@ -51,7 +51,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 class Saved:
     """Rows that are cheap to read again, with upper bounds on their count and uncompressed size.
 
-    The bounds that ``save`` returns are exact, and ``measures`` holds the aggregates it was asked for.
+    ``save`` measures both, and ``measures`` holds the aggregates it was asked for.
     """
 
     frame: DataFrame
@@ -105,9 +105,7 @@ def save_as_table(frame: DataFrame, **measures: Column) -> Saved:
     return _measured(frame, measures, write)
 
 
-def _measured(
-    frame: DataFrame, measures: Mapping[str, Column], write: Callable[[DataFrame], DataFrame]
-) -> Saved:
+def _measured(frame: DataFrame, measures: Mapping[str, Column], write: Callable[[DataFrame], DataFrame]) -> Saved:
     observation = Observation()
     written = write(
         frame.observe(

@@ -66,10 +66,11 @@ class Storage:
         names = [(files.base_name(folder),) for folder in files.matching(self.spark, f"{self.root}/inputs/*")]
         return literal_table(self.spark, "dataset_serial string", names)
 
-    def lines(self, table: str, serial: str | None = None) -> DataFrame:
+    def lines(self, table: str, serial: str | None = None, in_order: bool = True) -> DataFrame:
         """The raw lines of one dataset or of all, from the line table and from the dataset folders.
 
-        A dataset that has a folder is read from the folder alone.
+        A dataset that has a folder is read from the folder alone. Turning ``in_order`` off spares
+        numbering the lines of files, for callers that only count them.
         """
         rows = self.read(table)
         if serial is not None:
@@ -78,13 +79,13 @@ class Storage:
         if not files.exists(self.spark, folders):
             return rows
         not_in_folders = rows.join(self.folder_serials(), "dataset_serial", "left_anti")
-        return read_relation(self.spark, folders, table).unionByName(not_in_folders)
+        return read_relation(self.spark, folders, table, in_order).unionByName(not_in_folders)
 
     def require_dataset(self, serial: str | None) -> None:
         """Fail if a named dataset has neither a folder nor any line."""
         if serial is None or files.exists(self.spark, self.dataset_folder(serial)):
             return
-        if all(self.lines(table, serial).isEmpty() for table in LINE_TABLES):
+        if all(self.lines(table, serial, in_order=False).isEmpty() for table in LINE_TABLES):
             raise NotFoundError(f"no dataset {serial!r}")
 
     def landing_folder(self, feed: str) -> str:

@@ -57,6 +57,8 @@ class StoredTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``. Later versions do not change the result."""
+        if as_of is not None and as_of not in self.versions():
+            raise StorageError(f"{self.path} no longer has version {as_of}")
         folders = self._current_folders(as_of)
         if folders:
             return self._read(folders)
@@ -149,7 +151,8 @@ class KeyedTable(StoredTable):
         reader = self.spark.read.schema(f"{self.schema}, {VERSION} bigint, {IS_KEY} boolean")
         rows = reader.parquet(*folders).where(f"{IS_KEY} IS NOT TRUE")
         if len(folders) > 1:
-            latest = save(reader.parquet(*folders[1:]).groupBy(*self.key).agg(F.max(VERSION).alias("_latest"))).for_join
+            upserted = reader.parquet(*folders[1:])
+            latest = save(upserted.groupBy(*self.key).agg(F.max(VERSION).alias("_latest"))).for_join
             outdated = same_key(rows, latest, self.key) & (rows[VERSION] < latest["_latest"])
             rows = rows.join(latest, outdated, "left_anti")
         return rows.drop(VERSION, IS_KEY)

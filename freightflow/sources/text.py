@@ -5,9 +5,9 @@ The plain text format is used throughout, because CSV would drop blank lines and
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from freightflow.operators.ordering import with_rank
 from freightflow.sources import files
 from freightflow.sources.tables import literal_table
 
@@ -30,19 +30,8 @@ def read_lines(spark: SparkSession, pattern: str, line_ending: str | None = None
 
 
 def with_line_numbers(lines: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Add ``line_no`` to the output of ``read_lines``: from 1 in each group, through its files by name.
-
-    Only one row per split is put in order; the lines themselves are never sorted.
-    """
-    splits = lines.groupBy(*within, "path", "split").agg(
-        F.expr("min(line_id) AS first_id"), F.expr("count(*) AS n_lines")
-    )
-    up_to_here = F.sum("n_lines").over(Window.partitionBy(*within).orderBy("path", "split"))
-    shift = up_to_here - F.col("n_lines") + 1 - F.col("first_id")
-    shifted = lines.join(
-        splits.select(*within, "path", "split", shift.alias("shift")), [*within, "path", "split"], "left"
-    )
-    return shifted.selectExpr(*lines.columns, "line_id + shift AS line_no")
+    """Add ``line_no`` to the output of ``read_lines``: from 1 in each group, through its files by name."""
+    return with_rank(lines, order=["path", "split", "line_id"], within=within, name="line_no")
 
 
 def write_files(lines: DataFrame, folder: str, names: Sequence[str]) -> None:

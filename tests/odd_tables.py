@@ -138,6 +138,9 @@ def _catalog(random: Random) -> dict[str, list[tuple]]:
     def dates() -> tuple[date, date]:
         return date(2024, 3, random.randint(25, 26)), date(2024, 3, 31) + timedelta(random.randrange(3))
 
+    def tags() -> list[str | None]:
+        return random.choices(["final", "Draft", "", None], k=random.randrange(4))
+
     serials = [*SERIALS[:6], "copy1", "ghost", "alpha", "bravo", "onlyr"]
     results = ["ra", "rb", "rc", "rd", "re", "rf", "rg", "ra", "rb", "gone"]
     bodies = ["", "\n", "\n\n", "one", "one\r\ntwo\r", ' "quoted"\t \n\né\U0001f69a\n', "last\n\nunended"]
@@ -149,7 +152,14 @@ def _catalog(random: Random) -> dict[str, list[tuple]]:
             ) for number, serial in enumerate(serials)
         ],
         "result_datasets": [
-            (number, random.choice([*range(6), 99, None]), serial, *dates(), random.choice(["count", "Count", ""]), [])
+            (
+                number,
+                random.choice([*range(6), 99, None]),
+                serial,
+                *dates(),
+                random.choice(["count", "Count", ""]),
+                tags(),
+            )
             for number, serial in enumerate(results * 2)
         ],
         "result_files": [*zip(results, bodies), ("stray", "x\n")],

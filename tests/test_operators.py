@@ -17,7 +17,8 @@ from freightflow.plans.shipments import sample_shipments
 from freightflow.plans.timeline import flows_as_of_booking
 from freightflow.plans.upload_quality import find_duplicates
 from freightflow.session import setting
-from freightflow.sources.scratch import BROADCAST_BYTES, checkpoint_folder, save
+from freightflow.sources import files
+from freightflow.sources.scratch import BROADCAST_BYTES, checkpoint_folder, save, save_as_table
 from freightflow.sources.tables import literal_table, read_table
 from freightflow.sql_statements import statement
 from tests.helpers import assert_same_result, rows, select
@@ -143,6 +144,18 @@ def test_duplicate_datasets_stay_exact_when_fingerprints_collide(spark, tables):
     assert rows(find_duplicates(order_lines, line_hash=F.lit(0))) == expected
 
 
+@pytest.mark.parametrize("keep", [save, save_as_table])
+def test_saved_rows_are_files_in_the_checkpoint_folder(spark, tmp_path, keep):
+    source = tmp_path / "source.txt"
+    source.write_text("before\n")
+    saved = keep(spark.read.text(str(source)))
+    source.write_text("later!\n")
+    assert rows(saved.frame) == [("before",)] and saved.n_rows == 1
+    assert not saved.frame.is_cached
+    stored = saved.frame.inputFiles() or files.matching(spark, f"{spark.sparkContext.getCheckpointDir()}/*/part-*")
+    assert stored and all(checkpoint_folder(spark).removeprefix("file:") in path for path in stored)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

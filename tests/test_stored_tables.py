@@ -27,6 +27,8 @@ def test_appends_build_on_the_last_whole_version(spark, frame, tmp_path):
     assert rows(table.read()) == [("b", 2), ("c", 3)]
     assert rows(earlier) == rows(table.read(as_of=0)) == [("a", 1), ("given", 0)]
     assert len(table.superseded()) == 1
+    with pytest.raises(StorageError):
+        table.read(as_of=7)
 
 
 def test_a_repeated_version_is_ignored_and_an_older_one_refused(spark, frame, tmp_path):
