@@ -25,7 +25,8 @@ _WELL_FORMED_WITH_SHORT_NUMBERS = (_LEADING_FIELDS + _PACKAGE_LIST).format(numbe
 
 def _piece(text: Column | str, separator: str, position: int) -> Column:
     """The piece at a 1-based position that is known to exist. Much faster than splitting all pieces."""
-    return F.substring_index(F.substring_index(text, separator, position), separator, -1)
+    up_to_it = F.substring_index(text, separator, position)
+    return up_to_it if position == 1 else F.substring_index(up_to_it, separator, -1)
 
 
 def _occurrences(text: Column | str, separator: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.operators.joins import join_at_ends, join_lookup
+from freightflow.operators.ordering import numbered_values
 from freightflow.operators.routing import ENDS
 from freightflow.sources.scratch import Saved, save
 
@@ -14,7 +15,7 @@ EDGE = ("src", "dst")
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> Saved:
-    """Add unique ids that sort like ``order``. They have gaps, which spares counting the rows before."""
+    """Add unique ids that sort like ``order``. They are cheaper than ranks, but their values vary from run to run."""
     return save(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
@@ -40,7 +41,7 @@ class Graph:
         A pair with a null end, or with the same location twice, adds a node but no edge.
         """
         codes = pairs.frame.select(F.explode(F.array(*ENDS)).alias("location_code"))
-        nodes = numbered(codes.dropna().distinct(), ["location_code"], "node")
+        nodes = numbered_values(codes, "location_code", "node")
         linked = join_at_ends(pairs.frame.where("origin <> destination"), nodes, "location_code", ENDS)
         return cls(nodes, linked.drop(*ENDS).withColumnsRenamed({"origin_node": "src", "destination_node": "dst"}))
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from freightflow.functions.draws import Draws
 from freightflow.functions.packages import PACKAGE_FIELDS, STANDARD_PACKAGES
 from freightflow.operators.joins import join_lookup
-from freightflow.operators.ordering import with_rank
+from freightflow.operators.ordering import numbered_values
 from freightflow.operators.routing import ENDS
-from freightflow.sources.scratch import Saved, save
 from freightflow.sources.tables import PACKAGES_TYPE
 
 DEFAULT_SEED = 1
@@ -40,7 +39,7 @@ def draw_locations(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Distinct location codes, each in one of ``regions``; regions early in the alphabet get more."""
-    numbered = _numbered(regions, "region_code")
+    numbered = numbered_values(regions, "region_code", "position")
     codes = draw_codes(regions.sparkSession, n_draws, length, seed)
     position = F.floor(Draws(seed, "code").beta(*REGION_SIZE_BETA, "region") * numbered.n_rows) + 1
     placed = join_lookup(codes.withColumn("position", position), numbered, ["position"], how="left", spread_by=["code"])
@@ -49,7 +48,7 @@ def draw_locations(
 
 def draw_shipments(locations: DataFrame, n_shipments: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Typed shipments, numbered from 1, between uniformly drawn locations; none without locations."""
-    numbered = _numbered(locations, "location_code")
+    numbered = numbered_values(locations, "location_code", "position")
     draws = Draws(seed, "shipment_no")
     shipments = _numbers(locations.sparkSession, n_shipments if numbered.n_rows else 0).toDF("shipment_no")
     for end in ENDS:
@@ -75,8 +74,3 @@ def _numbers(spark: SparkSession, n: int) -> DataFrame:
     """``id`` from 1 to ``n``, in enough partitions to keep every task short."""
     n_partitions = max(spark.sparkContext.defaultParallelism, n // ROWS_PER_TASK)
     return spark.range(1, n + 1, numPartitions=n_partitions)
-
-
-def _numbered(rows: DataFrame, code: str) -> Saved:
-    """The distinct non-null values of ``code`` with their ``position`` in sorted order."""
-    return save(with_rank(save(rows.select(code).dropna().distinct()), order=[code], name="position"))

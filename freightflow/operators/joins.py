@@ -12,6 +12,7 @@ from freightflow.sources.scratch import Saved, save
 SALT = "_salt"
 HOT_KEY_SAMPLE = 0.01
 SLICES_PER_PARTITION = 16
+MAX_HASHED_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,13 @@ class HotKeys:
         salts = F.explode(F.expr("sequence(0L, _slices - 1)"))
         return self._with_slices(rows).withColumn(SALT, salts).drop("_slices")
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
-        """Shuffle scattered ``rows`` and a replicated ``lookup`` together."""
-        copies = self.replicate(lookup).hint("merge")
+    def join(self, rows: DataFrame, lookup: Saved, how: str, spread_by: Sequence[str]) -> DataFrame:
+        """Shuffle scattered ``rows`` and a replicated ``lookup`` together.
+
+        If each task's part of the lookup fits in memory it is hashed, which spares sorting the rows.
+        """
+        fits = lookup.n_bytes / shuffle_partitions(rows.sparkSession) <= MAX_HASHED_BYTES
+        copies = self.replicate(lookup.frame).hint("shuffle_hash" if fits else "merge")
         return self.scatter(rows, spread_by).join(copies, [*self.keys, SALT], how).drop(SALT)
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def join_lookup(
     """
     if lookup.is_small:
         return rows.join(lookup.for_join, list(on), how)
-    return HotKeys.of(rows if keys_like is None else keys_like, on).join(rows, lookup.frame, how, spread_by)
+    return HotKeys.of(rows if keys_like is None else keys_like, on).join(rows, lookup, how, spread_by)
 
 
 def join_at_ends(
@@ -109,7 +114,7 @@ def join_at_ends(
         if hot is None:
             joined = joined.join(at_end.for_join, [*within, end], how)
         else:
-            joined = replace(hot, keys=[*within, end]).join(joined, at_end.frame, how, spread_by or ends)
+            joined = replace(hot, keys=[*within, end]).join(joined, at_end, how, spread_by or ends)
     return joined.select(*rows.columns, *(f"{end}_{name}" for end in ends for name in values))
 
 

@@ -76,6 +76,11 @@ def with_rank(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def numbered_values(rows: DataFrame, column: str, name: str) -> Saved:
+    """The distinct non-null values of a column, each with its position in sorted order as ``name``."""
+    return save(with_rank(save(rows.select(column).dropna().distinct()), order=[column], name=name))
+
+
 def first_ranked(rows: DataFrame, n: int, *, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank``.
 

@@ -62,20 +62,21 @@ def place_orders(order_lines: DataFrame, location_lines: DataFrame) -> DataFrame
     usable line.
     """
     checked = order_lines.select("*", lines.order_fault().alias("fault"), *lines.order_ends())
-    placed = with_regions(
-        checked.withColumn("weight", F.when(F.col("fault").isNull(), lines.order_weight())),
-        save(dataset_regions(location_lines).drop("n_lines")),
-        how="left",
-        within=[DATASET],
-        spread_by=["line_id"],
-    )
+    weighed = checked.withColumn("weight", F.when(F.col("fault").isNull(), lines.order_weight()))
+    placed = _with_dataset_regions(weighed, location_lines, how="left")
     return placed.withColumn("reason", F.coalesce("fault", unmapped_reason()))
 
 
 def route_orders(order_lines: DataFrame, location_lines: DataFrame) -> DataFrame:
     """The usable order lines as routed shipments."""
-    placed = place_orders(order_lines, location_lines)
-    return placed.where("fault IS NULL AND origin_region IS NOT NULL AND destination_region IS NOT NULL")
+    well_formed = order_lines.where(lines.order_fault().isNull())
+    weighed = well_formed.select("*", *lines.order_ends(), lines.order_weight().alias("weight"))
+    return _with_dataset_regions(weighed, location_lines, how="inner")
+
+
+def _with_dataset_regions(orders: DataFrame, location_lines: DataFrame, how: str) -> DataFrame:
+    lookup = save(dataset_regions(location_lines).drop("n_lines"))
+    return with_regions(orders, lookup, how=how, within=[DATASET], spread_by=["line_id"])
 
 
 def unmapped_reason() -> Column:

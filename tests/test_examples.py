@@ -12,7 +12,7 @@ from freightflow.jobs import examples, lane_reports
 from freightflow.operators import generate
 from freightflow.sources.datasets import shard_names
 from freightflow.sources.tables import read_table
-from tests.helpers import rows, select, stopped_before_publishing
+from tests.helpers import rows, runs, select, stopped_before_publishing
 
 SIZES = ["10,15,1,1", "15,15,15,5", "50,70,20,10", "120,120,120,60"]
 ACCOUNTS = [(7, "Ann", datetime(2023, 1, 1))]
@@ -84,6 +84,12 @@ def test_locations_have_no_region_if_there_is_none(spark, empty_dir):
     assert rows(examples.generate_locations(spark, empty_dir).select("region_code").distinct()) == [(None,)]
 
 
+@runs(examples.generate_codes, "odd_dir")
+def test_there_is_one_code_per_location_row(result, data_dir):
+    assert [(len(set(result.rows)),)] == select(data_dir, "SELECT count(*) FROM locations")
+    assert all(re.fullmatch("[a-z]{6}", code) for (code,) in result.rows)
+
+
 def test_repeated_draws_give_one_code(spark):
     assert rows(generate.draw_codes(spark, 2000, length=1)) == [(letter,) for letter in ascii_lowercase]
 

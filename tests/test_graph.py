@@ -154,3 +154,8 @@ def test_proposed_zones_beat_the_present_regions(result, data_dir):
     assert modularity(links, zone_of) >= modularity(
         links, {code: regions.get(code, (code,)) for code in zone_of}
     ) + 0.02
+
+
+@runs(zones.propose_regions, "sparse_dir")
+def test_zones_do_not_depend_on_how_the_work_is_split(spark, result, data_dir):
+    assert rows(zones.propose_regions(spark, data_dir)) == result.rows

@@ -115,6 +115,17 @@ def test_a_stored_duration_model_beats_the_commonest_duration(spark, data_dir, s
     assert np.mean([truth == predicted for truth, predicted in outcomes]) >= best_constant + 0.1
 
 
+def test_durations_are_learnt_from_earlier_bookings_alone(spark, tables):
+    kinds = {1: ("a", "b", ["Express "]), 2: ("a", "a", []), 5: ("a", "b", [None])}
+    bookings = [(days, days, NOON) for days in kinds] * 30 + [(days, 5, LATER) for days in kinds] * 50
+    shipments = [
+        shipment(number, *kinds[kind][:2], at=at, duration=days, requirements=kinds[kind][2])
+        for number, (kind, days, at) in enumerate(bookings)
+    ]
+    predictions = duration.predict_duration(spark, tables(locations=listed(a="aa", b="bb"), shipments=shipments))
+    assert rows(predictions) == [(number, 5, kind) for number, (kind, _, at) in enumerate(bookings) if at == LATER]
+
+
 @runs(package_weight.impute_package_weight, "medium_dir", "odd_dir")
 def test_estimated_package_weights_halve_the_error_of_the_median(result, data_dir):
     packages = select(
@@ -199,6 +210,17 @@ def test_segments_explain_most_of_the_variation(spark, data_dir, tmp_path):
     assert len(stored) == 4 and np.allclose(stored, by_segment.mean().reset_index())
 
 
+@runs(segments.cluster_origins, "odd_dir")
+def test_profiles_count_every_package_with_a_weight(result, data_dir):
+    weights = select(
+        data_dir,
+        """SELECT origin, list(p.weight) FROM (SELECT origin, unnest(packages) AS p FROM shipments)
+           WHERE origin IS NOT NULL AND p.weight >= 0 GROUP BY ALL""",
+    )
+    expected = [(origin, *np.histogram(own, [0, 2, 6, 11, np.inf])[0] / len(own)) for origin, own in weights]
+    assert [row[:5] for row in result.rows] == expected
+
+
 @pytest.mark.parametrize("n_profiles", [2, 4])
 def test_similar_profiles_still_use_every_segment(spark, tables, n_profiles):
     legs = [

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from freightflow.operators import joins
 from freightflow.plans import lanes
-from tests.helpers import entry_points
+from freightflow.sql_statements import statement
+from tests.helpers import assert_same_result, entry_points
 
 
 @pytest.fixture
@@ -29,10 +31,16 @@ def test_lanes_take_one_pruned_scan_and_one_shuffle_of_partial_sums(spark, small
     assert operators(plan).count("Exchange") == 1 and "partial_sum" in plan
 
 
-def test_a_large_lookup_is_joined_by_a_salted_shuffle(spark, as_if_large, small_dir, plan_of):
-    plan = plan_of(lanes.lane_flows(spark, small_dir))
-    assert operators(plan).count("SortMergeJoin") == 2
+@pytest.mark.parametrize(("max_hashed_bytes", "operator"), [(10**6, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_a_large_lookup_is_joined_by_a_salted_shuffle(
+    spark, as_if_large, odd_dir, plan_of, monkeypatch, max_hashed_bytes, operator
+):
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", max_hashed_bytes)
+    flows = lanes.lane_flows(spark, odd_dir)
+    plan = plan_of(flows)
+    assert operators(plan).count(operator) == 2
     assert len(re.findall(r"hashpartitioning\(\w+#\d+, _salt", plan)) == 4
+    assert_same_result(flows, odd_dir, statement("lane_flows"))
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from freightflow.streaming.live_lanes import HourlyWeight, ImbalanceAlerts, Lane
 from freightflow.streaming.locations import LocationLookup
 from freightflow.streaming.orders import OrderIngest
 from freightflow.streaming.pickups import DispatchSessions, ReturnPairs
-from tests.helpers import Stopped, assert_same_result, stopped_before_publishing
+from tests.helpers import Stopped, assert_same_result, rows, select, stopped_before_publishing
 
 # Each job with its statement and the last table that it writes in a batch.
 JOBS = [
@@ -57,3 +57,12 @@ def test_a_job_resumes_without_losing_or_doubling_rows(spark, tmp_path, odd_dir,
     land(2)
     catch_up(job_class(storage))
     assert_same_result(job_class(storage).result(), odd_dir, statement(name))
+
+
+def test_a_backfill_takes_several_batches_and_may_be_repeated(spark, tmp_path, odd_dir):
+    job = OrderIngest(Storage(spark, str(tmp_path), odd_dir))
+    job.backfill()
+    job.backfill()
+    assert job.totals.versions() == [0, 1, 2]
+    assert rows(job.shipments.read(), "line_id") == select(odd_dir, "SELECT line_id FROM decoded_orders")
+    assert_same_result(job.rejected.read().drop("shard"), odd_dir, statement("rejected_shipments"))
