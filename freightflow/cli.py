@@ -123,7 +123,7 @@ def refresh_lanes(storage: Storage, args: Namespace) -> DataFrame:
 def follow(storage: Storage, args: Namespace) -> DataFrame:
     """Start or resume a streaming job on its landing folder."""
     job = STREAM_JOBS[args.job](storage)
-    job.start(args.until_caught_up).awaitTermination()
+    job.start(args.until_caught_up, args.files_per_batch).awaitTermination()
     return job.result()
 
 
@@ -177,7 +177,12 @@ def build_parser() -> ArgumentParser:
     add(purge, path=optional)
     add(move_locations, path=required)
     add(refresh_lanes, number={"type": int}, path=required)
-    add(follow, job={"choices": sorted(STREAM_JOBS)}, until_caught_up=flag)
+    add(
+        follow,
+        job={"choices": sorted(STREAM_JOBS)},
+        until_caught_up=flag,
+        files_per_batch={"type": int, "default": None},
+    )
     add(train, model={"choices": sorted(MODELS)})
     add(score, model={"choices": sorted(MODELS)})
     add(query, name=required)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.functions.balance import STANDARD_RULES, LaneRules
+from freightflow.functions.reshape import two_rows
 from freightflow.operators.lanes import LANE, between_regions, total_lanes, with_bands
 from freightflow.operators.routing import read_routed
 from freightflow.sources.scratch import save
@@ -15,7 +16,7 @@ def best_transfers(lanes: DataFrame, rules: LaneRules = STANDARD_RULES) -> DataF
     A transfer's ``strength`` is the smaller of its two totals. Both columns are null without a transfer.
     """
     banded = save(with_bands(save(between_regions(lanes)).frame, rules=rules)).frame
-    busy = banded.where("band <> 'Low'").selectExpr("stack(2, region_a, region_b, region_b, region_a)", "total")
+    busy = banded.where("band <> 'Low'").select(two_rows(region=LANE, via_region=LANE[::-1]), "total")
     options = (
         banded.where("band = 'Low'")
         .join(busy.toDF("region_a", "via_region", "first_leg"), "region_a", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from freightflow.dispatch.loads import VEHICLE_CAPACITY
 from freightflow.errors import BadInputError
+from freightflow.functions.reshape import two_rows
 from freightflow.graph.routes import routes_between_regions, usual_days
 from freightflow.operators.lanes import total_flows
 from freightflow.operators.routing import FLOW, read_lookup, route
@@ -80,7 +81,7 @@ def _granted(asked: str, out_of: str, by: str) -> Column:
 
 
 def _arrivals_less_departures(moves: DataFrame) -> DataFrame:
-    return moves.selectExpr("stack(2, destination_region, n_vehicles, origin_region, -n_vehicles) AS (region, spare)")
+    return moves.select(two_rows(region=FLOW, spare=("-n_vehicles", "n_vehicles")))
 
 
 def _net(balances: DataFrame) -> DataFrame:
@@ -91,10 +92,8 @@ def _roads(loaded: DataFrame, legs: DataFrame) -> DataFrame:
     """Both directions of every lane in use. A direction without a usual duration takes that of the other."""
     known = legs.selectExpr("*", "0 AS doubt")
     assumed = loaded.selectExpr(*FLOW, f"{UNKNOWN_DAYS}L AS direct_days", "2 AS doubt")
-    both_ways = known.unionByName(assumed).selectExpr(
-        "stack(2, origin_region, destination_region, doubt, destination_region, origin_region, doubt + 1) "
-        "AS (origin_region, destination_region, doubt)",
-        "direct_days",
+    both_ways = known.unionByName(assumed).select(
+        two_rows(origin_region=FLOW, destination_region=FLOW[::-1], doubt=("doubt", "doubt + 1")), "direct_days"
     )
     return both_ways.groupBy(*FLOW).agg(F.expr("min_by(direct_days, doubt) AS direct_days"))
 

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.functions.reshape import two_rows
 from freightflow.graph.network import EDGE, Graph, numbered
 from freightflow.graph.propagation import OutEdges, spread_minimum
 from freightflow.operators.joins import join_at_ends
@@ -41,7 +42,7 @@ def _numbered_for_pass(edges: DataFrame, pass_no: int) -> Saved:
     chain of small groups into several pieces per pass.
     """
     degrees = (
-        edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaves, enters)")
+        edges.select(two_rows(node=EDGE, leaves=("1", "0"), enters=("0", "1")))
         .groupBy("node")
         .agg(F.expr("least(sum(leaves), sum(enters)) AS degree"))
     )
@@ -54,8 +55,8 @@ def _reached_both_ways(edges: DataFrame, numbers: Saved) -> Saved:
 
     Both searches run as one, on two copies of the graph with even and odd ids.
     """
-    doubled = join_at_ends(edges, numbers, "node", EDGE).selectExpr(
-        "stack(2, 2 * src_number, 2 * dst_number, 2 * dst_number + 1, 2 * src_number + 1) AS (src, dst)"
+    doubled = join_at_ends(edges, numbers, "node", EDGE).select(
+        two_rows(src=("2 * src_number", "2 * dst_number + 1"), dst=("2 * dst_number", "2 * src_number + 1"))
     )
     starts = numbers.frame.selectExpr("explode(array(2 * number, 2 * number + 1)) AS node")
     labels = spread_minimum(

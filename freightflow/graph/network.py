@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightflow.functions.reshape import two_rows
 from freightflow.operators.joins import join_at_ends, join_lookup
 from freightflow.operators.ordering import numbered_values
 from freightflow.operators.routing import ENDS
@@ -21,7 +22,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> Saved
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge and its reverse."""
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *edges.drop(*EDGE).columns)
+    return edges.select(two_rows(src=EDGE, dst=EDGE[::-1]), *edges.drop(*EDGE).columns)
 
 
 @dataclass(frozen=True)

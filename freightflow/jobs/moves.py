@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.errors import NotFoundError
+from freightflow.functions.reshape import two_rows
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.lanes import total_flows
 from freightflow.operators.routing import FLOW, current_regions, route
@@ -115,12 +116,13 @@ def _corrections(shipments: DataFrame, compared: DataFrame) -> DataFrame:
         "origin_region.old IS DISTINCT FROM origin_region.new "
         "OR destination_region.old IS DISTINCT FROM destination_region.new"
     )
-    signed = total_flows(moved).selectExpr(
-        "stack(2, origin_region.old, destination_region.old, -n_shipments, -weight, "
-        "origin_region.new, destination_region.new, n_shipments, weight) "
-        "AS (origin_region, destination_region, n_shipments, weight)"
+    off_and_on = two_rows(
+        origin_region=("origin_region.old", "origin_region.new"),
+        destination_region=("destination_region.old", "destination_region.new"),
+        n_shipments=("-n_shipments", "n_shipments"),
+        weight=("-weight", "weight"),
     )
-    return signed.dropna()
+    return total_flows(moved).select(off_and_on).dropna()
 
 
 def merge_location_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.functions.reshape import two_rows
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.lanes import total_flows
 from freightflow.operators.ordering import max_before, with_running
@@ -44,10 +45,10 @@ def compare_uploads(input_datasets: DataFrame, order_lines: DataFrame, location_
         previous=max_before(F.struct("publish_date", "dataset_id", DATASET)),
     )
     # A dataset takes part in two comparisons at most: once as the later and once as the earlier side.
-    sides = in_sequence.where("previous IS NOT NULL").selectExpr(
+    sides = in_sequence.where("previous IS NOT NULL").select(
         "dataset_id",
-        "previous.dataset_id AS previous_id",
-        f"stack(2, {DATASET}, true, previous.{DATASET}, false) AS ({DATASET}, is_later)",
+        F.col("previous.dataset_id").alias("previous_id"),
+        two_rows(dataset_serial=(DATASET, f"previous.{DATASET}"), is_later=("true", "false")),
     )
     flows = save(total_flows(route_orders(order_lines, location_lines), by=[DATASET])).frame
     compared = (

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from freightflow.functions.dates import booking_date, whole_seconds
 from freightflow.functions.packages import PACKAGE_FIELDS
+from freightflow.functions.reshape import two_rows
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.ordering import max_before, with_running
-from freightflow.operators.routing import ENDS, region_lookup, with_regions
+from freightflow.operators.routing import ENDS, FLOW, region_lookup, with_regions
 from freightflow.sources.scratch import save
 from freightflow.sources.tables import read_table, read_tables
 
@@ -64,10 +65,7 @@ def _findings(codes: DataFrame, **counts: Column) -> DataFrame:
 def vote_on_regions(shipments: DataFrame, locations: DataFrame) -> DataFrame:
     """For each location without a region, the region that most of its trading partners are in."""
     placed = with_regions(shipments.select("shipment_id", *ENDS), region_lookup(locations), how="left")
-    both_ways = placed.selectExpr(
-        "stack(2, origin, origin_region, destination, destination_region, "
-        "destination, destination_region, origin, origin_region) AS (location_code, own, partner, region)"
-    )
+    both_ways = placed.select(two_rows(location_code=ENDS, own=FLOW, partner=ENDS[::-1], region=FLOW[::-1]))
     votes = (
         both_ways.where("location_code IS NOT NULL AND own IS NULL")
         .groupBy("location_code", "region")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightflow.functions.dates import booking_date
+from freightflow.functions.reshape import two_rows
 from freightflow.operators.asof import History
 from freightflow.operators.daily import daily_weights, without_gaps
 from freightflow.operators.lanes import total_flows
@@ -51,9 +52,10 @@ def under_way(routed: DataFrame) -> DataFrame:
         last=F.max("booking_date"),
     )
     days_left = F.datediff(F.lit(departures.measures["last"]).cast("date"), "booking_date") + 1
+    out_and_in = two_rows(day=("booking_date", "arrival"), n=("n", "-n"), weight=("weight", "-weight"))
     changes = (
         departures.frame.withColumn("arrival", F.date_add("booking_date", F.least("duration", days_left).cast("int")))
-        .selectExpr("destination_region", "stack(2, booking_date, n, weight, arrival, -n, -weight) AS (day, n, weight)")
+        .select("destination_region", out_and_in)
         .groupBy("destination_region", "day")
         .agg(F.expr("sum(n) AS n"), F.expr("sum(weight) AS weight"))
     )

@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from freightflow.functions.balance import STANDARD_RULES, LaneRules, is_unbalanced, lane_total
 from freightflow.functions.packages import STANDARD_PACKAGES
+from freightflow.functions.reshape import two_rows
 from freightflow.operators.lanes import LOCATION_LANE, WEIGHTS, location_lanes, total_flows
 from freightflow.operators.ordering import sum_before, with_rank, with_running
-from freightflow.operators.routing import FLOW, read_lookup, read_routed, with_regions
+from freightflow.operators.routing import ENDS, FLOW, read_lookup, read_routed, with_regions
 from freightflow.sources.scratch import Saved, save
 from freightflow.sources.tables import read_table
 
 
 def shade_regions(routed: DataFrame, regions: DataFrame) -> DataFrame:
     """Each region's outbound, inbound and inside weight, and its ``shade`` relative to the busiest region."""
-    at_each_end = total_flows(routed).selectExpr(
-        "*", "if(origin_region = destination_region, weight, 0) AS kept", "weight - kept AS moved"
-    ).selectExpr(
-        "stack(2, origin_region, moved, 0L, kept, destination_region, 0L, moved, 0L) "
-        "AS (region_code, outbound, inbound, inside)"
+    flows = total_flows(routed).withColumn("moved", F.expr("if(origin_region = destination_region, 0, weight)"))
+    at_each_end = flows.select(
+        two_rows(region_code=FLOW, outbound=("moved", "0L"), inbound=("0L", "moved"), inside=("weight - moved", "0L"))
     )
     with_idle = at_each_end.unionByName(regions.dropna(), allowMissingColumns=True).fillna(0)
     sums = [F.sum(name).alias(name) for name in ("outbound", "inbound", "inside")]
@@ -34,9 +33,14 @@ def rank_warehouses(routed: DataFrame) -> DataFrame:
 
     Totalling by location and partner first spreads a hub's shipments over all its partners.
     """
-    at_each_end = routed.selectExpr(
-        "stack(2, origin, origin_region, destination, weight, 0L, destination, destination_region, origin, 0L, weight) "
-        "AS (location_code, region_code, partner, sent, received)"
+    at_each_end = routed.select(
+        two_rows(
+            location_code=ENDS,
+            region_code=FLOW,
+            partner=("destination", "origin"),
+            sent=("weight", "0L"),
+            received=("0L", "weight"),
+        )
     )
     sums = [F.sum(name).alias(name) for name in ("sent", "received")]
     totals = (
@@ -72,20 +76,22 @@ def cube_flows(routed: DataFrame) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for the columns that are totalled over. An origin lies in one region,
     so distinct origins add up across origin regions, and that dimension is rolled up last, on few rows.
     """
-    sums = [F.sum(name).alias(name) for name in ("n_shipments", "weight")]
-    finest = routed.groupBy("origin", *FLOW, "duration").agg(F.expr("count(*) AS n_shipments"), sums[1])
-    sender = ["origin", "origin_region"]
-    subsets = [
-        [*sender, "destination_region", "duration"], [*sender, "destination_region"], [*sender, "duration"], sender
-    ]
-    per_origin = finest.groupingSets(subsets, *subsets[0]).agg(F.grouping_id().alias("rolled_up"), *sums)
-    per_region = per_origin.groupBy("rolled_up", *FLOW, "duration").agg(F.expr("count(*) AS n_origins"), *sums)
-    rest = ["rolled_up", "destination_region", "duration"]
-    cube = per_region.groupingSets([["origin_region", *rest], rest], "origin_region", *rest).agg(
-        F.expr("4 * grouping(origin_region) AS origin_bit"), F.expr("sum(n_origins) AS n_origins"), *sums
-    )
-    return cube.selectExpr(
-        "rolled_up + origin_bit AS rolled_up", *FLOW, "duration", "n_shipments", "n_origins", "weight"
+    n_shipments, weight, n_origins = (F.sum(name).alias(name) for name in ("n_shipments", "weight", "n_origins"))
+    sender, service = ["origin", "origin_region"], ["destination_region", "duration"]
+    service_subsets = [sender + subset for subset in (service, ["destination_region"], ["duration"], [])]
+    cell = ["service_bits", *service]
+    return (
+        routed.groupBy(*sender, *service)
+        .agg(F.expr("count(*) AS n_shipments"), weight)
+        .groupingSets(service_subsets, *sender, *service)
+        .agg(F.grouping_id().alias("service_bits"), n_shipments, weight)
+        .groupBy("origin_region", *cell)
+        .agg(F.expr("count(*) AS n_origins"), n_shipments, weight)
+        .groupingSets([["origin_region", *cell], cell], "origin_region", *cell)
+        .agg(F.grouping("origin_region").alias("origin_bit"), n_origins, n_shipments, weight)
+        .selectExpr(
+            "4 * origin_bit + service_bits AS rolled_up", *FLOW, "duration", "n_shipments", "n_origins", "weight"
+        )
     )
 
 
@@ -102,9 +108,7 @@ def size_class() -> Column:
 def mix_of_sizes(shipments: DataFrame, lookup: Saved) -> DataFrame:
     """The number, weight, volume and share of each size class among the packages that a region sends."""
     placed = with_regions(shipments, lookup, ends=["origin"])
-    packages = placed.select("origin_region", F.explode("packages").alias("package")).select(
-        "origin_region", "package.*"
-    )
+    packages = placed.withColumn("package", F.explode("packages")).select("origin_region", "package.*")
     totals = packages.withColumn("size_class", size_class()).groupBy("origin_region", "size_class").agg(
         F.expr("count(*) AS n_packages"),
         F.expr("sum(if(size_class = 'invalid', NULL, weight)) AS weight"),

@@ -19,6 +19,8 @@ from freightflow.sources.storage import Storage
 from freightflow.sources.tables import SCHEMAS
 
 ARRIVAL_ORDER = {"shipments": "shipment_id", "location_updates": "update_id", "order_lines": "line_id"}
+# By default Spark would ignore a file that lands with a modification time more than a week old.
+LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -58,7 +60,7 @@ class StreamJob(ABC):
     def start(self, until_caught_up: bool = False, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Start or resume the job. It runs until stopped, or with ``until_caught_up`` until no file is left."""
         files.make_folder(self.spark, self.landing)
-        reader = self.spark.readStream.schema(SCHEMAS[self.feed]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(SCHEMAS[self.feed]).options(**LANDING_OPTIONS)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = (

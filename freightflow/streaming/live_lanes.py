@@ -53,8 +53,7 @@ class HourlyWeight(StreamJob):
         self.hours = storage.keyed_table("hourly_region_weight", schema, ["origin_region", "hour_start"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        routed = _routed(self, arrivals)
-        hours = routed.groupBy("origin_region", F.window("booked_at", "1 hour")).agg(
+        hours = _routed(self, arrivals).groupBy("origin_region", F.window("booked_at", "1 hour")).agg(
             F.expr("count(*) AS n_shipments"), F.expr("sum(weight) AS weight")
         )
         return hours.selectExpr("origin_region", "window.start AS hour_start", "n_shipments", "weight")
@@ -79,8 +78,7 @@ class ImbalanceAlerts(StreamJob):
         self.totals = storage.table("imbalance_lane_totals", LANE_SCHEMA)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        routed = _routed(self, arrivals)
-        return between_regions(orient(routed)).select("shipment_id", *LANE, *WEIGHTS)
+        return between_regions(orient(_routed(self, arrivals))).select("shipment_id", *LANE, *WEIGHTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The totals so far have no shipment id, which puts them at the head of their lane.

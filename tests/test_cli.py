@@ -1,5 +1,6 @@
 """The command line, from an upload to its stored results."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -57,6 +58,14 @@ def test_batches_of_changes(run, network_dir):
     assert "77" in run("refresh-lanes", "1", f"{network_dir}/shipments.parquet")
 
 
+def test_following_a_landing_folder(run, network_dir, tmp_path):
+    landing = tmp_path / "landing" / "shipments"
+    landing.mkdir(parents=True)
+    for name in ("first", "second"):
+        shutil.copy(f"{network_dir}/shipments.parquet", landing / f"{name}.parquet")
+    assert "154" in run("follow", "lane_report", "--until-caught-up", "--files-per-batch", "1")
+
+
 def test_a_model_scores_only_after_it_was_trained(run):
     assert "no model" in run("score", "package_weight", status=1)
     run("train", "package_weight")

@@ -1,5 +1,6 @@
 """Streaming jobs resume after a stop in the middle of a batch, and accept rows however late."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,6 +24,7 @@ JOBS = [
     (DispatchSessions, "stream_dispatch_sessions", "dispatch_sessions"),
     (ReturnPairs, "stream_return_pairs", "return_pair_shipments"),
 ]
+LONG_AGO = 1_000_000_000
 
 
 def catch_up(job):
@@ -55,6 +57,7 @@ def test_a_job_resumes_without_losing_or_doubling_rows(spark, tmp_path, odd_dir,
     with pytest.raises(Exception, match="stopped after storing"):
         catch_up(StopsBeforeItsCommit(storage))
     land(2)
+    os.utime(landing / "2.parquet", times=(LONG_AGO, LONG_AGO))
     catch_up(job_class(storage))
     assert_same_result(job_class(storage).result(), odd_dir, statement(name))
 
