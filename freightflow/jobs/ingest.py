@@ -15,7 +15,7 @@ from freightflow.operators.routing import ENDS, FLOW, region_lookup, with_region
 from freightflow.operators.uploads import DATASET
 from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
-from freightflow.sources.tables import SCHEMAS
+from freightflow.sources.tables import SCHEMAS, literal_table
 
 REGIONS_SCHEMA = f"line_id bigint, {DATASET} string, region_code string"
 LOOKUP_SCHEMA = f"{DATASET} string, location_code string, region_code string, n_lines bigint, region_listed boolean"
@@ -58,12 +58,13 @@ def load_orders(storage: Storage, serial: str | None = None, strict: bool = Fals
     if strict:
         uploads.refuse_any(rejected, "malformed order lines")
 
-    datasets = save(order_lines.groupBy(DATASET).count(), n_read=F.sum("count"))
+    sizes = save(order_lines.groupBy(DATASET).count(), n_read=F.sum("count"))
+    datasets = _to_replace(sizes.frame, serial)
     decoded = uploads.decode_orders(order_lines.sortWithinPartitions(DATASET))
     stored, set_aside = Observation(), Observation()
-    tables.rejected_orders.upsert(rejected.observe(set_aside, F.expr("count(*) AS n")), keys=datasets.frame)
-    tables.shipments.upsert(decoded.observe(stored, F.expr("count(*) AS n")), keys=datasets.frame)
-    counts = LoadCounts(datasets.measures["n_read"] or 0, stored.get["n"], set_aside.get["n"])
+    tables.rejected_orders.upsert(rejected.observe(set_aside, F.expr("count(*) AS n")), keys=datasets)
+    tables.shipments.upsert(decoded.observe(stored, F.expr("count(*) AS n")), keys=datasets)
+    counts = LoadCounts(sizes.measures["n_read"] or 0, stored.get["n"], set_aside.get["n"])
     if counts.n_stored + counts.n_rejected != counts.n_read:
         raise StorageError(f"the input changed while it was loaded, so load it again: {counts}")
     return counts
@@ -87,7 +88,7 @@ def load_dimensions(storage: Storage, serial: str | None = None, strict: bool =
     listed = save(regions.select(DATASET, "region_code", F.lit(True).alias("region_listed")).distinct())
     locations = uploads.dataset_regions(location_lines)
     lookup = join_lookup(locations, listed, [DATASET, "region_code"], how="left", spread_by=["location_code"])
-    datasets = save(uploads.serials_of(location_lines, regions)).frame
+    datasets = _to_replace(save(uploads.serials_of(location_lines, regions)).frame, serial)
     tables.rejected_locations.upsert(rejected, keys=datasets)
     tables.regions.upsert(regions, keys=datasets)
     tables.locations.upsert(lookup.fillna({"region_listed": False}), keys=datasets)
@@ -108,6 +109,11 @@ def store_routed(storage: Storage, strict: bool = False) -> None:
     tables.routed.replace(placed.where("reason IS NULL"))
 
 
+def _to_replace(with_lines: DataFrame, serial: str | None) -> DataFrame:
+    """The datasets whose stored rows a load replaces. A named one is among them even if it has no lines left."""
+    return with_lines if serial is None else literal_table(with_lines.sparkSession, f"{DATASET} string", [(serial,)])
+
+
 def ingest_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all order shards into the stored shipment table, and list its packages one per row."""
     storage = Storage.scratch(spark, data_dir)

@@ -78,8 +78,10 @@ class Storage:
         folders = f"{self.root}/inputs/*" if serial is None else self.dataset_folder(serial)
         if not files.exists(self.spark, folders):
             return rows
-        not_in_folders = rows.join(self.folder_serials(), "dataset_serial", "left_anti")
-        return read_relation(self.spark, folders, table, in_order).unionByName(not_in_folders)
+        in_folders = read_relation(self.spark, folders, table, in_order)
+        if serial is not None:
+            return in_folders
+        return in_folders.unionByName(rows.join(self.folder_serials(), "dataset_serial", "left_anti"))
 
     def require_dataset(self, serial: str | None) -> None:
         """Fail if a named dataset has neither a folder nor any line."""

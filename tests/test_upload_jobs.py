@@ -5,6 +5,7 @@ import pytest
 from freightflow.errors import BadInputError, NotFoundError, StorageError
 from freightflow.jobs import ingest, lane_reports, summaries
 from freightflow.jobs.ingest import IngestTables, LoadCounts
+from freightflow.sources import stored
 from tests import golden
 from tests.helpers import listed, rows, shipments_between, stopped_before_publishing, write_dataset
 
@@ -89,8 +90,11 @@ def test_a_restarted_lane_job_adds_only_the_missing_reports(storage, tmp_path):
     ]
 
 
-def test_loading_orders_again_replaces_that_dataset_alone(storage, tmp_path):
+@pytest.mark.parametrize("between_rewrites", [1, 16])
+def test_loading_orders_again_replaces_that_dataset_alone(storage, tmp_path, monkeypatch, between_rewrites):
+    monkeypatch.setattr(stored, "UPSERTS_BETWEEN_REWRITES", between_rewrites)
     tables = IngestTables(storage)
+    ingest.load_orders(storage, "clean")
     assert ingest.load_orders(storage) == LoadCounts(n_read=18, n_stored=17, n_rejected=1)
     assert rows(tables.rejected_orders.read(), "line", "reason") == [("cut\tshort", "bad_grammar")]
 
@@ -103,6 +107,13 @@ def test_loading_orders_again_replaces_that_dataset_alone(storage, tmp_path):
     assert rows(tables.rejected_orders.read()) == []
 
 
+def test_loading_an_emptied_dataset_leaves_it_without_rows(storage, tmp_path):
+    ingest.load_orders(storage, "dirty")
+    write_dataset(tmp_path, "dirty", {"orders-part-00000": []})
+    assert ingest.load_orders(storage, "dirty") == LoadCounts(n_read=0, n_stored=0, n_rejected=0)
+    assert rows(ingest.loaded_shipments(storage, "dirty")) == []
+
+
 def test_loading_dimensions_again_replaces_that_dataset_alone(storage, tmp_path):
     tables = IngestTables(storage)
     ingest.load_dimensions(storage)
