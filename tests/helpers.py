@@ -122,26 +122,25 @@ def rows(frame, *columns):
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
-@cache
-def database(data_dir: str):
-    """An in-process DuckDB connection with a view of each table in the folder."""
-    connection = duckdb.connect()
-    for name in ARROW_TYPES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    return connection
+def run_in_duckdb(data_dir: str, statement: str) -> Result:
+    """Run a statement in process, with a view of each table in the folder."""
+    with duckdb.connect() as connection:
+        for name in ARROW_TYPES:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        cursor = connection.execute(statement)
+        return Result([column[0] for column in cursor.description], in_order(cursor.fetchall()))
 
 
 def select(data_dir: str, sql: str):
     """The sorted rows of a DuckDB query, which may use the library's shared SQL steps."""
-    return in_order(database(data_dir).execute(with_shared_steps(sql)).fetchall())
+    return run_in_duckdb(data_dir, with_shared_steps(sql)).rows
 
 
 def stated_result(data_dir: str, statement: str):
     """The columns and sorted rows of a complete statement. Floats compare equal up to rounding."""
-    cursor = database(data_dir).execute(statement)
-    return [column[0] for column in cursor.description], [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
-        for row in in_order(cursor.fetchall())
+    columns, stated = run_in_duckdb(data_dir, statement)
+    return columns, [
+        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row) for row in stated
     ]
 
 
