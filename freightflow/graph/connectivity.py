@@ -18,17 +18,22 @@ from freightflow.sources.scratch import Saved, save, save_as_table
 from freightflow.sources.tables import literal_table, read_table
 
 
-def connected_networks(shipments: DataFrame) -> DataFrame:
-    """Each location's ``network``: the smallest code that a chain of shipments joins it to."""
-    graph = Graph.of(save(shipments.select(*ENDS).distinct()))
-    edges, merges = save(graph.edges), []
+def component_roots(links: DataFrame) -> Saved:
+    """Each ``node`` of the links between integers ``src`` and ``dst``, with the smallest ``root`` that it reaches."""
+    edges, merges = save(links), []
     while edges.n_rows:
         hooks = both_ways(edges.frame).groupBy("src").agg(F.expr("least(src, min(dst))")).toDF("node", "parent")
         merges.append(_find_roots(save(hooks)))
         edges = save(_contract(edges.frame, merges[-1]).distinct())
     if not merges:
-        return graph.name_groups(literal_table(shipments.sparkSession, "node bigint, group bigint"), "network")
-    return graph.name_groups(reduce(_follow_merge, reversed(merges)).frame.toDF("node", "group"), "network")
+        return Saved(literal_table(links.sparkSession, "node bigint, root bigint"), 0, 0)
+    return reduce(_follow_merge, reversed(merges)).renamed(parent="root")
+
+
+def connected_networks(shipments: DataFrame) -> DataFrame:
+    """Each location's ``network``: the smallest code that a chain of shipments joins it to."""
+    graph = Graph.of(save(shipments.select(*ENDS).distinct()))
+    return graph.name_groups(component_roots(graph.edges).frame.toDF("node", "group"), "network")
 
 
 def spanning_lanes(shipments: DataFrame) -> DataFrame:

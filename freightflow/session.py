@@ -1,8 +1,10 @@
 """Spark session set-up and the few settings that jobs adjust for themselves."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from math import ceil
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,13 @@ def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where it lies here, so that it need not be installed."""
+    environment, folder = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    folders = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), folder]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(folders))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block."""

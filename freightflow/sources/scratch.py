@@ -44,7 +44,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a saved table may have to be broadcast; -1 if broadcasts are turned off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    return int(spark.conf.get(BROADCAST_BYTES, None) or min(DEFAULT_BROADCAST_BYTES, _heap_bytes(spark) // 16))
+
+
+def _heap_bytes(spark: SparkSession) -> int:
+    """The memory of the process that assembles broadcasts, where a table takes several times its size."""
+    return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
 
 
 @dataclass(frozen=True)
@@ -127,11 +132,16 @@ def _fixed_width(data_type: DataType) -> float:
 
 
 def _size_sql(value: str, data_type: DataType) -> str:
-    """SQL for the bytes that a value takes in memory. A list or map is allowed a word per character of its text."""
+    """SQL for the bytes that a value takes in memory. A map or decimal is allowed a word per character of its text."""
     if math.isfinite(width := _fixed_width(data_type)):
         return f"{width}L"
     if isinstance(data_type, StructType):
         fields = (_size_sql(f"{value}.`{column.name}`", column.dataType) for column in data_type)
         return " + ".join([f"{2 * WORD}L", *fields])
+    if isinstance(data_type, ArrayType):
+        if math.isfinite(width := _fixed_width(data_type.elementType)):
+            return f"{2 * WORD}L + coalesce({width}L * array_size({value}), 0)"
+        added = f"(total, item) -> total + {_size_sql('item', data_type.elementType)}"
+        return f"{2 * WORD}L + coalesce(aggregate({value}, 0L, {added}), 0)"
     per_byte = 1 if isinstance(data_type, (StringType, BinaryType)) else WORD
     return f"{2 * WORD}L + coalesce({per_byte}L * octet_length(string({value})), 0)"
