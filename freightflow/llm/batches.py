@@ -49,7 +49,8 @@ def per_chunk(compute: Callable[..., Iterable], result_type: str, texts: Column,
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def compute_batch(*arrays):
-        parts = [pa.array(list(compute(*chunk)), arrow_type) for chunk in chunks(*arrays)]
+        results = (compute(*chunk) for chunk in chunks(*arrays))
+        parts = [pa.array(part if isinstance(part, pa.Array) else list(part), arrow_type) for part in results]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return per_batch(compute_batch, result_type, texts, *others)

@@ -9,7 +9,6 @@ with their exploded positions. Each text is reassembled from both, by position.
 import base64
 import heapq
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -17,37 +16,31 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.llm.batches import decoded, per_batch, per_chunk, per_text
+from freightflow.llm.batches import per_batch, per_chunk, text_bytes
 from freightflow.llm.corpus import DOC_KEY, attach, doc_key, keep, read_corpus, sha256
-from freightflow.llm.counts import FREQUENT_WORDS, broadcast_frequent, count_keys
+from freightflow.llm.counts import FREQUENT_WORDS, FrequentKeys, broadcast_frequent, count_keys
+from freightflow.llm.pretokens import split_words
 from freightflow.operators.joins import join_lookup
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# The split pattern that this rank file was trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ROWS_AT_ONCE = 256
+_PLACED_WORDS = "array<struct<position: int, key: binary>>"
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """The ``ranks`` of byte strings, which are their ids and their order of merging, and a pattern without groups."""
+    """The ``ranks`` of byte strings, which are their ids and their order of merging."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def from_file(cls, path: str | None = None) -> "Tokenizer":
         """Read a file with a base64 token and its rank on each line, by default ``RANK_FILE`` in ``$TOKENIZER_DIR``."""
         fields = Path(path or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)).read_bytes().split()
-        return cls({base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}, pattern)
-
-    def words(self, text: bytes) -> list[str]:
-        """The pre-tokens of a text."""
-        return self._splitter.findall(decoded(text), concurrent=False)
+        return cls({base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])})
 
     def encode_word(self, word: bytes) -> list[int]:
         """Merge the adjacent parts with the lowest rank, leftmost first, until none can be merged.
@@ -77,10 +70,6 @@ class Tokenizer:
         tokens = {rank: token for token, rank in self.ranks.items()}
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
-    @cached_property
-    def _splitter(self) -> regex.Pattern:
-        return regex.compile(self.pattern)
-
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Add the ``token_ids`` of each whole text. There are no special tokens.
@@ -90,19 +79,12 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FR
     named ``token_ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def all_words(texts: list[bytes]) -> Iterator[pa.Array]:
-        yield pa.concat_arrays([pa.array(shared.value.words(text), pa.string()) for text in texts])
-
-    ids = per_chunk(lambda words: map(shared.value.encode_word, words), "array<int>", F.col("key").cast("binary"))
-    vocabulary = keep(count_keys(docs, all_words, "string").withColumn("ids", ids))
+    ids = per_chunk(lambda words: map(shared.value.encode_word, words), "array<int>", F.col("key"))
+    vocabulary = keep(count_keys(docs, lambda texts: [split_words(texts).values], "binary").withColumn("ids", ids))
     frequent = broadcast_frequent(vocabulary.frame, frequent_words)
 
-    def rare_words(text: bytes) -> list[tuple[int, str]]:
-        words = shared.value.words(text)
-        return [(at, words[at]) for at in np.flatnonzero(frequent.value.rows_of_words(words) < 0).tolist()]
-
-    listed = docs.select(*doc_key(), per_text(rare_words, "array<struct<position: int, key: string>>").alias("rare"))
+    rare_words = per_chunk(lambda texts: _rare_words(frequent.value, texts), _PLACED_WORDS, text_bytes())
+    listed = docs.select(*doc_key(), rare_words.alias("rare"))
     exploded = keep(listed).frame.select(*DOC_KEY, F.inline("rare"))
     encoded = join_lookup(exploded, vocabulary.select("key", "ids"), ["key"], spread_by=[*DOC_KEY, "position"])
     rare_ids = encoded.groupBy(*DOC_KEY).agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids"))
@@ -113,10 +95,28 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FR
 
         return {"token_ids": per_batch(fill, "array<int>", F.col("token_ids"), row["ids"])}
 
-    rows = per_text(lambda text: frequent.value.rows_of_words(shared.value.words(text)), "array<int>")
+    rows = per_chunk(lambda texts: _frequent_rows(frequent.value, split_words(texts)), "array<int>", text_bytes())
     return attach(docs.withColumn("token_ids", rows), keep(rare_ids), reassembled)
 
 
+def _frequent_rows(frequent: FrequentKeys, words: pa.ListArray) -> pa.ListArray:
+    """The row of each word among the frequent ones, or -1."""
+    coded = words.values.dictionary_encode()
+    rows = frequent.rows_of_words(coded.dictionary.to_numpy(zero_copy_only=False))
+    return pa.ListArray.from_arrays(words.offsets, rows.take(coded.indices.to_numpy()))
+
+
+def _rare_words(frequent: FrequentKeys, texts: list[bytes]) -> pa.ListArray:
+    """The position and bytes of each text's words that are not frequent."""
+    words = split_words(texts)
+    places = np.flatnonzero(_frequent_rows(frequent, words).values.to_numpy() < 0)
+    first_words = words.offsets.to_numpy()
+    offsets = np.searchsorted(places, first_words).astype(np.int32)
+    positions = (places - np.repeat(first_words[:-1], np.diff(offsets))).astype(np.int32)
+    placed = pa.StructArray.from_arrays([positions, words.values.take(places)], ["position", "key"])
+    return pa.ListArray.from_arrays(offsets, placed)
+
+
 def _reassemble(frequent_ids: pa.ListArray, rows: pa.ListArray, rare_ids: pa.ListArray) -> pa.ListArray:
     """The ids of texts, given each word's row among the frequent ones and the ids of the others (-1) in order."""
     sources, rare = rows.flatten().to_numpy().copy(), rare_ids.flatten()

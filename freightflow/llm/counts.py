@@ -4,7 +4,7 @@ A few keys make up most of any corpus, and a join on them would be badly skewed.
 look the frequent keys up in a broadcast of bounded size and send only the others through a shuffle.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import repeat
@@ -60,7 +60,7 @@ class FrequentKeys:
 
     table: pa.Table
 
-    def rows_of_words(self, words: list) -> np.ndarray:
+    def rows_of_words(self, words: Sequence) -> np.ndarray:
         """The row of each string or bytes key, or -1 if it is not frequent."""
         return np.fromiter(map(self._word_rows.get, words, repeat(-1)), np.int32, len(words))
 

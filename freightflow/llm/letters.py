@@ -31,13 +31,18 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def in_class(character_class: str) -> np.ndarray:
+    """For every code point, whether it is in the character class of a regular expression."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
+    table = np.zeros(len(characters), bool)
+    for run in regex.finditer(f"{character_class}+", characters):
+        table[run.start() : run.end()] = True
+    return table
+
+
 @cache
 def _folding(kept: str) -> np.ndarray:
-    points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    characters = points.tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.full_like(points, SPACE)
-    for run in regex.finditer(f"{kept}+", characters):
-        table[run.start() : run.end()] = points[run.start() : run.end()]
-    for capital in regex.findall(r"[\p{Lu}\p{Lt}]", characters):
-        table[ord(capital)] = ord(capital.lower()[0])
+    table = np.where(in_class(kept), np.arange(sys.maxunicode + 1, dtype=np.uint32), SPACE)
+    for capital in np.flatnonzero(in_class(r"[\p{Lu}\p{Lt}]")).tolist():
+        table[capital] = ord(chr(capital).lower()[0])
     return table

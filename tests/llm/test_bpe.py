@@ -1,13 +1,16 @@
 """Byte-level BPE against the tiktoken library, and its round trip."""
 
 from hashlib import sha256
+from itertools import product
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freightflow.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts, token_round_trip
+from freightflow.llm.bpe import Tokenizer, decode_tokens, encode_texts, token_round_trip
+from freightflow.llm.pretokens import SPLIT_PATTERN, split_words
 from freightflow.sources.tables import literal_table
 from tests.helpers import in_order, rows
 from tests.llm.corpora import ODD, documents
@@ -24,11 +27,30 @@ def library_ids(tokenizer):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
+def assert_split_as_by_the_pattern(texts):
+    expected = [[word.encode() for word in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+    assert split_words([text.encode() for text in texts]).to_pylist() == expected
+
+
+TRICKY = st.text(" '''strevmld\n\0\x1c\x85\xa0é日1²!😀")
+ANY = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+
+
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(texts=st.lists(TRICKY | ANY, max_size=4))
+def test_texts_are_split_as_by_the_pattern(texts):
+    assert_split_as_by_the_pattern(texts)
+
+
+def test_all_short_texts_are_split_as_by_the_pattern():
+    assert_split_as_by_the_pattern(["".join(letters) for letters in product(" \n'slre1é", repeat=5)])
+
+
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(text=st.text("aaeeinrst 'l\n\x1c\x85 é日1😀") | st.text(st.characters(exclude_categories=["Cs", "Cn"])))
-def test_words_are_split_and_merged_as_by_the_library(tokenizer, library_ids, text):
-    encoded = [tokenizer.encode_word(word.encode()) for word in tokenizer.words(text.encode())]
-    assert sum(encoded, []) == library_ids(text)
+@given(text=st.text("aaeeinrst", max_size=200) | TRICKY | ANY)
+def test_words_are_merged_as_by_the_library(tokenizer, library_ids, text):
+    (words,) = split_words([text.encode()]).to_pylist()
+    assert sum(map(tokenizer.encode_word, words), []) == library_ids(text)
 
 
 def test_the_query_digests_ids_and_decoded_bytes(spark, corpus_with, sample, library_ids):
