@@ -47,7 +47,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` (none for a null text), their number, and whether they decode to the text."""
+    """Each row's ``doc_id``, ``token_ids`` (none for a null text), their number, and whether they decode to it."""
     tokenizer = Tokenizer.from_file()
     texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("expected"))
     return decode_tokens(encode_texts(texts, tokenizer), tokenizer).selectExpr(

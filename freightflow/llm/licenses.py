@@ -94,7 +94,8 @@ class NoticeMatcher:
             notice = self.notices[number]
             margin = notice.max_edits + 1
             windows[number].add((max(at - offset - margin, 0), at - offset + len(notice.phrase) + margin))
-        matches = [match for number in windows for span in merged(windows[number]) for match in self._verify(plain, number, *span)]
+        searches = ((number, *window) for number in windows for window in merged(windows[number]))
+        matches = [match for search in searches for match in self._verify(plain, *search)]
         if not matches:
             return []
         spaces = [space.start() for space in re.finditer(" ", plain)]
@@ -113,7 +114,8 @@ class NoticeMatcher:
         numbers = set(filter(str.isdigit, notice.phrase.split()))
         lengths = range(len(notice.phrase) - notice.max_edits, len(notice.phrase) + notice.max_edits + 1)
         spaces = {start + space.start() for space in re.finditer(" ", plain[start:end])}
-        for first, last in ((at + 1, at + 1 + length) for at in spaces for length in lengths if at + 1 + length in spaces):
+        spans = ((at + 1, at + 1 + length) for at in spaces for length in lengths if at + 1 + length in spaces)
+        for first, last in spans:
             run = plain[first:last]
             if self._patterns[number][-1].fullmatch(run) and numbers <= set(run.split(" ")):
                 edits = next(edits for edits, pattern in enumerate(self._patterns[number]) if pattern.fullmatch(run))

@@ -115,7 +115,8 @@ def train_ppm(docs: DataFrame, order: int = ORDER) -> ContextTrie:
     edges = keep(suffixes.agg(F.sum("count").alias("count")))
 
     # A gram's count is the sum over all its extensions to the left, of which there are N_SYMBOLS at most.
-    shorter = edges.frame.selectExpr("*", f"sum(count) OVER (PARTITION BY {_suffix('gram', 'length')}) AS shorter_count")
+    extensions = Window.partitionBy(F.expr(_suffix("gram", "length")))
+    shorter = edges.frame.withColumn("shorter_count", F.sum("count").over(extensions))
     nodes = shorter.groupBy(F.expr(f"gram >> {BITS} AS context")).agg(
         F.expr("sum(count) AS total"), F.expr("count(*) AS n_symbols"), F.expr("sum(shorter_count) AS excluded")
     )
@@ -156,7 +157,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where("NOT held_out")
     unigrams = train_unigrams(training)
     baseline = score_unigrams(docs, unigrams).select(*doc_key(), "n_tokens", "n_known", "unigram_score").distinct()
-    scored = score_ppm(docs, train_ppm(training)).select(*doc_key(), "doc_id", "held_out", "ppm_score", "bits_per_symbol")
+    scored = score_ppm(docs, train_ppm(training)).select("*", *doc_key())
     return scored.join(baseline, list(DOC_KEY)).selectExpr(
         "doc_id",
         "held_out",

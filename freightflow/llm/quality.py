@@ -24,7 +24,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_bare_words")
+BASE_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+SIGNALS = (*BASE_SIGNALS, "n_lines", "n_capitals", "n_bare_words")
 
 # Each rule's share, and its nominal cutoff: the one at a tolerance of 1.
 RULES = {
@@ -45,7 +46,7 @@ _BARE_WORD = re.compile(rb" [^ A-Za-z\x80-\xff]+(?= )")
 
 @dataclass(frozen=True)
 class Risk:
-    """With probability ``confidence``, no stratum loses more than the share ``false_rejection`` of its good documents."""
+    """With probability ``confidence``, no stratum loses over the share ``false_rejection`` of its good documents."""
 
     false_rejection: float = 0.05
     confidence: float = 0.95
@@ -117,7 +118,8 @@ def calibrate_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "la
     documents from good ones is taken, the most tolerant on a tie. A stratum without one has no row.
     """
     verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(quality)) > 0 AS is_good"))
-    passed = measured.where("NOT base_failed").select("doc_id", F.col(stratum).alias("stratum"), _level().alias("level"))
+    columns = "doc_id", F.col(stratum).alias("stratum"), _level().alias("level")
+    passed = measured.where("NOT base_failed").select(*columns)
     holdout = passed.groupBy("doc_id", "stratum").agg(F.max("level").alias("level")).join(verdicts, "doc_id")
     histogram = keep(holdout.groupBy("stratum", "level", "is_good").count()).frame
     n_strata = histogram.select("stratum").distinct().count()
@@ -149,9 +151,8 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang"
     A share equal to its cutoff passes. In a stratum without cutoffs only the base rules apply. Every row is
     judged on its own, so repeated rows stay; a column named ``kept`` is replaced.
     """
-    rows = measured.select(
-        F.struct("*").alias("row"), F.struct(F.col(stratum).alias("stratum")).alias("key"), "doc_id", _level().alias("needed")
-    )
+    key = F.struct(F.col(stratum).alias("stratum"))
+    rows = measured.select(F.struct("*").alias("row"), key.alias("key"), "doc_id", _level().alias("needed"))
     limits = keep(cutoffs.selectExpr("struct(stratum) AS key", "level"))
     judged = join_lookup(rows, limits, ["key"], spread_by=["doc_id"], how="left")
     kept = F.expr("NOT row.base_failed AND coalesce(needed <= level, true)")
@@ -163,4 +164,4 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir).select("doc_id", "lang", "text")
     measured = keep(measure_quality(docs).drop("text")).frame
     cutoffs = calibrate_cutoffs(measured, read_corpus(spark, data_dir, "labels"))
-    return apply_cutoffs(measured, cutoffs).select("doc_id", *SIGNALS[:5], "base_failed", "kept")
+    return apply_cutoffs(measured, cutoffs).select("doc_id", *BASE_SIGNALS, "base_failed", "kept")

@@ -29,7 +29,9 @@ class Rule:
 
 # Assignments to telling names, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -90,7 +92,8 @@ def _spans(per_rule: DataFrame, kinds: list[str]) -> DataFrame:
     in_order = F.expr("sort_array(collect_list(struct(end - match.length AS start, rule, end)))")
 
     def named(span: Column) -> Column:
-        return F.struct(F.lit(kinds)[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        kind = F.lit(kinds)[span["rule"]]
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     return placed.where("match.counts").groupBy(*DOC_KEY).agg(F.transform(in_order, named).alias("spans"))
 

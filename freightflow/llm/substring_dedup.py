@@ -102,7 +102,8 @@ def dedup_substrings(docs: DataFrame, units: Units = Units()) -> DataFrame:
     # Most digests occur once. They are weeded out before the wider rows with their places are grouped.
     digests = listed.select(F.explode("units.digest").alias("digest"))
     shared = keep(digests.groupBy("digest").count().where("count > 1").select("digest"))
-    every_unit = listed.select(*DOC_KEY, "units.*").selectExpr(*DOC_KEY, "inline(arrays_zip(digest, check, start, end))")
+    zipped = F.arrays_zip("digest", "check", "start", "end")
+    every_unit = listed.select(*DOC_KEY, "units.*").select(*DOC_KEY, F.inline(zipped))
     suspects = keep(
         join_lookup(every_unit, shared, ["digest"], spread_by=[*DOC_KEY, "start"], how="semi", keys_like=digests)
     ).frame.select("digest", "check", F.struct(*DOC_KEY, "start", "end").alias("place"))

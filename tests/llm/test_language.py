@@ -34,10 +34,12 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 def test_held_out_labels_and_texts_teach_nothing(spark, corpus_with):
     held_out = next(doc_id for doc_id in range(100, 200) if zlib.crc32(str(doc_id).encode()) % 4 == 2)
-    result = document_languages(spark, corpus_with([*TRAINING, *ODD, (held_out, "ωμέγα ωμέγα", "el")])).collect()
+    folder = corpus_with([*TRAINING, *ODD, (held_out, "ωμέγα ωμέγα", "el")])
+    result = document_languages(spark, folder).collect()
     assert len(result) == len(TRAINING) + len(ODD) + 1
     assert {row.lang_pred for row in result} == {*SYLLABLES, "und"}
-    assert {(row.doc_id, row.score) for row in result if row.lang_pred == "und"} == {(at, 0) for at in range(9001, 9005)}
+    undetermined = {row.doc_id: row.score for row in result if row.lang_pred == "und"}
+    assert undetermined == dict.fromkeys(range(9001, 9005), 0)
 
 
 def test_the_score_is_the_share_of_known_grams(filters):
@@ -48,7 +50,8 @@ def test_the_score_is_the_share_of_known_grams(filters):
 
 
 def test_a_text_is_judged_whole_and_regardless_of_its_neighbours(filters):
-    texts = [text.encode() for text in ("a", prose(1, 3000, "aa") + " " + prose(2, 30_000, "bb"), "", prose(3, 5, "cc"))]
+    mixed = prose(1, 3000, "aa") + " " + prose(2, 30_000, "bb")
+    texts = [text.encode() for text in ("a", mixed, "", prose(3, 5, "cc"))]
     together = list(filters.identify(texts))
     assert together == [next(filters.identify([text])) for text in texts]
     assert [lang for lang, _ in together[1:]] == ["bb", "und", "cc"]

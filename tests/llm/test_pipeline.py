@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD, prose, words
 
 FOOTER, ITEM = prose("footer", 12), prose("item", 30)
 # Cut into lines of other lengths, these words pass line dedup but keep their fingerprint.
-REWRAPPED = ["\n".join(" ".join(words("body", 120)[at : at + width]) for at in range(0, 120, width)) for width in (60, 15)]
+BODY = words("body", 120)
+REWRAPPED = ["\n".join(" ".join(BODY[at : at + width]) for at in range(0, 120, width)) for width in (60, 15)]
 ENTRIES = [
     (1, f"{prose(1)}\n{FOOTER}"),
     (2, f"{prose(2, lang='cc')}\n{FOOTER} again", "cc"),
@@ -25,7 +26,8 @@ ENTRIES = [
 
 def test_each_stage_removes_its_own_cases(spark, corpus_with):
     folder = corpus_with(ENTRIES, benchmark=[(1, ITEM)])
-    docs = read_corpus(spark, folder).withColumns(dict.fromkeys(["score", "row", "removed_lines", "doc_rank"], F.lit("mine")))
+    clashing = dict.fromkeys(["score", "row", "removed_lines", "doc_rank", "token_ids"], F.lit("mine"))
+    docs = read_corpus(spark, folder).withColumns(clashing)
     given, remaining = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = keep(stage(spark, docs, folder)).frame

@@ -57,6 +57,10 @@ def unigrams_by_hand(training):
     return scores
 
 
+def is_held_out(doc_id):
+    return doc_id is not None and zlib.crc32(b"%d" % doc_id) % 10 == 0
+
+
 def assert_close(result, expected):
     def close_to(value):
         return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
@@ -65,7 +69,7 @@ def assert_close(result, expected):
 
 
 def test_the_query_scores_all_documents_by_nine_tenths_of_them(spark, corpus_with, sample):
-    entries = [(doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 10 == 0, text) for doc_id, text, *_ in sample + ODD]
+    entries = [(doc_id, is_held_out(doc_id), text) for doc_id, text, *_ in sample + ODD]
     training = [text for _, held_out, text in entries if not held_out]
     unigrams, ppm = unigrams_by_hand(training), ppm_by_hand(training, 4)
     expected = [(doc_id, held_out, *unigrams(text), ppm(text)) for doc_id, held_out, text in entries]
@@ -106,6 +110,6 @@ def test_rare_words_are_scored_by_a_join(spark, as_if_large, sample):
 
 
 def test_without_training_everything_is_equally_likely(spark, corpus_with):
-    held_out = next(doc_id for doc_id in range(100) if zlib.crc32(b"%d" % doc_id) % 10 == 0)
+    held_out = next(filter(is_held_out, range(100)))
     expected = held_out, True, 2, 0, 0, 0.0, -3 * math.log10(257), math.log2(257)
     assert_close(rows(language_model_scores(spark, corpus_with([(held_out, "ab")]))), [expected])

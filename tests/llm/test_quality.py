@@ -31,8 +31,8 @@ def with_symbols(count):
 
 
 def test_signals_and_base_rules(spark, corpus_with, sample):
-    repeat = "a b c d e"
-    borderline = [prose(1, 9), prose(1, 10), *(f"{repeat} {prose(2, filler)} {repeat}" for filler in (39, 40)), "x\nx\nx \n"]
+    repeats = [f"a b c d e {prose(2, filler)} a b c d e" for filler in (39, 40)]
+    borderline = [prose(1, 9), prose(1, 10), *repeats, "x\nx\nx \n"]
     entries = [*sample, *ODD, *enumerate(borderline, 1000)]
     base = [(doc_id, *base_by_hand(text or "")) for doc_id, text, *_ in entries]
     assert [row[-1] for row in base[-5:]] == [True, False, True, False, True]
@@ -78,6 +78,6 @@ def test_fresh_good_documents_are_rarely_rejected_in_any_stratum(spark, as_if_la
 def test_labelled_junk_goes_where_the_labels_suffice(spark, medium_dir):
     tables = [spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels")]
     judged = quality_verdicts(spark, medium_dir).join(tables[0], "doc_id").join(tables[1], "doc_id")
-    shares = judged.where("lang = 'en' AND NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")
+    shares = judged.where("lang = 'en' AND NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
     (_, bad), (_, good) = rows(shares)
     assert bad < 0.2 and good > 0.95

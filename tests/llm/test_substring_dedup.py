@@ -42,7 +42,7 @@ def test_paragraphs_are_compared_by_their_words_and_cut_by_original_offsets(spar
 
 def test_a_pasted_passage_is_found_wherever_it_starts(spark):
     passage, draws = [f"p{word}" for word in words("passage", 50)], Random(0)
-    hosts = [(words(f"before {at}", draws.randint(0, 70)), words(f"after {at}", draws.randint(1, 70))) for at in range(40)]
+    hosts = [(words(at, draws.randint(0, 70)), words(f"after {at}", draws.randint(1, 70))) for at in range(40)]
     texts = [" ".join([*before, *passage, *after]) for before, after in hosts]
     first, *later = deduplicated(spark, texts)
     assert first == (texts[0], [])
@@ -58,9 +58,8 @@ def test_a_text_that_repeats_itself_keeps_its_first_window(spark):
 
 def test_odd_rows(spark, corpus_with):
     twice = prose("twice")
-    expected = [
-        (None, len(twice), f"0:{len(twice)}", "") if entry == (None, twice) else (entry[0], 0, "", entry[1]) for entry in ODD
-    ]
+    unchanged = [(doc_id, 0, "", text) for doc_id, text, *_ in ODD if (doc_id, text) != (None, twice)]
+    expected = [*unchanged, (None, len(twice), f"0:{len(twice)}", "")]
     assert rows(deduplicated_passages(spark, corpus_with(ODD))) == in_order(expected)
 
 
