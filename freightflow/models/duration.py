@@ -81,15 +81,16 @@ def _shares(feature: str, priors: Sequence[Column]) -> list[Column]:
     return [(F.expr(count) + PRIOR_STRENGTH * prior) / total for count, prior in zip(counts, priors)]
 
 
-def train(storage: Storage, cutoff: date) -> None:
-    """Fit a model on the shipments booked before ``cutoff`` and store it."""
-    model_table(storage).replace(fit_durations(_routed(storage).where(booked_before(cutoff))))
+def train(storage: Storage, cutoff: date, routed: DataFrame | None = None) -> None:
+    """Fit a model on the shipments booked before ``cutoff`` and store it. The caller may have ``routed`` them."""
+    routed = _routed(storage) if routed is None else routed
+    model_table(storage).replace(fit_durations(routed.where(booked_before(cutoff))))
 
 
-def score(storage: Storage, cutoff: date) -> DataFrame:
+def score(storage: Storage, cutoff: date, routed: DataFrame | None = None) -> DataFrame:
     """What the stored model predicts for the shipments booked from ``cutoff`` on, beside their own duration."""
     model = stored_model(model_table(storage))
-    later = _routed(storage).where(~booked_before(cutoff))
+    later = (_routed(storage) if routed is None else routed).where(~booked_before(cutoff))
     return with_predicted_duration(later, model).select("shipment_id", "duration", "predicted")
 
 
@@ -100,5 +101,6 @@ def _routed(storage: Storage) -> DataFrame:
 def predict_duration(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the bookings before ``cutoff``, and predict the duration of later ones."""
     storage = Storage.scratch(spark, data_dir)
-    train(storage, cutoff)
-    return score(storage, cutoff)
+    routed = _routed(storage)
+    train(storage, cutoff, routed)
+    return score(storage, cutoff, routed)

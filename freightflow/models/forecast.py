@@ -4,70 +4,75 @@ One region's days are too noisy to show their own pattern, so the weekday profil
 learnt from the whole network. A region's forecast is its median share of that network index.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightflow.models.holdout import DEFAULT_CUTOFF
-from freightflow.operators.daily import REGION_DAY, daily_weights
+from freightflow.operators.daily import daily_weights
 from freightflow.operators.routing import read_routed
 from freightflow.sources.scratch import save
 
 WEEK = 7
-HISTORY = timedelta(weeks=10)
 HORIZON_DAYS = 2 * WEEK
-MIN_DAYS_FOR_TREND = 4 * WEEK
+# The belief in no trend counts as much as this many observed slopes.
+PRIOR_SLOPES = 7
 
 
-def network_index(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """The fitted network total for each of the consecutive days given and for ``horizon`` days after.
+def network_index(totals: np.ndarray, horizon: int, days: np.ndarray | None = None) -> np.ndarray:
+    """The fitted network total for each past day and for the ``horizon`` days from day 0 on.
 
-    Profile, slope and level are all medians, so a holiday or a flood of repeats does not carry forward.
+    ``days`` are negative and rising, by default the ones just before day 0. Profile, slope and level are
+    all medians, so a holiday or a flood of repeats does not carry forward. Each median takes in its prior
+    as further observations, which decide while there are few real ones and fade as these grow in number.
     """
-    days = np.arange(len(totals) + horizon)
-    if len(totals) < WEEK:
-        return np.ones(len(days))
-    profile = np.array([np.median(totals[weekday::WEEK]) for weekday in range(WEEK)])[days % WEEK]
-    known = np.flatnonzero(profile[: len(totals)])
-    if len(known) < MIN_DAYS_FOR_TREND:
-        return profile
-    relative, half = totals[known] / profile[known], len(known) // 2
-    slope = np.median((relative[half:] - relative[:-half]) / (known[half:] - known[:-half]))
-    return profile * np.maximum(np.median(relative - slope * known) + slope * days, 0)
+    past = np.arange(-len(totals), 0) if days is None else days
+    calendar = np.append(past, np.arange(horizon))
+    usual_day = np.median([*totals, 1])
+    profile = np.array([np.median([*totals[past % WEEK == day], usual_day]) for day in range(WEEK)])[calendar % WEEK]
+
+    is_known = profile[: len(past)] > 0
+    known, relative = past[is_known], totals[is_known] / profile[: len(past)][is_known]
+    n_pairs = len(known) // 2
+    early, late = slice(n_pairs), slice(len(known) - n_pairs, None)
+    slope = np.median([*(relative[late] - relative[early]) / (known[late] - known[early]), *[0] * PRIOR_SLOPES])
+    return profile * np.maximum(np.median([*relative - slope * known, 1]) + slope * calendar, 0)
 
 
 def forecast_weights(routed: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """A ``forecast`` for the days from ``cutoff`` on, learnt only from earlier bookings.
+    """A ``forecast`` for the days from ``cutoff`` on, learnt from all earlier bookings and no others.
 
     For comparison there are the ``actual`` weight and a ``baseline``: the same weekday of the last week.
     """
-    is_past = F.col("booking_date") < F.lit(cutoff)
-    daily = save(daily_weights(routed), first=F.min(F.when(is_past, F.col("booking_date"))))
-    past = daily.frame.where(is_past)
-    index = _index_by_date(past, max(daily.measures["first"] or cutoff, cutoff - HISTORY), cutoff, horizon)
-
-    calendar = F.sequence(F.lit(cutoff - HISTORY), F.lit(cutoff + timedelta(horizon - 1)))
-    days = past.select("origin_region").distinct().withColumn("booking_date", F.explode(calendar))
-    series = days.join(daily.frame, list(REGION_DAY), "left").fillna({"weight": 0}).withColumn("index", index)
-    share = F.median(F.when(is_past, F.try_divide("weight", "index"))).over(Window.partitionBy("origin_region"))
-    last_seen = F.max_by("weight", F.when(is_past, F.col("booking_date")))
+    daily = save(daily_weights(routed).withColumn("day", F.datediff("booking_date", F.lit(cutoff)))).frame
+    past = daily.where("day < 0")
+    days = past.select("origin_region").distinct().select("*", F.inline(_calendar(past, horizon)))
+    series = days.join(daily, ["origin_region", "day"], "left").fillna({"weight": 0})
+    share = F.expr("median(if(day < 0, try_divide(weight, index), NULL))").over(Window.partitionBy("origin_region"))
+    last_week = F.expr(f"max(if(day BETWEEN -{WEEK} AND -1, weight, 0))")
     described = series.select(
-        "*",
-        last_seen.over(Window.partitionBy("origin_region", F.weekday("booking_date"))).alias("baseline"),
+        "origin_region",
+        F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
+        F.col("weight").alias("actual"),
+        last_week.over(Window.partitionBy("origin_region", F.pmod("day", WEEK))).alias("baseline"),
         (F.zeroifnull(share) * F.col("index")).alias("forecast"),
     )
-    return described.where(~is_past).selectExpr(
-        "origin_region", "booking_date AS forecast_date", "weight AS actual", "baseline", "forecast"
-    )
+    return described.where(F.col("forecast_date") >= F.lit(cutoff))
 
 
-def _index_by_date(past: DataFrame, start: date, cutoff: date, horizon: int) -> Column:
-    """The network index of a ``booking_date``, null before ``start``. It is fitted to one total per day."""
-    totals = dict(past.where(F.col("booking_date") >= F.lit(start)).groupBy("booking_date").sum("weight").collect())
-    history = np.array([totals.get(start + timedelta(day), 0) for day in range((cutoff - start).days)], float)
-    return F.get(F.lit(network_index(history, horizon)), F.datediff("booking_date", F.lit(start)))
+def _calendar(past: DataFrame, horizon: int) -> Column:
+    """A list of each ``day`` with its network ``index``, which is fitted to one total per day.
+
+    A day without bookings counts as 0 if the week before it had some. Longer silences are no evidence,
+    so a mistyped year does not add centuries of them.
+    """
+    totals = dict(past.groupBy("day").sum("weight").collect())
+    days = np.array(sorted({day for booked in totals for day in range(booked, min(booked + WEEK, 0))}), np.int32)
+    index = network_index(np.array([totals.get(day, 0) for day in days.tolist()], float), horizon, days)
+    calendar = np.append(days, np.arange(horizon, dtype=np.int32))
+    return F.arrays_zip(F.lit(calendar).alias("day"), F.lit(index).alias("index"))
 
 
 def forecast_region_weight(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -1,12 +1,12 @@
 """Estimating the weight of a package from its three sides, however it is turned.
 
-Common shapes weigh what they usually do. All others follow a power law of the volume, fitted with
-every shape counting once so that the standard sizes do not bend it.
+The prior is a power law of the volume, fitted with every shape counting once so that the standard sizes
+do not bend it. The more packages of a shape were weighed, the more its estimate follows their own weight.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.models.holdout import DEFAULT_CUTOFF, booked_before, stored_model
@@ -17,13 +17,14 @@ from freightflow.sources.stored import StoredTable
 
 SHAPE = ["shortest", "middle", "longest"]
 LOG_VOLUME = "(ln(shortest) + ln(middle) + ln(longest))"
-MIN_PACKAGES_OF_SHAPE = 20
+# How many weighed packages a shape needs for them to count as much as the power law.
+PRIOR_STRENGTH = 1
 # Weight neither falls with volume nor grows faster than it, which keeps every estimate finite.
 EXPONENT = f"least(1D, greatest(0D, regr_slope(log_weight, {LOG_VOLUME})))"
 
 
 def model_table(storage: Storage) -> StoredTable:
-    """``ln(weight) = log_weight + exponent * ln(volume)`` per common shape; the row without sides covers the rest."""
+    """``ln(weight) = log_weight + exponent * ln(volume)`` per known shape; the row without sides covers the rest."""
     sides = ", ".join(f"{side} bigint" for side in SHAPE)
     return storage.table("package_weight_model", f"{sides}, log_weight double, exponent double")
 
@@ -48,17 +49,22 @@ def fit_weights(packages: DataFrame) -> DataFrame:
             F.expr("count(*) AS n"), F.expr("avg(ln(weight)) AS log_weight")
         )
     ).frame
-    common = shapes.where(F.col("n") >= MIN_PACKAGES_OF_SHAPE).selectExpr(*SHAPE, "log_weight", "0D AS exponent")
     power_law = shapes.selectExpr(
         f"coalesce(avg(log_weight) - {EXPONENT} * avg({LOG_VOLUME}), 0D) AS log_weight", f"{EXPONENT} AS exponent"
     )
-    return common.unionByName(power_law, allowMissingColumns=True)
+    shrunk = (F.expr("n * log_weight") + PRIOR_STRENGTH * _by_volume(power_law)) / (F.col("n") + PRIOR_STRENGTH)
+    known = shapes.select(*SHAPE, shrunk.alias("log_weight"), F.lit(0.0).alias("exponent"))
+    return known.unionByName(power_law, allowMissingColumns=True)
+
+
+def _by_volume(power_law: DataFrame) -> Column:
+    law = power_law.first()
+    return law["log_weight"] + law["exponent"] * F.expr(LOG_VOLUME)
 
 
 def with_estimated_weight(packages: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``estimated_weight`` to measured packages."""
-    law = model.where("shortest IS NULL").first()
-    by_volume = law["log_weight"] + law["exponent"] * F.expr(LOG_VOLUME)
+    by_volume = _by_volume(model.where("shortest IS NULL"))
     matched = join_lookup(packages, save(model), SHAPE, how="left", spread_by=["shipment_id"])
     return matched.select(*packages.columns, F.exp(F.coalesce("log_weight", by_volume)).alias("estimated_weight"))
 

@@ -22,7 +22,7 @@ from freightflow.models import (
 from freightflow.models.holdout import DEFAULT_CUTOFF, booked_before, stored_model
 from freightflow.operators.routing import read_lookup, read_routed
 from freightflow.sources.storage import Storage
-from freightflow.sources.tables import read_table
+from freightflow.sources.tables import literal_table, read_table
 from freightflow.sql_statements import statement
 from tests.helpers import NOON, assert_same_result, listed, rows, runs, select, shipment, shipments_between
 
@@ -148,6 +148,15 @@ def test_an_unseen_shape_follows_the_power_law(spark, tables):
     assert rows(package_weight.impute_package_weight(spark, folder)) == [(9, 2, None, pytest.approx(100))]
 
 
+def test_a_shape_leaves_the_power_law_gradually(spark):
+    """All shapes have one volume, so the law is the mean of their log weights: half of ln(4096)."""
+    shapes = {(1, 1, 64): (4096, 1), (1, 2, 32): (4096, 2), (1, 4, 16): (1, 19), (1, 8, 8): (1, 20)}
+    weighed = [(*shape, weight) for shape, (weight, count) in shapes.items() for _ in range(count)]
+    packages = literal_table(spark, "shortest bigint, middle bigint, longest bigint, weight bigint", weighed)
+    estimated = package_weight.with_estimated_weight(packages.distinct(), package_weight.fit_weights(packages))
+    assert [row[-1] for row in rows(estimated)] == pytest.approx([512, 1024, 64 ** (1 / 20), 64 ** (1 / 21)])
+
+
 @runs(forecast.forecast_region_weight, "small_dir", "medium_dir")
 def test_the_forecast_beats_repeating_the_last_week(result):
     actual, baseline, predicted = np.array([row[2:] for row in result.rows]).T
@@ -160,6 +169,22 @@ def test_one_freak_day_does_not_bend_the_forecast():
     assert forecast.network_index(flooded, horizon=14)[-14:] == pytest.approx(steady[:14])
 
 
+def test_a_booking_of_eleven_weeks_ago_counts_in_the_forecast(spark, tables):
+    def mondays(*weights):
+        cutoff, weeks = datetime.combine(DEFAULT_CUTOFF, NOON.time()), enumerate(weights, start=1)
+        shipments = [shipment(week, "a", "a", weight, at=cutoff - timedelta(weeks=week)) for week, weight in weeks]
+        return rows(forecast.forecast_region_weight(spark, tables(locations=listed(a="aa"), shipments=shipments)))[0][4]
+
+    recent = [10, 20, 20, 10, 10, 20, 20, 10, 10, 20]
+    assert mondays(*recent, 1) < mondays(*recent, 100)
+
+
+@pytest.mark.parametrize("n_days", [0, 1, 6, 7, 27, 28, 400])
+def test_a_steady_network_stays_steady_however_short_its_history(n_days):
+    index = forecast.network_index(np.full(n_days, 1.0), horizon=14)
+    assert index == pytest.approx(np.ones(n_days + 14))
+
+
 def test_the_forecast_covers_every_day_and_ignores_later_bookings(spark, odd_dir):
     booked = select(odd_dir, "SELECT origin_region, booked_at::DATE, sum(weight) FROM routed_shipments GROUP BY ALL")
     weights = {(region, (day - DEFAULT_CUTOFF).days): weight for region, day, weight in booked if day}
