@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightflow.models.holdout import DEFAULT_CUTOFF, booked_before
 from freightflow.operators.joins import join_lookup
-from freightflow.operators.ordering import first_ranked
+from freightflow.operators.ordering import descending, first_ranked
 from freightflow.operators.routing import ENDS
 from freightflow.sources.scratch import save
 from freightflow.sources.tables import read_table
@@ -22,11 +22,11 @@ def likely_destinations(shipments: DataFrame, n: int = 5) -> DataFrame:
     """
     habits = save(shipments.select(*ENDS).dropna().groupBy(*ENDS).agg(F.expr("count(*) AS n_own"))).frame
     popularity = save(habits.groupBy("destination").agg(F.expr("sum(n_own) AS n_all")))
-    by_popularity = [F.desc("n_all"), "destination"]
+    by_popularity = [descending("n_all"), "destination"]
     favourites = first_ranked(popularity.frame, n, order=by_popularity).selectExpr(IN_RANK_ORDER).scalar()
 
     rated = join_lookup(habits, popularity, ["destination"], spread_by=["origin"])
-    own = first_ranked(rated, n, order=[F.desc("n_own"), *by_popularity], within=["origin"])
+    own = first_ranked(rated, n, order=[descending("n_own"), *by_popularity], within=["origin"])
     filled = (
         own.groupBy("origin").agg(F.expr(IN_RANK_ORDER)).withColumn("choices", F.array_union("choices", favourites))
     )

@@ -35,9 +35,10 @@ def join_as_of(
     details = [name for name in events.columns if name not in (*on, time)]
     packed = events.select(*on, time, F.struct(time, *details).alias("_event"))
     timeline = rows.unionByName(packed, allowMissingColumns=True)
-    by_time, nearest = (F.asc, max_before) if direction == "backward" else (F.desc, min_before)
+    zero = "TIMESTAMP_NTZ '1970-01-01'" if dict(timeline.dtypes)[time].startswith("timestamp") else "0"
+    by_time, nearest = (time, max_before) if direction == "backward" else (F.expr(f"{zero} - {time}"), min_before)
     # Events have no row id, so they come before the rows of the same instant.
-    order = [by_time(time), F.asc_nulls_first(row_id), F.col("_event")[details[0]]]
+    order = [by_time, row_id, F.col("_event")[details[0]]]
     matched = with_running(timeline, order=order, within=on, event=nearest(F.col("_event")))
     return matched.where("_event IS NULL").drop("_event")
 

@@ -18,7 +18,7 @@ from freightflow.functions.balance import (
     volume_band,
 )
 from freightflow.operators.joins import join_lookup
-from freightflow.operators.ordering import first_ranked, with_rank
+from freightflow.operators.ordering import descending, first_ranked, with_rank
 from freightflow.operators.routing import ENDS, FLOW, weighed
 from freightflow.sources.scratch import Saved, save
 
@@ -80,7 +80,7 @@ def unbalanced(lanes: DataFrame, rules: LaneRules = STANDARD_RULES) -> DataFrame
 
 def most_unbalanced(lanes: DataFrame, by: Sequence[str] = (), rules: LaneRules = STANDARD_RULES) -> DataFrame:
     """The Unbalanced list. The ratio only qualifies a lane; the absolute gap ranks it."""
-    order = [F.desc("gap"), *LANE]
+    order = [descending("gap"), *LANE]
     ranked = first_ranked(unbalanced(lanes, rules), rules.n_unbalanced, order=order, within=by)
     return ranked.select(*by, *LANE, *WEIGHTS, "gap", "rank")
 
@@ -111,7 +111,7 @@ def ranked_by_volume(lanes: DataFrame, rules: LaneRules = STANDARD_RULES) -> Dat
     """All lanes between regions, heaviest first, each with its band and the thresholds used."""
     saved = save(between_regions(lanes))
     banded = Saved(with_bands(saved.frame, rules=rules), saved.n_rows)
-    ranked = with_rank(banded, order=[F.desc("total"), *LANE])
+    ranked = with_rank(banded, order=[descending("total"), *LANE])
     return ranked.select(*LANE, "total", "rank", "band", "high", "low")
 
 
@@ -119,13 +119,13 @@ def ranked_in_band(lanes: DataFrame, band: str, rules: LaneRules = STANDARD_RULE
     """The High or the Low list alone: the lanes of one band, heaviest first."""
     saved = save(between_regions(lanes))
     in_band = with_bands(saved.frame, rules=rules).where(F.col("band") == band).select(*LANE, "total")
-    return with_rank(Saved(in_band, saved.n_rows), order=[F.desc("total"), *LANE])
+    return with_rank(Saved(in_band, saved.n_rows), order=[descending("total"), *LANE])
 
 
 def inside_regions(lanes: DataFrame) -> DataFrame:
     """The Hidden list: regions ranked by the freight that never leaves them."""
     inside = lanes.where("region_a = region_b").selectExpr("region_a AS region_code", "weight_ab AS weight")
-    return with_rank(save(inside), order=[F.desc("weight"), "region_code"])
+    return with_rank(save(inside), order=[descending("weight"), "region_code"])
 
 
 def report_lists(lanes: DataFrame, by: Sequence[str] = (), rules: LaneRules = STANDARD_RULES) -> DataFrame:
@@ -140,5 +140,5 @@ def report_lists(lanes: DataFrame, by: Sequence[str] = (), rules: LaneRules = ST
         .selectExpr(*saved.frame.columns, "if(region_a = region_b, 'Hidden', band) AS section", "total AS metric")
         .where("section <> 'Middle'")
     )
-    ranked = with_rank(Saved(by_total, saved.n_rows), order=[F.desc("metric"), *LANE], within=[*by, "section"])
+    ranked = with_rank(Saved(by_total, saved.n_rows), order=[descending("metric"), *LANE], within=[*by, "section"])
     return lopsided.select(*by, *REPORT_COLUMNS).unionByName(ranked)

@@ -1,8 +1,11 @@
 """Ranks and running aggregates over groups of any size, up to a whole table.
 
-A plain window sends each group to one task. Here the rows are range-partitioned into *blocks* of
-neighbouring sort keys instead. The window runs inside each block, and a group that spans several
-blocks receives a *carry*: the aggregate of its rows in the blocks before.
+A plain window sends each group to one task. Here sampled split points cut the sort order into *blocks*
+instead. The window runs inside each block, and a group that spans several blocks receives a *carry*:
+the aggregate of its rows in the blocks before. A row's block follows from the row itself, so the carries
+come from partial aggregates, and the rows are shuffled only once.
+
+Orders are ascending with nulls first; ``descending`` turns a number around.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,10 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightflow.session import shuffle_partitions
 from freightflow.sources.scratch import Saved, save
 
 SINGLE_BLOCK_ROWS = "spark.freightflow.singleBlockRows"
 DEFAULT_SINGLE_BLOCK_ROWS = 15_000
+SAMPLES_PER_BLOCK = 50
 
 Order = Sequence[Column | str]
 
@@ -28,6 +33,11 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
+def descending(number: Column | str) -> Column:
+    """A sort key that puts larger numbers first."""
+    return F.negative(number)
+
+
 def sum_before(value: Column) -> Running:
     """The sum of ``value`` over the earlier rows, 0 if there are none."""
     return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
@@ -48,17 +58,16 @@ def with_running(
 ) -> DataFrame:
     """Add ``columns`` that aggregate the rows before each row in its group, the row itself excluded.
 
-    ``order`` must tell apart all rows of a group. Range partitioning reads its input twice, so pass
-    a costly input as ``Saved``; saved rows that are known to be few also skip the partitioning.
+    ``order`` must tell apart all rows of a group. The rows are read several times, so they are saved
+    unless they are ``Saved`` already. If they turn out to be few, they need no blocks.
     """
-    frame = rows.frame if isinstance(rows, Saved) else rows
-    blocked, n_blocks = (frame, 1) if _fits_one_block(rows) else _in_blocks(frame, within, order)
-    if n_blocks == 1:
-        window = Window.partitionBy(*within)
+    saved = rows if isinstance(rows, Saved) else save(rows)
+    frame = saved.frame
+    if saved.n_rows <= int(frame.sparkSession.conf.get(SINGLE_BLOCK_ROWS, str(DEFAULT_SINGLE_BLOCK_ROWS))):
+        blocked, window = frame, Window.partitionBy(*within)
         carries = {name: F.lit(None) for name in columns}
     else:
-        blocked = _with_carries(blocked, n_blocks, within, columns)
-        window = Window.partitionBy("_block", *within)
+        blocked, window = _in_blocks(saved, within, order, columns), Window.partitionBy("_block", *within)
         carries = {name: F.col(f"_carry_{name}") for name in columns}
     earlier = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     results = [
@@ -93,33 +102,44 @@ def first_ranked(rows: DataFrame, n: int, *, order: Order, within: Sequence[str]
     return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("bigint"))
 
 
-def _fits_one_block(rows: DataFrame | Saved) -> bool:
-    if not isinstance(rows, Saved):
-        return False
-    limit = rows.frame.sparkSession.conf.get(SINGLE_BLOCK_ROWS, str(DEFAULT_SINGLE_BLOCK_ROWS))
-    return rows.n_rows <= int(limit)
-
-
-def _in_blocks(frame: DataFrame, within: Sequence[str], order: Order) -> tuple[DataFrame, int]:
-    """Add ``_block``. The ranges come from a sample, so they are saved to be the same for all readers."""
-    ranged = frame.repartitionByRange(*within, *order).withColumn("_block", F.spark_partition_id())
-    saved = save(ranged, last_block=F.max("_block"))
-    return saved.frame, (saved.measures["last_block"] or 0) + 1
-
+def _in_blocks(rows: Saved, within: Sequence[str], order: Order, columns: Mapping[str, Running]) -> DataFrame:
+    """Partition the rows by ``_block`` and add ``_carry_<name>`` per column.
 
-def _with_carries(
-    blocked: DataFrame, n_blocks: int, within: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
-    """Add ``_carry_<name>`` per column. At most one group enters each block, which bounds the broadcast."""
+    Only the group of the split point at a block's end can go on past it. There is thus at most one
+    carry per block, which bounds their broadcast.
+    """
+    n_blocks = shuffle_partitions(rows.frame.sparkSession)
     group = F.struct(*within) if within else F.struct(F.lit(0))
-    totals = blocked.groupBy(group.alias("_group"), "_block").agg(
-        *(running.aggregate(running.value).alias(name) for name, running in columns.items())
+    key = F.struct(group.alias("group"), F.struct(*order).alias("order"))
+    points = _split_points(rows, key, n_blocks)
+    listed = points.agg(F.sort_array(F.collect_list("point"))).scalar()
+
+    # A binary search for the number of split points before the row.
+    blocked, block = rows.frame.withColumn("_block", F.lit(0)), F.col("_block")
+    for step in (1 << bit for bit in reversed(range((n_blocks - 1).bit_length()))):
+        lies_beyond = F.get(listed, block + (step - 1)) < key
+        blocked = blocked.withColumn("_block", block + F.when(lies_beyond, step).otherwise(0))
+
+    values = [running.value.alias(name) for name, running in columns.items()]
+    going_on = blocked.where(F.get(listed, block)["group"] == group).select(group.alias("_group"), "_block", *values)
+    totals = (
+        going_on.unionByName(points.selectExpr("point.group AS _group", "_block"), allowMissingColumns=True)
+        .groupBy("_group", "_block")
+        .agg(*(running.aggregate(name).alias(name) for name, running in columns.items()))
     )
     so_far = Window.partitionBy("_group").orderBy("_block")
-    carries = totals.select(
+    carries = totals.coalesce(1).select(
         "_group",
-        F.lead("_block").over(so_far).alias("_next_block"),
+        (block + 1).alias("_next_block"),
         *(running.aggregate(name).over(so_far).alias(f"_carry_{name}") for name, running in columns.items()),
-    ).where("_next_block IS NOT NULL")
-    enters = (F.col("_block") == F.col("_next_block")) & (group == F.col("_group"))
+    )
+    enters = (block == F.col("_next_block")) & (group == F.col("_group"))
     return blocked.repartitionById(n_blocks, "_block").join(F.broadcast(carries), enters, "left")
+
+
+def _split_points(rows: Saved, key: Column, n_blocks: int) -> DataFrame:
+    """The last key, ``point``, of every ``_block`` but the last. They are saved to be the same for all readers."""
+    sample = rows.frame.select(key.alias("key")).sample(min(1.0, SAMPLES_PER_BLOCK * n_blocks / rows.n_rows), seed=0)
+    ends = f"transform(sequence(1L, {n_blocks}), n -> get(keys, int(n * size(keys) DIV {n_blocks})))"
+    keys = sample.selectExpr("sort_array(collect_list(key)) AS keys")
+    return save(keys.selectExpr(f"posexplode(array_compact({ends})) AS (_block, point)")).frame

@@ -8,7 +8,7 @@ from freightflow.functions.dates import booking_date, week_start
 from freightflow.functions.packages import clean_requirements
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.lanes import LANE, WEIGHTS, most_unbalanced, total_flows, total_lanes, unbalanced
-from freightflow.operators.ordering import first_ranked
+from freightflow.operators.ordering import descending, first_ranked
 from freightflow.operators.routing import FLOW, read_routed
 from freightflow.sources.scratch import save
 
@@ -24,7 +24,7 @@ def main_senders(routed: DataFrame, n_senders: int = 3, rules: LaneRules = STAND
     listed = most_unbalanced(total_lanes(by_origin), rules=rules)
     heavier = save(listed.selectExpr(*LANE, *HEAVIER_DIRECTION, "greatest(weight_ab, weight_ba) AS heavier"))
     senders = join_lookup(by_origin, heavier, FLOW, spread_by=["origin"])
-    ranked = first_ranked(senders, n_senders, order=[F.desc("weight"), "origin"], within=LANE)
+    ranked = first_ranked(senders, n_senders, order=[descending("weight"), "origin"], within=LANE)
     return ranked.selectExpr(*LANE, "rank", "origin", "weight", "weight / heavier AS share")
 
 

@@ -7,7 +7,7 @@ from freightflow.functions.balance import STANDARD_RULES, LaneRules, is_unbalanc
 from freightflow.functions.packages import STANDARD_PACKAGES
 from freightflow.functions.reshape import two_rows
 from freightflow.operators.lanes import LOCATION_LANE, WEIGHTS, location_lanes, total_flows
-from freightflow.operators.ordering import sum_before, with_rank, with_running
+from freightflow.operators.ordering import descending, sum_before, with_rank, with_running
 from freightflow.operators.routing import ENDS, FLOW, read_lookup, read_routed, with_regions
 from freightflow.sources.scratch import Saved, save
 from freightflow.sources.tables import read_table
@@ -49,7 +49,8 @@ def rank_warehouses(routed: DataFrame) -> DataFrame:
         .groupBy("location_code", "region_code")
         .agg(*sums, F.expr("count_if(partner <> location_code) AS n_partners"))
     )
-    return with_rank(save(totals), order=[F.expr("sent + received").desc(), "location_code"], within=["region_code"])
+    busiest_first = [descending(F.expr("sent + received")), "location_code"]
+    return with_rank(totals, order=busiest_first, within=["region_code"])
 
 
 def rank_location_lanes(shipments: DataFrame, rules: LaneRules = STANDARD_RULES) -> DataFrame:
@@ -57,7 +58,7 @@ def rank_location_lanes(shipments: DataFrame, rules: LaneRules = STANDARD_RULES)
     lanes = save(location_lanes(shipments).drop("n_shipments"), total=F.sum(lane_total()))
     counted = with_running(
         lanes,
-        order=[lane_total().desc(), *LOCATION_LANE],
+        order=[descending(lane_total()), *LOCATION_LANE],
         n_before=sum_before(F.lit(1)),
         weight_before=sum_before(lane_total()),
     )

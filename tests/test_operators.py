@@ -11,7 +11,7 @@ from freightflow.errors import StorageError
 from freightflow.operators import asof
 from freightflow.operators.batches import in_arrival_order
 from freightflow.operators.joins import join_lookup, join_many_to_many
-from freightflow.operators.ordering import first_ranked, max_before, sum_before, with_rank, with_running
+from freightflow.operators.ordering import descending, first_ranked, max_before, sum_before, with_rank, with_running
 from freightflow.operators.sampling import exact_sample
 from freightflow.plans.shipments import sample_shipments
 from freightflow.plans.timeline import flows_as_of_booking
@@ -65,8 +65,9 @@ def test_only_measured_small_tables_are_broadcast(spark):
 
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_running_aggregates_equal_a_plain_window(as_if_large, skewed, within):
-    order = [F.desc("value"), "id"]
-    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    order = [descending("value"), "id"]
+    window = Window.partitionBy(*within).orderBy(F.desc_nulls_first("value"), "id")
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select("*", F.zeroifnull(F.sum("value").over(earlier)), F.max("id").over(earlier))
     running = with_running(
         skewed, order=order, within=within, total=sum_before(F.col("value")), top=max_before(F.col("id"))
