@@ -8,7 +8,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
-from freightflow.errors import FreightflowError, NotFoundError
+from freightflow.errors import FreightflowError, NotFoundError, StorageError
 from freightflow.jobs import (
     analyses,
     daily_lanes,
@@ -22,6 +22,7 @@ from freightflow.jobs import (
 )
 from freightflow.models import duration, package_weight
 from freightflow.operators.generate import DEFAULT_SEED
+from freightflow.plans.accounts import accounts_in, results_in, uploads_in
 from freightflow.session import build_session
 from freightflow.sources.datasets import N_SHARDS
 from freightflow.sources.storage import Storage
@@ -33,6 +34,7 @@ from freightflow.streaming.pickups import DispatchSessions, ReturnPairs
 
 Command = Callable[[Storage, Namespace], DataFrame | None]
 
+CATALOG_VIEWS = {"accounts": accounts_in, "uploads": uploads_in, "results": results_in}
 MODELS = {"duration": duration, "package_weight": package_weight}
 STREAM_JOBS = {
     job.name: job
@@ -71,6 +73,8 @@ def route(storage: Storage, args: Namespace) -> None:
 def export_network(storage: Storage, args: Namespace) -> None:
     """Write the network as the text files of a new dataset folder."""
     folder = storage.dataset_folder(args.serial)
+    if storage.is_deleted(args.serial):
+        raise StorageError(f"{args.serial!r} is the serial of a deleted dataset")
     dimensions = export.export_dimensions(storage.read("regions"), storage.read("locations"), folder)
     shipments = export.export_shipments(storage.read("shipments"), folder, args.shards)
     print(f"set aside {dimensions.count()} regions or locations and {shipments.count()} shipments")
@@ -107,6 +111,16 @@ def purge(storage: Storage, args: Namespace) -> DataFrame:
     return housekeeping.delete_entry(storage, args.path).where("outcome <> 'kept'")
 
 
+def delete(storage: Storage, args: Namespace) -> DataFrame:
+    """Delete the folders inputs/<serial> and results/<serial>, catalogued or not."""
+    return housekeeping.delete_folders(storage, args.paths).where("outcome <> 'kept'")
+
+
+def status(storage: Storage, args: Namespace) -> DataFrame:
+    """Show the accounts, the uploads or the results of the storage root."""
+    return CATALOG_VIEWS[args.view](storage)
+
+
 def move_locations(storage: Storage, args: Namespace) -> DataFrame:
     """Apply a Parquet batch of location updates to the lookup and its history, and restate the flows."""
     updates = storage.spark.read.schema(SCHEMAS["location_updates"]).parquet(args.path)
@@ -127,6 +141,11 @@ def follow(storage: Storage, args: Namespace) -> DataFrame:
     return job.result()
 
 
+def compact(storage: Storage, args: Namespace) -> None:
+    """Merge the many small folders in the logs of a stopped streaming job."""
+    STREAM_JOBS[args.job](storage).compact()
+
+
 def train(storage: Storage, args: Namespace) -> None:
     """Fit and store a model on the bookings before the run date."""
     MODELS[args.model].train(storage, args.run_date)
@@ -175,6 +194,8 @@ def build_parser() -> ArgumentParser:
     add(show, serial=optional)
     add(audit)
     add(purge, path=optional)
+    add(delete, paths={"nargs": "+"})
+    add(status, view={"choices": sorted(CATALOG_VIEWS)})
     add(move_locations, path=required)
     add(refresh_lanes, number={"type": int}, path=required)
     add(
@@ -183,6 +204,7 @@ def build_parser() -> ArgumentParser:
         until_caught_up=flag,
         files_per_batch={"type": int, "default": None},
     )
+    add(compact, job={"choices": sorted(STREAM_JOBS)})
     add(train, model={"choices": sorted(MODELS)})
     add(score, model={"choices": sorted(MODELS)})
     add(query, name=required)

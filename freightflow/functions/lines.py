@@ -11,7 +11,7 @@ A location line is a location code, a tab and a region code. Nothing is quoted o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from freightflow.functions.packages import PACKAGE_FIELDS, all_present_and_unsigned
+from freightflow.functions.packages import EXACT_WEIGHT, PACKAGE_FIELDS, all_present_and_unsigned
 
 # The grammar. Quantifiers are possessive, so lines of any length match without recursion, and \z is
 # used because $ also matches before a final line break.
@@ -70,11 +70,20 @@ def order_ends() -> list[Column]:
 
 
 def order_weight() -> Column:
-    """The weight of a well-formed order line, without decoding the sides of its packages."""
+    """The weight of a well-formed order line, without decoding the sides of its packages; null beyond 64 bits."""
+    return _summed_weights("bigint")
+
+
+def exact_order_weight() -> Column:
+    """``order_weight`` as a decimal with room for any sum of such weights."""
+    return F.coalesce(order_weight().cast(EXACT_WEIGHT), _summed_weights(EXACT_WEIGHT))
+
+
+def _summed_weights(number_type: str) -> Column:
     return F.aggregate(
         F.split(_field(5), ";"),
-        F.lit(0).cast("bigint"),
-        lambda total, package: total + _piece(package, ",", 4).try_cast("bigint"),
+        F.lit(0).cast(number_type),
+        lambda total, package: F.try_add(total, _piece(package, ",", 4).try_cast("bigint")),
     )
 
 
@@ -126,6 +135,11 @@ def is_location_line() -> Column:
     return field_count() == 2
 
 
+def location_fault() -> Column:
+    """The ``reason`` why a line is no location line, or null if it is one."""
+    return F.when(field_count() < 2, "too_few_fields").when(field_count() > 2, "too_many_fields").alias("reason")
+
+
 def decoded_location() -> list[Column]:
     """``location_code`` and ``region_code`` of a location line."""
     return [_field(1).alias("location_code"), _field(2).alias("region_code")]

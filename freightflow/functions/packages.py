@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PACKAGE_FIELDS = ("x", "y", "z", "weight")
+EXACT_WEIGHT = "decimal(38, 0)"
 
 # The four standard packages, each as three sides and a weight.
 STANDARD_PACKAGES = (

@@ -17,9 +17,9 @@ from freightflow.jobs.catalog import DEFAULT_RUN_DATE, dataset_id_of, new_result
 from freightflow.operators.lanes import report_lists, total_lanes
 from freightflow.operators.routing import current_regions, region_lookup, route
 from freightflow.operators.summary import count_typed, summary_lines
-from freightflow.operators.uploads import decode_locations, decode_orders
+from freightflow.operators.uploads import decode_locations, decode_orders, malformed_locations, malformed_orders
 from freightflow.sources.storage import Storage
-from freightflow.sources.tables import literal_table
+from freightflow.sources.tables import SCHEMAS, literal_table
 
 Analysis = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
@@ -29,10 +29,11 @@ _REGISTERED: dict[str, Analysis] = {}
 
 @dataclass(frozen=True)
 class AnalysisResult:
-    """The rows of a result and the serial they are stored under, which is None for a trial."""
+    """The rows of a result, their serial (None for a trial), and the malformed lines that the analysis never saw."""
 
     serial: str | None
     rows: DataFrame
+    skipped: DataFrame
 
 
 def analysis(name: str) -> Callable[[Analysis], Analysis]:
@@ -53,17 +54,18 @@ def find_analysis(name: str) -> Analysis:
         raise NotFoundError(f"no analysis {name!r}; registered are {', '.join(sorted(_REGISTERED))}") from error
 
 
-def typed_relations(storage: Storage, dataset: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Regions, locations and shipments of the network, or of an upload without its malformed lines."""
+def typed_relations(storage: Storage, dataset: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Regions, locations and shipments of the network or of an upload, and the lines that could not be decoded."""
     if dataset == NETWORK:
-        return storage.read("regions"), storage.read("locations"), storage.read("shipments")
-    orders = decode_orders(storage.lines("order_lines", dataset)).drop("dataset_serial", "shard")
+        none = literal_table(storage.spark, f"{SCHEMAS['order_lines']}, reason string")
+        return storage.read("regions"), storage.read("locations"), storage.read("shipments"), none
+    location_lines, order_lines = (storage.lines(table, dataset) for table in ("location_lines", "order_lines"))
+    orders = decode_orders(order_lines).drop("dataset_serial", "shard")
     return (
-        storage.lines("region_lines", dataset).selectExpr("line AS region_code"),
-        decode_locations(storage.lines("location_lines", dataset)).selectExpr(
-            "line_id AS seq", "location_code", "region_code"
-        ),
+        storage.lines("region_lines", dataset, in_order=False).selectExpr("line AS region_code"),
+        decode_locations(location_lines).selectExpr("line_id AS seq", "location_code", "region_code"),
         orders.withColumnRenamed("line_id", "shipment_id").withColumn("booked_at", F.lit(None).cast("timestamp_ntz")),
+        malformed_orders(order_lines).unionByName(malformed_locations(location_lines), allowMissingColumns=True),
     )
 
 
@@ -74,16 +76,17 @@ def run_analysis(storage: Storage, name: str, dataset: str, run_date: date, tria
     """
     function = find_analysis(name)
     dataset_id = None if dataset == NETWORK else dataset_id_of(storage, dataset)
-    rows = function(*typed_relations(storage, dataset))
+    *relations, skipped = typed_relations(storage, dataset)
+    rows = function(*relations)
     if trial:
-        return AnalysisResult(None, rows)
+        return AnalysisResult(None, rows, skipped)
     serial = new_result_serials(storage, 1).first()["result_serial"]
     storage.results.write_table(rows, serial)
     entry = literal_table(
         storage.spark, "position bigint, dataset_id bigint, result_serial string", [(1, dataset_id, serial)]
     )
     register_results(storage, entry, name, run_date)
-    return AnalysisResult(serial, storage.results.read_table(serial))
+    return AnalysisResult(serial, storage.results.read_table(serial), skipped)
 
 
 @analysis("totals")

@@ -44,15 +44,17 @@ def unused_serials(n: int, *taken: DataFrame) -> DataFrame:
 
 
 def new_dataset_serial(storage: Storage) -> str:
-    """A serial that no catalog entry, dataset folder or stored line uses."""
-    tables = [storage.read(name).select("dataset_serial") for name in ("input_datasets", *LINE_TABLES)]
-    return unused_serials(1, storage.folder_serials(), *tables).first()["serial"]
+    """A serial that no catalog entry, dataset folder or stored line uses, and that no deleted one used."""
+    tables = [storage.dataset_folders(), *map(storage.read, ("input_datasets", *LINE_TABLES))]
+    taken = (table.select("dataset_serial") for table in tables)
+    return unused_serials(1, storage.deletions.read().select("serial"), *taken).first()["serial"]
 
 
 def new_result_serials(storage: Storage, n: int) -> DataFrame:
-    """``position`` and ``result_serial`` of ``n`` serials that no catalog entry or stored result uses."""
+    """``position`` and ``result_serial`` of ``n`` serials that no entry or stored result uses or ever used."""
     tables = [storage.read(name).select("result_serial") for name in ("result_datasets", "result_files")]
-    return unused_serials(n, storage.results.serials(), *tables).withColumnRenamed("serial", "result_serial")
+    others = (table.select("serial") for table in (storage.results.listing(), storage.deletions.read()))
+    return unused_serials(n, *others, *tables).withColumnRenamed("serial", "result_serial")
 
 
 def account_id_of(storage: Storage, username: str) -> int:

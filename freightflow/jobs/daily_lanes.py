@@ -8,19 +8,19 @@ from freightflow.functions.dates import booking_date
 from freightflow.operators.batches import in_arrival_order
 from freightflow.operators.lanes import WEIGHTS, total_lanes
 from freightflow.operators.routing import region_lookup, route
+from freightflow.sources.dated import DatedTable
 from freightflow.sources.storage import Storage
-from freightflow.sources.stored import KeyedTable
 
 SCHEMA = "booking_date date, region_a string, region_b string, weight_ab bigint, weight_ba bigint, n_shipments bigint"
 
 
-def daily_lanes_table(storage: Storage) -> KeyedTable:
-    """The lanes of each booking date. Its version numbers are those of the batches applied to it."""
-    return storage.keyed_table("daily_lanes", SCHEMA, ["booking_date"])
+def daily_lanes_table(storage: Storage) -> DatedTable:
+    """The lanes of each booking date, with the record of the batches applied."""
+    return storage.dated_table("daily_lanes", SCHEMA, "booking_date")
 
 
 def refresh_daily_lanes(storage: Storage, batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
-    """Merge in each batch that is not applied yet, in order of their rising numbers, and return the table.
+    """Merge in each numbered batch that is not applied yet, and return the table.
 
     A batch rewrites only the dates it touches and never reads earlier shipments. Its rows and the
     record that it was applied are one atomic write, so it counts once however often it is delivered.
@@ -28,7 +28,7 @@ def refresh_daily_lanes(storage: Storage, batches: Iterable[tuple[int, DataFrame
     table = daily_lanes_table(storage)
     lookup = region_lookup(storage.read("locations"))
     for number, shipments in batches:
-        if number not in table.versions():
+        if number not in table.batches():
             lanes = total_lanes(route(shipments, lookup).select("*", booking_date()), by=["booking_date"])
             table.add_up(lanes, [*WEIGHTS, "n_shipments"], number)
     return table.read()

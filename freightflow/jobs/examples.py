@@ -76,12 +76,6 @@ def example_dataset_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return with_line_numbers(stored, ["file_name"]).select("file_name", "line_no", "line")
 
 
-def generate_codes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Distinct random location codes, from one draw per row of the location table."""
-    n_draws = read_table(spark, data_dir, "locations").count()
-    return generate.draw_codes(spark, n_draws, generate.LOCATION_CODE_LENGTH, seed)
-
-
 def generate_locations(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A made-up location table over the real regions, as large as the real one and at least of standard size."""
     n_draws = max(read_table(spark, data_dir, "locations").count(), generate.LOCATION_DRAWS)

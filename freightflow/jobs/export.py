@@ -19,7 +19,8 @@ from freightflow.sources.tables import read_table, read_tables
 from freightflow.sources.text import write_files
 
 REJECTED_DIMENSIONS = "rejected/dimensions"
-REJECTED_SHIPMENTS = "rejected/shipments"
+REJECTED_SHIPMENTS = "rejected-shipments.json"
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def export_dimensions(regions: DataFrame, locations: DataFrame, folder: str) -> DataFrame:
@@ -47,15 +48,17 @@ def export_dimensions(regions: DataFrame, locations: DataFrame, folder: str) ->
 def export_shipments(shipments: DataFrame, folder: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Write shipments as order shards of about equal size, which ingest decodes to the same values.
 
-    Shipments that the format cannot hold are stored under ``rejected/`` with a reason, and returned.
+    Shipments that the format cannot hold go, in the same pass, to a file of JSON lines with a reason
+    each, and are returned.
     """
-    checked = shipments.withColumn("reason", encoding_fault())
-    shard = F.pmod(F.xxhash64("shipment_id"), F.lit(n_shards))
-    lines = checked.where("reason IS NULL").select(
-        shard_name(shard, n_shards).alias("file_name"), encoded_order().alias("line")
+    checked, is_writable = shipments.withColumn("reason", encoding_fault()), F.col("reason").isNull()
+    shard = shard_name(F.pmod(F.xxhash64("shipment_id"), F.lit(n_shards)), n_shards)
+    lines = checked.select(
+        F.when(is_writable, shard).otherwise(REJECTED_SHIPMENTS).alias("file_name"),
+        F.when(is_writable, encoded_order()).otherwise(F.to_json(F.struct("*"), _JSON_OPTIONS)).alias("line"),
     )
-    write_files(lines, folder, shard_names(n_shards))
-    return _set_aside(checked.where("reason IS NOT NULL"), f"{folder}/{REJECTED_SHIPMENTS}")
+    write_files(lines, folder, [*shard_names(n_shards), REJECTED_SHIPMENTS])
+    return lines.sparkSession.read.options(**_JSON_OPTIONS).json(f"{folder}/{REJECTED_SHIPMENTS}", checked.schema)
 
 
 def _set_aside(rows: DataFrame, path: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Keeping the catalog and the stored data in step: an audit, and the deletion of entries with their rows.
 
-Deleting publishes new versions of the line tables, the result table and the catalog. No file is
-removed: superseded versions, and folders that the audit then lists as ``not_catalogued``, are left to
-the site's retention policy.
+Deleting first records the serials, in one step. That hides their data from every reader, be it in
+folders, in the line tables or in tables derived from them, and retires the serials for good. The line
+tables, the result table and then the catalog are published anew without them. No file is removed:
+deleted folders and superseded versions are left to the site's retention policy.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from freightflow.errors import NotFoundError, StorageError
 from freightflow.jobs.catalog import DEFAULT_RUN_DATE, is_live
 from freightflow.operators.joins import join_lookup
-from freightflow.sources.datasets import N_SHARDS, checked_serial
-from freightflow.sources.scratch import Saved, save
+from freightflow.sources.datasets import N_SHARDS, PLAIN_SERIAL, checked_serial
+from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
-from freightflow.sources.tables import LINE_TABLES
+from freightflow.sources.tables import LINE_TABLES, literal_table
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,7 @@ class Kind:
 INPUT = Kind("input", "input_datasets", "dataset_id", "dataset_serial", LINE_TABLES)
 RESULT = Kind("result", "result_datasets", "result_id", "result_serial", ("result_files",))
 KIND_OF_FOLDER = {"inputs": INPUT, "results": RESULT}
+ITEM = ("kind", "serial")
 
 
 def audit(storage: Storage) -> DataFrame:
@@ -54,9 +56,9 @@ def audit(storage: Storage) -> DataFrame:
         *(evidence(kind, storage.read(kind.catalog), F.lit("entry")) for kind in (INPUT, RESULT)),
         evidence(INPUT, storage.lines("region_lines", in_order=False), F.lit("regions")),
         evidence(INPUT, storage.lines("location_lines", in_order=False), F.lit("locations")),
-        evidence(INPUT, storage.lines("order_lines"), shard),
+        evidence(INPUT, storage.lines("order_lines", in_order=False), shard),
         evidence(RESULT, storage.read("result_files"), F.lit("file")),
-        evidence(RESULT, storage.results.serials().toDF(RESULT.serial_column), F.lit("file")),
+        evidence(RESULT, storage.results.listing().selectExpr("serial AS result_serial"), F.lit("file")),
     ]
     found = (
         reduce(DataFrame.unionByName, sightings)
@@ -82,72 +84,137 @@ def audit(storage: Storage) -> DataFrame:
 
 def purge_expired(storage: Storage, run_date: date) -> DataFrame:
     """Delete every entry that expired before ``run_date``, and return the outcome for each entry."""
-    return _delete(storage, {INPUT: ~is_live(run_date), RESULT: ~is_live(run_date)})
+    return _delete_entries(storage, ~is_live(run_date))
 
 
 def delete_entry(storage: Storage, path: str) -> DataFrame:
-    """Delete ``inputs/<serial>`` or ``results/<serial>``; any other path is refused."""
+    """Delete the entry ``inputs/<serial>`` or ``results/<serial>`` with its data, wherever that lies."""
+    kind, serial = _parse(path)
+    is_named = (F.col("kind") == kind) & (F.col("serial") == serial)
+    if _entries(storage).where(is_named).isEmpty():
+        raise NotFoundError(f"no catalog entry for {path!r}")
+    return _delete_entries(storage, is_named)
+
+
+def delete_folders(storage: Storage, paths: Sequence[str] | DataFrame) -> DataFrame:
+    """Delete the folders ``inputs/<serial>`` and ``results/<serial>`` with their entries, if they have any.
+
+    ``paths`` may also be a table with the column ``path``. Any other path is refused before anything
+    changes. The result has the ``outcome`` and the sizes for every folder and entry; a named entry
+    without a folder is ``not_found`` and stays.
+    """
+    named = _parse_all(storage.spark, paths).withColumn("is_named", F.lit(True))
+    entries, folders = _entries(storage), save(folder_sizes(storage)).frame
+    doomed = folders.join(named, list(ITEM), "left_semi").join(entries, list(ITEM), "left")
+    _delete(storage, doomed)
+
+    detached = _with_fates(entries, _entries(storage)).select(*ITEM, "is_detached", "is_listed")
+    left = folder_sizes(storage).withColumnRenamed("n_bytes", "bytes_left")
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (named, folders, detached, left))
+    known = facts.groupBy(*ITEM).agg(*(F.max(name).alias(name) for name in facts.drop(*ITEM).columns))
+    return known.where("n_bytes IS NOT NULL OR is_listed IS NOT NULL").selectExpr(
+        *ITEM,
+        "CASE WHEN NOT is_listed THEN 'deleted' WHEN is_named THEN if(n_bytes IS NULL, 'not_found', 'deleted') "
+        "WHEN is_detached THEN 'detached' ELSE 'kept' END AS outcome",
+        "if(is_named, coalesce(n_bytes, 0), 0) AS bytes_deleted",
+        "coalesce(bytes_left, 0) AS bytes_left",
+        "coalesce(is_listed, false) AS in_catalog",
+    )
+
+
+def folder_sizes(storage: Storage) -> DataFrame:
+    """The ``kind``, ``serial`` and ``n_bytes`` of every dataset and result that lies in a folder."""
+    inputs = storage.dataset_folders().selectExpr(f"'{INPUT.name}' AS kind", "dataset_serial AS serial", "n_bytes")
+    return inputs.unionByName(storage.results.listing().withColumn("kind", F.lit(RESULT.name)))
+
+
+def _parse(path: str) -> tuple[str, str]:
     folder, _, serial = path.partition("/")
     if folder not in KIND_OF_FOLDER:
         raise StorageError(f"{path!r} is not a dataset or result inside the storage root")
-    kind = KIND_OF_FOLDER[folder]
-    is_named = F.col(kind.serial_column) == checked_serial(serial)
-    if storage.read(kind.catalog).where(is_named).isEmpty():
-        raise NotFoundError(f"no catalog entry for {path!r}")
-    return _delete(storage, {INPUT: F.lit(False), RESULT: F.lit(False), kind: is_named})
+    return KIND_OF_FOLDER[folder].name, checked_serial(serial)
 
 
-def _delete(storage: Storage, is_deleted: dict[Kind, Column]) -> DataFrame:
-    """Data goes first and input entries last, so a restart still finds everything that is left to do."""
-    entries = {kind: storage.read(kind.catalog).withColumn("is_deleted", is_deleted[kind]) for kind in is_deleted}
-    rows_before = {kind: _stored_serials(storage, kind) for kind in entries}
-    deleted = {
-        kind: save(entries[kind].where("is_deleted").select(kind.id_column, kind.serial_column)) for kind in entries
-    }
-    for kind in entries:
-        _delete_data(storage, kind, deleted[kind])
+def _parse_all(spark: SparkSession, paths: Sequence[str] | DataFrame) -> DataFrame:
+    if not isinstance(paths, DataFrame):
+        return literal_table(spark, "kind string, serial string", map(_parse, paths))
+    pattern = rf"\A({INPUT.name}|{RESULT.name})s/({PLAIN_SERIAL})\z"
+    parts = [F.regexp_extract("path", pattern, group).alias(name) for group, name in enumerate(ITEM, start=1)]
+    parsed = save(paths.fillna("").select("path", *parts), refused=F.expr("min(if(serial = '', path, NULL))"))
+    if (path := parsed.measures["refused"]) is not None:
+        raise StorageError(f"{path!r} is not a dataset or result inside the storage root")
+    return parsed.frame.drop("path")
 
-    lost_inputs = deleted[INPUT].renamed(dataset_serial="lost_input")
-    results = join_lookup(entries[RESULT], lost_inputs, ["dataset_id"], how="left", spread_by=["result_id"])
-    detached = results.withColumn("dataset_id", F.expr("if(lost_input IS NULL, dataset_id, NULL)"))
-    storage.input_table(RESULT.catalog).replace(detached.where("NOT is_deleted"))
-    storage.input_table(INPUT.catalog).replace(entries[INPUT].where("NOT is_deleted"))
 
-    of_inputs = _outcomes(storage, INPUT, entries[INPUT], rows_before[INPUT], F.lit("kept"))
-    otherwise = F.expr("if(lost_input IS NULL, 'kept', 'detached')")
-    return of_inputs.unionByName(_outcomes(storage, RESULT, results, rows_before[RESULT], otherwise))
+def _entries(storage: Storage) -> DataFrame:
+    """Both catalogs as they are now. ``input_id`` is that of a result's input."""
 
+    def of(kind: Kind, input_id: str) -> DataFrame:
+        names = f"'{kind.name}' AS kind", f"{kind.serial_column} AS serial", f"{kind.id_column} AS entry_id"
+        return storage.read(kind.catalog).selectExpr(*names, "exp_date", f"{input_id} AS input_id")
 
-def _delete_data(storage: Storage, kind: Kind, deleted: Saved) -> None:
-    if not deleted.n_rows:
-        return
-    for name in kind.data_tables:
-        rows = storage.read(name)
-        kept = join_lookup(rows, deleted, [kind.serial_column], how="left_anti", spread_by=rows.columns[:1])
-        storage.input_table(name).replace(kept)
+    return of(INPUT, "NULL").unionByName(of(RESULT, "dataset_id"))
 
 
-def _stored_serials(storage: Storage, kind: Kind) -> DataFrame:
-    """The serial of every row that the data tables hold at this moment."""
-    return reduce(DataFrame.unionByName, (storage.read(name).select(kind.serial_column) for name in kind.data_tables))
+def _with_fates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Add whether each entry ``is_listed`` still, and whether it ``is_detached`` from its input."""
+    remaining = after.selectExpr("kind", "entry_id", "true AS remains", "input_id IS NULL AS lacks_input")
+    fates = "remains <=> true AS is_listed", "input_id IS NOT NULL AND lacks_input AS is_detached"
+    return before.join(remaining, ["kind", "entry_id"], "left").selectExpr(*before.columns, *fates)
 
 
-def _outcomes(storage: Storage, kind: Kind, entries: DataFrame, rows_before: DataFrame, otherwise: Column) -> DataFrame:
-    counts = (
-        rows_before.withColumn("is_left", F.lit(False))
-        .unionByName(_stored_serials(storage, kind).withColumn("is_left", F.lit(True)))
-        .groupBy(kind.serial_column)
-        .agg(F.expr("count_if(NOT is_left) AS rows_before"), F.expr("count_if(is_left) AS rows_left"))
-    )
-    return entries.join(counts, kind.serial_column, "left").select(
-        F.lit(kind.name).alias("kind"),
-        F.col(kind.id_column).alias("entry_id"),
-        F.when(F.col("is_deleted"), "deleted").otherwise(otherwise).alias("outcome"),
-        F.expr("if(is_deleted, coalesce(rows_before, 0), 0) AS rows_deleted"),
-        F.expr("coalesce(rows_left, 0) AS rows_left"),
+def _delete_entries(storage: Storage, is_deleted: Column) -> DataFrame:
+    entries, rows_before = _entries(storage), _row_counts(storage).withColumnRenamed("count", "rows_before")
+    _delete(storage, entries.where(is_deleted))
+    counts = rows_before.join(_row_counts(storage), list(ITEM), "left")
+    return _with_fates(entries, _entries(storage)).join(counts, list(ITEM), "left").selectExpr(
+        "kind",
+        "entry_id",
+        "CASE WHEN NOT is_listed THEN 'deleted' WHEN is_detached THEN 'detached' ELSE 'kept' END AS outcome",
+        "if(is_listed, 0, coalesce(rows_before, 0)) AS rows_deleted",
+        "coalesce(count, 0) AS rows_left",
     )
 
 
+def _row_counts(storage: Storage) -> DataFrame:
+    """How many lines of each dataset and files of each result can be read at this moment."""
+    lines = [storage.lines(table, in_order=False).select(F.lit(INPUT.name), "dataset_serial") for table in LINE_TABLES]
+    in_table = storage.results.without_report(storage.read("result_files"), "result_serial").select("result_serial")
+    results = in_table.union(storage.results.listing().select("serial")).select(F.lit(RESULT.name), "*")
+    return reduce(DataFrame.union, [*lines, results]).toDF(*ITEM).groupBy(*ITEM).count()
+
+
+def _delete(storage: Storage, doomed: DataFrame) -> None:
+    """Record the deletions, then carry out all recorded ones, so that a restart finishes those of a stopped run."""
+    if (new := save(doomed.select(*ITEM, "entry_id"))).n_rows:
+        storage.deletions.append(new.frame)
+    recorded = save(storage.deletions.read())
+    deleted = {
+        kind: recorded.where(f"kind = '{kind.name}'").select(
+            f"serial AS {kind.serial_column}", f"entry_id AS {kind.id_column}"
+        )
+        for kind in (INPUT, RESULT)
+    }
+
+    def split(table: str, kind: Kind, *on: str) -> Iterator[DataFrame]:
+        rows = storage.input_table(table).read()
+        return (join_lookup(rows, deleted[kind], on, how=how, spread_by=rows.columns[:1]) for how in ("semi", "anti"))
+
+    for kind in (INPUT, RESULT):
+        for table in kind.data_tables:
+            gone, kept = split(table, kind, kind.serial_column)
+            if not gone.isEmpty():
+                storage.input_table(table).replace(kept)
+
+    lost_inputs, inputs = split(INPUT.catalog, INPUT, INPUT.serial_column, INPUT.id_column)
+    _, results = split(RESULT.catalog, RESULT, RESULT.serial_column, RESULT.id_column)
+    lost = save(lost_inputs.selectExpr("dataset_id", "true AS is_lost"))
+    marked = join_lookup(results, lost, ["dataset_id"], how="left", spread_by=["result_id"])
+    detached = marked.withColumn("dataset_id", F.expr("if(is_lost, NULL, dataset_id)"))
+    storage.input_table(RESULT.catalog).replace(detached)
+    storage.input_table(INPUT.catalog).replace(inputs)
+
+
 def storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored datasets and results against the catalog and the expected file layout."""
     return audit(Storage(spark, data_dir))

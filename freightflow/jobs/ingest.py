@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.errors import StorageError
 from freightflow.operators import uploads
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.routing import ENDS, FLOW, region_lookup, with_regions
@@ -23,11 +22,13 @@ ROUTED_SCHEMA = f"{SCHEMAS['shipments']}, origin_region string, destination_regi
 
 
 class IngestTables:
-    """The tables that these jobs write. Loading a dataset again replaces its rows and no others."""
+    """The tables that these jobs write. Loading a dataset again replaces its rows and no others.
+
+    ``orders`` holds both the typed shipments and the quarantined lines, so that they change together.
+    """
 
     def __init__(self, storage: Storage):
-        self.shipments = storage.keyed_table("dataset_shipments", uploads.DECODED_ORDERS_SCHEMA, [DATASET])
-        self.rejected_orders = storage.keyed_table("rejected_order_lines", uploads.REJECTED_ORDERS_SCHEMA, [DATASET])
+        self.orders = storage.keyed_table("dataset_orders", uploads.CLASSIFIED_ORDERS_SCHEMA, [DATASET])
         self.regions = storage.keyed_table("dataset_regions", REGIONS_SCHEMA, [DATASET])
         self.locations = storage.keyed_table("dataset_locations", LOOKUP_SCHEMA, [DATASET])
         self.rejected_locations = storage.keyed_table(
@@ -47,32 +48,35 @@ class LoadCounts:
 
 
 def load_orders(storage: Storage, serial: str | None = None, strict: bool = False) -> LoadCounts:
-    """Decode the order shards of one dataset or all, and check that no line was lost on the way.
+    """Decode the order shards of one dataset or all. Every line becomes one row: a shipment or a rejected line.
 
     Rows are clustered by dataset within each file, so that a read of one dataset skips the rest.
     """
     storage.require_dataset(serial)
-    tables = IngestTables(storage)
     order_lines = storage.lines("order_lines", serial)
-    rejected = uploads.malformed_orders(order_lines)
     if strict:
-        uploads.refuse_any(rejected, "malformed order lines")
+        uploads.refuse_any(uploads.malformed_orders(order_lines), "malformed order lines")
+
+    counts = Observation()
+    classified = uploads.classify_orders(order_lines.sortWithinPartitions(DATASET))
+    observed = classified.observe(counts, F.expr("count(*) AS n_read"), F.expr("count(reason) AS n_rejected"))
+    IngestTables(storage).orders.upsert(observed, keys=_named(storage, serial))
+    return LoadCounts(n_stored=counts.get["n_read"] - counts.get["n_rejected"], **counts.get)
+
+
+def loaded_shipments(storage: Storage, serial: str | None = None) -> DataFrame:
+    """The stored typed shipments of one dataset or all."""
+    return uploads.accepted(_loaded_orders(storage, serial))
+
 
-    sizes = save(order_lines.groupBy(DATASET).count(), n_read=F.sum("count"))
-    datasets = _to_replace(sizes.frame, serial)
-    decoded = uploads.decode_orders(order_lines.sortWithinPartitions(DATASET))
-    stored, set_aside = Observation(), Observation()
-    tables.rejected_orders.upsert(rejected.observe(set_aside, F.expr("count(*) AS n")), keys=datasets)
-    tables.shipments.upsert(decoded.observe(stored, F.expr("count(*) AS n")), keys=datasets)
-    counts = LoadCounts(sizes.measures["n_read"] or 0, stored.get["n"], set_aside.get["n"])
-    if counts.n_stored + counts.n_rejected != counts.n_read:
-        raise StorageError(f"the input changed while it was loaded, so load it again: {counts}")
-    return counts
+def quarantined_orders(storage: Storage, serial: str | None = None) -> DataFrame:
+    """The malformed lines of one loaded dataset or all, with their place and reason."""
+    return uploads.rejected(_loaded_orders(storage, serial))
 
 
-def loaded_shipments(storage: Storage, serial: str) -> DataFrame:
-    """The stored typed shipments of one dataset."""
-    return IngestTables(storage).shipments.read().where(F.col(DATASET) == serial)
+def _loaded_orders(storage: Storage, serial: str | None) -> DataFrame:
+    orders = IngestTables(storage).orders
+    return orders.read() if serial is None else orders.where(F.col(DATASET) == serial)
 
 
 def load_dimensions(storage: Storage, serial: str | None = None, strict: bool = False) -> None:
@@ -88,7 +92,7 @@ def load_dimensions(storage: Storage, serial: str | None = None, strict: bool =
     listed = save(regions.select(DATASET, "region_code", F.lit(True).alias("region_listed")).distinct())
     locations = uploads.dataset_regions(location_lines)
     lookup = join_lookup(locations, listed, [DATASET, "region_code"], how="left", spread_by=["location_code"])
-    datasets = _to_replace(save(uploads.serials_of(location_lines, regions)).frame, serial)
+    datasets = save(uploads.serials_of(location_lines, regions, _named(storage, serial))).frame
     tables.rejected_locations.upsert(rejected, keys=datasets)
     tables.regions.upsert(regions, keys=datasets)
     tables.locations.upsert(lookup.fillna({"region_listed": False}), keys=datasets)
@@ -109,17 +113,16 @@ def store_routed(storage: Storage, strict: bool = False) -> None:
     tables.routed.replace(placed.where("reason IS NULL"))
 
 
-def _to_replace(with_lines: DataFrame, serial: str | None) -> DataFrame:
-    """The datasets whose stored rows a load replaces. A named one is among them even if it has no lines left."""
-    return with_lines if serial is None else literal_table(with_lines.sparkSession, f"{DATASET} string", [(serial,)])
+def _named(storage: Storage, serial: str | None) -> DataFrame:
+    """The named dataset, if any. A load replaces its stored rows even if it has no lines left."""
+    return literal_table(storage.spark, f"{DATASET} string", [] if serial is None else [(serial,)])
 
 
 def ingest_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all order shards into the stored shipment table, and list its packages one per row."""
     storage = Storage.scratch(spark, data_dir)
     load_orders(storage)
-    stored = IngestTables(storage).shipments.read()
-    described = stored.withColumns(
+    described = loaded_shipments(storage).withColumns(
         {
             "n_requirements": F.array_size("requirements").cast("bigint"),
             "requirements": F.array_join("requirements", "|"),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from freightflow.functions.balance import STANDARD_RULES, LaneRules
 from freightflow.operators.joins import join_lookup
-from freightflow.operators.lanes import REPORT_SCHEMA, report_lists, total_flows, total_lanes
+from freightflow.operators.lanes import LANE, REPORT_SCHEMA, WEIGHTS, orient, report_lists
 from freightflow.operators.uploads import DATASET, malformed_locations, place_orders, refuse_any, serials_of
+from freightflow.sources.datasets import order_line_number
 from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
 from freightflow.sources.stored import KeyedTable, StoredTable
@@ -18,8 +19,12 @@ def reports_table(storage: Storage) -> StoredTable:
 
 
 def quarantine_table(storage: Storage) -> KeyedTable:
-    """The lines that a report had to leave out. ``shard`` is null for location lines."""
-    schema = f"{DATASET} string, relation string, shard int, line_id bigint, line string, reason string"
+    """What the reports had to leave out. Only order lines have a ``shard``, and a ``line_no`` if it is a file.
+
+    A row without a line, for ``total_overflow``, stands for a lane that weighs more than 64 bits can hold.
+    All lists depend on that lane, so its dataset has no report.
+    """
+    schema = f"{DATASET} string, relation string, shard int, line_id bigint, line_no bigint, line string, reason string"
     return storage.keyed_table("lane_report_quarantine", schema, [DATASET])
 
 
@@ -40,18 +45,26 @@ def store_lane_reports(
             for lines in (order_lines, location_lines)
         )
 
-    # One pass over the orders: usable ones collapse into flows, while each rejected one keeps its row.
+    # One pass over the orders: usable ones collapse into lanes, while each rejected one keeps its row.
     rejection = F.when(F.col("reason").isNotNull(), F.struct("shard", "line_id", "line", "reason"))
-    placed = place_orders(order_lines, location_lines).withColumn("rejection", rejection)
-    outcome = save(total_flows(placed, by=[DATASET, "rejection"])).frame
+    placed = orient(place_orders(order_lines, location_lines).withColumn("rejection", rejection))
+    summed = placed.groupBy(DATASET, "rejection", *LANE).agg(*(F.try_sum(name).alias(name) for name in WEIGHTS))
+    reason = F.expr("coalesce(rejection.reason, if(try_add(weight_ab, weight_ba) IS NULL, 'total_overflow', NULL))")
+    overflows = F.col("reason") == "total_overflow"
+    outcome = save(summed.select("*", "rejection.*").withColumn("reason", reason), n_overflows=F.count_if(overflows))
 
-    rejected_orders = outcome.where("rejection IS NOT NULL").selectExpr(DATASET, "'orders' AS relation", "rejection.*")
+    details = {"relation": F.lit("orders"), "line_no": order_line_number()}
+    rejected_orders = outcome.frame.where("reason IS NOT NULL").drop("rejection", *LANE, *WEIGHTS).withColumns(details)
     rejected_locations = malformed_locations(location_lines).withColumn("relation", F.lit("locations"))
     rejected = rejected_orders.unionByName(rejected_locations, allowMissingColumns=True)
     if strict:
         refuse_any(rejected, "unusable lines")
-    quarantine_table(storage).upsert(rejected, keys=serials_of(outcome))
-    lanes = total_lanes(outcome.where("rejection IS NULL"), by=[DATASET])
+    quarantine_table(storage).upsert(rejected, keys=serials_of(outcome.frame))
+
+    lanes = outcome.frame.where("reason IS NULL")
+    if outcome.measures["n_overflows"]:
+        unreportable = save(serials_of(outcome.frame.where(overflows)))
+        lanes = join_lookup(lanes, unreportable, [DATASET], how="left_anti", spread_by=LANE)
     reports.append(report_lists(lanes, [DATASET], rules))
     return reports.read() if serial is None else reports.read().where(F.col(DATASET) == serial)
 

@@ -10,33 +10,37 @@ from freightflow.functions.lines import field_count
 from freightflow.jobs.catalog import DEFAULT_RUN_DATE, LIFETIME, is_live, new_result_serials, register_results
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.ordering import with_rank
-from freightflow.operators.summary import REPORT_LINES, count_uploads, summary_lines
+from freightflow.operators.summary import REPORT_LINES, SUMMARY_SIGNATURE, count_uploads, summary_lines
 from freightflow.operators.uploads import DATASET
 from freightflow.plans.summary import summary_report
+from freightflow.sources.datasets import order_line_number
 from freightflow.sources.reports import body_lines
 from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
 from freightflow.sources.stored import KeyedTable
 from freightflow.sources.tables import LINE_TABLES, SCHEMAS
 
-SUMMARY_SIGNATURE = "count"
-
 
 def short_lines_table(storage: Storage) -> KeyedTable:
     """The order lines that added no packages to a summary because they have fewer than five fields."""
-    return storage.keyed_table("short_order_lines", SCHEMAS["order_lines"], [DATASET])
+    return storage.keyed_table("short_order_lines", f"{SCHEMAS['order_lines']}, line_no bigint", [DATASET])
 
 
 def store_summaries(storage: Storage, serial: str | None = None) -> DataFrame:
     """Summarise one dataset or all, skipping those that have a report, and return the new reports' lines."""
     storage.require_dataset(serial)
-    region_lines, location_lines, order_lines = (
-        storage.summaries.without_report(storage.lines(table, serial, in_order=False), DATASET) for table in LINE_TABLES
-    )
-    totals = save(count_uploads(region_lines, location_lines, order_lines))
-    reports = summary_lines(totals.frame, by=[DATASET])
-    if totals.n_rows:
-        short_lines_table(storage).upsert(order_lines.where(field_count() < 5), keys=totals.frame)
+    # One pass over the orders: they collapse into totals, except that each short line keeps a row of its own.
+    short = F.when(field_count() < 5, F.struct("line_id", "shard", "line"))
+    dimensions = (storage.lines(table, serial, in_order=False) for table in ("region_lines", "location_lines"))
+    relations = [lines.withColumn("short", F.lit(None)) for lines in dimensions]
+    counted = count_uploads(*relations, storage.lines("order_lines", serial).withColumn("short", short), by=["short"])
+    missing = save(storage.summaries.without_report(counted, DATASET))
+
+    totals = missing.frame.groupBy(DATASET).agg(*(F.sum(name).alias(name) for name in REPORT_LINES))
+    reports = summary_lines(totals, by=[DATASET])
+    if missing.n_rows:
+        short_lines = missing.frame.where("short IS NOT NULL").select(DATASET, "short.*")
+        short_lines_table(storage).upsert(short_lines.withColumn("line_no", order_line_number()), keys=missing.frame)
         storage.summaries.write(reports, DATASET)
     return reports
 
@@ -70,14 +74,16 @@ def summarize_pending(storage: Storage, run_date: date) -> DataFrame:
 
 
 def load_reports(storage: Storage, serial: str | None = None) -> DataFrame:
-    """The numbered lines of one stored result or of all, from the result folders and the result table."""
-    in_folders = storage.results.serials().toDF("result_serial")
-    in_table = storage.read("result_files").join(in_folders, "result_serial", "left_anti")
-    if serial is not None:
-        in_folders, in_table = (rows.where(F.col("result_serial") == serial) for rows in (in_folders, in_table))
-        if in_folders.isEmpty() and in_table.isEmpty():
+    """The numbered lines of one stored result, or of all text results, from the folders and the result table."""
+    in_table = storage.read("result_files")
+    if serial is not None and storage.results.locate(serial) is None:
+        if (named := in_table.where(F.col("result_serial") == serial)).isEmpty():
             raise NotFoundError(f"no result {serial!r}")
-    return body_lines(in_table).unionByName(storage.results.read(serial).withColumnRenamed("serial", "result_serial"))
+        return body_lines(named)
+    in_folders = storage.results.read(serial).withColumnRenamed("serial", "result_serial")
+    if serial is not None:
+        return in_folders
+    return body_lines(storage.results.without_report(in_table, "result_serial")).unionByName(in_folders)
 
 
 def summary_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from freightflow.functions.lines import listed_package_count
 from freightflow.functions.packages import package_count
 from freightflow.operators.uploads import DATASET
 
+# The signature of a summary in the catalog of results.
+SUMMARY_SIGNATURE = "count"
+
 # The lines of the summary report, in order, by the total that each states.
 REPORT_LINES = {
     "n_locations": "Number of locations: ",
@@ -24,9 +27,11 @@ def count_typed(regions: DataFrame, locations: DataFrame, shipments: DataFrame)
     return _totals(regions, locations, shipments, package_count(), by=[])
 
 
-def count_uploads(region_lines: DataFrame, location_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """The totals of each uploaded dataset. Lines count as they stand, without being validated."""
-    return _totals(region_lines, location_lines, order_lines, listed_package_count(), by=[DATASET])
+def count_uploads(
+    region_lines: DataFrame, location_lines: DataFrame, order_lines: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The totals of each uploaded dataset, split ``by`` further columns. Lines count without being validated."""
+    return _totals(region_lines, location_lines, order_lines, listed_package_count(), by=[DATASET, *by])
 
 
 def summary_lines(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freightflow.errors import BadInputError
 from freightflow.functions import lines
 from freightflow.operators.routing import with_regions
+from freightflow.sources.datasets import order_line_number
 from freightflow.sources.scratch import save
 from freightflow.sources.tables import PACKAGES_TYPE, SCHEMAS
 
@@ -16,7 +17,7 @@ DECODED_ORDERS_SCHEMA = (
     "line_id bigint, dataset_serial string, shard int, origin string, destination string, "
     f"duration bigint, requirements array<string>, packages {PACKAGES_TYPE}"
 )
-REJECTED_ORDERS_SCHEMA = f"{SCHEMAS['order_lines']}, reason string"
+CLASSIFIED_ORDERS_SCHEMA = f"{DECODED_ORDERS_SCHEMA}, line string, reason string"
 REJECTED_LOCATIONS_SCHEMA = f"{SCHEMAS['location_lines']}, reason string"
 
 
@@ -35,10 +36,28 @@ def decode_orders(order_lines: DataFrame) -> DataFrame:
     return order_lines.where(lines.order_fault().isNull()).select("*", *lines.decoded_order()).drop("line")
 
 
+def classify_orders(order_lines: DataFrame) -> DataFrame:
+    """Every order line in one pass: decoded if it is well-formed, else with its ``line`` and ``reason``."""
+    checked, is_good = order_lines.withColumn("reason", lines.order_fault()), F.col("reason").isNull()
+    decoded = F.when(is_good, F.struct(*lines.decoded_order()))
+    classified = checked.withColumns({"decoded": decoded, "line": F.when(~is_good, F.col("line"))})
+    return classified.select("line_id", DATASET, "shard", "decoded.*", "line", "reason")
+
+
+def accepted(classified: DataFrame) -> DataFrame:
+    """The typed shipments among classified order lines."""
+    return classified.where("reason IS NULL").drop("line", "reason")
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """The malformed ones among classified order lines, each with its ``line_no`` if it came from a shard file."""
+    place = "line_id", DATASET, "shard", order_line_number().alias("line_no")
+    return classified.where("reason IS NOT NULL").select(*place, "line", "reason")
+
+
 def malformed_locations(location_lines: DataFrame) -> DataFrame:
     """The location lines without exactly two fields, each with its ``reason``."""
-    reason = F.when(lines.field_count() < 2, "too_few_fields").otherwise("too_many_fields")
-    return location_lines.where(~lines.is_location_line()).withColumn("reason", reason)
+    return location_lines.where(~lines.is_location_line()).select("*", lines.location_fault())
 
 
 def decode_locations(location_lines: DataFrame) -> DataFrame:
@@ -46,6 +65,12 @@ def decode_locations(location_lines: DataFrame) -> DataFrame:
     return location_lines.where(lines.is_location_line()).select("*", *lines.decoded_location()).drop("line")
 
 
+def classify_locations(location_lines: DataFrame) -> DataFrame:
+    """Every location line in one pass: with its two codes, or else with the ``reason`` why it has none."""
+    codes = F.when(lines.is_location_line(), F.struct(*lines.decoded_location()))
+    return location_lines.withColumn("codes", codes).select(*location_lines.columns, "codes.*", lines.location_fault())
+
+
 def dataset_regions(location_lines: DataFrame) -> DataFrame:
     """The region of each location within its dataset. Of its ``n_lines`` valid lines the last holds."""
     return (
@@ -58,19 +83,20 @@ def dataset_regions(location_lines: DataFrame) -> DataFrame:
 def place_orders(order_lines: DataFrame, location_lines: DataFrame) -> DataFrame:
     """Every order line with its ends, their regions and its ``weight``, or the ``reason`` it has none.
 
-    The reason is a format fault, ``unknown_origin`` or ``unknown_destination``, and null for a
-    usable line.
+    The reason is a format fault, ``unknown_origin``, ``unknown_destination`` or ``weight_overflow``
+    for a weight beyond 64 bits, and null for a usable line.
     """
     checked = order_lines.select("*", lines.order_fault().alias("fault"), *lines.order_ends())
     weighed = checked.withColumn("weight", F.when(F.col("fault").isNull(), lines.order_weight()))
     placed = _with_dataset_regions(weighed, location_lines, how="left")
-    return placed.withColumn("reason", F.coalesce("fault", unmapped_reason()))
+    too_heavy = F.when(F.col("weight").isNull(), "weight_overflow")
+    return placed.withColumn("reason", F.coalesce("fault", unmapped_reason(), too_heavy))
 
 
 def route_orders(order_lines: DataFrame, location_lines: DataFrame) -> DataFrame:
-    """The usable order lines as routed shipments."""
+    """The well-formed order lines with listed ends as routed shipments, whose ``weight`` is an exact decimal."""
     well_formed = order_lines.where(lines.order_fault().isNull())
-    weighed = well_formed.select("*", *lines.order_ends(), lines.order_weight().alias("weight"))
+    weighed = well_formed.select("*", *lines.order_ends(), lines.exact_order_weight().alias("weight"))
     return _with_dataset_regions(weighed, location_lines, how="inner")
 
 

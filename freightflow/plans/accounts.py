@@ -8,10 +8,14 @@ from freightflow.operators.joins import join_lookup
 from freightflow.operators.lanes import total_flows
 from freightflow.operators.ordering import max_before, with_running
 from freightflow.operators.routing import FLOW
+from freightflow.operators.summary import SUMMARY_SIGNATURE
 from freightflow.operators.uploads import DATASET, route_orders
 from freightflow.sources.scratch import save
+from freightflow.sources.storage import Storage
 from freightflow.sources.tables import read_tables
 
+CATALOG = ("accounts", "input_datasets", "result_datasets")
+
 
 def summarize_accounts(
     accounts: DataFrame, input_datasets: DataFrame, result_datasets: DataFrame, order_lines: DataFrame
@@ -37,7 +41,10 @@ def summarize_accounts(
 
 
 def compare_uploads(input_datasets: DataFrame, order_lines: DataFrame, location_lines: DataFrame) -> DataFrame:
-    """The flows whose weight differs between an upload and the same account's upload before it."""
+    """The flows whose weight differs between an upload and the same account's upload before it.
+
+    Weights are compared exactly. A figure beyond 64 bits is null, so the flow still shows as changed.
+    """
     in_sequence = with_running(
         save(input_datasets.where("account_id IS NOT NULL")),
         order=["publish_date", "dataset_id"],
@@ -58,18 +65,18 @@ def compare_uploads(input_datasets: DataFrame, order_lines: DataFrame, location_
             F.expr("sum(if(is_later, 0, weight)) AS previous_weight"), F.expr("sum(if(is_later, weight, 0)) AS weight")
         )
     )
-    return compared.where("weight <> previous_weight").selectExpr("*", "weight - previous_weight AS weight_change")
+    figures = {"previous_weight": "previous_weight", "weight": "weight", "weight_change": "weight - previous_weight"}
+    changed = compared.where("weight <> previous_weight")
+    return changed.withColumns({name: F.expr(value).try_cast("bigint") for name, value in figures.items()})
 
 
 def describe_results(
-    accounts: DataFrame, input_datasets: DataFrame, result_datasets: DataFrame, result_files: DataFrame
+    accounts: DataFrame, input_datasets: DataFrame, result_datasets: DataFrame, result_sizes: DataFrame
 ) -> DataFrame:
     """Each catalogued result with its input, that input's owner and its ``stored_bytes``; null where one is gone."""
-    owners = save(accounts.select("account_id", "username"))
-    inputs = join_lookup(input_datasets, owners, ["account_id"], how="left", spread_by=["dataset_id"])
     lookups = {
-        "dataset_id": inputs.select("dataset_id", DATASET, "username"),
-        "result_serial": result_files.selectExpr("result_serial", "bigint(octet_length(body)) AS stored_bytes"),
+        "dataset_id": _with_owners(input_datasets, accounts),
+        "result_serial": result_sizes.withColumnRenamed("n_bytes", "stored_bytes"),
     }
     described = result_datasets
     for key, lookup in lookups.items():
@@ -87,16 +94,60 @@ def describe_results(
     )
 
 
-def account_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per account with its uploads, their size and its latest result."""
-    tables = read_tables(spark, data_dir, "accounts", "input_datasets", "result_datasets", "order_lines")
-    return summarize_accounts(*tables)
+def _with_owners(input_datasets: DataFrame, accounts: DataFrame) -> DataFrame:
+    owners = save(accounts.select("account_id", "username"))
+    inputs = join_lookup(input_datasets, owners, ["account_id"], how="left", spread_by=["dataset_id"])
+    return inputs.select("dataset_id", DATASET, "username")
+
+
+def accounts_in(storage: Storage) -> DataFrame:
+    """``summarize_accounts`` for a storage root as the jobs left it, dataset folders included."""
+    return summarize_accounts(*map(storage.read, CATALOG), storage.lines("order_lines", in_order=False))
+
+
+def results_in(storage: Storage) -> DataFrame:
+    """``describe_results`` for a storage root as the jobs left it, result folders included."""
+    return describe_results(*map(storage.read, CATALOG), storage.result_sizes())
+
+
+def uploads_in(storage: Storage) -> DataFrame:
+    """Each catalogued upload of a storage root with its owner, the number and size of its results, and its summary.
+
+    The summary is the whole text of the latest summary result, null if that has no file.
+    """
+    accounts, input_datasets, result_datasets = map(storage.read, CATALOG)
+    sizes = storage.result_sizes().groupBy("result_serial").agg(F.sum("n_bytes").alias("n_bytes"))
+    is_summary = F.col("signature") == SUMMARY_SIGNATURE
+    summary = F.when(is_summary, F.struct("publish_date", "result_id", "result_serial", "n_bytes"))
+    results = save(
+        result_datasets.join(sizes, "result_serial", "left")
+        .groupBy("dataset_id")
+        .agg(F.expr("count(*) AS n_results"), F.expr("sum(n_bytes) AS result_bytes"), F.max(summary).alias("latest"))
+        .select("*", "latest.*")
+    ).frame
+
+    texts = results.join(storage.result_bodies(results), "result_serial").select("dataset_id", "body")
+    owned = _with_owners(input_datasets, accounts)
+    described = owned.join(results, "dataset_id", "left").join(texts, "dataset_id", "left")
+    return described.selectExpr(
+        "dataset_id",
+        DATASET,
+        "username",
+        "coalesce(n_results, 0) AS n_results",
+        "coalesce(result_bytes, 0) AS result_bytes",
+        "publish_date AS summary_date",
+        "if(n_bytes = 0, '', body) AS summary",
+    )
+
+
+def account_dashboard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One row per account with its uploads, their size and its latest result, after the jobs on a storage ``root``."""
+    return accounts_in(Storage(spark, root or data_dir, data_dir))
 
 
-def result_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each result came from, whose it is, how it is tagged, how large it is and when it expires."""
-    tables = read_tables(spark, data_dir, "accounts", "input_datasets", "result_datasets", "result_files")
-    return describe_results(*tables)
+def result_listing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each result's origin, owner, tags, size and expiry, after the jobs on a storage ``root``."""
+    return results_in(Storage(spark, root or data_dir, data_dir))
 
 
 def dataset_flow_changes(spark: SparkSession, data_dir: str) -> DataFrame:

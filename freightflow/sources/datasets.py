@@ -13,6 +13,7 @@ REGIONS_FILE = "regions"
 LOCATIONS_FILE = "locations"
 SHARD_FILE = "orders-part-%05d"
 N_SHARDS = 6
+MAX_SHARD_LINES = 2**40
 
 FILE_PATTERNS = {"region_lines": REGIONS_FILE, "location_lines": LOCATIONS_FILE, "order_lines": "orders-part-*"}
 PLAIN_SERIAL = r"[A-Za-z0-9][A-Za-z0-9_-]{0,62}"
@@ -25,6 +26,11 @@ def checked_serial(serial: str) -> str:
     return serial
 
 
+def folder_name(serial: Column) -> Column:
+    """The serial itself, or the start of its digest if it cannot be a folder name."""
+    return F.when(serial.rlike(rf"\A{PLAIN_SERIAL}\z"), serial).otherwise(F.substring(F.sha2(serial, 256), 1, 40))
+
+
 def shard_names(n_shards: int = N_SHARDS) -> list[str]:
     """The file names of a dataset's order shards."""
     return [SHARD_FILE % shard for shard in range(n_shards)]
@@ -52,13 +58,25 @@ def scan_files(spark: SparkSession, folders: str, file_pattern: str) -> DataFram
 def read_relation(spark: SparkSession, folders: str, table: str, in_order: bool = True) -> DataFrame:
     """One relation of one dataset folder, or of a glob of them, in the shape of its line table.
 
-    Any number of order shards is read in a single scan. Their lines need no order, so they only get
-    a unique ``line_id``. Region and location lines get their line number, unless ``in_order`` is off.
+    Any number of order shards is read in a single scan. The ``line_id`` of a region or location line is its
+    line number. That of an order line is its number in its shard, added to a negative hash of dataset and
+    shard, so it is the same on every read and differs from all other ids. With ``in_order`` off the ids
+    are arbitrary, which spares a pass over the files.
     """
     lines = scan_files(spark, folders, FILE_PATTERNS[table])
-    if table == "order_lines":
-        shard = F.substring_index("file_name", "-", -1).try_cast("int")
-        return lines.select("line_id", "dataset_serial", shard.alias("shard"), "line")
     if in_order:
-        lines = with_line_numbers(lines, ["dataset_serial"]).withColumn("line_id", F.col("line_no"))
-    return lines.select("line_id", "dataset_serial", "line")
+        lines = with_line_numbers(lines, ["dataset_serial", "file_name"]).withColumn("line_id", F.col("line_no"))
+    if table != "order_lines":
+        return lines.select("line_id", "dataset_serial", "line")
+    shards = lines.withColumn("shard", F.substring_index("file_name", "part-", -1).try_cast("int"))
+    return shards.select((_shard_base() + F.col("line_id")).alias("line_id"), "dataset_serial", "shard", "line")
+
+
+def order_line_number() -> Column:
+    """Where an order line stands in its shard file, from 1; null if it came from the line table."""
+    number = F.try_subtract("line_id", _shard_base())
+    return F.when(number.between(1, MAX_SHARD_LINES), number)
+
+
+def _shard_base() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("dataset_serial", "shard"), 2) + F.lit(-(2**63))

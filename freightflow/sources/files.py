@@ -5,30 +5,76 @@ are the uniquely named ones that ``staging_folder`` and ``session_folder`` creat
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightflow.errors import StorageError
+from freightflow.sources.tables import literal_table
 
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path or URI."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a path or glob pattern."""
-    file_system, path = _locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def _sequence(spark: SparkSession, java_array):
+    """A JVM array as a sequence that stays there. Fetching its elements would take one call each."""
+    return _java(spark, "scala.collection.mutable.ArraySeq").make(java_array).toSeq()
+
+
+def exists(spark: SparkSession, target: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, path = _locate(spark, target)
+    return file_system.exists(path)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
+    """The sorted paths that match a glob pattern, for patterns that match few. ``file_table`` is for the others."""
     file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    return sorted(_sequence(spark, paths).mkString("\0").split("\0")) if paths else []
+
+
+def only_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of a folder's file if it has exactly one."""
+    file_system, path = _locate(spark, folder)
+    entries = file_system.listStatus(path)
+    return entries[0].getPath().toString() if len(entries) == 1 else None
+
+
+def file_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visible file below a folder: the ``names`` on its path from there, and its size ``n_bytes``.
+
+    Spark lists the files, on the executors if there are many folders, and none of them passes through Python.
+    """
+    file_system, path = _locate(spark, folder)
+    if not file_system.isDirectory(path):
+        return literal_table(spark, "names array<string>, n_bytes bigint")
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    # A scan has no row for an empty file, but its list of input files has.
+    listed = _sequence(spark, scan._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(listed, _java(spark, "org.apache.spark.sql.Encoders").STRING()).toDF()
+    sized = scan.select("_metadata.file_path", "length")
+    sightings = DataFrame(paths, spark).selectExpr("value", "0L AS length").union(sized)
+    uri_path = F.regexp_replace("value", "^[^/]*(//[^/]*)?/", "")
+    names = F.split(F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B"))), "/")
+    below = F.slice(names, file_system.makeQualified(path).depth() + 1, F.size(names))
+    return sightings.groupBy(below.alias("names")).agg(F.max("length").alias("n_bytes"))
+
+
+def read_text(spark: SparkSession, target: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _locate(spark, target)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def size_of(spark: SparkSession, folder: str) -> int:
@@ -48,16 +94,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def create_empty(spark: SparkSession, target: str) -> None:
-    """Create a file without content, failing if it exists."""
+def create_file(spark: SparkSession, target: str, text: str = "") -> None:
+    """Create a small text file, failing if it exists."""
     file_system, path = _locate(spark, target)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(bytearray(text.encode()))
 
 
 def refuse_existing(spark: SparkSession, target: str) -> None:
     """Fail if something is already stored at ``target``."""
-    file_system, path = _locate(spark, target)
-    if file_system.exists(path):
+    if exists(spark, target):
         raise StorageError(f"{target} exists and is never overwritten")
 
 

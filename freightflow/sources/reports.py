@@ -1,68 +1,135 @@
-"""Short text reports, stored as one file each in a folder named after their serial."""
+"""Stored results: short text reports of one file each, and tables of any size.
+
+::
+
+    <path>/_runs/<id>/serial=<serial>/part-*   the reports that one run of a job stored
+    <path>/_runs/<id>/_index/                  their serials and sizes, as Parquet
+    <path>/<serial>/part-*                     a text result that was put there by other means
+    <path>/<serial>/table/                     a table result
+
+A run is written to a staging folder of its own and appears by one rename, so even a killed job stores
+all of its reports or none. The indexes spare jobs from listing the reports.
+"""
+
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.errors import NotFoundError
 from freightflow.session import on_all_cores
 from freightflow.sources import files
-from freightflow.sources.datasets import PLAIN_SERIAL, checked_serial
+from freightflow.sources.datasets import checked_serial, folder_name
+from freightflow.sources.scratch import save
+from freightflow.sources.stored import Filter
 from freightflow.sources.tables import literal_table
 from freightflow.sources.text import read_lines, with_line_numbers
 
 PREFIX = "serial="
+_INDEX = "serial string, n_bytes bigint, folder string"
+# Nobody reads a staging folder, so tasks may move their own files into it instead of leaving that to the end.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 class ReportFolder:
-    """Reports at ``<path>/serial=<serial>/part-*``. Folders named by the bare serial are read as well."""
+    """The results below ``path`` whose ``serial`` the filter ``visible`` lets through."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, visible: Filter):
         self.spark = spark
         self.path = path
-
-    def serials(self) -> DataFrame:
-        """The ``serial`` of every stored report. This lists names only; a scan would overlook empty files."""
-        folders = {files.base_name(entry.rsplit("/", 1)[0]) for entry in files.matching(self.spark, f"{self.path}/*/*")}
-        stored = [name.removeprefix(PREFIX) for name in sorted(folders) if not name.startswith(("_", "."))]
-        return literal_table(self.spark, "serial string", [(serial,) for serial in stored])
+        self.visible = visible
+
+    def listing(self) -> DataFrame:
+        """The ``serial`` and size ``n_bytes`` of every stored result, empty ones included."""
+        loose = files.file_table(self.spark, self.path).where("size(names) > 1")
+        named = loose.select(F.regexp_replace(F.col("names")[0], f"^{PREFIX}", "").alias("serial"), "n_bytes")
+        sizes = named.groupBy("serial").agg(F.sum("n_bytes").alias("n_bytes"))
+        return self.visible(self._indexes().drop("folder").unionByName(sizes))
+
+    def locate(self, serial: str) -> str | None:
+        """The folder of one result, or None if there is none. No other result's folder is listed."""
+        named = literal_table(self.spark, "serial string", [(checked_serial(serial),)])
+        if self.visible(named).isEmpty():
+            return None
+        for folder in (f"{self.path}/{serial}", f"{self.path}/{PREFIX}{serial}"):
+            if files.exists(self.spark, folder):
+                return folder
+        entry = self._indexes().where(F.col("serial") == serial).first()
+        return entry and f"{self.path}/{entry['folder']}"
 
     def without_report(self, rows: DataFrame, serial: str) -> DataFrame:
-        """The rows for whose column ``serial`` no report is stored yet."""
-        stored = self.serials()
-        return rows.join(stored, _folder_name(rows[serial]) == stored["serial"], "left_anti")
+        """The rows for whose column ``serial`` no result is stored yet."""
+        stored = self.listing()
+        return rows.join(stored, folder_name(rows[serial]) == stored["serial"], "left_anti")
 
     def write(self, lines: DataFrame, serial: str) -> None:
-        """Store the ``line`` values of each serial in ``line_no`` order. Stored reports are left alone.
-
-        A report is a single file that appears by a rename, so a stop leaves it whole or missing.
-        """
-        missing = self.without_report(lines, serial)
-        named = missing.select(_folder_name(missing[serial]).alias("serial"), "line_no", "line")
-        ordered = on_all_cores(named, "serial").sortWithinPartitions("serial", "line_no")
-        ordered.drop("line_no").write.mode("append").partitionBy("serial").text(self.path)
+        """Store the ``line`` values of each serial as one file, in ``line_no`` order. Stored reports are left alone."""
+        reports = lines.groupBy(folder_name(F.col(serial)).alias("serial")).agg(_joined("line_no", "\n").alias("text"))
+        missing, run = save(self.without_report(reports, "serial")), f"_runs/{uuid4().hex}"
+        if not missing.n_rows:
+            return
+        index = "serial", "octet_length(text) + 1L AS n_bytes", f"concat('{run}/{PREFIX}', serial) AS folder"
+        with files.staging_folder(self.spark, self.path) as staging:
+            writer = on_all_cores(missing.frame, "serial").write.options(**_TASKS_COMMIT)
+            writer.mode("append").partitionBy("serial").text(staging)
+            missing.frame.selectExpr(*index).write.parquet(f"{staging}/_index")
+            files.make_folder(self.spark, f"{self.path}/_runs")
+            files.publish(self.spark, staging, f"{self.path}/{run}")
 
     def read(self, serial: str | None = None) -> DataFrame:
-        """``serial``, ``line_no`` and ``line`` of one report or of all. Only LF ends a line."""
-        folders = "[^_.]*" if serial is None else f"{{{PREFIX}{checked_serial(serial)},{serial}}}"
-        lines = read_lines(self.spark, f"{self.path}/{folders}/part-*", line_ending="\n")
-        named = lines.withColumn("serial", F.regexp_extract("path", rf"/(?:{PREFIX})?([^/]+)/[^/]+\z", 1))
-        return with_line_numbers(named, ["serial"]).select("serial", "line_no", "line")
+        """``serial``, ``line_no`` and ``line`` of one result, or of all text results. Only LF ends a line.
+
+        The lines of a named table result are its rows as JSON.
+        """
+        if serial is None:
+            lines = self._all_text(lineSep="\n")
+        elif self.has_table(serial):
+            place = "_metadata.file_path AS path", "0L AS split", "_metadata.row_index AS line_id"
+            lines = self.read_table(serial).selectExpr(*place, "to_json(struct(*)) AS line", f"'{serial}' AS serial")
+        else:
+            lines = self._text(self._require(serial), lineSep="\n")
+        return self.visible(with_line_numbers(lines, ["serial"]).select("serial", "line_no", "line"))
+
+    def bodies(self, wanted: DataFrame) -> DataFrame:
+        """The whole text, ``body``, of each short text result whose ``serial`` is wanted. Empty ones have no row."""
+        parts = self.visible(self._all_text(wholetext=True).join(wanted, "serial", "left_semi"))
+        return parts.groupBy("serial").agg(_joined("path", "").alias("body"))
 
     def write_table(self, rows: DataFrame, serial: str) -> None:
         """Store a result of any size and columns as Parquet, failing if the serial is in use."""
         with files.staging_folder(self.spark, self.path) as staging:
             rows.write.parquet(f"{staging}/table")
-            files.publish(self.spark, staging, self._folder(serial))
+            files.publish(self.spark, staging, self.locate(serial) or f"{self.path}/{serial}")
 
     def has_table(self, serial: str) -> bool:
         """Whether the result was stored by ``write_table``."""
-        return files.exists(self.spark, f"{self._folder(serial)}/table")
+        folder = self.locate(serial)
+        return folder is not None and files.exists(self.spark, f"{folder}/table")
 
     def read_table(self, serial: str) -> DataFrame:
         """A result stored by ``write_table``."""
-        return self.spark.read.parquet(f"{self._folder(serial)}/table")
+        return self.spark.read.parquet(f"{self._require(serial)}/table")
+
+    def _require(self, serial: str) -> str:
+        if (folder := self.locate(serial)) is None:
+            raise NotFoundError(f"no result {serial!r}")
+        return folder
+
+    def _indexes(self) -> DataFrame:
+        if not files.matching(self.spark, f"{self.path}/_runs/*"):
+            return literal_table(self.spark, _INDEX)
+        return self.spark.read.schema(_INDEX).parquet(f"{self.path}/_runs/*/_index/*.parquet")
+
+    def _all_text(self, **options: str | bool) -> DataFrame:
+        return self._text(self.path, **options).unionByName(self._text(f"{self.path}/_runs/*", **options))
 
-    def _folder(self, serial: str) -> str:
-        return f"{self.path}/{PREFIX}{checked_serial(serial)}"
+    def _text(self, folders: str, **options: str | bool) -> DataFrame:
+        lines = read_lines(self.spark, folders, skipped=".parquet", pathGlobFilter="part-*", **options)
+        return lines.withColumn("serial", F.regexp_extract("path", rf"/(?:{PREFIX})?([^/]+)/[^/]+\z", 1))
+
+
+def _joined(order: str, separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "line")))["line"], separator)
 
 
 def body_lines(result_files: DataFrame) -> DataFrame:
@@ -70,8 +137,3 @@ def body_lines(result_files: DataFrame) -> DataFrame:
     text = F.expr(r"if(endswith(body, '\n'), left(body, length(body) - 1), body)")
     pieces = result_files.where("body <> ''").select("result_serial", F.posexplode(F.split(text, "\n")))
     return pieces.selectExpr("result_serial", "pos + 1L AS line_no", "col AS line")
-
-
-def _folder_name(serial: Column) -> Column:
-    """The serial itself, or its digest if it cannot be a folder name."""
-    return F.when(serial.rlike(rf"\A{PLAIN_SERIAL}\z"), serial).otherwise(F.sha2(serial, 256))

@@ -3,26 +3,34 @@
 ::
 
     <root>/inputs/<serial>/     dataset folders of text files
-    <root>/results/             stored results, one folder per result serial
-    <root>/summaries/           summary reports, one folder per dataset serial
+    <root>/results/             stored results, by result serial
+    <root>/summaries/           summary reports, by dataset serial
     <root>/tables/<name>/       versioned tables: the catalog, typed data, quarantines and models
     <root>/landing/<feed>/      newly arrived rows, which the streaming jobs follow
     <root>/checkpoints/<name>/  progress and state of the streaming jobs
+
+A dataset or result is deleted by entering its serial in the table ``deletions``. From then on nothing
+that is read through ``Storage`` shows it, wherever its files and derived rows still lie.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.errors import NotFoundError
+from freightflow.operators.joins import join_lookup
 from freightflow.sources import files
 from freightflow.sources.datasets import checked_serial, read_relation
+from freightflow.sources.dated import DatedTable
 from freightflow.sources.reports import ReportFolder
-from freightflow.sources.scratch import scratch_folder
+from freightflow.sources.scratch import Saved, save, scratch_folder
 from freightflow.sources.stored import KeyedTable, StoredTable
 from freightflow.sources.tables import LINE_TABLES, SCHEMAS, literal_table, read_table, table_path
 
+DELETIONS_SCHEMA = "kind string, serial string, entry_id bigint"
+
 
 class Storage:
     """A storage root. Its input tables start as those in ``data_dir``, which is only ever read."""
@@ -31,8 +39,11 @@ class Storage:
         self.spark = spark
         self.root = root
         self.data_dir = data_dir or root
-        self.results = ReportFolder(spark, f"{root}/results")
-        self.summaries = ReportFolder(spark, f"{root}/summaries")
+        self.deletions = StoredTable(spark, self._table_folder("deletions"), DELETIONS_SCHEMA)
+        self.results = ReportFolder(spark, f"{root}/results", partial(self._undeleted, "result", "serial"))
+        self.summaries = ReportFolder(spark, f"{root}/summaries", partial(self._undeleted, "input", "serial"))
+        self._of_live_datasets = partial(self._undeleted, "input", "dataset_serial")
+        self._deleted: dict[tuple[str, int], Saved] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> "Storage":
@@ -41,30 +52,38 @@ class Storage:
 
     def table(self, name: str, schema: str) -> StoredTable:
         """A table that a job appends to or replaces."""
-        return StoredTable(self.spark, f"{self.root}/tables/{name}", schema)
+        return StoredTable(self.spark, self._table_folder(name), schema, visible=self._of_live_datasets)
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         """A table that a job updates key by key."""
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, key)
+        return KeyedTable(self.spark, self._table_folder(name), schema, key, visible=self._of_live_datasets)
+
+    def dated_table(self, name: str, schema: str, time: str) -> DatedTable:
+        """A table that a job updates day by day."""
+        return DatedTable(self.spark, self._table_folder(name), schema, time)
 
     def input_table(self, name: str) -> StoredTable:
         """The stored copy of an input table. The copy is only made when the table is first changed."""
         is_given = files.exists(self.spark, table_path(self.data_dir, name))
         given = read_table(self.spark, self.data_dir, name) if is_given else None
-        return StoredTable(self.spark, f"{self.root}/tables/{name}", SCHEMAS[name], given)
+        return StoredTable(self.spark, self._table_folder(name), SCHEMAS[name], given)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of an input table; none if it was neither given nor written."""
-        return self.input_table(name).read()
+        rows = self.input_table(name).read()
+        if name == "result_files":
+            return self._undeleted("result", "result_serial", rows)
+        return self._of_live_datasets(rows) if name in LINE_TABLES else rows
 
     def dataset_folder(self, serial: str) -> str:
         """Where the text files of a dataset lie."""
         return f"{self.root}/inputs/{checked_serial(serial)}"
 
-    def folder_serials(self) -> DataFrame:
-        """The ``dataset_serial`` of every dataset folder."""
-        names = [(files.base_name(folder),) for folder in files.matching(self.spark, f"{self.root}/inputs/*")]
-        return literal_table(self.spark, "dataset_serial string", names)
+    def dataset_folders(self) -> DataFrame:
+        """The ``dataset_serial`` and size ``n_bytes`` of every dataset folder."""
+        found = files.file_table(self.spark, f"{self.root}/inputs").where("size(names) > 1")
+        sizes = found.groupBy(F.col("names")[0].alias("dataset_serial")).agg(F.sum("n_bytes").alias("n_bytes"))
+        return self._of_live_datasets(sizes)
 
     def lines(self, table: str, serial: str | None = None, in_order: bool = True) -> DataFrame:
         """The raw lines of one dataset or of all, from the line table and from the dataset folders.
@@ -74,18 +93,35 @@ class Storage:
         """
         rows = self.read(table)
         if serial is not None:
-            rows = rows.where(F.col("dataset_serial") == serial)
-        folders = f"{self.root}/inputs/*" if serial is None else self.dataset_folder(serial)
-        if not files.exists(self.spark, folders):
+            if files.exists(self.spark, folder := self.dataset_folder(serial)):
+                return self._of_live_datasets(read_relation(self.spark, folder, table, in_order))
+            return rows.where(F.col("dataset_serial") == serial)
+        if not files.exists(self.spark, f"{self.root}/inputs"):
             return rows
-        in_folders = read_relation(self.spark, folders, table, in_order)
-        if serial is not None:
-            return in_folders
-        return in_folders.unionByName(rows.join(self.folder_serials(), "dataset_serial", "left_anti"))
+        in_folders = self._of_live_datasets(read_relation(self.spark, f"{self.root}/inputs/*", table, in_order))
+        folders = save(self.dataset_folders())
+        return in_folders.unionByName(join_lookup(rows, folders, ["dataset_serial"], how="anti", spread_by=["line_id"]))
+
+    def result_sizes(self) -> DataFrame:
+        """The ``result_serial`` and size ``n_bytes`` of every stored result. A folder stands in for a table row."""
+        in_folders = save(self.results.listing().withColumnRenamed("serial", "result_serial"))
+        in_table = self.read("result_files").selectExpr("result_serial", "bigint(octet_length(body)) AS n_bytes")
+        return in_table.join(in_folders.for_join, "result_serial", "anti").unionByName(in_folders.frame)
+
+    def result_bodies(self, results: DataFrame) -> DataFrame:
+        """The whole text, ``body``, of the short results whose ``result_serial`` is in ``results``."""
+        wanted = results.select("result_serial").dropna()
+        in_table = self.read("result_files").join(wanted, "result_serial", "semi")
+        found = self.results.without_report(in_table, "result_serial").union(self.results.bodies(wanted.toDF("serial")))
+        return found.groupBy("result_serial").agg(F.max("body").alias("body"))
+
+    def is_deleted(self, serial: str) -> bool:
+        """Whether a dataset of that serial was deleted. Such a serial cannot be used again."""
+        return self._of_live_datasets(literal_table(self.spark, "dataset_serial string", [(serial,)])).isEmpty()
 
     def require_dataset(self, serial: str | None) -> None:
-        """Fail if a named dataset has neither a folder nor any line."""
-        if serial is None or files.exists(self.spark, self.dataset_folder(serial)):
+        """Fail if a named dataset was deleted, or has neither a folder nor any line."""
+        if serial is None or files.exists(self.spark, self.dataset_folder(serial)) and not self.is_deleted(serial):
             return
         if all(self.lines(table, serial, in_order=False).isEmpty() for table in LINE_TABLES):
             raise NotFoundError(f"no dataset {serial!r}")
@@ -97,3 +133,16 @@ class Storage:
     def checkpoint(self, name: str) -> str:
         """Where a streaming job records its progress."""
         return f"{self.root}/checkpoints/{name}"
+
+    def _table_folder(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
+    def _undeleted(self, kind: str, serial: str, rows: DataFrame) -> DataFrame:
+        """The rows whose column ``serial``, if they have it, names nothing deleted of that kind."""
+        if serial not in rows.columns or not (versions := self.deletions.versions()):
+            return rows
+        if (known := (kind, versions[-1])) not in self._deleted:
+            self._deleted[known] = save(self.deletions.read().where(F.col("kind") == kind).select("serial"))
+        spread_by = ["line_id"] if "line_id" in rows.columns else rows.columns
+        deleted = self._deleted[known].renamed(serial=serial)
+        return join_lookup(rows, deleted, [serial], how="anti", spread_by=spread_by).select(*rows.columns)

@@ -5,7 +5,7 @@ of it or none of it. Writing a version that exists does nothing, which makes a r
 Published files are never modified or removed. A table is meant to have one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -24,12 +24,24 @@ WHOLE = "-whole"
 UPSERTS_BETWEEN_REWRITES = 16
 REWRITE_AT_SHARE = 0.25
 
+Filter = Callable[[DataFrame], DataFrame]
+
 
 def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
     """A join condition on ``key`` under which null equals null."""
     return reduce(and_, (left[name].eqNullSafe(right[name]) for name in key))
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of a schema, with its types."""
+    fields = StructType.fromDDL(schema)
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields))
+
+
 def _version_of(folder: str) -> int:
     return int(files.base_name(folder).removesuffix(WHOLE))
 
@@ -37,18 +49,22 @@ def _version_of(folder: str) -> int:
 class StoredTable:
     """A table made of its latest whole version and the versions appended since.
 
-    ``initial`` stands in for the table until its first version is written.
+    ``initial`` stands in for the table until its first version is written. Readers get only the rows
+    that ``visible`` lets through.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, initial: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, initial: DataFrame | None = None, visible: Filter = _all_rows
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.initial = initial
+        self.visible = visible
 
     def versions(self) -> list[int]:
         """The numbers of all published versions."""
-        return [_version_of(folder) for folder in self._folders()]
+        return sorted(set(map(_version_of, self._folders())))
 
     def superseded(self) -> list[str]:
         """The folders that no longer hold current rows, for the site's retention policy to remove."""
@@ -61,26 +77,34 @@ class StoredTable:
             raise StorageError(f"{self.path} no longer has version {as_of}")
         folders = self._current_folders(as_of)
         if folders:
-            return self._read(folders)
+            return self.visible(self._read(folders))
         return literal_table(self.spark, self.schema) if self.initial is None else self.initial
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._publish(self._conform(rows), version, WHOLE)
+        self._publish(conformed(rows, self.schema), version, WHOLE)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
         if self.initial is not None and not self._folders():
-            self.replace(self.initial.unionByName(self._conform(rows)), version)
+            self.replace(self.initial.unionByName(conformed(rows, self.schema)), version)
         else:
-            self._publish(self._conform(rows), version)
+            self._publish(conformed(rows, self.schema), version)
+
+    def added_by(self, version: int) -> DataFrame:
+        """The rows that one version appended."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(version))
+
+    def compact(self) -> None:
+        """Merge the current folders into one, under the number of the latest. No writer may be running."""
+        if len(folders := self._current_folders()) > 1:
+            self._write(self.read(), _version_of(folders[-1]), WHOLE)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields))
+    def _folder(self, version: int, suffix: str = "") -> str:
+        return f"{self.path}/{version:019d}{suffix}"
 
     def _folders(self) -> list[str]:
         return files.matching(self.spark, f"{self.path}/[0-9]*")
@@ -98,9 +122,12 @@ class StoredTable:
             return
         if version < following:
             raise StorageError(f"version {version} of {self.path} cannot follow version {following - 1}")
+        self._write(rows, version, suffix)
+
+    def _write(self, rows: DataFrame, version: int, suffix: str) -> None:
         with files.staging_folder(self.spark, self.path) as staging:
             rows.withColumn(VERSION, F.lit(version).cast("bigint")).write.parquet(staging, mode="append")
-            files.publish(self.spark, staging, f"{self.path}/{version:019d}{suffix}")
+            files.publish(self.spark, staging, self._folder(version, suffix))
 
 
 class KeyedTable(StoredTable):
@@ -110,13 +137,13 @@ class KeyedTable(StoredTable):
     next one rewrites it whole, so that readers have little to reconcile.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], visible: Filter = _all_rows):
+        super().__init__(spark, path, schema, visible=visible)
         self.key = key
 
     def upsert(self, rows: DataFrame, version: int | None = None, keys: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows``. Keys found only in ``keys`` are left empty."""
-        change = self._conform(rows).withColumn(IS_KEY, F.lit(False))
+        change = conformed(rows, self.schema).withColumn(IS_KEY, F.lit(False))
         if keys is not None:
             bare_keys = keys.select(*self.key, F.lit(True).alias(IS_KEY))
             change = change.unionByName(bare_keys, allowMissingColumns=True)
@@ -125,19 +152,28 @@ class KeyedTable(StoredTable):
         else:
             stored, changed = self.read(), change.select(*self.key).distinct()
             untouched = stored.join(changed, same_key(stored, changed, self.key), "left_anti")
-            self.replace(untouched.unionByName(self._conform(rows)), version)
+            self.replace(untouched.unionByName(conformed(rows, self.schema)), version)
 
     def add_up(self, increments: DataFrame, sums: Sequence[str], version: int) -> None:
         """Add the columns ``sums`` to the stored rows that agree in all other columns, or to zero."""
-        change = save(self._conform(increments)).frame
+        change = save(conformed(increments, self.schema)).frame
         labels = [name for name in change.columns if name not in sums]
         merged = self.rows_of(change).unionByName(change).groupBy(*labels)
         self.upsert(merged.agg(*(F.sum(name).alias(name) for name in sums)), version)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
-        stored, wanted = self.read(), keys.select(*self.key).distinct()
-        return stored.join(wanted, same_key(stored, wanted, self.key), "left_semi")
+        wanted = keys.select(*self.key).distinct()
+        return self._read_some(lambda rows: rows.join(wanted, same_key(rows, wanted, self.key), "left_semi"))
+
+    def where(self, key_condition: Column) -> DataFrame:
+        """The current rows of the keys that meet a condition."""
+        return self._read_some(lambda rows: rows.where(key_condition))
+
+    def _read_some(self, chosen: Filter) -> DataFrame:
+        """Choose the keys before their versions are reconciled, so that the cost follows the keys asked for."""
+        folders = self._current_folders()
+        return self.visible(self._read(folders, chosen)) if folders else literal_table(self.spark, self.schema)
 
     def _is_due_for_rewrite(self) -> bool:
         folders = self._current_folders()
@@ -147,11 +183,11 @@ class KeyedTable(StoredTable):
         first, *later = (files.size_of(self.spark, folder) for folder in folders)
         return sum(later) >= REWRITE_AT_SHARE * first
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str], chosen: Filter = _all_rows) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {VERSION} bigint, {IS_KEY} boolean")
-        rows = reader.parquet(*folders).where(f"{IS_KEY} IS NOT TRUE")
+        rows = chosen(reader.parquet(*folders)).where(f"{IS_KEY} IS NOT TRUE")
         if len(folders) > 1:
-            upserted = reader.parquet(*folders[1:])
+            upserted = chosen(reader.parquet(*folders[1:]))
             latest = save(upserted.groupBy(*self.key).agg(F.max(VERSION).alias("_latest"))).for_join
             outdated = same_key(rows, latest, self.key) & (rows[VERSION] < latest["_latest"])
             rows = rows.join(latest, outdated, "left_anti")

@@ -5,23 +5,33 @@ The plain text format is used throughout, because CSV would drop blank lines and
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightflow.operators.ordering import with_rank
+from freightflow.operators.joins import join_lookup
+from freightflow.operators.ordering import sum_before, with_running
 from freightflow.sources import files
+from freightflow.sources.scratch import save
 from freightflow.sources.tables import literal_table
 
 
-def read_lines(spark: SparkSession, pattern: str, line_ending: str | None = None) -> DataFrame:
-    """The lines of all matching files and folders; no rows if nothing matches.
+def read_lines(spark: SparkSession, path: str, skipped: str | None = None, **options: str | bool) -> DataFrame:
+    """The lines of all files at or below a path or glob pattern; no rows if nothing matches.
 
     Besides ``path`` and ``line`` there are ``split``, the offset of the part of the file that one task
-    read, and a unique ``line_id`` that rises within a split. LF, CR LF and CR all end a line unless
-    ``line_ending`` names one.
+    read, and a ``line_id`` that counts up within a split. LF, CR LF and CR all end a line, unless the
+    ``options`` of Spark's text reader say otherwise. Files whose names end in ``skipped`` are not opened.
     """
-    if not files.exists(spark, pattern):
+    try:
+        lines = spark.read.text(path, recursiveFileLookup=True, **options)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return literal_table(spark, "path string, split bigint, line_id bigint, line string")
-    return spark.read.text(pattern, lineSep=line_ending, recursiveFileLookup=True).selectExpr(
+    if skipped:
+        lines = lines.where(~F.col("_metadata.file_name").endswith(skipped))
+    return lines.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line_id",
@@ -30,8 +40,18 @@ def read_lines(spark: SparkSession, pattern: str, line_ending: str | None = None
 
 
 def with_line_numbers(lines: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Add ``line_no`` to the output of ``read_lines``: from 1 in each group, through its files by name."""
-    return with_rank(lines, order=["path", "split", "line_id"], within=within, name="line_no")
+    """Add ``line_no`` to whole files from ``read_lines``: from 1 in each group, through its files by name.
+
+    A first pass counts the lines of each split, so the lines themselves need no sorting.
+    """
+    # Each new scan may cut the files differently as executors come and go, so both passes share one.
+    spark = lines.sparkSession
+    scan = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.javaRDD(), lines._jdf.schema()), spark)
+    splits = scan.groupBy(*within, "path", "split").agg(F.min("line_id").alias("first_id"), F.count("*").alias("count"))
+    placed = with_running(splits, order=["path", "split"], within=within, n_before=sum_before(F.col("count")))
+    shifts = save(placed.selectExpr("path", "split", "n_before + 1 - first_id AS shift"))
+    numbered = join_lookup(scan, shifts, ["path", "split"], spread_by=["line_id"])
+    return numbered.select(*lines.columns, F.expr("line_id + shift AS line_no"))
 
 
 def write_files(lines: DataFrame, folder: str, names: Sequence[str]) -> None:
@@ -47,8 +67,7 @@ def write_files(lines: DataFrame, folder: str, names: Sequence[str]) -> None:
         lines.select("file_name", "line").write.mode("append").partitionBy("file_name").text(staging)
         for name in names:
             written = f"{staging}/file_name={name}"
-            parts = files.matching(spark, f"{written}/part-*")
-            if parts:
-                files.publish(spark, parts[0] if len(parts) == 1 else written, f"{folder}/{name}")
+            if files.exists(spark, written):
+                files.publish(spark, files.only_file(spark, written) or written, f"{folder}/{name}")
             else:
-                files.create_empty(spark, f"{folder}/{name}")
+                files.create_file(spark, f"{folder}/{name}")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from freightflow.operators.batches import DEFAULT_BATCHES, in_arrival_order
-from freightflow.session import shuffles_sized_for
 from freightflow.sources import files
 from freightflow.sources.storage import Storage
+from freightflow.sources.stored import StoredTable
 from freightflow.sources.tables import SCHEMAS
 
 ARRIVAL_ORDER = {"shipments": "shipment_id", "location_updates": "update_id", "order_lines": "line_id"}
@@ -51,11 +51,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
-    def rows_like_arrivals(self) -> DataFrame:
-        """Rows that show which keys will be hot in the stream: those landed so far, or else the stored table."""
-        if not files.exists(self.spark, f"{self.landing}/[^_.]*"):
-            return self.storage.read(self.feed)
-        return self.spark.read.schema(SCHEMAS[self.feed]).parquet(self.landing, recursiveFileLookup=True)
+    def compact(self) -> None:
+        """Merge the folders that the job's logs have gained, one per batch. The job must not be running."""
+        for table in vars(self).values():
+            if isinstance(table, StoredTable):
+                table.compact()
 
     def start(self, until_caught_up: bool = False, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Start or resume the job. It runs until stopped, or with ``until_caught_up`` until no file is left."""
@@ -79,8 +79,7 @@ class StreamJob(ABC):
         rows = self.storage.read(self.feed)
         batches = in_arrival_order(rows, ARRIVAL_ORDER[self.feed], n_batches) or [rows]
         self._land(batches[0], 0, wait=lambda: None)
-        with shuffles_sized_for(self.spark, rows.count()):
-            query = self.start()
+        query = self.start()
         try:
             for number, batch in enumerate(batches[1:], start=1):
                 self._land(batch, number, wait=query.processAllAvailable)

@@ -1,75 +1,84 @@
-"""Lane figures that follow the shipment feed. The region lookup is read when a job starts."""
+"""Lane figures that follow the shipment feed. The region lookup is read once per run of a job."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.functions.balance import STANDARD_RULES, LaneRules, is_unbalanced
-from freightflow.operators.lanes import LANE, REPORT_SCHEMA, WEIGHTS, between_regions, orient, report_lists, total_lanes
+from freightflow.operators.lanes import LANE, REPORT_SCHEMA, WEIGHTS, between_regions, orient, report_lists
 from freightflow.operators.ordering import sum_before, with_running
 from freightflow.operators.routing import region_lookup, route
-from freightflow.sources.scratch import save
+from freightflow.sources.scratch import Saved, save
 from freightflow.sources.storage import Storage
 from freightflow.streaming.job import StreamJob
 
 LANE_SCHEMA = "region_a string, region_b string, weight_ab bigint, weight_ba bigint"
 
 
-def _routed(job: StreamJob, arrivals: DataFrame) -> DataFrame:
-    return route(arrivals, region_lookup(job.storage.read("locations")), keys_like=job.rows_like_arrivals())
+class RoutingJob(StreamJob):
+    """A job over routed shipments. Each batch is routed on its own, so a hub is split whenever it appears."""
+
+    feed = "shipments"
+
+    def routed(self, batch: DataFrame) -> DataFrame:
+        """The routed shipments of a batch."""
+        return route(batch, self._lookup)
+
+    @cached_property
+    def _lookup(self) -> Saved:
+        return region_lookup(self.storage.read("locations"))
+
 
+def _lane_sums(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*LANE).agg(*(F.sum(name).alias(name) for name in WEIGHTS))
 
-class LaneReport(StreamJob):
-    """Replace the stored lane report after each batch. The state is one row per lane."""
+
+class LaneReport(RoutingJob):
+    """Replace the stored lane report after each batch. Its memory is one stored row per lane."""
 
     name = "lane_report"
-    feed = "shipments"
-    output_mode = "complete"
 
     def __init__(self, storage: Storage, rules: LaneRules = STANDARD_RULES):
         super().__init__(storage)
         self.rules = rules
         self.report = storage.table("live_lane_report", REPORT_SCHEMA)
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return total_lanes(_routed(self, arrivals))
+        self.totals = storage.table("live_lane_totals", LANE_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.report.replace(report_lists(batch, rules=self.rules), batch_id)
+        new = orient(self.routed(batch)).select(*LANE, *WEIGHTS)
+        lanes = save(_lane_sums(new.unionByName(self.totals.read()))).frame
+        self.report.replace(report_lists(lanes, rules=self.rules), batch_id)
+        self.totals.replace(lanes, batch_id)
 
     def result(self) -> DataFrame:
         return self.report.read()
 
 
-class HourlyWeight(StreamJob):
-    """Upsert the freight leaving each region per booking hour. The state is one row per region and hour."""
+class HourlyWeight(RoutingJob):
+    """Upsert the freight leaving each region per booking hour. A batch rewrites only the dates that it touches."""
 
     name = "hourly_weight"
-    feed = "shipments"
-    output_mode = "update"
 
     def __init__(self, storage: Storage):
         super().__init__(storage)
         schema = "origin_region string, hour_start timestamp_ntz, n_shipments bigint, weight bigint"
-        self.hours = storage.keyed_table("hourly_region_weight", schema, ["origin_region", "hour_start"])
+        self.hours = storage.dated_table("hourly_region_weight", schema, "hour_start")
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        hours = _routed(self, arrivals).groupBy("origin_region", F.window("booked_at", "1 hour")).agg(
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        hours = self.routed(batch).groupBy("origin_region", F.window("booked_at", "1 hour")).agg(
             F.expr("count(*) AS n_shipments"), F.expr("sum(weight) AS weight")
         )
-        return hours.selectExpr("origin_region", "window.start AS hour_start", "n_shipments", "weight")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(save(batch).frame, batch_id)
+        self.hours.add_up(hours.withColumn("hour_start", F.col("window.start")), ["n_shipments", "weight"], batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
-class ImbalanceAlerts(StreamJob):
+class ImbalanceAlerts(RoutingJob):
     """Log each shipment that makes its lane unbalanced or balanced again. Batches must come in id order."""
 
     name = "imbalance_alerts"
-    feed = "shipments"
 
     def __init__(self, storage: Storage, rules: LaneRules = STANDARD_RULES):
         super().__init__(storage)
@@ -77,12 +86,10 @@ class ImbalanceAlerts(StreamJob):
         self.alerts = storage.table("imbalance_alerts", f"shipment_id bigint, {LANE_SCHEMA}, is_unbalanced boolean")
         self.totals = storage.table("imbalance_lane_totals", LANE_SCHEMA)
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return between_regions(orient(_routed(self, arrivals))).select("shipment_id", *LANE, *WEIGHTS)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        crossing = between_regions(orient(self.routed(batch))).select("shipment_id", *LANE, *WEIGHTS)
         # The totals so far have no shipment id, which puts them at the head of their lane.
-        entries = save(batch.unionByName(self.totals.read(), allowMissingColumns=True))
+        entries = save(crossing.unionByName(self.totals.read(), allowMissingColumns=True))
         running = with_running(
             entries,
             order=["shipment_id"],
@@ -93,7 +100,7 @@ class ImbalanceAlerts(StreamJob):
         flips = is_unbalanced(self.rules) != is_unbalanced(self.rules, "ab_before", "ba_before")
         alerts = running.where(F.col("shipment_id").isNotNull() & flips)
         self.alerts.append(alerts.withColumn("is_unbalanced", is_unbalanced(self.rules)), batch_id)
-        self.totals.replace(entries.frame.groupBy(*LANE).agg(*(F.sum(name).alias(name) for name in WEIGHTS)), batch_id)
+        self.totals.replace(_lane_sums(entries.frame), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

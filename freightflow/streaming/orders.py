@@ -3,42 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.functions.lines import listed_package_count, order_fault, order_weight
+from freightflow.functions.packages import EXACT_WEIGHT, package_count
 from freightflow.operators import uploads
 from freightflow.operators.uploads import DATASET
 from freightflow.sources.storage import Storage
 from freightflow.streaming.job import StreamJob
 
-TOTALS = ("n_shipments", "n_rejected", "n_packages", "weight")
+TOTALS = {"n_shipments": "bigint", "n_rejected": "bigint", "n_packages": "bigint", "weight": EXACT_WEIGHT}
 
 
 class OrderIngest(StreamJob):
-    """Append typed shipments, quarantine malformed lines and keep each dataset's running totals."""
+    """Append typed shipments, quarantine malformed lines and keep each dataset's running totals.
+
+    Weights are totalled exactly. One beyond 64 bits is null in the result and listed by ``overflows``.
+    """
 
     name = "order_ingest"
     feed = "order_lines"
 
     def __init__(self, storage: Storage):
         super().__init__(storage)
-        self.shipments = storage.table("streamed_shipments", uploads.DECODED_ORDERS_SCHEMA)
-        self.rejected = storage.table("streamed_rejected_lines", uploads.REJECTED_ORDERS_SCHEMA)
-        schema = ", ".join([f"{DATASET} string", *(f"{name} bigint" for name in TOTALS)])
+        self.orders = storage.table("streamed_orders", uploads.CLASSIFIED_ORDERS_SCHEMA)
+        schema = ", ".join([f"{DATASET} string", *map(" ".join, TOTALS.items())])
         self.totals = storage.keyed_table("streamed_dataset_totals", schema, [DATASET])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.shipments.append(uploads.decode_orders(batch), batch_id)
-        self.rejected.append(uploads.malformed_orders(batch), batch_id)
-        is_good = F.col("is_good")
-        increments = batch.withColumn("is_good", order_fault().isNull()).groupBy(DATASET).agg(
-            F.count_if(is_good).alias("n_shipments"),
-            F.count_if(~is_good).alias("n_rejected"),
-            F.sum(F.when(is_good, listed_package_count()).otherwise(0)).alias("n_packages"),
-            F.sum(F.when(is_good, order_weight()).otherwise(0)).alias("weight"),
+        self.orders.append(uploads.classify_orders(batch), batch_id)
+        weight = f"aggregate(packages.weight, CAST(0 AS {EXACT_WEIGHT}), (total, next) -> total + next)"
+        increments = self.orders.added_by(batch_id).groupBy(DATASET).agg(
+            F.expr("count_if(reason IS NULL) AS n_shipments"),
+            F.expr("count(reason) AS n_rejected"),
+            F.sum(package_count()).alias("n_packages"),
+            F.expr(f"coalesce(sum({weight}), 0) AS weight"),
         )
-        self.totals.add_up(increments, TOTALS, batch_id)
+        self.totals.add_up(increments, list(TOTALS), batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().withColumn("weight", F.col("weight").try_cast("bigint"))
+
+    def shipments(self) -> DataFrame:
+        """The typed shipments so far."""
+        return uploads.accepted(self.orders.read())
+
+    def rejected(self) -> DataFrame:
+        """The malformed lines so far, each with its ``reason``."""
+        return uploads.rejected(self.orders.read()).drop("line_no")
+
+    def overflows(self) -> DataFrame:
+        """The datasets whose ``weight`` is too large for the result, with its exact value."""
+        return self.totals.read().where("try_cast(weight AS bigint) IS NULL").select(DATASET, "weight")
 
 
 def stream_ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Spotting shipments that one vehicle can serve together, as they arrive.
 
 Both jobs must remember every shipment, since any may be joined by a late one. They keep that history
-in stored tables rather than in Spark's state, and each batch reads only the part near its own times.
+in tables partitioned by date rather than in Spark's state, and a batch opens only the dates near its own.
 """
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightflow.functions.dates import time_slot, whole_seconds, zoneless
+from freightflow.functions.dates import time_slot, whole_seconds
 from freightflow.functions.packages import package_count
-from freightflow.operators.joins import join_many_to_many
+from freightflow.operators.joins import join_lookup, join_many_to_many
 from freightflow.operators.routing import ENDS
+from freightflow.sources.dated import day_number
 from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
 from freightflow.streaming.job import StreamJob
@@ -67,14 +69,24 @@ class DispatchSessions(StreamJob):
         super().__init__(storage)
         self.gap = gap
         schema = "origin string, first_at timestamp_ntz, last_at timestamp_ntz, n_shipments bigint, n_packages bigint"
-        self.sessions = storage.keyed_table("dispatch_sessions", schema, ["origin", "first_at"])
+        self.sessions = storage.dated_table("dispatch_sessions", schema, "last_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = save(bursts(batch, self.gap), earliest=F.min("first_at"))
-        recent = self.sessions.read().where(F.col("last_at") >= zoneless(new.measures["earliest"]) - self.gap)
-        reach = new.frame.groupBy("origin").agg((F.min("first_at") - self.gap).alias("since"))
-        reopened = save(recent.join(reach, "origin").where("last_at >= since").drop("since")).frame
-        self.sessions.upsert(merge_sessions(new.frame.unionByName(reopened), self.gap), batch_id, keys=reopened)
+        since, until = F.min("first_at") - self.gap, F.max("last_at") + self.gap
+        new = save(bursts(batch, self.gap), first_day=day_number(since), days=F.collect_set(self.sessions.day))
+        # Sessions lie under the day on which they end, so none before the batch's first day can be reopened.
+        recent = self.sessions.read(lambda day: new.n_rows > 0 and day >= new.measures["first_day"])
+        reach = save(new.frame.groupBy("origin").agg(since.alias("since"), until.alias("until")))
+        is_reopened = F.expr("coalesce(last_at >= since AND first_at <= until, false)")
+        stored = save(
+            join_lookup(recent, reach, ["origin"], how="left", spread_by=["first_at"]),
+            days=F.collect_set(F.when(is_reopened, self.sessions.day)),
+        )
+        days = {*new.measures["days"], *stored.measures["days"]}
+        reopened = stored.frame.where(is_reopened).select(*recent.columns)
+        merged = merge_sessions(new.frame.unionByName(reopened), self.gap)
+        others = stored.frame.where(~is_reopened & self.sessions.day.isin(*days)).select(*recent.columns)
+        self.sessions.replace_days(days, merged.unionByName(others), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -119,19 +131,20 @@ class ReturnPairs(StreamJob):
         self.within = within
         ends = "origin string, destination string"
         self.pairs = storage.table("return_pairs", f"outward_id bigint, return_id bigint, {ends}, wait_seconds bigint")
-        self.seen = storage.table("return_pair_shipments", f"shipment_id bigint, {ends}, booked_at timestamp_ntz")
+        self.seen = storage.dated_table(
+            "return_pair_shipments", f"shipment_id bigint, {ends}, booked_at timestamp_ntz", "booked_at"
+        )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         timed = arrivals.where("booked_at IS NOT NULL AND origin <> destination")
         return timed.select("shipment_id", *ENDS, "booked_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("booked_at"), F.max("booked_at")).first()
-        nearby = self.seen.read().where(
-            F.col("booked_at").between(zoneless(first) - self.within, zoneless(last) + self.within)
-        )
-        self.pairs.append(pair_returns(batch, nearby, self.within), batch_id)
-        self.seen.append(batch, batch_id)
+        new = save(batch, days=F.collect_set(self.seen.day))
+        days, reach = set(new.measures["days"]), ceil(self.within / timedelta(days=1))
+        near = {day + step for day in days for step in range(-reach, reach + 1)}
+        self.pairs.append(pair_returns(new.frame, self.seen.read(near.__contains__), self.within), batch_id)
+        self.seen.replace_days(days, self.seen.read(days.__contains__).unionByName(new.frame), batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

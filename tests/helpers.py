@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+import shutil
 from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
@@ -166,14 +167,25 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_before_publishing(target_part: str):
+def stopped_before_publishing(target_part: str, last_act=lambda staged: None):
     """Expect the block to stop, at the first attempt to publish a path that contains ``target_part``."""
     publish = files.publish
 
     def publish_or_stop(spark, staged, target):
         if target_part in target:
+            last_act(Path(staged))
             raise Stopped(f"stopped before {target}")
         publish(spark, staged, target)
 
     with patch.object(files, "publish", publish_or_stop), pytest.raises(Exception, match="stopped before"):
         yield
+
+
+def killed_before_publishing(target_part: str):
+    """Like ``stopped_before_publishing``, but the staged files stay behind, also as the output of a finished task."""
+
+    def leave_copies(staged: Path) -> None:
+        for leftover in (f"{staged.name}-killed", "_temporary/0/task_202404010000_0001_m_000000"):
+            shutil.copytree(staged, staged.parent / leftover)
+
+    return stopped_before_publishing(target_part, leave_copies)

@@ -2,19 +2,22 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 
 from freightflow.errors import NotFoundError, StorageError
-from freightflow.jobs import analyses, catalog, housekeeping, summaries
+from freightflow.jobs import analyses, catalog, examples, housekeeping, ingest, lane_reports, summaries
+from freightflow.plans import accounts
 from freightflow.sources.storage import Storage
 from freightflow.sources.tables import LINE_TABLES, literal_table
 from tests import golden
-from tests.helpers import rows, select, stopped_before_publishing, write_dataset
+from tests.helpers import NOON, killed_before_publishing, rows, select, stopped_before_publishing, write_dataset
 
 TODAY, IN_FIVE_DAYS, YESTERDAY = date(2024, 4, 1), date(2024, 4, 6), date(2024, 3, 31)
 
 CATALOG = {
+    "accounts": [(1, "ann", NOON), (2, "bob", NOON)],
     "input_datasets": [(1, 1, "clean", YESTERDAY, TODAY), (2, 1, "stale", YESTERDAY, YESTERDAY)],
     "result_datasets": [
         (10, 1, "older", YESTERDAY, YESTERDAY, "count", []),
@@ -72,6 +75,24 @@ def test_a_stopped_summary_run_registers_each_dataset_once(storage):
     assert rows(stored, "line_no", "line") == list(enumerate(golden.SUMMARY, start=1))
 
 
+@pytest.mark.parametrize(
+    ("folder", "job"),
+    [("summaries", summaries.store_summaries), ("results", partial(summaries.summarize_pending, run_date=TODAY))],
+)
+def test_the_leftovers_of_a_killed_run_double_no_report(storage, tmp_path, folder, job):
+    with killed_before_publishing(f"{folder}/_runs"):
+        job(storage)
+    assert list(tmp_path.glob(f"{folder}/_temporary/0/task_*/serial=*/part-*"))
+    assert rows(getattr(storage, folder).listing()) == []
+
+    job(storage)
+    job(storage)
+    reports = list(tmp_path.glob(f"{folder}/_runs/*/serial=*/part-*"))
+    assert len(reports) == len({path.parent.name for path in reports}) > 0
+    assert all(len(path.read_text().splitlines()) == 4 for path in reports)
+    assert getattr(storage, folder).read().count() == 4 * len(reports)
+
+
 def test_reports_are_read_from_files_and_from_the_table(storage, tmp_path):
     (tmp_path / "results" / "plain").mkdir(parents=True)
     (tmp_path / "results" / "plain" / "part-00000").write_bytes('a\r\n\n "é"\t\nunended'.encode())
@@ -95,6 +116,14 @@ def test_an_analysis_is_stored_and_then_registered(storage):
     assert rows(storage.read("result_datasets"))[2] == (12, 1, top.serial, TODAY, IN_FIVE_DAYS, "top", [])
 
 
+def test_an_analysis_reports_the_lines_it_skipped_and_reads_back_as_lines(storage):
+    result = analyses.run_analysis(storage, "totals", "stale", TODAY)
+    assert rows(result.skipped, "line", "reason") == [("x", "bad_grammar")]
+    lines = rows(summaries.load_reports(storage, result.serial))
+    assert len(lines) == 4 and lines[0] == (result.serial, 1, '{"line_no":1,"line":"Number of locations: 0"}')
+    assert rows(summaries.load_reports(storage), "line") == [("kept",), ("old",)]
+
+
 def test_a_trial_leaves_no_trace(storage, tmp_path):
     result = analyses.run_analysis(storage, "totals", "clean", TODAY, trial=True)
     assert result.serial is None and rows(result.rows) == list(enumerate(golden.SUMMARY, start=1))
@@ -133,6 +162,65 @@ def test_one_named_entry_can_be_deleted(storage):
 def test_paths_outside_the_datasets_and_results_are_refused(storage, path):
     with pytest.raises(StorageError):
         housekeeping.delete_entry(storage, path)
+    for paths in (["inputs/clean", path], literal_table(storage.spark, "path string", [("inputs/clean",), (path,)])):
+        with pytest.raises(StorageError):
+            housekeeping.delete_folders(storage, paths)
+    assert storage.deletions.versions() == []
+
+
+def test_a_purged_folder_is_gone_for_every_reader_and_its_serial_is_retired(storage_with):
+    storage = storage_with(accounts=CATALOG["accounts"])
+    serial = examples.create_example(storage, "ann", 1, TODAY)
+    (summary,) = summaries.summarize_pending(storage, TODAY).collect()
+    summaries.store_summaries(storage)
+    old_lanes = rows(lane_reports.store_lane_reports(storage).drop("dataset_serial"))
+    ingest.load_orders(storage)
+
+    n_lines = summary.n_locations + summary.n_regions + summary.n_orders
+    later = date(2024, 5, 1)
+    assert rows(housekeeping.purge_expired(storage, later)) == [
+        ("input", 1, "deleted", n_lines, 0), ("result", 1, "deleted", 1, 0)
+    ]
+    readers = (summaries.store_summaries, summaries.load_reports, ingest.loaded_shipments, housekeeping.audit)
+    remains = [*(reader(storage) for reader in readers), storage.lines("order_lines", serial), storage.summaries.read()]
+    assert all(frame.isEmpty() for frame in remains)
+    for job, name in ((lane_reports.store_lane_reports, serial), (summaries.load_reports, summary.result_serial)):
+        with pytest.raises(NotFoundError):
+            job(storage, name)
+
+    successor = examples.create_example(storage, "bob", 2, later)
+    reports = lane_reports.store_lane_reports(storage)
+    assert rows(reports.select("dataset_serial").distinct()) == [(successor,)] != [(serial,)]
+    assert rows(reports.drop("dataset_serial")) != old_lanes
+
+
+def test_any_later_run_finishes_a_stopped_deletion(storage):
+    with stopped_before_publishing("tables/result_datasets"):
+        housekeeping.delete_folders(storage, ["inputs/clean"])
+    assert storage.lines("region_lines").isEmpty() and storage.read("input_datasets").count() == 2
+
+    assert rows(housekeeping.delete_folders(storage, ["inputs/stale"]).where("outcome <> 'kept'")) == [
+        ("input", "clean", "deleted", 0, 0, False),
+        ("input", "stale", "not_found", 0, 0, True),
+        ("result", "older", "detached", 0, 0, True),
+    ]
+
+
+def test_the_catalog_views_follow_the_jobs(spark, storage):
+    (result,) = summaries.summarize_pending(storage, TODAY).collect()
+    text = "".join(f"{line}\n" for line in golden.SUMMARY)
+
+    def listed():
+        return rows(accounts.result_listing(spark, storage.data_dir, storage.root), "result_id", "stored_bytes")
+
+    assert listed() == [(10, 4), (11, 5), (12, len(text))]
+    dashboard = accounts.accounts_in(storage).where("username = 'ann'")
+    assert rows(dashboard, "n_orders", "n_results", "latest_result") == [(16, 3, result.result_serial)]
+    assert rows(accounts.uploads_in(storage)) == [
+        (1, "clean", "ann", 2, 4 + len(text), TODAY, text), (2, "stale", "ann", 1, 5, None, None)
+    ]
+    housekeeping.delete_entry(storage, f"results/{result.result_serial}")
+    assert listed() == [(10, 4), (11, 5)]
 
 
 def test_the_audit_sees_folders_too(storage, tmp_path):

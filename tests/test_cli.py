@@ -45,9 +45,16 @@ def test_an_analysis_from_storing_to_deleting(run):
     serial = run("analyze", "totals", "clean").splitlines()[0]
     assert golden.SUMMARY[0] in run("show", serial)
     assert serial not in run("audit")
+    assert serial in run("status", "results")
     assert "deleted" in run("purge", f"results/{serial}")
 
 
+def test_a_deleted_folder_cannot_be_used_again(run):
+    assert "deleted" in run("delete", "inputs/clean")
+    assert "no dataset" in run("summarize", "clean", status=1)
+    assert "deleted dataset" in run("export-network", "clean", status=1)
+
+
 def test_an_exported_network_is_an_upload(run):
     run("export-network", "netwk", "--shards", "2")
     assert "Number of orders: 1" in run("summarize", "netwk")

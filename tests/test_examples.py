@@ -84,10 +84,9 @@ def test_locations_have_no_region_if_there_is_none(spark, empty_dir):
     assert rows(examples.generate_locations(spark, empty_dir).select("region_code").distinct()) == [(None,)]
 
 
-@runs(examples.generate_codes, "odd_dir")
-def test_there_is_one_code_per_location_row(result, data_dir):
-    assert [(len(set(result.rows)),)] == select(data_dir, "SELECT count(*) FROM locations")
-    assert all(re.fullmatch("[a-z]{6}", code) for (code,) in result.rows)
+def test_long_codes_are_distinct_lowercase_words(spark):
+    codes = rows(generate.draw_codes(spark, 100, generate.LOCATION_CODE_LENGTH))
+    assert len(set(codes)) == 100 and all(re.fullmatch("[a-z]{6}", code) for (code,) in codes)
 
 
 def test_repeated_draws_give_one_code(spark):

@@ -1,5 +1,6 @@
 """Stored lookups, histories, flows and lanes end up the same however their input is batched or repeated."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -69,8 +70,19 @@ def test_each_batch_of_shipments_counts_once(storage, odd_dir):
     batches = list(enumerate(in_arrival_order(storage.read("shipments"), "shipment_id", 4)))
     with stopped_before_publishing(f"daily_lanes/{2:019d}"):
         daily_lanes.refresh_daily_lanes(storage, batches)
-    assert daily_lanes.daily_lanes_table(storage).versions() == [0, 1]
+    assert daily_lanes.daily_lanes_table(storage).batches() == [0, 1]
 
     never_read = [(0, None), (1, None)]
     lanes = daily_lanes.refresh_daily_lanes(storage, [*never_read, *batches[2:], *batches[2:]])
     assert_same_result(lanes, odd_dir, statement("incremental_lane_refresh"))
+
+
+def test_a_resent_batch_is_skipped_after_old_folders_were_removed(storage, odd_dir):
+    batches = list(enumerate(in_arrival_order(storage.read("shipments"), "shipment_id", 4)))
+    daily_lanes.refresh_daily_lanes(storage, reversed(batches))
+    superseded = daily_lanes.daily_lanes_table(storage).superseded()
+    assert superseded
+    for folder in superseded:
+        shutil.rmtree(folder.removeprefix("file:"))
+    lanes = daily_lanes.refresh_daily_lanes(storage, batches)
+    assert_same_result(lanes, odd_dir, statement("incremental_lane_refresh"))

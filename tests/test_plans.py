@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from freightflow.operators import joins
+from freightflow.operators.ordering import sum_before, with_running
 from freightflow.plans import lanes
 from freightflow.sql_statements import statement
 from tests.helpers import assert_same_result, entry_points
@@ -19,6 +22,26 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def plans_run(spark, plan_of, monkeypatch):
+    """The plans of everything that the test writes or checkpoints."""
+    plans = []
+
+    def record(owner, name, frame_of):
+        action = getattr(owner, name)
+
+        def recorded(self, *given, **named):
+            plans.append(plan_of(frame_of(self)))
+            return action(self, *given, **named)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    for file_format in ("parquet", "text"):
+        record(DataFrameWriter, file_format, lambda writer: writer._df)
+    return plans
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -59,3 +82,25 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, small_dir, plan_of, n
 def test_the_lane_report_reads_saved_lanes_without_nested_loops(spark, small_dir, plan_of):
     plan = plan_of(lanes.lane_report(spark, small_dir))
     assert not re.search("shipments.parquet|NestedLoop|Cartesian|Python", plan)
+
+
+def test_running_totals_shuffle_their_rows_once(spark, as_if_large, plans_run, plan_of):
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS key", "string(id) AS payload")
+    running = with_running(rows, order=["id"], within=["key"], total=sum_before(F.col("id")))
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join([*plans_run, plan_of(running)]))
+    assert sum("payload" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("ingest_shipments", "order_lines"),
+        ("summary_report_job", "order_lines"),
+        ("lane_report_job", "order_lines"),
+        ("write_shipment_shards", "shipments"),
+        ("predict_duration", "locations"),
+    ],
+)
+def test_a_job_scans_its_table_once(spark, small_dir, plans_run, plan_of, name, table):
+    result = entry_points()[name](spark, small_dir)
+    assert len(re.findall(rf"Location: .*/{table}\.parquet", "".join([*plans_run, plan_of(result)]))) == 1

@@ -1,23 +1,27 @@
 """Streaming jobs resume after a stop in the middle of a batch, and accept rows however late."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from freightflow.session import shuffle_partitions
+from freightflow.sources.dated import DatedTable
 from freightflow.sources.storage import Storage
+from freightflow.sources.tables import SCHEMAS, literal_table
 from freightflow.sql_statements import statement
 from freightflow.streaming.live_lanes import HourlyWeight, ImbalanceAlerts, LaneReport
 from freightflow.streaming.locations import LocationLookup
 from freightflow.streaming.orders import OrderIngest
 from freightflow.streaming.pickups import DispatchSessions, ReturnPairs
-from tests.helpers import Stopped, assert_same_result, rows, select, stopped_before_publishing
+from tests.helpers import NOON, Stopped, assert_same_result, rows, select, shipment, stopped_before_publishing
 
 # Each job with its statement and the last table that it writes in a batch.
 JOBS = [
     (OrderIngest, "stream_ingest_order_lines", "streamed_dataset_totals"),
-    (LaneReport, "stream_lane_report", "live_lane_report"),
+    (LaneReport, "stream_lane_report", "live_lane_totals"),
     (HourlyWeight, "stream_hourly_region_weight", "hourly_region_weight"),
     (ImbalanceAlerts, "stream_imbalance_alerts", "imbalance_lane_totals"),
     (LocationLookup, "stream_location_lookup", "live_location_lookup"),
@@ -66,6 +70,41 @@ def test_a_backfill_takes_several_batches_and_may_be_repeated(spark, tmp_path, o
     job = OrderIngest(Storage(spark, str(tmp_path), odd_dir))
     job.backfill()
     job.backfill()
-    assert job.totals.versions() == [0, 1, 2]
-    assert rows(job.shipments.read(), "line_id") == select(odd_dir, "SELECT line_id FROM decoded_orders")
-    assert_same_result(job.rejected.read().drop("shard"), odd_dir, statement("rejected_shipments"))
+    job.compact()
+    assert job.totals.versions() == [0, 1, 2] and len(job.orders.superseded()) == 3
+    assert_same_result(job.result(), odd_dir, statement("stream_ingest_order_lines"))
+    assert rows(job.shipments(), "line_id") == select(odd_dir, "SELECT line_id FROM decoded_orders")
+    assert_same_result(job.rejected().drop("shard"), odd_dir, statement("rejected_shipments"))
+
+
+def test_a_stream_started_on_few_rows_has_the_sessions_state_partitions(spark, storage_with):
+    job = LocationLookup(storage_with(location_updates=[(number, "a", "aa", NOON) for number in range(10)]))
+    job.backfill(n_batches=1)
+    partitions = Path(job.storage.checkpoint(job.name)).glob("state/0/[0-9]*")
+    assert len(list(partitions)) == shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize("job_class", [DispatchSessions, ReturnPairs])
+def test_a_batch_reads_no_more_after_a_long_history(spark, storage_with, monkeypatch, job_class):
+    job, opened, read = job_class(storage_with()), [], DatedTable.read
+
+    def recording_read(*given):
+        frame = read(*given)
+        opened[-1] += sum(pq.read_metadata(path.removeprefix("file://")).num_rows for path in frame.inputFiles())
+        return frame
+
+    monkeypatch.setattr(DatedTable, "read", recording_read)
+    for day in range(12):
+        opened.append(0)
+        legs = [shipment(2 * day + leg, *ends, at=NOON + timedelta(day, leg)) for leg, ends in enumerate(("ab", "ba"))]
+        job.store(job.transform(literal_table(spark, SCHEMAS["shipments"], legs)), day)
+    assert opened[-1] == opened[3] <= 4
+
+
+def test_a_weight_beyond_64_bits_stops_no_stream(storage_with):
+    most = f"1,1,1,{2**63 - 1}"
+    lines = [("lined", f"{most};1,1,1,1"), ("total", most), ("sound", "1,1,1,7"), ("total", most), ("total", "1,1,1,1")]
+    order_lines = [(number, serial, 0, f"a\tb\t1\t\t{packages}") for number, (serial, packages) in enumerate(lines)]
+    job = OrderIngest(storage_with(order_lines=order_lines))
+    assert rows(job.backfill()) == [("lined", 1, 0, 2, None), ("sound", 1, 0, 1, 7), ("total", 3, 0, 3, None)]
+    assert rows(job.overflows()) == [("lined", 2**63), ("total", 2**64 - 1)]

@@ -1,11 +1,15 @@
 """Summary, lane report and ingest over dataset folders. The damaged lines are made up."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from freightflow.errors import BadInputError, NotFoundError, StorageError
 from freightflow.jobs import ingest, lane_reports, summaries
 from freightflow.jobs.ingest import IngestTables, LoadCounts
-from freightflow.sources import stored
+from freightflow.session import setting
+from freightflow.sources import files, stored
 from tests import golden
 from tests.helpers import listed, rows, shipments_between, stopped_before_publishing, write_dataset
 
@@ -24,7 +28,7 @@ def storage(storage_with, tmp_path):
 
 
 def report_file(tmp_path, serial):
-    (path,) = (tmp_path / "summaries" / f"serial={serial}").glob("part-*")
+    (path,) = tmp_path.glob(f"summaries/_runs/*/serial={serial}/part-*")
     return path
 
 
@@ -43,6 +47,22 @@ def test_a_summary_is_one_text_file_and_is_never_rewritten(storage, tmp_path):
     assert rows(summaries.store_summaries(storage)) == []
 
 
+def test_a_summary_run_lists_no_stored_report(storage, monkeypatch):
+    summaries.store_summaries(storage, "clean")
+    listed, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *given: listed.extend(found := matching(*given)) or found)
+    assert rows(summaries.store_summaries(storage).select("dataset_serial").distinct()) == [("dirty",)]
+    assert not any("serial=" in path for path in listed + storage.summaries.listing().inputFiles())
+
+
+def test_one_report_is_read_without_touching_the_others(storage, tmp_path, monkeypatch):
+    summaries.store_summaries(storage)
+    shutil.copy(report_file(tmp_path, "dirty"), report_file(tmp_path, "dirty").with_name("part-unreadable.gz"))
+    monkeypatch.delattr(files, "file_table")
+    assert Path(storage.summaries.locate("clean")) == report_file(tmp_path, "clean").parent
+    assert rows(storage.summaries.read("clean"), "line_no", "line") == list(enumerate(golden.SUMMARY, start=1))
+
+
 def test_a_failed_write_fails_the_summary_job(storage, tmp_path):
     (tmp_path / "summaries").write_text("a file where a folder should be")
     with pytest.raises(Exception, match="(?i)directory"):
@@ -90,13 +110,44 @@ def test_a_restarted_lane_job_adds_only_the_missing_reports(storage, tmp_path):
     ]
 
 
+def test_weights_beyond_64_bits_cost_only_their_line_or_dataset(storage, tmp_path):
+    most, ends = f"1,1,1,{2**63 - 1}", {"locations": ["a\taa", "b\tbb"]}
+    shards = {
+        "lined": [f"a\tb\t1\t\t{most};1,1,1,1", f"x\ty\t1\t\t{most};{most}", "a\tb\t1\t\t1,1,1,4"],
+        "oneway": [f"a\tb\t1\t\t{most}"] * 2 + ["a\ta\t1\t\t1,1,1,1"],
+        "twoway": [f"a\tb\t1\t\t{most}", "b\ta\t1\t\t1,1,1,1"],
+    }
+    for serial, lines in shards.items():
+        write_dataset(tmp_path, serial, {**ends, "orders-part-00000": lines})
+
+    reports = lane_reports.store_lane_reports(storage).where("dataset_serial <> 'dirty'")
+    assert rows(reports.where("dataset_serial = 'clean'").drop("dataset_serial")) == golden.LANE_REPORT
+    assert rows(reports.where("dataset_serial <> 'clean'"), "dataset_serial", "metric") == [("lined", 4)] * 2
+    quarantine = lane_reports.quarantine_table(storage).read().where("dataset_serial <> 'dirty'")
+    assert rows(quarantine, "dataset_serial", "line_no", "reason") == [
+        ("lined", 1, "weight_overflow"),
+        ("lined", 2, "unknown_origin"),
+        ("oneway", None, "total_overflow"),
+        ("twoway", None, "total_overflow"),
+    ]
+
+
+def test_line_ids_differ_between_folders_and_not_between_reads(spark, storage):
+    for serial in ("clean", "dirty"):
+        ingest.load_orders(storage, serial)
+    in_turn = rows(ingest.loaded_shipments(storage))
+    assert len({row[0] for row in in_turn}) == len(in_turn) == 17
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "40"):
+        ingest.load_orders(storage)
+    assert rows(ingest.loaded_shipments(storage)) == in_turn
+
+
 @pytest.mark.parametrize("between_rewrites", [1, 16])
 def test_loading_orders_again_replaces_that_dataset_alone(storage, tmp_path, monkeypatch, between_rewrites):
     monkeypatch.setattr(stored, "UPSERTS_BETWEEN_REWRITES", between_rewrites)
-    tables = IngestTables(storage)
     ingest.load_orders(storage, "clean")
     assert ingest.load_orders(storage) == LoadCounts(n_read=18, n_stored=17, n_rejected=1)
-    assert rows(tables.rejected_orders.read(), "line", "reason") == [("cut\tshort", "bad_grammar")]
+    assert rows(ingest.quarantined_orders(storage), "line_no", "line", "reason") == [(2, "cut\tshort", "bad_grammar")]
 
     write_dataset(tmp_path, "dirty", {"orders-part-00000": ["b\ta\t5\tcold,,dry\t1,2,3,4;5,6,7,8,9"]})
     assert ingest.load_orders(storage, "dirty", strict=True) == LoadCounts(n_read=1, n_stored=1, n_rejected=0)
@@ -104,7 +155,7 @@ def test_loading_orders_again_replaces_that_dataset_alone(storage, tmp_path, mon
     assert rows(ingest.loaded_shipments(storage, "dirty"), "origin", "duration", "requirements", "packages") == [
         ("b", 5, ["cold", "", "dry"], [(1, 2, 3, 4), (5, 6, 7, 8)])
     ]
-    assert rows(tables.rejected_orders.read()) == []
+    assert rows(ingest.quarantined_orders(storage)) == []
 
 
 def test_loading_an_emptied_dataset_leaves_it_without_rows(storage, tmp_path):
