@@ -14,6 +14,19 @@ from freightflow.llm.corpus import whole_text
 from freightflow.session import share_package
 
 CHUNK_BYTES = 1 << 19
+BATCH_BYTES = 1 << 22
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the workers import the library, and give them small batches unless the session sets their size.
+
+    Spark's default suits narrow rows. With whole documents, it makes the JVM and every worker hold
+    hundreds of megabytes in Arrow buffers.
+    """
+    share_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
 
 
 def text_bytes() -> Column:
@@ -38,9 +51,10 @@ def per_batch(compute: Callable[..., pa.Array], result_type: str, *columns: Colu
     """The column that ``compute`` makes of other columns, as Arrow arrays."""
 
     def over_batch(*arrays: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return compute(*arrays)
 
-    share_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(over_batch, result_type)(*columns)
 
 

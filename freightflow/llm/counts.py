@@ -17,21 +17,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightflow.llm.batches import chunks, text_bytes
-from freightflow.session import share_package
+from freightflow.llm.batches import chunks, prepare_workers, text_bytes
 
 MAX_PENDING_KEYS = 1 << 20
 FREQUENT_WORDS = 1 << 18
 MAX_FREQUENT_KEY_BYTES = 32
 
 
-def count_keys(docs: DataFrame, keys_of: Callable[..., Iterable[pa.Array]], key_type: str, *others: Column) -> DataFrame:
+def count_keys(
+    docs: DataFrame, keys_of: Callable[..., Iterable[pa.Array]], key_type: str, *others: Column
+) -> DataFrame:
     """Each ``key`` with its ``count`` in all documents. ``keys_of`` gets a chunk of texts and of ``others``."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _partial_counts(keys for batch in batches for part in chunks(*batch.columns) for keys in keys_of(*part))
 
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(text_bytes(), *others).mapInArrow(count_in_task, f"key {key_type}, count bigint")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
