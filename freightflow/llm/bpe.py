@@ -9,6 +9,7 @@ with their exploded positions. Each text is reassembled from both, by position.
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -16,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,8 @@ class Tokenizer:
         if (whole := rank_of(word)) is not None:
             return [whole]
         end_of, start_before = list(range(1, length + 2)), list(range(-1, length))
-        merges = [(rank, at, at + 1, at + 2) for at in range(length - 1) if (rank := rank_of(word[at : at + 2])) is not None]
+        pair_ranks = [rank_of(word[at : at + 2]) for at in range(length - 1)]
+        merges = [(rank, at, at + 1, at + 2) for at, rank in enumerate(pair_ranks) if rank is not None]
         heapq.heapify(merges)
         while merges:
             _, start, middle, end = heapq.heappop(merges)
@@ -95,7 +98,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FR
 
         return {"token_ids": per_batch(fill, "array<int>", F.col("token_ids"), row["ids"])}
 
-    rows = per_chunk(lambda texts: _frequent_rows(frequent.value, split_words(texts)), "array<int>", text_bytes())
+    rows = per_chunk(lambda texts: _packed(_frequent_rows(frequent.value, split_words(texts))), "binary", text_bytes())
     return attach(docs.withColumn("token_ids", rows), keep(rare_ids), reassembled)
 
 
@@ -117,12 +120,21 @@ def _rare_words(frequent: FrequentKeys, texts: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, placed)
 
 
-def _reassemble(frequent_ids: pa.ListArray, rows: pa.ListArray, rare_ids: pa.ListArray) -> pa.ListArray:
+def _packed(rows: pa.ListArray) -> Iterator[bytes]:
+    """Each text's rows, compressed for the shuffle. Most are small, so their bytes are grouped by significance."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for own in np.split(rows.values.to_numpy(), rows.offsets.to_numpy()[1:-1]):
+        yield compressor.compress(own.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _reassemble(frequent_ids: pa.ListArray, packed_rows: pa.Array, rare_ids: pa.ListArray) -> pa.ListArray:
     """The ids of texts, given each word's row among the frequent ones and the ids of the others (-1) in order."""
-    sources, rare = rows.flatten().to_numpy().copy(), rare_ids.flatten()
+    planes = map(zstandard.ZstdDecompressor().decompress, packed_rows.to_pylist())
+    rows = [np.frombuffer(own, np.uint8).reshape(4, -1).T.ravel().view(np.int32) for own in planes]
+    sources, rare = np.concatenate(rows), rare_ids.flatten()
     sources[sources < 0] = len(frequent_ids) + np.arange(len(rare))
     words = pa.concat_arrays([frequent_ids, rare.cast(frequent_ids.type)]).take(sources)
-    return pa.ListArray.from_arrays(words.offsets.take(_offsets(rows)), words.values)
+    return pa.ListArray.from_arrays(words.offsets.take(np.cumsum([0, *map(len, rows)])), words.values)
 
 
 def decode_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -135,19 +147,16 @@ def decode_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def joined_bytes(lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = table.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table.value))))
-        return pc.binary_join(pa.ListArray.from_arrays(_offsets(lists), tokens, mask=lists.is_null()), b"")
-
-    return docs.withColumn("decoded", per_batch(lambda ids: _in_slices(joined_bytes, ids), "binary", F.col("token_ids")))
-
+        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0))).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
-def _offsets(lists: pa.ListArray) -> np.ndarray:
-    """Where each list starts, and the last one ends, among the flattened values."""
-    return np.append(0, np.cumsum(lists.value_lengths().fill_null(0))).astype(np.int32)
+    decoded = per_batch(lambda ids: _in_slices(joined_bytes, ids), "binary", F.col("token_ids"))
+    return docs.withColumn("decoded", decoded)
 
 
 def _in_slices(compute, *columns: pa.Array) -> pa.Array:
     """Apply ``compute`` to a few rows at a time, which keeps its working arrays small."""
-    starts = range(0, max(len(columns[0]), 1), _ROWS_AT_ONCE)
+    starts = range(0, len(columns[0]), _ROWS_AT_ONCE)
     return pa.concat_arrays([compute(*(column.slice(at, _ROWS_AT_ONCE) for column in columns)) for at in starts])
 
 

@@ -87,7 +87,7 @@ class FrequentKeys:
 
 
 def broadcast_frequent(counted: DataFrame, max_rows: int) -> Broadcast[FrequentKeys]:
-    """Broadcast at most ``max_rows`` rows with a short ``key`` and the highest ``count``.
+    """Broadcast at most ``max_rows`` rows with a short ``key`` and the highest ``count``, most frequent first.
 
     The cut comes from a histogram of the counts on a logarithmic scale, so nothing is sorted.
     """
@@ -99,5 +99,5 @@ def broadcast_frequent(counted: DataFrame, max_rows: int) -> Broadcast[FrequentK
         if n_rows > max_rows:
             too_low = value
             break
-    table = short.where(level > too_low).drop("count").toArrow().combine_chunks()
+    table = short.where(level > too_low).toArrow().sort_by([("count", "descending")]).drop_columns("count")
     return short.sparkSession.sparkContext.broadcast(FrequentKeys(table))
