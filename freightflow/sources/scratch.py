@@ -7,6 +7,7 @@ later step can choose between a broadcast and a shuffle without another pass ove
 import math
 import tempfile
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -40,6 +41,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.session_folder(spark, checkpoint_folder(spark))
 
 
+def short_lived_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared checkpoint folder that is removed at the end of a ``with`` block."""
+    return files.staging_folder(spark, checkpoint_folder(spark))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a saved table may have to be broadcast; -1 if broadcasts are turned off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -94,16 +100,17 @@ def save(frame: DataFrame, **measures: Column) -> Saved:
     return _measured(frame, measures, lambda observed: observed.checkpoint())
 
 
-def save_as_table(frame: DataFrame, **measures: Column) -> Saved:
+def save_as_table(frame: DataFrame, parent: str | None = None, **measures: Column) -> Saved:
     """Like ``save``, for loops that join a result with itself.
 
     A checkpoint inherits the size estimate of its plan, and repeated self-joins square that estimate
-    until planning stalls. A written table starts again from its real size.
+    until planning stalls. A written table starts again from its real size. It lasts as long as the
+    application, or as its ``parent`` from ``short_lived_folder``.
     """
     spark = frame.sparkSession
 
     def write(observed: DataFrame) -> DataFrame:
-        folder = scratch_folder(spark)
+        folder = files.session_folder(spark, parent or checkpoint_folder(spark))
         observed.write.parquet(folder, mode="append")
         return spark.read.schema(frame.schema).parquet(folder)
 
