@@ -17,7 +17,9 @@ from freightflow.jobs import (
     housekeeping,
     ingest,
     lane_reports,
+    merges,
     moves,
+    repairs,
     summaries,
 )
 from freightflow.models import duration, package_weight
@@ -70,6 +72,16 @@ def route(storage: Storage, args: Namespace) -> None:
     ingest.store_routed(storage, args.strict)
 
 
+def repair(storage: Storage, args: Namespace) -> DataFrame:
+    """Store the network's shipments with mistyped location codes corrected."""
+    return repairs.repair_shipments(storage)
+
+
+def merge(storage: Storage, args: Namespace) -> DataFrame:
+    """Merge the uploads of one account or of each; --merged then points other commands at the merged datasets."""
+    return merges.merge_uploads(storage, args.account_id).merged.read().groupBy("account_id", "merged_serial").count()
+
+
 def export_network(storage: Storage, args: Namespace) -> None:
     """Write the network as the text files of a new dataset folder."""
     folder = storage.dataset_folder(args.serial)
@@ -170,6 +182,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="freightflow", description=__doc__)
     parser.add_argument("--root", required=True, help="the storage root, a path or URI")
     parser.add_argument("--data-dir", help="the folder of input tables; the root by default")
+    parser.add_argument("--merged", action="store_true", help="work on the merged datasets instead of the uploads")
     parser.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="today by default")
     parser.add_argument("--output", help="write the returned rows to this new Parquet folder instead of showing them")
     parser.add_argument("--show", type=int, default=100, metavar="N", help="how many returned rows to show")
@@ -188,6 +201,8 @@ def build_parser() -> ArgumentParser:
     add(lanes, serial=optional, strict=flag)
     add(load, serial=optional, strict=flag)
     add(route, strict=flag)
+    add(repair)
+    add(merge, account_id={"type": int, **optional})
     add(export_network, serial=required, shards={"type": int, "default": N_SHARDS})
     add(example, username=required, seed={"type": int, "default": DEFAULT_SEED})
     add(analyze, analysis=required, dataset=required, trial=flag)
@@ -215,7 +230,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = build_parser().parse_args(argv)
     try:
-        rows = args.command(Storage(build_session(), args.root, args.data_dir), args)
+        storage = Storage(build_session(), args.root, args.data_dir)
+        rows = args.command(merges.MergedDatasets(storage) if args.merged else storage, args)
     except FreightflowError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

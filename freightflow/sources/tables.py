@@ -31,6 +31,7 @@ SCHEMAS = {
         "signature string, tags array<string>"
     ),
     "result_files": "result_serial string, body string",
+    "roads": "road_id bigint, region_a string, region_b string, km bigint, hours bigint",
 }
 
 LINE_TABLES = ("region_lines", "location_lines", "order_lines")

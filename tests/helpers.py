@@ -57,6 +57,7 @@ ARROW_TYPES = {
         "tags": pa.list_(_TEXT),
     },
     "result_files": {"result_serial": _TEXT, "body": _TEXT},
+    "roads": {"road_id": _ID, "region_a": _TEXT, "region_b": _TEXT, "km": _ID, "hours": _ID},
 }
 
 NOON = datetime(2024, 2, 5, 12)
@@ -113,6 +114,16 @@ def write_dataset(root: Path, serial: str, texts: dict[str, list[str]]) -> None:
         (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
+def edit_distance(first, second) -> int:
+    """The fewest insertions, deletions and substitutions that make two sequences equal."""
+    row = list(range(len(second) + 1))
+    for count, one in enumerate(first, 1):
+        above, row = row, [count]
+        for at, other in enumerate(second):
+            row.append(min(above[at] + (one != other), above[at + 1] + 1, row[at] + 1))
+    return row[-1]
+
+
 def in_order(records):
     """Tuples sorted with nulls last."""
     return sorted(map(tuple, records), key=lambda row: [(value is None, value) for value in row])
