@@ -32,15 +32,6 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
-def edit_distance(first, second) -> int:
-    row = list(range(len(second) + 1))
-    for count, one in enumerate(first, 1):
-        above, row = row, [count]
-        for at, other in enumerate(second):
-            row.append(min(above[at] + (one != other), above[at + 1] + 1, row[at] + 1))
-    return row[-1]
-
-
 def document_rows(entries) -> list[tuple]:
     """Rows of ``DOCUMENTS`` from texts, ``(doc_id, text)`` or ``(doc_id, text, lang)``."""
     full = [(*entry, "aa")[:3] if isinstance(entry, tuple) else (at, entry, "aa") for at, entry in enumerate(entries)]

@@ -6,8 +6,8 @@ from random import Random
 import pytest
 
 from freightflow.llm.licenses import BASE_NOTICES, NOTICES, Notice, NoticeMatcher, license_notices
-from tests.helpers import in_order, rows
-from tests.llm.corpora import ODD, ascii_lower, edit_distance
+from tests.helpers import edit_distance, in_order, rows
+from tests.llm.corpora import ODD, ascii_lower
 
 MATCHER = NoticeMatcher(NOTICES)
 TEXTS = [
