@@ -39,11 +39,6 @@ class HotKeys:
         slices = counts.frame.select("_hot_key", F.ceil(F.col("count") / per_slice).alias("_slices"))
         return cls(keys, slices.where("_slices > 1"))
 
-    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that have a hot key, and the others."""
-        marked = self._with_slices(rows)
-        return marked.where("_slices > 1").drop("_slices"), marked.where("_slices = 1").drop("_slices")
-
     def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add the salt of one slice to each row. It is a hash, so a retried task picks the same one."""
         salt = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
