@@ -16,8 +16,10 @@ QUICK_START = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
         "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        " -Djdk.lang.Process.launchMechanism=VFORK"
     ),
     "spark.buffer.pageSize": "1m",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
