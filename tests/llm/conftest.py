@@ -2,9 +2,17 @@
 
 import pytest
 
+from freightflow.session import SHUFFLE_PARTITIONS, setting
 from tests.llm.corpora import write_corpus
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """Every step writes a file per partition, which is most of the cost on small rows."""
+    with setting(spark, SHUFFLE_PARTITIONS, "3"):
+        yield
+
+
 @pytest.fixture
 def corpus_with(tmp_path_factory):
     """Write the given documents, labels and benchmark items as a new folder of tables."""
