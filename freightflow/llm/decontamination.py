@@ -32,7 +32,7 @@ class Tolerance:
     """
 
     words_per_edit: int = 5
-    min_line_words: int | None = 13
+    min_line_words: int | None = 8
 
     def __post_init__(self):
         if self.words_per_edit < 2:
