@@ -43,9 +43,10 @@ def test_each_stage_removes_its_own_cases(spark, corpus_with):
 
 
 def test_odd_rows_from_end_to_end(spark, corpus_with):
+    """Texts without letters and the jumble of scripts are in no language; of the three copies one stays."""
     result = corpus_pipeline.run(spark, corpus_with(ODD))
     assert rows(result.where("doc_id IS NULL OR doc_id BETWEEN 9000 AND 9999"), "doc_id", "round_trip_ok") == [
-        (doc_id, True) for doc_id in (9005, 9006, 9007, 9008, 9009, 9009, None)
+        (doc_id, True) for doc_id in (9006, 9007, 9008, 9009, 9009, None)
     ]
 
 
