@@ -77,4 +77,4 @@ def write_shipment_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the shipments as six text shards, and return the lines as read back."""
     folder = scratch_folder(spark)
     export_shipments(read_table(spark, data_dir, "shipments"), folder)
-    return read_relation(spark, folder, "order_lines").selectExpr("bigint(shard) AS shard", "line")
+    return read_relation(spark, folder, "order_lines", in_order=False).selectExpr("bigint(shard) AS shard", "line")

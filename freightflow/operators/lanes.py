@@ -140,5 +140,7 @@ def report_lists(lanes: DataFrame, by: Sequence[str] = (), rules: LaneRules = ST
         .selectExpr(*saved.frame.columns, "if(region_a = region_b, 'Hidden', band) AS section", "total AS metric")
         .where("section <> 'Middle'")
     )
-    ranked = with_rank(Saved(by_total, saved.n_rows), order=[descending("metric"), *LANE], within=[*by, "section"])
+    # Many analyses at once get their bands from a join, which ranking should not repeat.
+    listed = save(by_total) if by else Saved(by_total, saved.n_rows)
+    ranked = with_rank(listed, order=[descending("metric"), *LANE], within=[*by, "section"])
     return lopsided.select(*by, *REPORT_COLUMNS).unionByName(ranked)

@@ -25,12 +25,13 @@ def day_number(time: Column | str) -> Column:
 
 
 class DatedTable:
-    """A table at ``<path>/<version>/_day=<day>/``, partitioned by the day of the column ``time``.
+    """A table at ``<path>/<version>/_day=<day>/``, partitioned by the day of ``time``.
 
+    A table with few rows a day can round ``time`` down, to a month for instance, to get files of a useful size.
     The latest version records which batches were applied and in which version each day lies.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: Column | str):
         self.spark = spark
         self.path = path
         self.schema = schema

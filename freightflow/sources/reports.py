@@ -28,7 +28,12 @@ from freightflow.sources.text import read_lines, with_line_numbers
 PREFIX = "serial="
 _INDEX = "serial string, n_bytes bigint, folder string"
 # Nobody reads a staging folder, so tasks may move their own files into it instead of leaving that to the end.
-_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# On a local disk, a checksum file beside each report would double the files written.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class ReportFolder:
@@ -70,7 +75,7 @@ class ReportFolder:
             return
         index = "serial", "octet_length(text) + 1L AS n_bytes", f"concat('{run}/{PREFIX}', serial) AS folder"
         with files.staging_folder(self.spark, self.path) as staging:
-            writer = on_all_cores(missing.frame, "serial").write.options(**_TASKS_COMMIT)
+            writer = on_all_cores(missing.frame, "serial").write.options(**_WRITE_OPTIONS)
             writer.mode("append").partitionBy("serial").text(staging)
             missing.frame.selectExpr(*index).write.parquet(f"{staging}/_index")
             files.make_folder(self.spark, f"{self.path}/_runs")

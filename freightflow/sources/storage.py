@@ -16,7 +16,7 @@ that is read through ``Storage`` shows it, wherever its files and derived rows s
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.errors import NotFoundError
@@ -58,7 +58,7 @@ class Storage:
         """A table that a job updates key by key."""
         return KeyedTable(self.spark, self._table_folder(name), schema, key, visible=self._of_live_datasets)
 
-    def dated_table(self, name: str, schema: str, time: str) -> DatedTable:
+    def dated_table(self, name: str, schema: str, time: Column | str) -> DatedTable:
         """A table that a job updates day by day."""
         return DatedTable(self.spark, self._table_folder(name), schema, time)
 

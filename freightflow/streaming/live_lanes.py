@@ -56,14 +56,14 @@ class LaneReport(RoutingJob):
 
 
 class HourlyWeight(RoutingJob):
-    """Upsert the freight leaving each region per booking hour. A batch rewrites only the dates that it touches."""
+    """Upsert the freight leaving each region per booking hour. A batch rewrites only the months that it touches."""
 
     name = "hourly_weight"
 
     def __init__(self, storage: Storage):
         super().__init__(storage)
         schema = "origin_region string, hour_start timestamp_ntz, n_shipments bigint, weight bigint"
-        self.hours = storage.dated_table("hourly_region_weight", schema, "hour_start")
+        self.hours = storage.dated_table("hourly_region_weight", schema, F.trunc(F.to_date("hour_start"), "month"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         hours = self.routed(batch).groupBy("origin_region", F.window("booked_at", "1 hour")).agg(
