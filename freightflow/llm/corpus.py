@@ -1,10 +1,11 @@
 """The corpus tables, and how results find their way back to the documents they belong to."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.operators.joins import HotKeys
 from freightflow.session import setting
 from freightflow.sources.scratch import Saved, save_as_table
 from freightflow.sources.tables import table_path
@@ -40,17 +41,26 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def keep(frame: DataFrame, **measures: Column) -> Saved:
+def keep(frame: DataFrame, parent: str | None = None, **measures: Column) -> Saved:
     """Write an intermediate result to the shared folder, compressed, and free the shuffle files behind it."""
     spark = frame.sparkSession
     with (
         setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
         setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
     ):
-        return save_as_table(frame, **measures)
+        return save_as_table(frame, parent, **measures)
 
 
-def attach(docs: DataFrame, found: Saved, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
+def shuffle_join(
+    rows: DataFrame, lookup: Saved, on: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a lookup that is a good share of the corpus: by a shuffle at every size, with hot keys salted."""
+    return HotKeys.of(rows, on).join(rows, lookup, how, spread_by)
+
+
+def attach(
+    docs: DataFrame, found: Saved, columns: Callable[[Column], Mapping[str, Column]], may_broadcast: bool = True
+) -> DataFrame:
     """Add to each document the ``columns`` made of its row in ``found``, which is unique on ``DOC_KEY``.
 
     That row is passed as a struct, null if there is none, so its names cannot clash with the document's.
@@ -60,7 +70,8 @@ def attach(docs: DataFrame, found: Saved, columns: Callable[[Column], Mapping[st
         prefix += "_"
     keys, row = [prefix + name for name in DOC_KEY], f"{prefix}found"
     packed = found.select(*(f"{name} AS {key}" for name, key in zip(DOC_KEY, keys)), f"struct(*) AS {row}")
-    joined = docs.withColumns(dict(zip(keys, _key_values()))).join(packed.for_join, keys, "left")
+    lookup = packed.for_join if may_broadcast else packed.frame.hint("merge")
+    joined = docs.withColumns(dict(zip(keys, _key_values()))).join(lookup, keys, "left")
     return joined.withColumns(dict(columns(F.col(row)))).drop(*keys, row)
 
 
