@@ -57,6 +57,7 @@ def group_near_duplicates(
             "fingerprint": row["fingerprint"],
             "component_id": F.nullif(row["leader"]["doc_rank"], F.lit(RANK_WITHOUT_ID)),
         },
+        may_broadcast=False,
     )
 
 
