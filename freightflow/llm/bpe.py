@@ -26,6 +26,7 @@ from freightflow.llm.corpus import DOC_KEY, attach, doc_key, keep, read_corpus,
 from freightflow.llm.counts import FREQUENT_WORDS, FrequentKeys, broadcast_frequent, count_keys
 from freightflow.llm.pretokens import split_words
 from freightflow.operators.joins import join_lookup
+from freightflow.sources.scratch import short_lived_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _ROWS_AT_ONCE = 256
@@ -83,14 +84,17 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FR
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     ids = per_chunk(lambda words: map(shared.value.encode_word, words), "array<int>", F.col("key"))
-    vocabulary = keep(count_keys(docs, lambda texts: [split_words(texts).values], "binary").withColumn("ids", ids))
-    frequent = broadcast_frequent(vocabulary.frame, frequent_words)
-
-    rare_words = per_chunk(lambda texts: _rare_words(frequent.value, texts), _PLACED_WORDS, text_bytes())
-    listed = docs.select(*doc_key(), rare_words.alias("rare"))
-    exploded = keep(listed).frame.select(*DOC_KEY, F.inline("rare"))
-    encoded = join_lookup(exploded, vocabulary.select("key", "ids"), ["key"], spread_by=[*DOC_KEY, "position"])
-    rare_ids = encoded.groupBy(*DOC_KEY).agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids"))
+    counts = count_keys(docs, lambda texts: [split_words(texts).values], "binary")
+    with short_lived_folder(docs.sparkSession) as folder:
+        vocabulary = keep(counts.withColumn("ids", ids), folder)
+        frequent = broadcast_frequent(vocabulary.frame, frequent_words)
+
+        rare_words = per_chunk(lambda texts: _rare_words(frequent.value, texts), _PLACED_WORDS, text_bytes())
+        listed = keep(docs.select(*doc_key(), rare_words.alias("rare")), folder).frame
+        exploded = listed.select(*DOC_KEY, F.inline("rare"))
+        encoded = join_lookup(exploded, vocabulary.select("key", "ids"), ["key"], spread_by=[*DOC_KEY, "position"])
+        by_position = F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids")
+        rare_ids = keep(keep(encoded.drop("key"), folder).frame.groupBy(*DOC_KEY).agg(by_position))
 
     def reassembled(row: Column) -> dict[str, Column]:
         def fill(rows: pa.Array, rare: pa.Array) -> pa.Array:
@@ -99,7 +103,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FR
         return {"token_ids": per_batch(fill, "array<int>", F.col("token_ids"), row["ids"])}
 
     rows = per_chunk(lambda texts: _packed(_frequent_rows(frequent.value, split_words(texts))), "binary", text_bytes())
-    return attach(docs.withColumn("token_ids", rows), keep(rare_ids), reassembled)
+    return attach(docs.withColumn("token_ids", rows), rare_ids, reassembled)
 
 
 def _frequent_rows(frequent: FrequentKeys, words: pa.ListArray) -> pa.ListArray:
