@@ -12,6 +12,7 @@ from freightflow.jobs import export
 from freightflow.operators.uploads import dataset_regions, decode_orders
 from freightflow.session import setting
 from freightflow.sources.datasets import read_relation
+from freightflow.sources.files import file_table
 from freightflow.sources.tables import literal_table, read_table, read_tables
 from tests.helpers import rows, select, write_dataset
 
@@ -91,6 +92,12 @@ def test_any_number_of_shards_is_read_with_repeats_and_blank_lines(spark, tmp_pa
     assert rows(read_relation(spark, f"{tmp_path}/inputs/*", "region_lines")) == []
 
 
+def test_a_listing_has_empty_files_and_plain_names_but_no_hidden_ones(spark, tmp_path):
+    root = tmp_path / "a b+%41"
+    write_dataset(root, "x é+%20", {"regions": ["aa"], "locations": [], "_hidden": ["x"]})
+    assert rows(file_table(spark, f"{root}/inputs")) == [(["x é+%20", "locations"], 0), (["x é+%20", "regions"], 3)]
+
+
 @pytest.mark.parametrize("n_tasks", [1, 3])
 def test_ingest_restores_exported_shipments(spark, odd_dir, tmp_path, n_tasks):
     shipments = read_table(spark, odd_dir, "shipments")
