@@ -1,54 +1,48 @@
 """Removing lines that repeat, exactly or nearly, an earlier line of the corpus. It uses built-in Spark SQL only."""
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.llm.corpus import DOC_KEY, attach, doc_key, keep, read_corpus
-from freightflow.llm.set_similarity import RARITY_SLOTS, Jaccard, later_matches
-from freightflow.operators.joins import join_lookup
+from freightflow.llm.set_similarity import RARITY_BITS, Jaccard, later_matches
 
 MIN_SIMILARITY = 0.8
-_LINE_KEY = ["line_id", "line_check"]
+_OTHER_BLANKS = "\t\v\f\r"
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, rarity_slots: int = RARITY_SLOTS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, rarity_bits: int = RARITY_BITS) -> DataFrame:
     """Remove from ``text`` each line that is similar to an earlier one, and add their numbers as ``removed_lines``.
 
     Lines end at LF and count from 0. Their tokens are the lower-cased words between ASCII white space,
     and two lines are similar if the Jaccard similarity of their token sets is at least ``min_similarity``.
-    The earlier line may lie in the same document, and it counts even if it is removed itself.
+    The earlier line may lie in the same document, and it counts even if it is removed itself. Token
+    frequencies are counted in ``2 ** rarity_bits`` slots, which affects the speed only.
 
     Lines without tokens stay, and null and empty texts are returned as they are. Documents are ordered
     by id, null last, then by a hash of the text; rows equal in both all get the same result. No row is
     dropped, and a column named ``removed_lines`` is replaced.
     """
-    lines = _lines(docs)
-    similar = later_matches(lines, Jaccard(Fraction(min_similarity).limit_denominator(10**6)), rarity_slots)
-
-    # Of each distinct line only the occurrence at ``first`` stays, or none if a similar line came before it.
-    sightings = lines.select(*_LINE_KEY, "place").unionByName(similar, allowMissingColumns=True)
-    counted = sightings.groupBy(*_LINE_KEY).agg(
-        F.expr("if(count(place) = count(*), min(place), NULL) AS first"), F.count("*").alias("count")
-    )
-    repeated = keep(counted.where("count > 1").drop("count"))
-    removed = join_lookup(lines.drop("line"), repeated, _LINE_KEY, spread_by=["place"]).where("NOT place <=> first")
-    numbers = removed.select("place.*").groupBy(*DOC_KEY).agg(F.expr("sort_array(collect_set(line_no)) AS numbers"))
-
+    jaccard = Jaccard(Fraction(min_similarity).limit_denominator(10**6))
+    removed = later_matches(_token_sets(docs), jaccard, rarity_bits).select("place.*")
+    numbers = removed.groupBy(*DOC_KEY).agg(F.expr("sort_array(collect_set(line_no)) AS numbers"))
     marked = attach(docs, keep(numbers), lambda row: {"removed_lines": F.coalesce(row["numbers"], F.array())})
     return marked.withColumn("text", _without_lines(F.col("text"), F.col("removed_lines")))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that has a token, with its ``place`` in the corpus and 128 bits of hash."""
-    lines = docs.select(*doc_key(), "text").select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"\S")).select(
-        F.struct(*DOC_KEY, "line_no").alias("place"),
-        "line",
-        F.xxhash64("line").alias("line_id"),
-        F.xxhash64(F.lit(1), "line").alias("line_check"),
-    )
+def _token_sets(docs: DataFrame) -> DataFrame:
+    """The ``place`` in the corpus and the hashed ``tokens`` of every line that has any."""
+    # Plain searches and splits are several times faster than patterns, and most texts have no other blanks.
+    text = F.lower("text")
+    has_other_blanks = reduce(or_, map(F.col("text").contains, _OTHER_BLANKS))
+    spaced = F.when(has_other_blanks, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")).otherwise(text)
+    numbered = F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
+    lines = docs.select(*doc_key(), "text").select(*DOC_KEY, numbered).where("trim(line) <> ''")
+    tokens = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
+    return lines.select(F.struct(*DOC_KEY, "line_no").alias("place"), F.expr(tokens).alias("tokens"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

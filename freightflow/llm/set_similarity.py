@@ -1,12 +1,12 @@
-"""An exact Jaccard self-join of lines that asks only whether a line has an earlier match.
+"""An exact Jaccard self-join of token sets that asks only whether a set has an earlier match.
 
-Each line's tokens are sorted rarest first. Two similar lines then share a token within short prefixes
-of both, so only prefix tokens are joined, under the length and positional filters of PPJoin (Xiao et
-al., 2008) and a bitmap filter (Sandes et al., 2020). No filter ever discards a true match.
+Each set's tokens are sorted rarest first. Two similar sets then share a token within short prefixes of
+both, so only prefix tokens are joined, under the length and positional filters of PPJoin (Xiao et al.,
+2008) and a bitmap filter (Sandes et al., 2020). No filter ever discards a true match.
 
-A semi-join over narrow rows first clears the great majority of lines. The remaining suspects are
-verified on their whole token sets, in rounds that keep a large family of similar lines from being
-expanded into all its pairs. Everything here is built-in Spark SQL.
+Copies are set aside first. A semi-join over narrow rows then clears the great majority of the other
+sets. The remaining suspects are verified on all their tokens, in rounds that keep a large family of
+similar sets from being expanded into all its pairs. Everything here is built-in Spark SQL.
 """
 
 import math
@@ -17,18 +17,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightflow.llm.corpus import keep
-from freightflow.operators.joins import HotKeys, join_at_ends, join_lookup, join_many_to_many
-from freightflow.sources.scratch import Saved
+from freightflow.llm.corpus import keep, shuffle_join
+from freightflow.operators.joins import join_lookup, join_many_to_many
+from freightflow.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
+from freightflow.sources.scratch import Saved, short_lived_folder
 
-RARITY_SLOTS = 1 << 20
+RARITY_BITS = 18
 ROUND_BITS = 4
-_SKETCH = ("line_id", "size", "low_bits", "high_bits")
+TOKENS_PER_TASK = 600_000
+# A token is hot if it occurs as often as this part of a shuffle partition's tokens.
+HOT_SHARE = 1 / 64
+_UNROLLED_TOKENS = 96
+_SET_KEY = ["set_id", "set_check"]
+_LOW_HALF = 2**32 - 1
 
 
 @dataclass(frozen=True)
 class Jaccard:
-    """The conditions that follow from a threshold, in integers. The second line's columns start with ``other_``."""
+    """What follows from a similarity threshold, in exact integer arithmetic."""
 
     threshold: Fraction
 
@@ -36,122 +42,150 @@ class Jaccard:
         if not 0 < self.threshold <= 1:
             raise ValueError("the similarity threshold must be above 0 and at most 1")
 
-    def prefix(self) -> Column:
-        """The first ``tokens``, of which any match must contain one."""
+    def prefix_length(self) -> Column:
+        """One more than the number of a set's ``tokens`` that a match may lack."""
         above, below = self.threshold.as_integer_ratio()
-        return F.expr(f"slice(tokens, 1, int(size * {below - above}L DIV {below}) + 1)")
+        return F.expr(f"int(size(tokens) * {below - above}L DIV {below}) + 1")
 
     def may_match(self) -> Column:
-        """The length, positional and bitmap filters. A true match passes them at its first common token."""
-        differing_bits = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
+        """The bitmap, positional and length filters on entries ``own`` and ``other``.
+
+        A true match passes them at its first common token.
+        """
+        sizes = F.expr("own.size + other.size")
+        differing_bits = F.expr("bit_count(own.low_bits ^ other.low_bits) + bit_count(own.high_bits ^ other.high_bits)")
         return (
-            self._is_enough("least(size, other_size)")
-            & self._is_enough("least(size - position, other_size - other_position)")
-            & self._is_enough(f"(size + other_size - ({differing_bits})) >> 1")
+            self._is_enough(F.shiftright(sizes - differing_bits, 1), sizes)
+            & self._is_enough(F.expr("least(own.size - own.position, other.size - other.position)"), sizes)
+            & self._is_enough(F.least("own.size", "other.size"), sizes)
         )
 
-    def matches(self) -> Column:
+    def matches(self, first: str, second: str) -> Column:
         """Whether two whole token sets reach the threshold."""
-        return self._is_enough("size(array_intersect(tokens, other_tokens))")
+        return self._is_enough(F.size(F.array_intersect(first, second)), F.size(first) + F.size(second))
 
-    def _is_enough(self, overlap: str) -> Column:
+    def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         above, below = self.threshold.as_integer_ratio()
-        return F.expr(f"({overlap}) * {above + below}L >= (size + other_size) * {above}L")
+        return overlap.cast("bigint") * (above + below) >= both_sizes.cast("bigint") * above
 
 
-def later_matches(lines: DataFrame, jaccard: Jaccard, rarity_slots: int = RARITY_SLOTS) -> DataFrame:
-    """The ``line_id`` and ``line_check`` of each distinct line that first occurs after a different, similar one.
+def later_matches(sets: DataFrame, jaccard: Jaccard, rarity_bits: int = RARITY_BITS) -> DataFrame:
+    """The ``place`` of every set that is similar to one at an earlier place.
 
-    ``lines`` has a row per occurrence of a ``line`` with at least one token: its sortable ``place`` and
-    two independent hashes of it, ``line_id`` and ``line_check``.
+    ``sets`` has a sortable ``place`` and ``tokens``: a list of one or more distinct 64-bit hashes.
     """
-    rarity = keep(_rarity_table(lines, rarity_slots)).frame
-    sketches = _sketched(lines, rarity, rarity_slots).select(*_SKETCH, _short_prefix(jaccard))
-    suspect_ids = keep(_screen(_prefix_entries(keep(sketches.distinct()).frame), jaccard))
-
-    occurrences = join_lookup(lines, suspect_ids, ["line_id"], spread_by=["place"], how="left_semi")
-    firsts = occurrences.groupBy("line_id", "line_check", "line").agg(F.min("place").alias("place"))
-    return _verify(keep(_sketched(firsts, rarity, rarity_slots).drop("line")), jaccard)
-
-
-def _words() -> Column:
-    return F.array_remove(F.split(F.lower("line"), r"\s"), "")
-
-
-def _rarity_table(lines: DataFrame, n_slots: int) -> DataFrame:
-    """One row whose list ``levels`` tells, on a log scale, how often the tokens of each hash slot occur.
-
-    Its fixed size lets every line be sorted where it lies. Tokens that share a slot only seem more
-    frequent than they are, and any order that all lines agree on gives the same matches.
+    spark = sets.sparkSession
+    hashes = {"set_id": F.xxhash64("tokens"), "set_check": F.xxhash64(F.lit(1), "tokens")}
+    with short_lived_folder(spark) as folder:
+        saved = keep(sets.withColumns(hashes), folder, n_tokens=F.sum(F.size("tokens")))
+        stored, n_tokens = saved.frame, saved.measures["n_tokens"] or 1
+        counted = stored.groupBy(*_SET_KEY).agg(F.min("place").alias("first"), F.count("*").alias("count"))
+        repeated = keep(counted.where("count > 1").drop("count"), folder)
+        with_first = join_lookup(stored, repeated, _SET_KEY, spread_by=["place"], how="left")
+        copies = keep(with_first.where("place > first").select("place")).frame
+
+        originals = with_first.where("first IS NULL OR place = first")
+        entries = _entries(originals, jaccard, keep(_rarity_table(stored, rarity_bits), folder).frame, rarity_bits)
+        # A slot's count includes other tokens, so only one well above the mean shows that a token is hot.
+        hot_count = 2 + n_tokens * max(HOT_SHARE / shuffle_partitions(spark), 4 / 2**rarity_bits)
+        unclear = _screen(entries, n_tokens, hot_count, jaccard)
+        suspects = _suspects(stored, unclear)
+    return copies.unionByName(_verify(unclear, suspects, jaccard))
+
+
+def _level(count: Column) -> Column:
+    """How frequent a token is, on a log scale, in the top byte of an integer."""
+    return F.shiftleft(F.least(F.floor(3 * F.log2(count)), F.lit(127)), 56)
+
+
+def _rarity_table(sets: DataFrame, n_bits: int) -> DataFrame:
+    """One row whose list ``levels`` has the ``_level`` of the tokens in each hash slot.
+
+    Its fixed size lets every set be sorted where it lies. Tokens that share a slot only seem more
+    frequent than they are, and any order that all sets agree on gives the same matches.
     """
-    slots = lines.select(F.explode(_words()).alias("word")).select(F.pmod(F.xxhash64("word"), n_slots).alias("id"))
-    counts = lines.sparkSession.range(n_slots).join(slots.groupBy("id").count(), "id", "left")
-    levels = counts.selectExpr("struct(id, tinyint(least(3 * log2(coalesce(count, 1)), 127)) AS level) AS slot")
+    slots = sets.selectExpr("explode_outer(tokens) AS token").selectExpr(f"token & {2**n_bits - 1} AS id")
+    counts = sets.sparkSession.range(2**n_bits).unionByName(slots).groupBy("id").count()
+    levels = counts.select(F.struct("id", _level(F.col("count")).alias("level")).alias("slot"))
     return levels.selectExpr("sort_array(collect_list(slot)).level AS levels")
 
 
-def _sketched(lines: DataFrame, rarity: DataFrame, n_slots: int) -> DataFrame:
-    """Add the line's distinct ``tokens`` as integers, rarest first, their number and a 128-bit parity bitmap."""
-
-    def ranked(hashed: Column) -> Column:
-        level = F.get("levels", F.pmod(hashed, n_slots).cast("int")).cast("bigint")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
-
-    def bitmap(chosen: str) -> Column:
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ ((({chosen} >> 6) & 1) << int(token & 63)))")
-
-    hashes = F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
-    with_levels = lines.withColumn("levels", rarity.scalar())
-    tokenized = with_levels.select(*lines.columns, F.sort_array(F.transform(hashes, ranked)).alias("tokens"))
-    return tokenized.withColumns({"size": F.size("tokens"), "low_bits": bitmap("token"), "high_bits": bitmap("~token")})
-
-
-def _short_prefix(jaccard: Jaccard) -> Column:
-    """The prefix with 32 bits of each token. Tokens that then collide merely propose another candidate."""
-    return F.transform(jaccard.prefix(), lambda token: token.bitwiseAND(0xFFFFFFFF)).alias("prefix")
-
-
-def _prefix_entries(sketches: DataFrame) -> DataFrame:
+def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int) -> DataFrame:
+    """A row for each ``token`` in a set's prefix, with its ``position`` and the set's ``size`` and parity bitmap."""
+    ranked = F.expr(f"sort_array(transform(tokens, token -> levels[int(token & {2**n_bits - 1})] | token >>> 8))")
+    # A lambda cannot name a subquery. As the only new column, used once, it is inlined rather than copied to each row.
+    sketches = sets.withColumn("levels", rarity.scalar()).select(
+        "set_id",
+        F.size("tokens").alias("size"),
+        _parity_bits(0).alias("low_bits"),
+        _parity_bits(1).alias("high_bits"),
+        F.slice(ranked, 1, jaccard.prefix_length()).alias("prefix"),
+    )
     return sketches.select("*", F.posexplode_outer("prefix").alias("position", "token")).drop("prefix")
 
 
-def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.toDF(*(name if name == "token" else f"other_{name}" for name in entries.columns))
-
+def _parity_bits(half: int) -> Column:
+    """One half of the bitmap in which each token flips the bit that its lowest seven bits name.
 
-def _screen(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The ids of the lines that pass the filters with another line, or have a token too hot to test in one task."""
-    hot, cold = HotKeys.of(entries, ["token"]).separate(entries)
-    others = _as_other(cold).withColumnRenamed("token", "other_token").hint("merge")
-    paired = cold.join(others, F.expr("token = other_token AND line_id <> other_line_id") & jaccard.may_match(), "semi")
-    return paired.unionByName(hot).select("line_id").distinct()
+    Spark interprets lambdas but compiles plain expressions, so the first tokens are spelt out.
+    """
+    flip = f"(({{0}} >> 6 & 1 ^ {half}) << int({{0}} & 63))".format
+    first = " ^ ".join(f"if(size(tokens) > {at}, {flip(f'tokens[{at}]')}, 0L)" for at in range(_UNROLLED_TOKENS))
+    others = f"slice(tokens, {_UNROLLED_TOKENS + 1}, size(tokens))"
+    return F.expr(f"{first} ^ aggregate({others}, 0L, (bits, token) -> bits ^ {flip('token')})")
 
 
-def _verify(suspects: Saved, jaccard: Jaccard) -> DataFrame:
-    """The suspects that have an earlier match.
+def _screen(entries: DataFrame, n_tokens: int, hot_count: float, jaccard: Jaccard) -> DataFrame:
+    """The entries that pass the filters with one of another set, or whose token is too hot to test in one task.
 
-    Every suspect serves as the earlier line in one round, chosen by its hash, and each round has sixteen
-    times as many as the one before. A line leaves once it is matched, so it yields few pairs however
-    many matches it has, while a line without a match is compared with all its candidates.
+    They are joined on a ``key`` of 32 bits of the token; tokens that then collide merely propose another
+    candidate. A hot key is salted with the set's own id, so that its entries spread out and just pass.
+    """
+    spark = entries.sparkSession
+    is_hot = F.col("token") >= _level(F.lit(hot_count))
+    key = F.col("token").bitwiseAND(_LOW_HALF).bitwiseOR(F.when(is_hot, F.expr("(set_id | 1) << 32")).otherwise(0))
+    # Spark pushes no join below a generator. Both sides therefore keep the same plan and share one shuffle.
+    shared = entries.withColumn("key", key).drop("token").select(F.inline(F.array(F.struct("*"))))
+    passes = jaccard.may_match() & F.expr("own.set_id <> other.set_id") | F.expr("own.key >> 32 <> 0")
+    others = shared.alias("other").hint("merge")
+    unclear = shared.alias("own").join(others, F.expr("own.key = other.key") & passes, "semi")
+    with setting(spark, SHUFFLE_PARTITIONS, str(max(shuffle_partitions(spark), n_tokens // TOKENS_PER_TASK))):
+        return keep(unclear.withColumn("key", F.col("key").bitwiseAND(_LOW_HALF)).distinct()).frame
+
+
+def _suspects(sets: DataFrame, entries: DataFrame) -> Saved:
+    """The first ``place`` and the ``tokens`` of each distinct set that has an entry."""
+    chosen = join_lookup(sets, keep(entries.select("set_id").distinct()), ["set_id"], spread_by=["place"], how="semi")
+    return keep(chosen.groupBy("set_id", "tokens").agg(F.min("place").alias("place")))
+
+
+def _verify(unclear: DataFrame, suspects: Saved, jaccard: Jaccard) -> DataFrame:
+    """The ``place`` of each suspect that has an earlier match.
+
+    Every suspect serves as the earlier set in one round, chosen by its hash, and each round has sixteen
+    times as many as the one before. A set leaves once it is matched, so it yields few pairs however
+    many matches it has, while a set without a match is compared with all its candidates.
     """
-    entries = _prefix_entries(suspects.frame.select(*_SKETCH, "line_check", "place", _short_prefix(jaccard)))
-    most_per_token = entries.groupBy("token").count().agg(F.max("count")).first()[0] or 1
-    n_rounds = max(1, math.ceil(math.log2(most_per_token) / ROUND_BITS))
-    trailing_zeros = F.expr("bit_count(~line_id & ((line_id & 9223372036854775807) - 1))")
+    entries = join_lookup(unclear, keep(suspects.frame.drop("tokens")), ["set_id"], spread_by=["key"])
+    most_per_key = unclear.groupBy("key").count().agg(F.max("count")).first()[0] or 1
+    n_rounds = max(1, math.ceil(math.log2(most_per_key) / ROUND_BITS))
+    trailing_zeros = F.expr(f"bit_count(~set_id & ((set_id & {2**63 - 1}) - 1))")
     rounds_left = F.least(F.floor(trailing_zeros / ROUND_BITS), F.lit(n_rounds - 1))
-    token_sets = suspects.select("struct(line_id, line_check) AS line", "tokens", "size")
 
     unmatched, matched = entries, []
     for left in reversed(range(n_rounds)):
-        earlier = _as_other(entries.where(rounds_left == left))
-        candidates = join_many_to_many(unmatched, earlier, ["token"], left_id="line_id", right_id="other_line_id")
-        pairs = candidates.where(jaccard.may_match() & F.expr("other_place < place")).selectExpr(
-            "struct(line_id, line_check) AS own",
-            "struct(other_line_id AS line_id, other_line_check AS line_check) AS other",
+        own, other = (
+            rows.select("key", F.struct("*").alias(name))
+            for name, rows in (("own", unmatched), ("other", entries.where(rounds_left == left)))
         )
-        compared = join_at_ends(keep(pairs.distinct()).frame, token_sets, "line", ["other", "own"])
-        compared = compared.withColumnsRenamed({"own_tokens": "tokens", "own_size": "size"})
-        matched.append(keep(compared.where(jaccard.matches()).select("own.*").distinct()))
+        candidates = join_many_to_many(own, other, ["key"], left_id="own.set_id", right_id="other.set_id")
+        pairs = candidates.where(jaccard.may_match() & F.expr("other.place < own.place"))
+        compared = keep(pairs.selectExpr("own.place AS place", "other.place AS earlier").distinct()).frame
+        for end, other_end in (("earlier", "place"), ("place", "earlier")):
+            token_sets = suspects.select(f"place AS {end}", f"tokens AS {end}_tokens")
+            compared = shuffle_join(compared, token_sets, [end], spread_by=[other_end])
+        verified = compared.where(jaccard.matches("earlier_tokens", "place_tokens"))
+        matched.append(keep(verified.select("place").distinct()))
         if left:
-            unmatched = join_lookup(unmatched, matched[-1], ["line_id", "line_check"], spread_by=["token"], how="anti")
+            unmatched = join_lookup(unmatched, matched[-1], ["place"], spread_by=["key"], how="anti")
     return reduce(DataFrame.unionByName, (found.frame for found in matched))

@@ -1,16 +1,19 @@
 """Line dedup against a comparison of all pairs of lines."""
 
+import re
 from fractions import Fraction
 from random import Random
 
 import pytest
 
 from freightflow.llm import set_similarity
+from freightflow.llm.corpus import keep
 from freightflow.llm.line_dedup import dedup_lines, deduplicated_lines
-from tests.helpers import rows
+from freightflow.session import setting
+from tests.helpers import Stopped, rows
 from tests.llm.corpora import ASCII_WORD, ODD, documents, prose, words
 
-FEW_SLOTS = 64
+FEW_BITS = 10
 
 
 def by_all_pairs(texts, threshold=Fraction(4, 5)):
@@ -27,7 +30,7 @@ def by_all_pairs(texts, threshold=Fraction(4, 5)):
 
 
 def deduplicated(spark, texts, **options):
-    result = dedup_lines(documents(spark, texts), rarity_slots=FEW_SLOTS, **options)
+    result = dedup_lines(documents(spark, texts), rarity_bits=FEW_BITS, **options)
     return [row[1:] for row in rows(result, "doc_id", "text", "removed_lines")]
 
 
@@ -65,15 +68,33 @@ def test_boundaries_chains_and_blank_lines(spark):
 
 
 def test_a_large_family_is_not_expanded_into_its_pairs(spark, monkeypatch):
-    kept, keep = [], set_similarity.keep
+    kept = []
     monkeypatch.setattr(set_similarity, "keep", lambda *given, **named: kept.append(keep(*given, **named)) or kept[-1])
     texts = [f"{prose('family', 40)} variant{number}" for number in range(2000)]
     assert deduplicated(spark, texts) == [(texts[0], []), *[("", [0])] * 1999]
     assert max(saved.n_rows for saved in kept) < 40 * len(texts)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_rarity_table_stays_out_of_the_rows_and_prefixes_are_shuffled_once(
+    spark, monkeypatch, capsys, broadcast_limit
+):
+    def stop_at_screening(frame, *given, **named):
+        if "low_bits" in frame.columns:
+            frame.collect()
+            frame.explain()
+            raise Stopped
+        return keep(frame, *given, **named)
+
+    monkeypatch.setattr(set_similarity, "keep", stop_at_screening)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit), pytest.raises(Stopped):
+        deduplicated(spark, [prose(1), prose(1), prose(2)])
+    plan = capsys.readouterr().out
+    assert "AS levels" not in plan and re.search(r"ReusedExchange .*hashpartitioning\(key", plan)
+
+
 def test_odd_rows(spark):
-    result = dedup_lines(documents(spark, ODD), rarity_slots=FEW_SLOTS)
+    result = dedup_lines(documents(spark, ODD), rarity_bits=FEW_BITS)
     assert rows(result.where("size(removed_lines) > 0"), "doc_id", "text") == [(None, "")]
     unchanged = documents(spark, [entry for entry in ODD if entry != (None, prose("twice"))])
     assert rows(result.where("size(removed_lines) = 0").drop("removed_lines")) == rows(unchanged)

@@ -23,14 +23,14 @@ from tests.llm.corpora import documents, prose
 
 
 def judge_quality(docs):
-    measured = quality.measure_quality(docs)
-    return quality.apply_cutoffs(measured, quality.calibrate_cutoffs(measured, docs.selectExpr("doc_id", "1 AS quality")))
+    measured, labels = quality.measure_quality(docs), docs.selectExpr("doc_id", "1 AS quality")
+    return quality.apply_cutoffs(measured, quality.calibrate_cutoffs(measured, labels))
 
 
 # Each operator by the columns that it adds.
 OPERATORS = {
     "lang_pred score": lambda docs: identify_languages(docs, learn_languages(docs)),
-    "removed_lines": lambda docs: dedup_lines(docs, rarity_slots=64),
+    "removed_lines": lambda docs: dedup_lines(docs, rarity_bits=6),
     "removed_spans": dedup_substrings,
     "secrets": find_secrets,
     "fingerprint component_id": group_near_duplicates,
@@ -68,7 +68,7 @@ def test_result_columns_are_replaced_and_all_others_pass_through(spark, added):
 @pytest.mark.parametrize("added", BUILT_IN_ONLY)
 def test_no_step_runs_python_or_compares_all_pairs(spark, capsys, monkeypatch, added):
     save = corpus.save_as_table
-    monkeypatch.setattr(corpus, "save_as_table", lambda frame, **measures: frame.explain() or save(frame, **measures))
+    monkeypatch.setattr(corpus, "save_as_table", lambda *given, **named: given[0].explain() or save(*given, **named))
     OPERATORS[added](documents(spark, [prose(1), prose(1) + " more"])).explain()
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") > 2 and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
