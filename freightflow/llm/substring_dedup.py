@@ -12,16 +12,16 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from freightflow.llm.approximate_match import merged
-from freightflow.llm.batches import decoded, per_text
-from freightflow.llm.corpus import DOC_KEY, attach, doc_key, keep, read_corpus, spans_as_text
+from freightflow.llm.batches import decoded, per_batch, per_text
+from freightflow.llm.corpus import DOC_KEY, attach, doc_key, keep, read_corpus, shuffle_join, spans_as_text
 from freightflow.llm.letters import SPACE, folded, scrambled
-from freightflow.operators.joins import join_lookup
 
 LINE_BREAK = r"\n"
 PARAGRAPH_BREAK = r"\n(?:[^\S\n]*\n)+"
@@ -104,30 +104,39 @@ def dedup_substrings(docs: DataFrame, units: Units = Units()) -> DataFrame:
     shared = keep(digests.groupBy("digest").count().where("count > 1").select("digest"))
     zipped = F.arrays_zip("digest", "check", "start", "end")
     every_unit = listed.select(*DOC_KEY, "units.*").select(*DOC_KEY, F.inline(zipped))
-    suspects = keep(
-        join_lookup(every_unit, shared, ["digest"], spread_by=[*DOC_KEY, "start"], how="semi", keys_like=digests)
-    ).frame.select("digest", "check", F.struct(*DOC_KEY, "start", "end").alias("place"))
+    chosen = keep(shuffle_join(every_unit, shared, ["digest"], spread_by=[*DOC_KEY, "start"], how="semi")).frame
+    suspects = chosen.select("digest", "check", F.struct(*DOC_KEY, "start", "end").alias("place"))
 
     firsts = keep(suspects.groupBy("digest", "check").agg(F.min("place").alias("first")))
-    later = join_lookup(suspects, firsts, ["digest", "check"], spread_by=["place"]).where("place > first")
-    same_document = " AND ".join(f"place.{name} = first.{name}" for name in DOC_KEY)
-    span = f"struct(if({same_document}, greatest(place.start, first.end), place.start) AS start, place.end)"
-    spans = later.groupBy(*(f"place.{name}" for name in DOC_KEY)).agg(F.expr(f"collect_set({span}) AS spans"))
+    later = shuffle_join(suspects, firsts, ["digest", "check"], spread_by=["place"]).where("place > first")
 
     def cut_columns(row: Column) -> dict[str, Column]:
-        cut = per_text(_cut, "text string, spans array<struct<start: int, end: int>>", row["spans"])
-        return {"text": F.coalesce(cut["text"], F.col("text")), "removed_spans": cut["spans"]}
+        text = F.coalesce(per_text(_cut, "string", row["spans"]), F.col("text"))
+        return {"text": text, "removed_spans": F.coalesce(row["spans"], F.array())}
+
+    return attach(docs, keep(_spans_to_remove(later)), cut_columns)
+
 
-    return attach(docs, keep(spans), cut_columns)
+def _spans_to_remove(later: DataFrame) -> DataFrame:
+    """Each document's merged ``spans``, given the ``place`` of its repeated units and where each came ``first``."""
+
+    def union(lists: pa.Array) -> pa.Array:
+        unions = [merged((span["start"], span["end"]) for span in spans.as_py()) for spans in lists]
+        return pa.array(unions, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+
+    same_document = " AND ".join(f"place.{name} = first.{name}" for name in DOC_KEY)
+    span = F.expr(f"struct(if({same_document}, greatest(place.start, first.end), place.start) AS start, place.end)")
+    listed = later.groupBy(*(f"place.{name}" for name in DOC_KEY)).agg(F.collect_set(span).alias("spans"))
+    return listed.withColumn("spans", per_batch(union, "array<struct<start: int, end: int>>", F.col("spans")))
 
 
-def _cut(raw_text: bytes, spans: list[dict] | None) -> tuple[str | None, list[tuple[int, int]]]:
-    """A text without the ``spans``, or None if there are none, and those spans merged."""
+def _cut(raw_text: bytes, spans: list[dict] | None) -> str | None:
+    """A text without the merged ``spans``, or None if there are none."""
     if not spans:
-        return None, []
-    text, union = decoded(raw_text), merged((span["start"], span["end"]) for span in spans)
-    starts, ends = zip(*union)
-    return "".join(text[start:end] for start, end in zip((0, *ends), (*starts, len(text)))), union
+        return None
+    text = decoded(raw_text)
+    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
+    return "".join(text[start:end] for start, end in zip(starts, ends))
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
