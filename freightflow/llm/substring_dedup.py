@@ -1,7 +1,8 @@
 """Removing repeated passages by hashing normalised units of text.
 
 A text is cut into lines or paragraphs. Their digests are grouped over the whole corpus, the earliest
-occurrence of each stays, and the others are cut out by their offsets in the original text.
+occurrence of each stays, and the others are cut out by their offsets in the original text. The whole
+text is a unit too, so that nothing stays of a copy, wherever its lines break.
 
 A passage that was pasted into the middle of a line changes that line's digest. So that it is found too,
 windows of words chosen by winnowing (Schleimer et al., 2003) serve as further units. Their choice
@@ -9,7 +10,9 @@ depends only on the words nearby, so every copy of a passage yields the same one
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,32 +35,46 @@ _UNIT_COLUMNS = "digest array<bigint>, check array<int>, start array<int>, end a
 class Units:
     """How texts are cut. Units are compared by their words: runs of letters and digits, in lower case.
 
-    A unit ends with a match of ``separator``. Those under ``min_words`` are left alone, since they also
-    repeat by chance. A repeated passage of ``passage_words`` or more is found wherever it starts, and all
-    but ``slack`` words at either end of it is removed; with ``None`` only whole units are compared.
+    A unit ends with a match of ``separator``. One without words is compared by its characters other than
+    white space, and a blank one is layout, not a repeat. Units of every length count, unless ``min_words``
+    is set to spare short lines or paragraphs.
+
+    A repeated passage of ``passage_words`` or more is found wherever it starts, and all but ``slack``
+    words at either end of it is removed; with ``None`` only whole units are compared.
     """
 
     separator: str = LINE_BREAK
-    min_words: int = 20
+    min_words: int = 0
     passage_words: int | None = 50
     slack: int = 10
 
     def __post_init__(self):
-        if self.min_words < 1 or self.slack < 0 or self.passage_words is not None and self.passage_words <= self.slack:
-            raise ValueError("min_words must be positive, and slack between 0 and passage_words")
+        if self.min_words < 0 or self.slack < 0 or self.passage_words is not None and self.passage_words <= self.slack:
+            raise ValueError("min_words must not be negative, and slack must be between 0 and passage_words")
 
     def of(self, raw_text: bytes) -> tuple[np.ndarray, ...]:
         """The units of a text as parallel arrays: 64 and 32 bits of digest, and start and end in code points."""
         text = decoded(raw_text)
         starts, ends, words = _hashed_words(text)
-        borders = np.array([0, *(match.end() for match in re.finditer(self.separator, text)), len(text)], np.int32)
-        first_words = np.searchsorted(starts, borders)
-        long = np.flatnonzero(np.diff(first_words) >= self.min_words)
-        units = [(*_digests(words, first_words[long], first_words[long + 1], seed=0), borders[long], borders[long + 1])]
+        view = memoryview(words)
+
+        def between(borders: list[int], min_words: int, seed: int) -> tuple[np.ndarray, ...]:
+            first_words = np.searchsorted(starts, borders).tolist()
+            contents = {
+                (start, end): content
+                for (start, end), (first, last) in zip(pairwise(borders), pairwise(first_words))
+                if last - first >= min_words
+                and (content := view[first:last] or "".join(text[start:end].split()).encode())
+            }
+            return *_digests(contents.values(), seed), *np.array(list(contents), np.int32).reshape(-1, 2).T
+
+        breaks = (match.end() for match in re.finditer(self.separator, text))
+        units = [between([0, *breaks, len(text)], self.min_words, seed=0), between([0, len(text)], 0, seed=2)]
         if self.passage_words is not None and len(words) >= self.passage_words:
             width = self.passage_words - self.slack
             chosen = _winnowed(words, width, self.slack + 1)
-            units.append((*_digests(words, chosen, chosen + width, seed=1), starts[chosen], ends[chosen + width - 1]))
+            windows = (view[first : first + width] for first in chosen.tolist())
+            units.append((*_digests(windows, seed=1), starts[chosen], ends[chosen + width - 1]))
         return tuple(map(np.concatenate, zip(*units)))
 
 
@@ -80,9 +97,8 @@ def _winnowed(words: np.ndarray, width: int, run: int) -> np.ndarray:
     return np.unique(least + np.arange(len(least)))
 
 
-def _digests(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    view = memoryview(words)
-    digests = b"".join([xxh3_128_digest(view[start:end], seed) for start, end in zip(starts.tolist(), ends.tolist())])
+def _digests(contents: Iterable[memoryview | bytes], seed: int) -> tuple[np.ndarray, np.ndarray]:
+    digests = b"".join([xxh3_128_digest(content, seed) for content in contents])
     return np.frombuffer(digests, np.int64)[::2], np.frombuffer(digests, np.int32)[2::4]
 
 
@@ -140,7 +156,7 @@ def _cut(raw_text: bytes, spans: list[dict] | None) -> str | None:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the long lines and passages that occurred earlier in the corpus."""
+    """Every document without the lines and passages that occurred earlier in the corpus."""
     return dedup_substrings(read_corpus(spark, data_dir)).select(
         "doc_id",
         F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS removed_chars"),

@@ -16,20 +16,43 @@ def deduplicated(spark, texts, units=Units()):
     return [(text, list(map(tuple, spans))) for _, text, spans in rows(result, "doc_id", "text", "removed_spans")]
 
 
-def test_later_lines_go_as_with_a_dictionary(spark, as_if_large, sample):
-    seen, expected = set(), []
+def normalised(text):
+    found = tuple(re.findall(r"[^\W_]+", text.lower()))
+    return found, "" if found else "".join(text.split())
+
+
+@pytest.mark.parametrize("floor", [{}, {"min_words": 3}], ids=["default", "three_words"])
+def test_later_lines_go_as_with_a_dictionary(spark, as_if_large, sample, floor):
+    seen, seen_texts, expected = set(), set(), []
     for _, text, _ in sample:
         kept, spans = "", []
         for line in re.finditer(r".*\n?", text):
-            unit = tuple(re.findall(r"[^\W_]+", line[0].lower()))
-            if len(unit) >= 3 and unit in seen:
+            unit = normalised(line[0])
+            if any(unit) and len(unit[0]) >= floor.get("min_words", 0) and unit in seen:
                 spans.append(line.span())
             else:
                 kept += line[0]
             seen.add(unit)
+        if text.strip() and normalised(text) in seen_texts:
+            kept, spans = "", [(0, len(text))]
+        seen_texts.add(normalised(text))
         expected.append((kept, merged(spans)))
     assert any(spans for _, spans in expected)
-    assert deduplicated(spark, sample, Units(min_words=3, passage_words=None)) == expected
+    assert deduplicated(spark, sample, Units(passage_words=None, **floor)) == expected
+
+
+def test_repeated_lines_go_however_short(spark, corpus_with):
+    texts = ["one\n\ntwo more words\n* * *\nfirst", "second\n\nONE!\n***\ntwo more words\n---\nsecond"]
+    assert rows(deduplicated_passages(spark, corpus_with(texts)), "doc_id", "text") == [
+        (0, texts[0]),
+        (1, "second\n\n---\n"),
+    ]
+
+
+def test_nothing_stays_of_a_short_copy(spark):
+    firsts, copies = ["one two\n\nthree", "?!", " \n", " \n"], ["one two\n\nthree", "One\ntwo three.", "?!"]
+    expected = [*((text, []) for text in firsts), *(("", [(0, len(text))]) for text in copies)]
+    assert deduplicated(spark, firsts + copies) == expected
 
 
 def test_paragraphs_are_compared_by_their_words_and_cut_by_original_offsets(spark):
