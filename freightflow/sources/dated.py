@@ -1,22 +1,21 @@
 """Parquet tables partitioned by date, for jobs that apply one batch after another.
 
-A batch rewrites just the dates that it touches, so its cost does not grow with the table's history and
-small files never pile up. Like a ``StoredTable``, it appears by one rename and removes nothing.
+A batch rewrites just the dates that it touches, so the rows that it reads and writes do not grow with the
+table's history. Its partitions appear by one rename, and nothing is removed.
 """
 
-import json
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.errors import StorageError
 from freightflow.sources import files
 from freightflow.sources.scratch import save
 from freightflow.sources.stored import conformed
 from freightflow.sources.tables import literal_table
 
 UNDATED = -(2**31)
-_STATE_FILE = "_state.json"
 
 
 def day_number(time: Column | str) -> Column:
@@ -25,10 +24,10 @@ def day_number(time: Column | str) -> Column:
 
 
 class DatedTable:
-    """A table at ``<path>/<version>/_day=<day>/``, partitioned by the day of ``time``.
+    """Plain Parquet at ``<path>/_step=<step>/_batch=<batch>/_day=<day>/``, partitioned by the day of ``time``.
 
     A table with few rows a day can round ``time`` down, to a month for instance, to get files of a useful size.
-    The latest version records which batches were applied and in which version each day lies.
+    A day's rows are those of the batch that wrote it last. Batches may come in any order, so ``_step`` counts them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: Column | str):
@@ -39,45 +38,61 @@ class DatedTable:
 
     def batches(self) -> list[int]:
         """The numbers of the batches applied."""
-        return self._state()["batches"]
-
-    def read(self, is_wanted: Callable[[int], bool] = lambda day: True) -> DataFrame:
-        """The rows of the wanted days. The files of other days are not even listed."""
-        folders = [f"{self.path}/{folder}" for day, folder in self._state()["days"] if is_wanted(day)]
+        if files.matching(self.spark, f"{self.path}/[0-9]*"):
+            raise StorageError(f"{self.path} holds numbered versions instead of batch partitions and must be rebuilt")
+        folders = files.matching(self.spark, f"{self.path}/_step=*/_batch=*")
+        return sorted(map(_partition_value, folders))
+
+    def read(self, is_wanted: Callable[[Column], Column] = lambda day: F.lit(True)) -> DataFrame:
+        """The rows of the wanted days. The files of other days, and those rewritten since, are not opened."""
+        folders = self._folders(_latest(self._partitions().where(is_wanted(F.col("day"))))) if self.batches() else []
         if not folders:
             return literal_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def replace_days(self, days: Collection[int], rows: DataFrame, batch: int) -> None:
         """Make ``rows``, which must lie in ``days``, the content of those days. A repeated batch does nothing."""
-        state = self._state()
-        if batch in state["batches"]:
+        applied = self.batches()
+        if batch in applied:
             return
-        version = f"{len(state['batches']):019d}"
         with files.staging_folder(self.spark, self.path) as staging:
+            folder = f"{staging}/_batch={batch}"
             dated = conformed(rows, self.schema).withColumn("_day", self.day).hint("rebalance", "_day")
-            dated.write.partitionBy("_day").parquet(staging, mode="append")
-            names = map(files.base_name, files.matching(self.spark, f"{staging}/_day=*"))
-            written = [(int(name.removeprefix("_day=")), f"{version}/{name}") for name in names]
-            untouched = [(day, folder) for day, folder in state["days"] if day not in days]
-            state = {"batches": sorted([*state["batches"], batch]), "days": sorted(untouched + written)}
-            files.create_file(self.spark, f"{staging}/{_STATE_FILE}", json.dumps(state))
-            files.publish(self.spark, staging, f"{self.path}/{version}")
+            dated.write.partitionBy("_day").parquet(folder)
+            written = map(_partition_value, files.matching(self.spark, f"{folder}/_day=*"))
+            # Without a partition in this batch, a day that lost all its rows would show the earlier ones.
+            for day in set(days).difference(written):
+                literal_table(self.spark, self.schema).write.parquet(f"{folder}/_day={day}")
+            files.publish(self.spark, staging, f"{self.path}/_step={len(applied)}")
 
     def add_up(self, increments: DataFrame, sums: Sequence[str], batch: int) -> None:
         """Add the columns ``sums`` to the stored rows that agree in all other columns, or to zero."""
         change = save(conformed(increments, self.schema), days=F.collect_set(self.day))
         days = set(change.measures["days"])
         labels = [name for name in change.frame.columns if name not in sums]
-        merged = self.read(days.__contains__).unionByName(change.frame).groupBy(*labels)
+        merged = self.read(lambda day: day.isin(*days)).unionByName(change.frame).groupBy(*labels)
         self.replace_days(days, merged.agg(*(F.sum(name).alias(name) for name in sums)), batch)
 
     def superseded(self) -> list[str]:
         """The folders of days that were rewritten since, for the site's retention policy to remove."""
-        current = tuple(f"/{folder}" for _, folder in self._state()["days"])
-        return [path for path in files.matching(self.spark, f"{self.path}/[0-9]*/_day=*") if not path.endswith(current)]
+        partitions = save(self._partitions()).frame
+        return self._folders(partitions.join(_latest(partitions), "folder", "left_anti").distinct())
+
+    def _partitions(self) -> DataFrame:
+        """The ``step``, ``day`` and ``folder`` of each file, from Spark's listing."""
+        return files.file_table(self.spark, self.path).selectExpr(
+            "bigint(substring_index(names[0], '=', -1)) AS step",
+            "int(substring_index(names[2], '=', -1)) AS day",
+            "array_join(slice(names, 1, 3), '/') AS folder",
+        )
+
+    def _folders(self, partitions: DataFrame) -> list[str]:
+        return sorted(f"{self.path}/{folder}" for (folder,) in partitions.select("folder").collect())
+
+
+def _latest(partitions: DataFrame) -> DataFrame:
+    return partitions.groupBy("day").agg(F.max_by("folder", "step").alias("folder"))
+
 
-    def _state(self) -> dict[str, list]:
-        if versions := files.matching(self.spark, f"{self.path}/[0-9]*"):
-            return json.loads(files.read_text(self.spark, f"{versions[-1]}/{_STATE_FILE}"))
-        return {"batches": [], "days": []}
+def _partition_value(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

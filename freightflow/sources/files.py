@@ -70,13 +70,6 @@ def file_table(spark: SparkSession, folder: str) -> DataFrame:
     return sightings.groupBy(below.alias("names")).agg(F.max("length").alias("n_bytes"))
 
 
-def read_text(spark: SparkSession, target: str) -> str:
-    """The content of a small text file."""
-    file_system, path = _locate(spark, target)
-    with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes stored in a folder and below it."""
     file_system, path = _locate(spark, folder)

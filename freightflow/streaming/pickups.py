@@ -75,7 +75,7 @@ class DispatchSessions(StreamJob):
         since, until = F.min("first_at") - self.gap, F.max("last_at") + self.gap
         new = save(bursts(batch, self.gap), first_day=day_number(since), days=F.collect_set(self.sessions.day))
         # Sessions lie under the day on which they end, so none before the batch's first day can be reopened.
-        recent = self.sessions.read(lambda day: new.n_rows > 0 and day >= new.measures["first_day"])
+        recent = self.sessions.read(lambda day: F.lit(new.n_rows > 0) & (day >= new.measures["first_day"]))
         reach = save(new.frame.groupBy("origin").agg(since.alias("since"), until.alias("until")))
         is_reopened = F.expr("coalesce(last_at >= since AND first_at <= until, false)")
         stored = save(
@@ -143,8 +143,9 @@ class ReturnPairs(StreamJob):
         new = save(batch, days=F.collect_set(self.seen.day))
         days, reach = set(new.measures["days"]), ceil(self.within / timedelta(days=1))
         near = {day + step for day in days for step in range(-reach, reach + 1)}
-        self.pairs.append(pair_returns(new.frame, self.seen.read(near.__contains__), self.within), batch_id)
-        self.seen.replace_days(days, self.seen.read(days.__contains__).unionByName(new.frame), batch_id)
+        earlier = self.seen.read(lambda day: day.isin(*near))
+        self.pairs.append(pair_returns(new.frame, earlier, self.within), batch_id)
+        self.seen.replace_days(days, earlier.where(self.seen.day.isin(*days)).unionByName(new.frame), batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

@@ -68,7 +68,7 @@ def test_restated_flows_lose_emptied_rows_and_are_corrected_once(storage_with):
 
 def test_each_batch_of_shipments_counts_once(storage, odd_dir):
     batches = list(enumerate(in_arrival_order(storage.read("shipments"), "shipment_id", 4)))
-    with stopped_before_publishing(f"daily_lanes/{2:019d}"):
+    with stopped_before_publishing("daily_lanes/_step=2"):
         daily_lanes.refresh_daily_lanes(storage, batches)
     assert daily_lanes.daily_lanes_table(storage).batches() == [0, 1]
 
