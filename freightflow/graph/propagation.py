@@ -11,35 +11,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.operators.joins import SALT, HotKeys, join_lookup
-from freightflow.session import setting, shuffle_partitions
+from freightflow.session import setting
 from freightflow.sources.scratch import Saved, save, save_as_table
 
 STEPS_WITHOUT_SHORTCUTS = 15
+# Each step would broadcast its values anew, so this many steps share the allowance of one broadcast.
+STEPS_PER_BROADCAST = 32
+EDGES_PER_TASK = 4_000_000
 
 
 class OutEdges:
     """Edges that are joined, again and again, with values of the nodes they leave."""
 
     def __init__(self, edges: DataFrame):
-        self.edges = save(edges).frame
+        saved = save(edges)
+        self.edges, self.n_edges = saved.frame, saved.n_rows
 
     def join(self, values: Saved) -> DataFrame:
         """Each edge with the columns of its source's row in ``values``, which is keyed by ``node``."""
         sources = values.renamed(node="src")
-        if sources.is_small:
+        if sources.may_broadcast(times=STEPS_PER_BROADCAST):
             return self.edges.join(sources.for_join, "src")
-        hubs, partitioned = self._partitioned
-        return partitioned.join(hubs.replicate(sources.frame).hint("merge"), ["src", SALT]).drop(SALT)
+        hubs, lists = self._partitioned
+        reached = lists.join(hubs.replicate(sources.frame).hint("merge"), ["src", SALT])
+        return reached.select("src", F.inline("_edges"), *sources.frame.drop("src").columns)
 
     @cached_property
     def _partitioned(self) -> tuple[HotKeys, DataFrame]:
-        """The edges sorted into partitions once, hubs split, so that later joins shuffle only the values."""
+        """Each source's edges as one list, or a hub's as many, sorted into partitions once.
+
+        Later joins shuffle only the values, and unpack only the lists of the sources that have one.
+        """
         spark = self.edges.sparkSession
         hubs = HotKeys.of(self.edges, ["src"])
+        n_tasks = max(spark.sparkContext.defaultParallelism, self.n_edges // EDGES_PER_TASK)
         # A checkpoint remembers its partitioning only if it was planned without adaptive execution.
         with setting(spark, "spark.sql.adaptive.enabled", "false"):
-            spread = hubs.scatter(self.edges, ["dst"]).repartition(shuffle_partitions(spark), "src", SALT)
-            return hubs, save(spread.sortWithinPartitions("src", SALT)).frame
+            spread = hubs.scatter(self.edges, ["dst"]).repartition(n_tasks, "src", SALT)
+            edge = F.struct(*self.edges.drop("src").columns)
+            lists = spread.groupBy("src", SALT).agg(F.collect_list(edge).alias("_edges"))
+            return hubs, save(lists.sortWithinPartitions("src", SALT)).frame
 
 
 def spread_minimum(
