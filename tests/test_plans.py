@@ -7,8 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from freightflow.operators import joins
-from freightflow.operators.ordering import sum_before, with_running
+from freightflow.operators.ordering import SINGLE_BLOCK_ROWS, sum_before, with_running
 from freightflow.plans import lanes
+from freightflow.session import setting
 from freightflow.sql_statements import statement
 from tests.helpers import assert_same_result, entry_points
 
@@ -104,3 +105,17 @@ def test_running_totals_shuffle_their_rows_once(spark, as_if_large, plans_run, p
 def test_a_job_scans_its_table_once(spark, small_dir, plans_run, plan_of, name, table):
     result = entry_points()[name](spark, small_dir)
     assert len(re.findall(rf"Location: .*/{table}\.parquet", "".join([*plans_run, plan_of(result)]))) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "late_arrivals",
+    ],
+)
+def test_the_search_for_a_block_is_not_copied_into_a_filter(spark, small_dir, plans_run, plan_of, name):
+    with setting(spark, SINGLE_BLOCK_ROWS, "0"):
+        result = entry_points()[name](spark, small_dir)
+    plans = "".join([*plans_run, plan_of(result)])
+    assert "_block" in plans
+    assert all(condition.count("Subquery") <= 1 for condition in re.findall("Condition : .*", plans))
