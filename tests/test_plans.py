@@ -111,6 +111,7 @@ def test_a_job_scans_its_table_once(spark, small_dir, plans_run, plan_of, name,
     "name",
     [
         "late_arrivals",
+        "load_consolidation",
     ],
 )
 def test_the_search_for_a_block_is_not_copied_into_a_filter(spark, small_dir, plans_run, plan_of, name):
