@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from freightflow.operators import uploads
 from freightflow.operators.joins import join_lookup
-from freightflow.operators.routing import ENDS, FLOW, region_lookup, with_regions
+from freightflow.operators.routing import ENDS, FLOW, place_whole, region_lookup, with_regions
 from freightflow.operators.uploads import DATASET
 from freightflow.sources.scratch import save
 from freightflow.sources.storage import Storage
@@ -101,16 +101,14 @@ def load_dimensions(storage: Storage, serial: str | None = None, strict: bool =
 def store_routed(storage: Storage, strict: bool = False) -> None:
     """Store every shipment of the network, with all its columns and the regions of both ends."""
     tables = IngestTables(storage)
-    lookup = region_lookup(storage.read("locations"))
-    placed = with_regions(storage.read("shipments"), lookup, how="left").withColumn("reason", uploads.unmapped_reason())
-    if not lookup.is_small:
-        # Both writes read these rows, and repeating shuffled joins costs more than saving their result.
-        placed = save(placed).frame
-    unrouted = placed.where("reason IS NOT NULL")
+    shipments, lookup = storage.read("shipments"), region_lookup(storage.read("locations"))
+    is_unrouted = F.col("reason").isNotNull()
     if strict:
+        ends = with_regions(shipments.select("shipment_id", *ENDS), lookup, how="left")
+        unrouted = ends.withColumn("reason", uploads.unmapped_reason()).where(is_unrouted)
         uploads.refuse_any(unrouted, "shipments with an unmapped end")
-    tables.unrouted.replace(unrouted)
-    tables.routed.replace(placed.where("reason IS NULL"))
+    placed = place_whole(shipments, lookup).withColumn("reason", uploads.unmapped_reason())
+    tables.routed.replace_and_divert(placed, is_unrouted, tables.unrouted)
 
 
 def _named(storage: Storage, serial: str | None) -> DataFrame:

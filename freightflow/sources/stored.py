@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freightflow.errors import StorageError
+from freightflow.session import setting
 from freightflow.sources import files
 from freightflow.sources.scratch import save
 from freightflow.sources.tables import literal_table
@@ -84,6 +85,23 @@ class StoredTable:
         """Make ``rows`` the whole content of the table."""
         self._publish(conformed(rows, self.schema), version, WHOLE)
 
+    def replace_and_divert(self, rows: DataFrame, is_diverted: Column, other: "StoredTable") -> None:
+        """Replace ``other`` by the diverted rows and then this table by the rest, in one pass over ``rows``.
+
+        ``other`` must have all columns of this table and lie on the same file system.
+        """
+        versions = {table: max(table.versions(), default=-1) + 1 for table in (self, other)}
+        marked = conformed(rows, other.schema).withColumn("_diverted", is_diverted.eqNullSafe(True))
+        version = F.when(F.col("_diverted"), versions[other]).otherwise(versions[self]).cast("bigint")
+        with files.staging_folder(self.spark, self.path) as staging:
+            # A task that may keep both its files open need not sort its rows.
+            with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+                marked.withColumn(VERSION, version).write.parquet(staging, mode="append", partitionBy="_diverted")
+            for table, part in ((other, f"{staging}/_diverted=true"), (self, f"{staging}/_diverted=false")):
+                for folder in (part, table.path):
+                    files.make_folder(self.spark, folder)
+                files.publish(self.spark, part, table._folder(versions[table], WHOLE))
+
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
         if self.initial is not None and not self._folders():

@@ -120,3 +120,16 @@ def test_the_search_for_a_block_is_not_copied_into_a_filter(spark, small_dir, pl
     plans = "".join([*plans_run, plan_of(result)])
     assert "_block" in plans
     assert all(condition.count("Subquery") <= 1 for condition in re.findall("Condition : .*", plans))
+
+
+def test_routing_shuffles_whole_shipments_once_and_writes_them_once(spark, as_if_large, odd_dir, plans_run):
+    result = entry_points()["attach_regions"](spark, odd_dir)
+    (plan,) = (plan for plan in plans_run if "packages#" in plan)
+    assert sum("packages#" in columns for columns in re.findall(r"\) Exchange\nInput .*", plan)) == 1
+    assert "Sort" not in operators(plan)
+    assert_same_result(result, odd_dir, statement("attach_regions"))
+
+
+def test_routing_with_a_lookup_too_large_for_a_grid(spark, as_if_large, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 1)
+    assert_same_result(entry_points()["attach_regions"](spark, odd_dir), odd_dir, statement("attach_regions"))
