@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.ordering import sum_before, with_running
+from freightflow.session import for_many_files
 from freightflow.sources import files
-from freightflow.sources.scratch import save
+from freightflow.sources.scratch import save, save_as_table
 from freightflow.sources.tables import literal_table
 
 
@@ -24,7 +25,8 @@ def read_lines(spark: SparkSession, path: str, skipped: str | None = None, **opt
     ``options`` of Spark's text reader say otherwise. Files whose names end in ``skipped`` are not opened.
     """
     try:
-        lines = spark.read.text(path, recursiveFileLookup=True, **options)
+        with for_many_files(spark):
+            lines = spark.read.text(path, recursiveFileLookup=True, **options)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -42,11 +44,10 @@ def read_lines(spark: SparkSession, path: str, skipped: str | None = None, **opt
 def with_line_numbers(lines: DataFrame, within: Sequence[str]) -> DataFrame:
     """Add ``line_no`` to whole files from ``read_lines``: from 1 in each group, through its files by name.
 
-    A first pass counts the lines of each split, so the lines themselves need no sorting.
+    The files are opened once and their lines are saved. Counting those of each split then spares sorting them.
     """
-    # Each new scan may cut the files differently as executors come and go, so both passes share one.
-    spark = lines.sparkSession
-    scan = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.javaRDD(), lines._jdf.schema()), spark)
+    with for_many_files(lines.sparkSession):
+        scan = save_as_table(lines).frame
     splits = scan.groupBy(*within, "path", "split").agg(F.min("line_id").alias("first_id"), F.count("*").alias("count"))
     placed = with_running(splits, order=["path", "split"], within=within, n_before=sum_before(F.col("count")))
     shifts = save(placed.selectExpr("path", "split", "n_before + 1 - first_id AS shift"))

@@ -92,6 +92,17 @@ def test_any_number_of_shards_is_read_with_repeats_and_blank_lines(spark, tmp_pa
     assert rows(read_relation(spark, f"{tmp_path}/inputs/*", "region_lines")) == []
 
 
+def test_many_small_shards_share_tasks_and_are_opened_once(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    shards = {f"orders-part-{shard:05}": ["x"] for shard in range(10 * n_cores)}
+    write_dataset(tmp_path, "abcde", shards)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        read = read_relation(spark, f"{tmp_path}/inputs/*", "order_lines")
+    write_dataset(tmp_path, "abcde", dict.fromkeys(shards, ["y"]))
+    assert rows(read, "shard", "line") == [(shard, "x") for shard in range(len(shards))]
+    assert read.rdd.getNumPartitions() <= 2 * n_cores and len(read.inputFiles()) <= 2 * n_cores
+
+
 def test_a_listing_has_empty_files_and_plain_names_but_no_hidden_ones(spark, tmp_path):
     root = tmp_path / "a b+%41"
     write_dataset(root, "x é+%20", {"regions": ["aa"], "locations": [], "_hidden": ["x"]})
