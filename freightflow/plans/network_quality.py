@@ -82,9 +82,13 @@ def find_repeats(shipments: DataFrame) -> DataFrame:
     """The groups of shipments that agree in everything but their id.
 
     Packages are compared field by field, which makes a null package equal to one of four nulls.
+    Only shipments whose fingerprint occurs twice are compared, so the others are never held in memory.
     """
-    package_fields = [F.col(f"packages.{name}") for name in PACKAGE_FIELDS]
-    groups = shipments.groupBy(*ENDS, "duration", "booked_at", "requirements", *package_fields).agg(
+    content = [*ENDS, "duration", "booked_at", "requirements", *(f"packages.{name}" for name in PACKAGE_FIELDS)]
+    marked = shipments.withColumn("fingerprint", F.xxhash64(*content))
+    repeated = save(marked.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    suspects = join_lookup(marked, repeated, ["fingerprint"], how="left_semi", spread_by=["shipment_id"])
+    groups = suspects.groupBy(*content).agg(
         F.expr("min(shipment_id) AS first_id"), F.expr("max(shipment_id) AS last_id"), F.expr("count(*) AS n_copies")
     )
     return groups.where("n_copies > 1").select("first_id", "last_id", "n_copies", *ENDS)

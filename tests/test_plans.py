@@ -11,7 +11,7 @@ from freightflow.operators.ordering import SINGLE_BLOCK_ROWS, sum_before, with_r
 from freightflow.plans import lanes
 from freightflow.session import setting
 from freightflow.sql_statements import statement
-from tests.helpers import assert_same_result, entry_points
+from tests.helpers import assert_same_result, entry_points, shipments_between
 
 
 @pytest.fixture
@@ -134,3 +134,11 @@ def test_routing_shuffles_whole_shipments_once_and_writes_them_once(spark, as_if
 def test_routing_with_a_lookup_too_large_for_a_grid(spark, as_if_large, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 1)
     assert_same_result(entry_points()["attach_regions"](spark, odd_dir), odd_dir, statement("attach_regions"))
+
+
+def test_only_shipments_with_a_repeated_fingerprint_are_compared_and_that_exactly(spark, tables, plan_of):
+    """A hash passes over nulls, so the first three shipments have one fingerprint."""
+    given = tables(shipments=shipments_between(("a", None), (None, "a"), ("a", None), ("a", "b")))
+    result = entry_points()["repeated_shipments"](spark, given)
+    assert "LeftSemi" in plan_of(result)
+    assert result.collect() == [(0, 2, 2, "a", None)]
