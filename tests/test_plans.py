@@ -114,6 +114,7 @@ def test_a_job_scans_its_table_once(spark, small_dir, plans_run, plan_of, name,
         "load_consolidation",
         "backhaul_candidates",
         "similar_origins",
+        "location_lane_ranking",
     ],
 )
 def test_the_search_for_a_block_is_not_copied_into_a_filter(spark, small_dir, plans_run, plan_of, name):
