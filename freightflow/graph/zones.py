@@ -16,6 +16,7 @@ from freightflow.sources.tables import read_tables
 
 MOVING_SHARE = 0.8
 PATIENCE = 2
+HUB_DEGREE = 10_000
 
 
 def draw_zones(shipments: DataFrame, locations: DataFrame, min_gain: float = 0.002) -> DataFrame:
@@ -61,10 +62,17 @@ def _choices(edges: OutEdges, zones: Saved, total_degree: int) -> DataFrame:
     """Each node's ``best`` zone, and its present ``zone`` with its ``n_links`` into it and that zone's ``volume``."""
     volumes = save(zones.frame.groupBy("zone").agg(F.expr("sum(degree) AS volume")))
     sized = join_lookup(zones.frame.drop("degree"), volumes, ["zone"], spread_by=["node"])
+    heard, is_hub = edges.join(Saved(sized, zones.n_rows)), F.col("degree") > HUB_DEGREE
+    # One shuffle by node serves both aggregations. Only a hub's links are too many for one task to count.
+    of_others = _choose(heard.where(~is_hub).repartition("dst"), total_degree)
+    return of_others.unionByName(_choose(heard.where(is_hub), total_degree))
+
+
+def _choose(heard: DataFrame, total_degree: int) -> DataFrame:
+    """Count each node's links into every zone that it hears of, and compare those zones."""
     expected_links = f"double(degree) * (volume - if(is_own, degree, 0)) / {total_degree}"
     return (
-        edges.join(Saved(sized, zones.n_rows))
-        .groupBy(F.expr("dst AS node"), "degree", "zone", "volume")
+        heard.groupBy(F.expr("dst AS node"), "degree", "zone", "volume")
         .agg(F.expr("count_if(src <> dst) AS n_links"), F.expr("any(src = dst) AS is_own"))
         .groupBy("node", "degree")
         .agg(

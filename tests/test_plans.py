@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from freightflow.graph import zones
 from freightflow.operators import joins
 from freightflow.operators.ordering import SINGLE_BLOCK_ROWS, sum_before, with_running
 from freightflow.plans import lanes
@@ -144,3 +145,10 @@ def test_only_shipments_with_a_repeated_fingerprint_are_compared_and_that_exactl
     result = entry_points()["repeated_shipments"](spark, given)
     assert "LeftSemi" in plan_of(result)
     assert result.collect() == [(0, 2, 2, "a", None)]
+
+
+def test_nodes_choose_their_zones_in_one_shuffle_just_as_hubs_do_in_two(spark, small_dir, plans_run, monkeypatch):
+    proposed = set(zones.propose_regions(spark, small_dir).collect())
+    assert re.search(r"hashpartitioning\(dst#\w+, \d+\), REPARTITION_BY_COL", "".join(plans_run))
+    monkeypatch.setattr(zones, "HUB_DEGREE", 8)
+    assert set(zones.propose_regions(spark, small_dir).collect()) == proposed
