@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightflow.operators.asof import join_as_of
 from freightflow.operators.routing import FLOW, read_routed
-from freightflow.sources.scratch import save
+from freightflow.sources.scratch import save_as_table
 
 MAX_WAIT = timedelta(hours=48)
 MAX_DURATION_DAYS = 365
@@ -19,11 +19,10 @@ def first_return_loads(routed: DataFrame, max_wait: timedelta = MAX_WAIT) -> Dat
     This is an as-of join, so the work does not depend on how many candidates a shipment has.
     """
     crossing = routed.where("origin_region <> destination_region AND booked_at IS NOT NULL")
-    shipments = save(crossing.select("shipment_id", *FLOW, "booked_at", "duration", "weight")).frame
-    arrivals = shipments.where(F.col("duration").between(0, MAX_DURATION_DAYS)).selectExpr(
-        "shipment_id", *FLOW, "booked_at + make_dt_interval(int(duration)) AS due_at"
-    )
-    loads = shipments.selectExpr(
+    due_at = F.when(F.col("duration").between(0, MAX_DURATION_DAYS), F.expr("booked_at + duration::INTERVAL DAY"))
+    shipments = save_as_table(crossing.select("shipment_id", *FLOW, "booked_at", due_at.alias("due_at"), "weight"))
+    arrivals = shipments.where("due_at IS NOT NULL").select("shipment_id", *FLOW, "due_at")
+    loads = shipments.select(
         "destination_region AS origin_region",
         "origin_region AS destination_region",
         "booked_at AS due_at",

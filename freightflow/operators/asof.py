@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from freightflow.operators.joins import join_lookup
 from freightflow.operators.ordering import max_before, min_before, with_running
-from freightflow.sources.scratch import save
+from freightflow.sources.scratch import Saved, save
 
 MAX_LISTED_EVENTS = 128
 
 
 def join_as_of(
-    rows: DataFrame,
-    events: DataFrame,
+    rows: DataFrame | Saved,
+    events: DataFrame | Saved,
     *,
     on: Sequence[str],
     time: str,
@@ -30,8 +30,11 @@ def join_as_of(
     """Add ``event``: the latest one at or before each row's time, or the earliest at or after it, or null.
 
     Rows and events are merged into one timeline per key and the nearest event is carried along it.
-    No pairs are formed, and the timeline of a busy key is shared by many tasks.
+    No pairs are formed, and the timeline of a busy key is shared by many tasks. It is saved, unless
+    both sides are ``Saved`` already.
     """
+    counts = [side.n_rows for side in (rows, events) if isinstance(side, Saved)]
+    rows, events = (side.frame if isinstance(side, Saved) else side for side in (rows, events))
     details = [name for name in events.columns if name not in (*on, time)]
     packed = events.select(*on, time, F.struct(time, *details).alias("_event"))
     timeline = rows.unionByName(packed, allowMissingColumns=True)
@@ -39,7 +42,8 @@ def join_as_of(
     by_time, nearest = (time, max_before) if direction == "backward" else (F.expr(f"{zero} - {time}"), min_before)
     # Events have no row id, so they come before the rows of the same instant.
     order = [by_time, row_id, F.col("_event")[details[0]]]
-    matched = with_running(timeline, order=order, within=on, event=nearest(F.col("_event")))
+    saved = Saved(timeline, sum(counts)) if len(counts) == 2 else save(timeline)
+    matched = with_running(saved, order=order, within=on, event=nearest(F.col("_event")))
     return matched.where("_event IS NULL").drop("_event")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from freightflow.errors import StorageError
-from freightflow.operators import asof
+from freightflow.operators import asof, ordering
 from freightflow.operators.batches import in_arrival_order
 from freightflow.operators.joins import join_lookup, join_many_to_many
 from freightflow.operators.ordering import descending, first_ranked, max_before, sum_before, with_rank, with_running
@@ -102,6 +102,14 @@ def test_as_of_join_includes_equal_times_and_breaks_ties(spark, as_if_large, dir
     assert [number for _, number in rows(matched, "id", "event.number")] == expected
 
 
+def test_an_as_of_join_of_saved_sides_makes_no_copy_of_them(spark, as_if_large):
+    saved = save_as_table(spark.range(300).selectExpr("id", "id % 2 AS key"))
+    probes, events = saved.select("id", "key", "id + 1 AS time"), saved.select("key", "id AS time", "id AS number")
+    matched = asof.join_as_of(probes, events, on=["key"], time="time", row_id="id", direction="forward")
+    assert set(matched.inputFiles()) == set(saved.frame.inputFiles())
+    assert rows(matched, "id", "event.number") == [(at, at + 2 if at < 298 else None) for at in range(300)]
+
+
 @pytest.mark.parametrize("max_listed", [0, 3])
 def test_long_and_short_histories_give_the_same_flows(spark, odd_dir, monkeypatch, max_listed):
     monkeypatch.setattr(asof, "MAX_LISTED_EVENTS", max_listed)
