@@ -6,9 +6,11 @@ into which loads, and each shipment finds its load from its rank among those of
 """
 
 import sys
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +22,12 @@ from freightflow.operators.joins import join_lookup
 from freightflow.operators.ordering import with_rank
 from freightflow.operators.routing import read_routed
 from freightflow.session import on_all_cores
-from freightflow.sources.scratch import save
+from freightflow.sources.scratch import save_as_table
 
 VEHICLE_CAPACITY = 250
 RUN_FIELDS = ("size", "first_rank", "last_rank", "per_load", "first_load")
+LISTED_FIELDS = ("first_rank", "per_load", "first_load")
+DAYS_AT_ONCE = 200
 
 # The packing functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,54 +39,63 @@ def pack_histogram(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[i
     A load is filled with the heaviest shipments that still fit, and then repeated for as long as all
     its sizes last. Nothing left over would have fitted into an earlier load.
     """
-    left = dict(sorted(counts.items(), reverse=True))
+    left, sizes = dict(counts), sorted(counts)
     next_load = 1
-    while left:
-        load, room = {}, capacity
-        for size, n_left in left.items():
-            if size > capacity:
-                load[size] = 1
-                break
-            if size <= room:
-                load[size] = min(n_left, room // size) if size else n_left
-                room -= size * load[size]
+    while sizes:
+        load, room, n_choices = {}, capacity, len(sizes)
+        while n_choices:
+            size = sizes[n_choices - 1]
+            load[size] = min(left[size], max(1, room // size)) if size else left[size]
+            room -= size * load[size]
+            n_choices = bisect_right(sizes, room, hi=n_choices - 1)
         n_loads = min(left[size] // per_load for size, per_load in load.items())
         for size, per_load in load.items():
             n_before = counts[size] - left[size]
             yield size, n_before + 1, n_before + n_loads * per_load, per_load, next_load
             left[size] -= n_loads * per_load
             if not left[size]:
-                del left[size]
+                sizes.remove(size)
         next_load += n_loads
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        histograms = batch.column("histogram").to_pylist()
-        runs = [(row, *run) for row, counts in enumerate(histograms) for run in pack_histogram(dict(counts), capacity)]
-        if runs:
-            rows, *fields = (pa.array(values, pa.int64()) for values in zip(*runs))
-            days = batch.drop_columns("histogram").take(rows)
-            yield pa.record_batch([*days.columns, *fields], names=[*days.column_names, *RUN_FIELDS])
+    """One row per day and size, which lists the ``LISTED_FIELDS`` of its runs in the order of their ranks."""
+    for batch in (whole.slice(at, DAYS_AT_ONCE) for whole in batches for at in range(0, len(whole), DAYS_AT_ONCE)):
+        entries = (day.values.flatten() for day in batch.column("histogram"))
+        histograms = (dict(zip(sizes.to_numpy().tolist(), counts.to_numpy().tolist())) for sizes, counts in entries)
+        plans = (sorted(pack_histogram(counts, capacity)) for counts in histograms)
+        runs = [(row, *run) for row, plan in enumerate(plans) for run in plan]
+        fields = dict(zip(("row", *RUN_FIELDS), np.array(runs, np.int64).T))
+        starts = np.flatnonzero(fields["first_rank"] == 1)
+        days = batch.drop_columns("histogram").take(fields["row"][starts])
+        lists = [pa.ListArray.from_arrays(np.append(starts, len(runs)), fields[name]) for name in LISTED_FIELDS]
+        columns = [*days.columns, pa.array(fields["size"][starts]), *lists]
+        yield pa.record_batch(columns, names=[*days.column_names, "size", *LISTED_FIELDS])
 
 
 def assign_loads(routed: DataFrame, capacity: int = VEHICLE_CAPACITY) -> DataFrame:
     """Each shipment's ``load_no`` within its region and date. One heavier than ``capacity`` travels alone."""
     size = F.least("weight", F.lit(capacity + 1)).alias("size")
-    shipments = save(
+    shipments = save_as_table(
         routed.where("booked_at IS NOT NULL").select("shipment_id", "origin_region", booking_date(), "weight", size)
     )
     same_size = [*REGION_DAY, "size"]
     counts = on_all_cores(shipments.frame.groupBy(*same_size).count(), *REGION_DAY)
     histogram = F.expr("map_from_entries(collect_list(struct(size, count))) AS histogram")
     histograms = counts.groupBy(*REGION_DAY).agg(histogram)
-    schema = ", ".join(["origin_region string", "booking_date date", *(f"{name} bigint" for name in RUN_FIELDS)])
-    runs = save(histograms.mapInArrow(partial(_pack_batches, capacity=capacity), schema))
+    lists = ", ".join(f"{name} array<bigint>" for name in LISTED_FIELDS)
+    schema = f"origin_region string, booking_date date, size bigint, {lists}"
+    packed = histograms.mapInArrow(partial(_pack_batches, capacity=capacity), schema)
+    runs = save_as_table(packed, most=F.max(F.size("first_rank")))
 
     ranked = with_rank(shipments, order=["shipment_id"], within=same_size)
     planned = join_lookup(ranked, runs, same_size, spread_by=["shipment_id"], keys_like=shipments.frame)
-    return planned.where("rank BETWEEN first_rank AND last_rank").selectExpr(
-        "shipment_id", *REGION_DAY, "weight", "first_load + (rank - first_rank) DIV per_load AS load_no"
+    # A binary search for the last run that starts at or before the shipment's rank.
+    planned = planned.withColumn("run", F.lit(0))
+    for step in (1 << bit for bit in reversed(range((runs.measures["most"] or 0).bit_length()))):
+        planned = planned.withColumn("run", F.expr(f"run + if(get(first_rank, run + {step}) <= rank, {step}, 0)"))
+    return planned.selectExpr(
+        "shipment_id", *REGION_DAY, "weight", "first_load[run] + (rank - first_rank[run]) DIV per_load[run] AS load_no"
     )
 
 

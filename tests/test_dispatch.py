@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from freightflow.dispatch.loads import load_consolidation, pack_histogram
 from freightflow.dispatch.vehicles import route_planning_advice
+from freightflow.operators.joins import join_lookup
 from tests.helpers import NOON, listed, rows, select, shipment
 
 
@@ -58,6 +59,18 @@ def test_loads_of_one_very_busy_day(spark, as_if_large, tables):
     assert_well_packed(spark, tables(locations=listed(a=""), shipments=busy + quiet))
 
 
+def test_a_shipment_meets_one_row_of_the_plan_however_many_loads_its_size_fills(spark, tables, monkeypatch):
+    joined = []
+    monkeypatch.setattr(
+        "freightflow.dispatch.loads.join_lookup",
+        lambda *given, **named: joined.append(join_lookup(*given, **named)) or joined[-1],
+    )
+    weights = [*range(230, 250), *[1] * 300]
+    shipments = [shipment(number, "a", "a", weight) for number, weight in enumerate(weights)]
+    assert_well_packed(spark, tables(locations=listed(a="A"), shipments=shipments))
+    assert [frame.count() for frame in joined] == [len(weights)]
+
+
 def test_spare_vehicles_go_to_the_nearest_shortage(spark, tables):
     legs = [("a", "b", 500, 5), ("c", "d", 251, 5), ("b", "c", 0, 1), ("a", "d", 0, 1)]
     folder = tables(
