@@ -6,7 +6,7 @@ The plain text format is used throughout, because CSV would drop blank lines and
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.operators.joins import join_lookup
@@ -16,6 +16,8 @@ from freightflow.sources import files
 from freightflow.sources.scratch import save, save_as_table
 from freightflow.sources.tables import literal_table
 
+WHOLE_FILE_BYTES = 1024 * 1024
+
 
 def read_lines(spark: SparkSession, path: str, skipped: str | None = None, **options: str | bool) -> DataFrame:
     """The lines of all files at or below a path or glob pattern; no rows if nothing matches.
@@ -24,21 +26,53 @@ def read_lines(spark: SparkSession, path: str, skipped: str | None = None, **opt
     read, and a ``line_id`` that counts up within a split. LF, CR LF and CR all end a line, unless the
     ``options`` of Spark's text reader say otherwise. Files whose names end in ``skipped`` are not opened.
     """
+    wanted = ~F.col("_metadata.file_name").endswith(skipped) if skipped else F.lit(True)
     try:
         with for_many_files(spark):
-            lines = spark.read.text(path, recursiveFileLookup=True, **options)
+            lines = _line_by_line(spark, path, wanted, **options) if options else _by_file_size(spark, path, wanted)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return literal_table(spark, "path string, split bigint, line_id bigint, line string")
-    if skipped:
-        lines = lines.where(~F.col("_metadata.file_name").endswith(skipped))
-    return lines.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_id",
-        "value AS line",
-    )
+    return lines.selectExpr("path", "split", "monotonically_increasing_id() AS line_id", "line")
+
+
+def _line_by_line(spark: SparkSession, paths: str | list[str], wanted: Column, **options: str | bool) -> DataFrame:
+    lines = spark.read.text(paths, recursiveFileLookup=True, **options).where(wanted)
+    return lines.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
+
+
+def _by_file_size(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+    """Read small files whole, since setting up the text reader for one costs far more than its lines do.
+
+    The text reader gets the large files and those whose suffix may name a compression, by name if they are few.
+    """
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(wanted)
+    most_bytes = min(WHOLE_FILE_BYTES, spark._jconf.filesMaxPartitionBytes())
+    is_plain = F.col("_metadata.file_name").endswith(".txt") | ~F.col("_metadata.file_name").contains(".")
+    is_small = is_plain & (F.col("_metadata.file_size") <= most_bytes)
+    lines = _split_contents(scan.where(is_small))
+    others = scan.where(~is_small).select("path").take(files.LISTED_AT_ONCE)
+    if not others:
+        return lines
+    paths = [files.literal_pattern(other.path) for other in others] if len(others) < files.LISTED_AT_ONCE else path
+    return lines.union(_line_by_line(spark, paths, wanted & ~is_small))
+
+
+def _split_contents(scan: DataFrame) -> DataFrame:
+    """Cut each file's ``content`` as the text reader does, which drops a leading byte order mark.
+
+    Splitting would replace bytes that are not UTF-8, so a file with any is split as Latin-1, which keeps them.
+    """
+    content = "if(substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content) AS content"
+    pieces = r"""if(
+        is_valid_utf8(string(content)),
+        split(string(content), '\r\n?|\n'),
+        transform(split(decode(content, 'ISO-8859-1'), '\r\n?|\n'), piece -> string(encode(piece, 'ISO-8859-1')))
+    ) AS pieces"""
+    line = "explode(slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))) AS line"
+    contents = scan.selectExpr("_metadata.file_path AS path", content)
+    return contents.selectExpr("path", pieces).selectExpr("path", "0L AS split", line)
 
 
 def with_line_numbers(lines: DataFrame, within: Sequence[str]) -> DataFrame:
