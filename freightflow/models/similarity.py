@@ -3,34 +3,39 @@
 With every set sorted from its rarest destination to its most popular, two similar sets must share one
 of their first few members, so no pair is missed. Popular destinations come last and bring no senders
 together. Equal sets, recognised by a 128-bit fingerprint, are compared only once, through a *leader*.
+A bitmap per set rules out most of the remaining pairs, and never a similar one, before members are compared.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.operators.joins import join_lookup, join_many_to_many
+from freightflow.operators.joins import join_at_ends, join_lookup, join_many_to_many
 from freightflow.operators.ordering import with_rank
 from freightflow.operators.routing import ENDS
-from freightflow.sources.scratch import Saved, save
+from freightflow.sources.scratch import Saved, save, save_as_table
 from freightflow.sources.tables import read_table
 
 HASHES = ["hash_1", "hash_2"]
 SET_IDENTITY = ["size", *HASHES]
+BITMAP = [f"bits_{word}" for word in range(4)]
+PAIR = ("small", "large")
 
 
 def similar_senders(shipments: DataFrame, min_similarity: float = 0.6, min_size: int = 3) -> DataFrame:
     """Every pair of origins whose sets of destinations have at least that Jaccard ``similarity``."""
-    served = save(shipments.select(*ENDS).dropna().distinct()).frame
+    served = save_as_table(shipments.select(*ENDS).dropna().distinct()).frame
     hashes = [F.bit_xor(F.xxhash64(F.lit(name), "destination")).alias(name) for name in HASHES]
-    described = served.groupBy("origin").agg(F.expr("count(*) AS size"), *hashes)
-    sets = save(described.where(F.col("size") >= min_size)).frame
+    described = served.groupBy("origin").agg(F.expr("count(*) AS size"), *hashes, *_parity_bitmap())
+    sketches = save_as_table(described.where(F.col("size") >= min_size))
+    sets = sketches.frame.drop(*BITMAP)
     leaders = save(sets.groupBy(*SET_IDENTITY).agg(F.expr("min(origin) AS leader"), F.expr("count(*) AS n_origins")))
-    members = save(join_lookup(served, leaders.select("leader AS origin", "size"), ["origin"], spread_by=ENDS))
+    members = save_as_table(join_lookup(served, leaders.select("leader AS origin", "size"), ["origin"], spread_by=ENDS))
 
     threshold = Fraction(str(min_similarity))
-    compared = _overlaps(_candidates(_prefixes(members.frame, threshold), threshold), members)
+    candidates = _candidates(_prefixes(members.frame, threshold), threshold)
+    compared = _overlaps(_with_close_bitmaps(candidates, sketches, threshold), members.frame)
     with_itself = leaders.frame.where("n_origins > 1").selectExpr("leader", "leader", "size", "1D")
     matches = save(compared.where(F.col("similarity") >= min_similarity).union(with_itself))
     return _between_origins(matches, join_lookup(sets, leaders, SET_IDENTITY, spread_by=["origin"]))
@@ -41,13 +46,19 @@ def _at_least(count: str, share: Fraction, size: str) -> str:
     return f"{share.denominator} * {count} >= {share.numerator} * {size}"
 
 
+def _parity_bitmap() -> list[Column]:
+    """The words of a set's ``BITMAP``, in which each destination flips the bit that its hash names."""
+    word, bit = f"pmod(hash(destination) >> 6, {len(BITMAP)})", "shiftleft(1L, hash(destination) & 63)"
+    return [F.expr(f"bit_xor(if({word} = {at}, {bit}, 0L)) AS {name}") for at, name in enumerate(BITMAP)]
+
+
 def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The members that could be the first shared one of a similar pair, with ``n_left`` from there on."""
     popularity = save(members.groupBy("destination").count())
-    rated = save(join_lookup(members, popularity, ["destination"], spread_by=["origin"]))
+    rated = save_as_table(join_lookup(members, popularity, ["destination"], spread_by=["origin"]))
     ranked = with_rank(rated, order=["count", "destination"], within=["origin"]).where("count > 1")
     placed = ranked.selectExpr("destination", "origin", "size", "size - rank + 1 AS n_left")
-    return save(placed.where(_at_least("n_left", threshold, "size"))).frame
+    return save_as_table(placed.where(_at_least("n_left", threshold, "size"))).frame
 
 
 def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -69,13 +80,24 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _overlaps(candidates: DataFrame, members: Saved) -> DataFrame:
+def _with_close_bitmaps(candidates: DataFrame, sketches: Saved, threshold: Fraction) -> Saved:
+    """The pairs that can still reach the threshold, given that each differing bit stands for an unshared member."""
+    paired = join_at_ends(save_as_table(candidates).frame, sketches.select("origin", *BITMAP), "origin", PAIR)
+    n_differing = " + ".join(f"bit_count(small_{name} ^ large_{name})" for name in BITMAP)
+    both_sizes = "(small_size + large_size)"
+    is_close = _at_least(f"({both_sizes} - ({n_differing}))", 2 * threshold / (1 + threshold), both_sizes)
+    return save(paired.where(is_close).select(*candidates.columns))
+
+
+def _overlaps(candidates: Saved, members: DataFrame) -> DataFrame:
     """Count the shared destinations row by row, so that not even a hub's set is gathered in one place."""
-    of_small, of_large = (members.select(f"origin AS {side}", "destination") for side in ("small", "large"))
-    probes = join_lookup(of_small.frame, save(candidates), ["small"], spread_by=["destination"])
+    paired = save(candidates.frame.select(F.explode(F.array(*PAIR)).alias("origin")).distinct())
+    compared = save_as_table(join_lookup(members, paired, ["origin"], how="left_semi", spread_by=["destination"]))
+    of_small, of_large = (compared.select(f"origin AS {side}", "destination") for side in PAIR)
+    probes = join_lookup(of_small.frame, candidates, ["small"], spread_by=["destination"])
     return (
         join_lookup(probes, of_large, ["large", "destination"], how="left_semi", spread_by=["small"])
-        .groupBy(*candidates.columns)
+        .groupBy(*candidates.frame.columns)
         .agg(F.expr("count(*) AS n_shared"))
         .selectExpr("small", "large", "n_shared", "n_shared / (small_size + large_size - n_shared) AS similarity")
     )

@@ -291,3 +291,14 @@ def test_similar_origins_with_equal_sets_and_a_popular_destination(spark, as_if_
     legs = [(f"origin{number}", code) for number, codes in enumerate(sets + sets[:10] * 3) for code in codes]
     folder = tables(shipments=shipments_between(*legs))
     assert_same_result(similarity.similar_origins(spark, folder), folder, statement("similar_origins"))
+
+
+def test_only_origins_with_close_bitmaps_have_their_destinations_compared(spark, tables, monkeypatch):
+    """Each origin shares half of its destinations with the next, and the last two sets lie on the threshold."""
+    sets = [*(range(start, start + 20) for start in range(0, 300, 10)), range(900, 904), range(901, 905)]
+    codes = Random(1).sample(range(1000), 1000)
+    legs = [(f"origin{number}", f"to{codes[at]}") for number, members in enumerate(sets) for at in members]
+    compared, overlaps = [], similarity._overlaps
+    monkeypatch.setattr(similarity, "_overlaps", lambda *given: compared.append(overlaps(*given)) or compared[-1])
+    found = similarity.similar_origins(spark, tables(shipments=shipments_between(*legs)))
+    assert rows(found) == rows(compared[0]) == [("origin30", "origin31", 3, 0.6)]
