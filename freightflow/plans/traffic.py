@@ -9,7 +9,7 @@ from freightflow.functions.reshape import two_rows
 from freightflow.operators.lanes import LOCATION_LANE, WEIGHTS, location_lanes, total_flows
 from freightflow.operators.ordering import descending, sum_before, with_rank, with_running
 from freightflow.operators.routing import ENDS, FLOW, read_lookup, read_routed, with_regions
-from freightflow.sources.scratch import Saved, save
+from freightflow.sources.scratch import Saved, save, save_as_table
 from freightflow.sources.tables import read_table
 
 
@@ -55,7 +55,7 @@ def rank_warehouses(routed: DataFrame) -> DataFrame:
 
 def rank_location_lanes(shipments: DataFrame, rules: LaneRules = STANDARD_RULES) -> DataFrame:
     """All lanes between locations, heaviest first, each with the share of all freight up to its rank."""
-    lanes = save(location_lanes(shipments).drop("n_shipments"), total=F.sum(lane_total()))
+    lanes = save_as_table(location_lanes(shipments).drop("n_shipments"), total=F.sum(lane_total()))
     counted = with_running(
         lanes,
         order=[descending(lane_total()), *LOCATION_LANE],

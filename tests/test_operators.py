@@ -79,6 +79,13 @@ def test_ranking_spreads_the_hot_group(as_if_large, skewed):
     assert largest_task_share(with_rank(skewed, order=["id"], within=["key"])) < 0.25
 
 
+def test_more_rows_are_ranked_in_more_blocks(as_if_large, skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 1000, raising=False)
+    ranked = with_rank(skewed, order=["id"], within=["key"])
+    assert largest_task_share(ranked) < 0.05
+    assert rows(ranked) == rows(skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy("id"))))
+
+
 @pytest.mark.parametrize("n", [3, 1500])
 def test_first_ranked_keeps_the_head_of_the_order(skewed, n):
     assert rows(first_ranked(skewed, n, order=["id"]), "id", "rank") == [(number, number + 1) for number in range(n)]

@@ -126,6 +126,12 @@ def test_the_search_for_a_block_is_not_copied_into_a_filter(spark, small_dir, pl
     assert all(condition.count("Subquery") <= 1 for condition in re.findall("Condition : .*", plans))
 
 
+def test_ranking_location_lanes_reads_them_back_as_columns(spark, small_dir, plan_of):
+    plan = plan_of(entry_points()["location_lane_ranking"](spark, small_dir))
+    assert "ReadSchema: struct<location_a:string,location_b:string,weight_ab:bigint,weight_ba:bigint>" in plan
+    assert "shipments.parquet" not in plan
+
+
 def test_routing_shuffles_whole_shipments_once_and_writes_them_once(spark, as_if_large, odd_dir, plans_run):
     result = entry_points()["attach_regions"](spark, odd_dir)
     (plan,) = (plan for plan in plans_run if "packages#" in plan)
