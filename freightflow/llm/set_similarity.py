@@ -2,7 +2,8 @@
 
 Each set's tokens are sorted rarest first. Two similar sets then share a token within short prefixes of
 both, so only prefix tokens are joined, under the length and positional filters of PPJoin (Xiao et al.,
-2008) and a bitmap filter (Sandes et al., 2020). No filter ever discards a true match.
+2008) and a bitmap filter (Sandes et al., 2020). Two sets meet in the size class of the larger one, so sets
+of very different sizes are not even paired. No filter ever discards a true match.
 
 Copies are set aside first. A semi-join over narrow rows then clears the great majority of the other
 sets. The remaining suspects are verified on all their tokens, in rounds that keep a large family of
@@ -27,6 +28,8 @@ ROUND_BITS = 4
 TOKENS_PER_TASK = 600_000
 # A token is hot if it occurs as often as this part of a shuffle partition's tokens.
 HOT_SHARE = 1 / 64
+# Size classes widen with the size: 7 to 15, 16 to 33, 34 to 61, and so on.
+_SIZE_CLASS = "int(2.5D * sqrt(sqrt({})))".format
 _UNROLLED_TOKENS = 96
 _SET_KEY = ["set_id", "set_check"]
 _LOW_HALF = 2**32 - 1
@@ -47,6 +50,12 @@ class Jaccard:
         above, below = self.threshold.as_integer_ratio()
         return F.expr(f"int(size(tokens) * {below - above}L DIV {below}) + 1")
 
+    def size_classes(self) -> Column:
+        """The classes of an entry's ``size`` and of all larger sets that can first meet it at its ``position``."""
+        above, below = self.threshold.as_integer_ratio()
+        largest = f"greatest(size, (size - position) * {above + below}L DIV {above} - size)"
+        return F.expr(f"sequence({_SIZE_CLASS('size')}, {_SIZE_CLASS(largest)})")
+
     def may_match(self) -> Column:
         """The bitmap, positional and length filters on entries ``own`` and ``other``.
 
@@ -85,7 +94,10 @@ def later_matches(sets: DataFrame, jaccard: Jaccard, rarity_bits: int = RARITY_B
         copies = keep(with_first.where("place > first").select("place")).frame
 
         originals = with_first.where("first IS NULL OR place = first")
-        entries = _entries(originals, jaccard, keep(_rarity_table(stored, rarity_bits), folder).frame, rarity_bits)
+        # The slots outnumber the small first table of an aggregation, which would mostly be searched in vain.
+        with setting(spark, "spark.sql.codegen.aggregate.map.twolevel.enabled", "false"):
+            rarity = keep(_rarity_table(stored, rarity_bits), folder).frame
+        entries = _entries(originals, jaccard, rarity, rarity_bits)
         # A slot's count includes other tokens, so only one well above the mean shows that a token is hot.
         hot_count = 2 + n_tokens * max(HOT_SHARE / shuffle_partitions(spark), 4 / 2**rarity_bits)
         unclear = _screen(entries, n_tokens, hot_count, jaccard)
@@ -111,8 +123,13 @@ def _rarity_table(sets: DataFrame, n_bits: int) -> DataFrame:
 
 
 def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int) -> DataFrame:
-    """A row for each ``token`` in a set's prefix, with its ``position`` and the set's ``size`` and parity bitmap."""
-    ranked = F.expr(f"sort_array(transform(tokens, token -> levels[int(token & {2**n_bits - 1})] | token >>> 8))")
+    """A row for each ``token`` in a set's prefix, with its ``position`` and the set's ``size`` and parity bitmap.
+
+    It is repeated for each of its size classes, which is mixed into the lowest bits of the token.
+    """
+    # Spark sorts a list as plain numbers, not as objects, only if its type rules out nulls.
+    rank = f"coalesce(levels[int(token & {2**n_bits - 1})] | token >>> 8, 0L)"
+    ranked = F.expr(f"sort_array(transform(tokens, token -> {rank}))")
     # A lambda cannot name a subquery. As the only new column, used once, it is inlined rather than copied to each row.
     sketches = sets.withColumn("levels", rarity.scalar()).select(
         "set_id",
@@ -121,7 +138,11 @@ def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int)
         _parity_bits(1).alias("high_bits"),
         F.slice(ranked, 1, jaccard.prefix_length()).alias("prefix"),
     )
-    return sketches.select("*", F.posexplode_outer("prefix").alias("position", "token")).drop("prefix")
+    placed = sketches.select("*", F.posexplode_outer("prefix").alias("position", "token"))
+    # With the small numbers side by side, the rows compress better in a shuffle.
+    return placed.withColumn("size_class", F.explode_outer(jaccard.size_classes())).selectExpr(
+        "size", "position", "set_id", "low_bits", "high_bits", "token ^ size_class AS token"
+    )
 
 
 def _parity_bits(half: int) -> Column:

@@ -67,6 +67,16 @@ def test_boundaries_chains_and_blank_lines(spark):
     assert deduplicated(spark, texts) == [("a b c d\n\n \n", [2, 4]), (texts[1], []), ("", [0])]
 
 
+def test_sets_meet_across_size_classes_only_if_their_sizes_allow_a_match(spark):
+    sets = spark.range(1, 201).selectExpr("id AS set_id", "transform(sequence(1L, id), n -> n << 20) AS tokens")
+    equally_rare = spark.range(1).selectExpr("array(0L) AS levels")
+    entries = set_similarity._entries(sets, set_similarity.Jaccard(Fraction(4, 5)), equally_rare, 0)
+    first = rows(entries.where("position = 0"), "size", "token")
+    meeting = {(small, large) for small, token in first for large, other in first if token == other and small < large}
+    assert meeting >= {(small, large) for large in range(201) for small in range(large) if 5 * small >= 4 * large}
+    assert not meeting & {(10, 40), (40, 120), (60, 200)}
+
+
 def test_a_large_family_is_not_expanded_into_its_pairs(spark, monkeypatch):
     kept = []
     monkeypatch.setattr(set_similarity, "keep", lambda *given, **named: kept.append(keep(*given, **named)) or kept[-1])
