@@ -30,7 +30,7 @@ TOKENS_PER_TASK = 600_000
 HOT_SHARE = 1 / 64
 # Size classes widen with the size: 7 to 15, 16 to 33, 34 to 61, and so on.
 _SIZE_CLASS = "int(2.5D * sqrt(sqrt({})))".format
-_UNROLLED_TOKENS = 96
+_DICTIONARY_BYTES = 8 * 1024 * 1024
 _SET_KEY = ["set_id", "set_check"]
 _LOW_HALF = 2**32 - 1
 
@@ -86,7 +86,9 @@ def later_matches(sets: DataFrame, jaccard: Jaccard, rarity_bits: int = RARITY_B
     spark = sets.sparkSession
     hashes = {"set_id": F.xxhash64("tokens"), "set_check": F.xxhash64(F.lit(1), "tokens")}
     with short_lived_folder(spark) as folder:
-        saved = keep(sets.withColumns(hashes), folder, n_tokens=F.sum(F.size("tokens")))
+        # A vocabulary outgrows Parquet's usual dictionary, after which each token would be written in full.
+        with setting(spark, "parquet.dictionary.page.size", str(_DICTIONARY_BYTES)):
+            saved = keep(sets.withColumns(hashes), folder, n_tokens=F.sum(F.size("tokens")))
         stored, n_tokens = saved.frame, saved.measures["n_tokens"] or 1
         counted = stored.groupBy(*_SET_KEY).agg(F.min("place").alias("first"), F.count("*").alias("count"))
         repeated = keep(counted.where("count > 1").drop("count"), folder)
@@ -94,8 +96,8 @@ def later_matches(sets: DataFrame, jaccard: Jaccard, rarity_bits: int = RARITY_B
         copies = keep(with_first.where("place > first").select("place")).frame
 
         originals = with_first.where("first IS NULL OR place = first")
-        # The slots outnumber the small first table of an aggregation, which would mostly be searched in vain.
-        with setting(spark, "spark.sql.codegen.aggregate.map.twolevel.enabled", "false"):
+        # By default, an aggregation counts only a quarter of the slots in its fast table.
+        with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", str(RARITY_BITS)):
             rarity = keep(_rarity_table(stored, rarity_bits), folder).frame
         entries = _entries(originals, jaccard, rarity, rarity_bits)
         # A slot's count includes other tokens, so only one well above the mean shows that a token is hot.
@@ -128,7 +130,7 @@ def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int)
     It is repeated for each of its size classes, which is mixed into the lowest bits of the token.
     """
     # Spark sorts a list as plain numbers, not as objects, only if its type rules out nulls.
-    rank = f"coalesce(levels[int(token & {2**n_bits - 1})] | token >>> 8, 0L)"
+    rank = f"coalesce(levels[token & {2**n_bits - 1}] | token >>> 8, 0L)"
     ranked = F.expr(f"sort_array(transform(tokens, token -> {rank}))")
     # A lambda cannot name a subquery. As the only new column, used once, it is inlined rather than copied to each row.
     sketches = sets.withColumn("levels", rarity.scalar()).select(
@@ -139,21 +141,15 @@ def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int)
         F.slice(ranked, 1, jaccard.prefix_length()).alias("prefix"),
     )
     placed = sketches.select("*", F.posexplode_outer("prefix").alias("position", "token"))
-    # With the small numbers side by side, the rows compress better in a shuffle.
     return placed.withColumn("size_class", F.explode_outer(jaccard.size_classes())).selectExpr(
         "size", "position", "set_id", "low_bits", "high_bits", "token ^ size_class AS token"
     )
 
 
 def _parity_bits(half: int) -> Column:
-    """One half of the bitmap in which each token flips the bit that its lowest seven bits name.
-
-    Spark interprets lambdas but compiles plain expressions, so the first tokens are spelt out.
-    """
-    flip = f"(({{0}} >> 6 & 1 ^ {half}) << int({{0}} & 63))".format
-    first = " ^ ".join(f"if(size(tokens) > {at}, {flip(f'tokens[{at}]')}, 0L)" for at in range(_UNROLLED_TOKENS))
-    others = f"slice(tokens, {_UNROLLED_TOKENS + 1}, size(tokens))"
-    return F.expr(f"{first} ^ aggregate({others}, 0L, (bits, token) -> bits ^ {flip('token')})")
+    """One half of the bitmap in which each token flips the bit that its lowest seven bits name."""
+    flips = ", ".join(f"1L << {bit % 64}" if bit // 64 == half else "0L" for bit in range(128))
+    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ array({flips})[token & 127])")
 
 
 def _screen(entries: DataFrame, n_tokens: int, hot_count: float, jaccard: Jaccard) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import re
 from fractions import Fraction
+from functools import reduce
+from operator import xor
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from freightflow.llm import set_similarity
@@ -77,6 +80,30 @@ def test_sets_meet_across_size_classes_only_if_their_sizes_allow_a_match(spark):
     assert not meeting & {(10, 40), (40, 120), (60, 200)}
 
 
+def test_every_token_flips_its_bit_in_one_short_loop(spark, capsys):
+    sets = spark.range(300).selectExpr("id", "sequence(-5L, id) AS tokens")
+    bitmaps = sets.select("id", *(set_similarity._parity_bits(half).alias(f"half_{half}") for half in (0, 1)))
+    for last, low, high in rows(bitmaps):
+        assert low % 2**64 + (high % 2**64 << 64) == reduce(xor, (1 << token % 128 for token in range(-5, last + 1)))
+    bitmaps.explain()
+    assert capsys.readouterr().out.count("tokens#") < 10
+
+
+def test_a_large_vocabulary_is_stored_as_a_dictionary(spark, monkeypatch):
+    encodings = set()
+
+    def stop_once_stored(*given, **named):
+        (path,) = keep(*given, **named).frame.inputFiles()
+        encodings.update(pq.read_metadata(path).row_group(0).column(1).encodings)
+        raise Stopped
+
+    monkeypatch.setattr(set_similarity, "keep", stop_once_stored)
+    sets = spark.range(200_000, numPartitions=1).selectExpr("id AS place", "sequence(id, id + 7) AS tokens")
+    with pytest.raises(Stopped):
+        set_similarity.later_matches(sets, set_similarity.Jaccard(Fraction(4, 5)))
+    assert "PLAIN_DICTIONARY" in encodings and "PLAIN" not in encodings
+
+
 def test_a_large_family_is_not_expanded_into_its_pairs(spark, monkeypatch):
     kept = []
     monkeypatch.setattr(set_similarity, "keep", lambda *given, **named: kept.append(keep(*given, **named)) or kept[-1])
