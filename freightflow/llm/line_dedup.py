@@ -35,9 +35,10 @@ def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, rarity_
 
 def _token_sets(docs: DataFrame) -> DataFrame:
     """The ``place`` in the corpus and the hashed ``tokens`` of every line that has any."""
-    # Plain searches and splits are several times faster than patterns, and most texts have no other blanks.
+    # Searches for bytes and plain splits are several times faster than patterns, and most texts have no other blanks.
     text = F.lower("text")
-    has_other_blanks = reduce(or_, map(F.col("text").contains, _OTHER_BLANKS))
+    as_bytes = F.col("text").cast("binary")
+    has_other_blanks = reduce(or_, (F.contains(as_bytes, F.lit(blank.encode())) for blank in _OTHER_BLANKS))
     spaced = F.when(has_other_blanks, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")).otherwise(text)
     numbered = F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
     lines = docs.select(*doc_key(), "text").select(*DOC_KEY, numbered).where("trim(line) <> ''")

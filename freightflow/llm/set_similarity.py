@@ -6,8 +6,8 @@ both, so only prefix tokens are joined, under the length and positional filters
 of very different sizes are not even paired. No filter ever discards a true match.
 
 Copies are set aside first. A semi-join over narrow rows then clears the great majority of the other
-sets. The remaining suspects are verified on all their tokens, in rounds that keep a large family of
-similar sets from being expanded into all its pairs. Everything here is built-in Spark SQL.
+sets. The remaining suspects are verified on all their tokens: pair by pair where few share a token. A larger
+family of similar sets is never expanded into all its pairs. Everything here is built-in Spark SQL.
 """
 
 import math
@@ -21,16 +21,22 @@ from pyspark.sql import functions as F
 from freightflow.llm.corpus import keep, shuffle_join
 from freightflow.operators.joins import join_lookup, join_many_to_many
 from freightflow.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
-from freightflow.sources.scratch import Saved, short_lived_folder
+from freightflow.sources.scratch import WORD, Saved, short_lived_folder
 
 RARITY_BITS = 18
 ROUND_BITS = 4
 TOKENS_PER_TASK = 600_000
+# A task that counts tokens hands on a row for every slot, so it should read many times as many tokens.
+TOKENS_PER_SLOT = 64
+# Up to this size, a bitmap of 64 bits tells dissimilar sets apart.
+SMALL_SET = 64
+# Entries carry their whole sets through a shuffle only if that moves the suspects' tokens at most so many times.
+MAX_TOKEN_COPIES = 4
 # A token is hot if it occurs as often as this part of a shuffle partition's tokens.
 HOT_SHARE = 1 / 64
 # Size classes widen with the size: 7 to 15, 16 to 33, 34 to 61, and so on.
 _SIZE_CLASS = "int(2.5D * sqrt(sqrt({})))".format
-_DICTIONARY_BYTES = 8 * 1024 * 1024
+_DICTIONARY_BYTES = 2 * 1024 * 1024
 _SET_KEY = ["set_id", "set_check"]
 _LOW_HALF = 2**32 - 1
 
@@ -62,9 +68,12 @@ class Jaccard:
         A true match passes them at its first common token.
         """
         sizes = F.expr("own.size + other.size")
-        differing_bits = F.expr("bit_count(own.low_bits ^ other.low_bits) + bit_count(own.high_bits ^ other.high_bits)")
+        folded = "own.low_bits ^ other.low_bits"
+        high = f"if(least(own.size, other.size) > {SMALL_SET}, own.high_bits ^ other.high_bits, 0L)"
+        differing_bits = F.expr(f"bit_count({folded} ^ {high}) + bit_count({high})")
         return (
-            self._is_enough(F.shiftright(sizes - differing_bits, 1), sizes)
+            self._is_enough(F.shiftright(sizes - F.expr(f"bit_count({folded})"), 1), sizes)
+            & self._is_enough(F.shiftright(sizes - differing_bits, 1), sizes)
             & self._is_enough(F.expr("least(own.size - own.position, other.size - other.position)"), sizes)
             & self._is_enough(F.least("own.size", "other.size"), sizes)
         )
@@ -86,8 +95,12 @@ def later_matches(sets: DataFrame, jaccard: Jaccard, rarity_bits: int = RARITY_B
     spark = sets.sparkSession
     hashes = {"set_id": F.xxhash64("tokens"), "set_check": F.xxhash64(F.lit(1), "tokens")}
     with short_lived_folder(spark) as folder:
-        # A vocabulary outgrows Parquet's usual dictionary, after which each token would be written in full.
-        with setting(spark, "parquet.dictionary.page.size", str(_DICTIONARY_BYTES)):
+        # A vocabulary outgrows Parquet's usual dictionary, after which each token would be written in full,
+        # but a much larger dictionary is slow to search. The legacy format puts no group around each token.
+        with (
+            setting(spark, "parquet.dictionary.page.size", str(_DICTIONARY_BYTES)),
+            setting(spark, "spark.sql.parquet.writeLegacyFormat", "true"),
+        ):
             saved = keep(sets.withColumns(hashes), folder, n_tokens=F.sum(F.size("tokens")))
         stored, n_tokens = saved.frame, saved.measures["n_tokens"] or 1
         counted = stored.groupBy(*_SET_KEY).agg(F.min("place").alias("first"), F.count("*").alias("count"))
@@ -96,9 +109,10 @@ def later_matches(sets: DataFrame, jaccard: Jaccard, rarity_bits: int = RARITY_B
         copies = keep(with_first.where("place > first").select("place")).frame
 
         originals = with_first.where("first IS NULL OR place = first")
+        n_counters = max(spark.sparkContext.defaultParallelism, n_tokens // (TOKENS_PER_SLOT << rarity_bits))
         # By default, an aggregation counts only a quarter of the slots in its fast table.
         with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", str(RARITY_BITS)):
-            rarity = keep(_rarity_table(stored, rarity_bits), folder).frame
+            rarity = keep(_rarity_table(stored.coalesce(n_counters), rarity_bits), folder).frame
         entries = _entries(originals, jaccard, rarity, rarity_bits)
         # A slot's count includes other tokens, so only one well above the mean shows that a token is hot.
         hot_count = 2 + n_tokens * max(HOT_SHARE / shuffle_partitions(spark), 4 / 2**rarity_bits)
@@ -119,15 +133,17 @@ def _rarity_table(sets: DataFrame, n_bits: int) -> DataFrame:
     frequent than they are, and any order that all sets agree on gives the same matches.
     """
     slots = sets.selectExpr("explode_outer(tokens) AS token").selectExpr(f"token & {2**n_bits - 1} AS id")
-    counts = sets.sparkSession.range(2**n_bits).unionByName(slots).groupBy("id").count()
-    levels = counts.select(F.struct("id", _level(F.col("count")).alias("level")).alias("slot"))
+    # Empty slots are added after counting, so that the tokens are exploded and counted in one compiled loop.
+    counts = sets.sparkSession.range(2**n_bits).join(slots.groupBy("id").count().hint("shuffle_hash"), "id", "left")
+    levels = counts.select(F.struct("id", _level(F.zeroifnull("count") + 1).alias("level")).alias("slot"))
     return levels.selectExpr("sort_array(collect_list(slot)).level AS levels")
 
 
 def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int) -> DataFrame:
     """A row for each ``token`` in a set's prefix, with its ``position`` and the set's ``size`` and parity bitmap.
 
-    It is repeated for each of its size classes, which is mixed into the lowest bits of the token.
+    It is repeated for each of its size classes, which is mixed into the lowest bits of the token. ``low_bits``
+    has both halves of the bitmap folded into one; ``high_bits`` tells them apart, and is 0 for a small set.
     """
     # Spark sorts a list as plain numbers, not as objects, only if its type rules out nulls.
     rank = f"coalesce(levels[token & {2**n_bits - 1}] | token >>> 8, 0L)"
@@ -136,8 +152,8 @@ def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int)
     sketches = sets.withColumn("levels", rarity.scalar()).select(
         "set_id",
         F.size("tokens").alias("size"),
-        _parity_bits(0).alias("low_bits"),
-        _parity_bits(1).alias("high_bits"),
+        _parity_bits(0, 1).alias("low_bits"),
+        F.zeroifnull(F.when(F.size("tokens") > SMALL_SET, _parity_bits(1))).alias("high_bits"),
         F.slice(ranked, 1, jaccard.prefix_length()).alias("prefix"),
     )
     placed = sketches.select("*", F.posexplode_outer("prefix").alias("position", "token"))
@@ -146,9 +162,9 @@ def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int)
     )
 
 
-def _parity_bits(half: int) -> Column:
-    """One half of the bitmap in which each token flips the bit that its lowest seven bits name."""
-    flips = ", ".join(f"1L << {bit % 64}" if bit // 64 == half else "0L" for bit in range(128))
+def _parity_bits(*halves: int) -> Column:
+    """The XOR of these halves of the bitmap in which each token flips the bit that its lowest seven bits name."""
+    flips = ", ".join(f"1L << {bit % 64}" if bit // 64 in halves else "0L" for bit in range(128))
     return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ array({flips})[token & 127])")
 
 
@@ -166,8 +182,11 @@ def _screen(entries: DataFrame, n_tokens: int, hot_count: float, jaccard: Jaccar
     passes = jaccard.may_match() & F.expr("own.set_id <> other.set_id") | F.expr("own.key >> 32 <> 0")
     others = shared.alias("other").hint("merge")
     unclear = shared.alias("own").join(others, F.expr("own.key = other.key") & passes, "semi")
-    with setting(spark, SHUFFLE_PARTITIONS, str(max(shuffle_partitions(spark), n_tokens // TOKENS_PER_TASK))):
-        return keep(unclear.withColumn("key", F.col("key").bitwiseAND(_LOW_HALF)).distinct()).frame
+    n_tasks = max(shuffle_partitions(spark), n_tokens // TOKENS_PER_TASK)
+    # Few entries pass, so a second shuffle as wide as the first would consist of tiny blocks.
+    gathered = unclear.repartition(max(spark.sparkContext.defaultParallelism, n_tasks // 16), "set_id")
+    with setting(spark, SHUFFLE_PARTITIONS, str(n_tasks)):
+        return keep(gathered.withColumn("key", F.col("key").bitwiseAND(_LOW_HALF)).distinct()).frame
 
 
 def _suspects(sets: DataFrame, entries: DataFrame) -> Saved:
@@ -179,13 +198,44 @@ def _suspects(sets: DataFrame, entries: DataFrame) -> Saved:
 def _verify(unclear: DataFrame, suspects: Saved, jaccard: Jaccard) -> DataFrame:
     """The ``place`` of each suspect that has an earlier match.
 
+    Most keys have so few entries that all their pairs are compared. The crowded ones take a single semi-join,
+    unless their sets are too large for that, in all or on one key; only then do they need rounds.
+    """
+    per_key = unclear.groupBy("key").agg(F.count("*").alias("count"), F.sum("size").alias("n_tokens"))
+    measures = {"most_sets": F.max("count"), "most_tokens": F.max("n_tokens"), "all_tokens": F.sum("n_tokens")}
+    crowded = keep(per_key.where(F.col("count") > 2**ROUND_BITS), **measures)
+    few = join_lookup(unclear, crowded, ["key"], spread_by=["set_id"], how="anti")
+    candidates = few.alias("own").join(few.alias("other").hint("merge"), "key")
+    pairs = candidates.where(F.expr("own.set_id < other.set_id") & jaccard.may_match())
+    matched = [_later_of_similar(pairs, suspects, jaccard)]
+    if crowded.n_rows:
+        many = join_lookup(unclear, crowded, ["key"], spread_by=["set_id"], how="semi")
+        most_sets, most_tokens, all_tokens = (crowded.measures[name] for name in measures)
+        if most_tokens <= TOKENS_PER_TASK and all_tokens * WORD <= MAX_TOKEN_COPIES * suspects.n_bytes:
+            matched.append(_verify_at_once(many, suspects, jaccard))
+        else:
+            many, n_rounds = keep(many).frame, math.ceil(math.log2(most_sets) / ROUND_BITS)
+            matched += _verify_in_rounds(many, _suspects(suspects.frame, many), n_rounds, jaccard)
+    return reduce(DataFrame.unionByName, (found.frame for found in matched)).distinct()
+
+
+def _verify_at_once(unclear: DataFrame, suspects: Saved, jaccard: Jaccard) -> Saved:
+    """The ``place`` of the suspects with an earlier match, by a semi-join that stops at an entry's first one."""
+    entries = unclear.join(suspects.frame.hint("merge"), "set_id").drop("set_id")
+    is_candidate = F.expr("own.key = other.key") & jaccard.may_match() & F.expr("other.place < own.place")
+    is_match = is_candidate & jaccard.matches("own.tokens", "other.tokens")
+    matched = entries.alias("own").join(entries.alias("other").hint("merge"), is_match, "semi")
+    return keep(matched.select("place").distinct())
+
+
+def _verify_in_rounds(unclear: DataFrame, suspects: Saved, n_rounds: int, jaccard: Jaccard) -> list[Saved]:
+    """For each round, the ``place`` of the suspects that find an earlier match in it.
+
     Every suspect serves as the earlier set in one round, chosen by its hash, and each round has sixteen
     times as many as the one before. A set leaves once it is matched, so it yields few pairs however
     many matches it has, while a set without a match is compared with all its candidates.
     """
     entries = join_lookup(unclear, keep(suspects.frame.drop("tokens")), ["set_id"], spread_by=["key"])
-    most_per_key = unclear.groupBy("key").count().agg(F.max("count")).first()[0] or 1
-    n_rounds = max(1, math.ceil(math.log2(most_per_key) / ROUND_BITS))
     trailing_zeros = F.expr(f"bit_count(~set_id & ((set_id & {2**63 - 1}) - 1))")
     rounds_left = F.least(F.floor(trailing_zeros / ROUND_BITS), F.lit(n_rounds - 1))
 
@@ -197,12 +247,17 @@ def _verify(unclear: DataFrame, suspects: Saved, jaccard: Jaccard) -> DataFrame:
         )
         candidates = join_many_to_many(own, other, ["key"], left_id="own.set_id", right_id="other.set_id")
         pairs = candidates.where(jaccard.may_match() & F.expr("other.place < own.place"))
-        compared = keep(pairs.selectExpr("own.place AS place", "other.place AS earlier").distinct()).frame
-        for end, other_end in (("earlier", "place"), ("place", "earlier")):
-            token_sets = suspects.select(f"place AS {end}", f"tokens AS {end}_tokens")
-            compared = shuffle_join(compared, token_sets, [end], spread_by=[other_end])
-        verified = compared.where(jaccard.matches("earlier_tokens", "place_tokens"))
-        matched.append(keep(verified.select("place").distinct()))
+        matched.append(_later_of_similar(pairs, suspects, jaccard))
         if left:
             unmatched = join_lookup(unmatched, matched[-1], ["place"], spread_by=["key"], how="anti")
-    return reduce(DataFrame.unionByName, (found.frame for found in matched))
+    return matched
+
+
+def _later_of_similar(pairs: DataFrame, suspects: Saved, jaccard: Jaccard) -> Saved:
+    """The later ``place`` of each pair of entries, ``own`` and ``other``, whose whole sets reach the threshold."""
+    compared = keep(pairs.selectExpr("own.set_id AS own", "other.set_id AS other").distinct()).frame
+    for end, other_end in (("other", "own"), ("own", "other")):
+        token_sets = suspects.select(f"set_id AS {end}", f"place AS {end}_place", f"tokens AS {end}_tokens")
+        compared = shuffle_join(compared, token_sets, [end], spread_by=[other_end])
+    verified = compared.where(jaccard.matches("own_tokens", "other_tokens"))
+    return keep(verified.selectExpr("greatest(own_place, other_place) AS place").distinct())

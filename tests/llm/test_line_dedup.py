@@ -112,6 +112,36 @@ def test_a_large_family_is_not_expanded_into_its_pairs(spark, monkeypatch):
     assert max(saved.n_rows for saved in kept) < 40 * len(texts)
 
 
+@pytest.mark.parametrize("limit", [None, ("TOKENS_PER_TASK", 300), ("MAX_TOKEN_COPIES", 0)])
+def test_a_family_takes_rounds_only_if_it_is_too_large_for_one_join(spark, monkeypatch, limit):
+    rounds, join = [], set_similarity.join_many_to_many
+    monkeypatch.setattr(
+        set_similarity, "join_many_to_many", lambda *given, **named: rounds.append(1) or join(*given, **named)
+    )
+    if limit:
+        monkeypatch.setattr(set_similarity, *limit)
+    texts = [f"a b c d e f g h i j k l variant{number}" for number in range(60)] + mutated_lines("rounds", 60)
+    assert deduplicated(spark, texts) == by_all_pairs(texts)
+    assert bool(rounds) == bool(limit)
+
+
+def test_sets_with_short_and_long_bitmaps_match_each_other(spark):
+    sizes = [(52, 65), (51, 65), (64, 65), (80, 64), (81, 64), (65, 81)]
+    texts = [" ".join(f"w{pair}_{word}" for word in range(size)) for pair, both in enumerate(sizes) for size in both]
+    expected = by_all_pairs(texts)
+    assert sum(len(removed) for _, removed in expected) == 4
+    assert deduplicated(spark, texts) == expected
+
+
+def test_tokens_are_exploded_and_counted_in_one_compiled_stage(spark, capsys):
+    rarity = set_similarity._rarity_table(spark.range(3).selectExpr("array(id, 4L) AS tokens"), 2)
+    assert [level >> 56 for level in rarity.collect()[0].levels] == [6, 3, 3, 0]
+    rarity.explain()
+    plan = capsys.readouterr().out
+    stage = re.search(r"\*\((\d+)\) Generate explode", plan)[1]
+    assert f"*({stage}) HashAggregate" in plan
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_the_rarity_table_stays_out_of_the_rows_and_prefixes_are_shuffled_once(
     spark, monkeypatch, capsys, broadcast_limit
