@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.llm import unrolled
 from freightflow.llm.corpus import DOC_KEY, attach, doc_key, keep, read_corpus
 from freightflow.llm.set_similarity import RARITY_BITS, Jaccard, later_matches
 
@@ -42,8 +43,9 @@ def _token_sets(docs: DataFrame) -> DataFrame:
     spaced = F.when(has_other_blanks, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")).otherwise(text)
     numbered = F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
     lines = docs.select(*doc_key(), "text").select(*DOC_KEY, numbered).where("trim(line) <> ''")
-    tokens = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
-    return lines.select(F.struct(*DOC_KEY, "line_no").alias("place"), F.expr(tokens).alias("tokens"))
+    words = lines.select(F.struct(*DOC_KEY, "line_no").alias("place"), F.split("line", " ").alias("words"))
+    hashes = unrolled.transform("words", "xxhash64({})".format)
+    return words.select("place", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightflow.llm import unrolled
 from freightflow.llm.corpus import keep, shuffle_join
 from freightflow.operators.joins import join_lookup, join_many_to_many
 from freightflow.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
@@ -71,8 +72,10 @@ class Jaccard:
         folded = "own.low_bits ^ other.low_bits"
         high = f"if(least(own.size, other.size) > {SMALL_SET}, own.high_bits ^ other.high_bits, 0L)"
         differing_bits = F.expr(f"bit_count({folded} ^ {high}) + bit_count({high})")
+        # Nearly all pairs end at the first test. Doubles need no overflow checks; the margin exceeds their rounding.
+        may_differ = float((1 - self.threshold) / (1 + self.threshold))
         return (
-            self._is_enough(F.shiftright(sizes - F.expr(f"bit_count({folded})"), 1), sizes)
+            F.expr(f"bit_count({folded}) <= (double(own.size) + other.size) * {may_differ}D + 0.001D")
             & self._is_enough(F.shiftright(sizes - differing_bits, 1), sizes)
             & self._is_enough(F.expr("least(own.size - own.position, other.size - other.position)"), sizes)
             & self._is_enough(F.least("own.size", "other.size"), sizes)
@@ -80,7 +83,9 @@ class Jaccard:
 
     def matches(self, first: str, second: str) -> Column:
         """Whether two whole token sets reach the threshold."""
-        return self._is_enough(F.size(F.array_intersect(first, second)), F.size(first) + F.size(second))
+        # A difference fills one hash table, an intersection two.
+        overlap = F.size(first) - F.size(F.array_except(first, second))
+        return self._is_enough(overlap, F.size(first) + F.size(second))
 
     def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         above, below = self.threshold.as_integer_ratio()
@@ -100,6 +105,8 @@ def later_matches(sets: DataFrame, jaccard: Jaccard, rarity_bits: int = RARITY_B
         with (
             setting(spark, "parquet.dictionary.page.size", str(_DICTIONARY_BYTES)),
             setting(spark, "spark.sql.parquet.writeLegacyFormat", "true"),
+            setting(spark, "parquet.column.statistics.enabled", "false"),
+            setting(spark, "parquet.size.statistics.enabled", "false"),
         ):
             saved = keep(sets.withColumns(hashes), folder, n_tokens=F.sum(F.size("tokens")))
         stored, n_tokens = saved.frame, saved.measures["n_tokens"] or 1
@@ -110,8 +117,11 @@ def later_matches(sets: DataFrame, jaccard: Jaccard, rarity_bits: int = RARITY_B
 
         originals = with_first.where("first IS NULL OR place = first")
         n_counters = max(spark.sparkContext.defaultParallelism, n_tokens // (TOKENS_PER_SLOT << rarity_bits))
-        # By default, an aggregation counts only a quarter of the slots in its fast table.
-        with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", str(RARITY_BITS)):
+        # By default, an aggregation counts only a quarter of the slots in its fast table, and in bulky rows.
+        with (
+            setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", str(RARITY_BITS)),
+            setting(spark, "spark.sql.codegen.aggregate.map.vectorized.enable", "true"),
+        ):
             rarity = keep(_rarity_table(stored.coalesce(n_counters), rarity_bits), folder).frame
         entries = _entries(originals, jaccard, rarity, rarity_bits)
         # A slot's count includes other tokens, so only one well above the mean shows that a token is hot.
@@ -132,7 +142,7 @@ def _rarity_table(sets: DataFrame, n_bits: int) -> DataFrame:
     Its fixed size lets every set be sorted where it lies. Tokens that share a slot only seem more
     frequent than they are, and any order that all sets agree on gives the same matches.
     """
-    slots = sets.selectExpr("explode_outer(tokens) AS token").selectExpr(f"token & {2**n_bits - 1} AS id")
+    slots = sets.selectExpr("explode_outer(tokens) AS token").selectExpr(f"int(token & {2**n_bits - 1}) AS id")
     # Empty slots are added after counting, so that the tokens are exploded and counted in one compiled loop.
     counts = sets.sparkSession.range(2**n_bits).join(slots.groupBy("id").count().hint("shuffle_hash"), "id", "left")
     levels = counts.select(F.struct("id", _level(F.zeroifnull("count") + 1).alias("level")).alias("slot"))
@@ -152,8 +162,7 @@ def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int)
     sketches = sets.withColumn("levels", rarity.scalar()).select(
         "set_id",
         F.size("tokens").alias("size"),
-        _parity_bits(0, 1).alias("low_bits"),
-        F.zeroifnull(F.when(F.size("tokens") > SMALL_SET, _parity_bits(1))).alias("high_bits"),
+        *_bitmap(),
         F.slice(ranked, 1, jaccard.prefix_length()).alias("prefix"),
     )
     placed = sketches.select("*", F.posexplode_outer("prefix").alias("position", "token"))
@@ -162,10 +171,19 @@ def _entries(sets: DataFrame, jaccard: Jaccard, rarity: DataFrame, n_bits: int)
     )
 
 
-def _parity_bits(*halves: int) -> Column:
+def _bitmap() -> tuple[Column, Column]:
+    """The ``low_bits`` and ``high_bits`` of ``tokens``. Only the tail of a long set goes through a lambda."""
+    tail = unrolled.tail("tokens")
+    low = unrolled.xor_of_head("tokens", "shiftleft(1L, int({} & 63))".format)
+    high = unrolled.xor_of_head("tokens", "shiftleft(shiftright({0}, 6) & 1, int({0} & 63))".format)
+    low, high = low.bitwiseXOR(_parity_bits(0, 1, tokens=tail)), high.bitwiseXOR(_parity_bits(1, tokens=tail))
+    return low.alias("low_bits"), F.zeroifnull(F.when(F.size("tokens") > SMALL_SET, high)).alias("high_bits")
+
+
+def _parity_bits(*halves: int, tokens: str = "tokens") -> Column:
     """The XOR of these halves of the bitmap in which each token flips the bit that its lowest seven bits name."""
     flips = ", ".join(f"1L << {bit % 64}" if bit // 64 in halves else "0L" for bit in range(128))
-    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ array({flips})[token & 127])")
+    return F.expr(f"aggregate({tokens}, 0L, (bits, token) -> bits ^ array({flips})[token & 127])")
 
 
 def _screen(entries: DataFrame, n_tokens: int, hot_count: float, jaccard: Jaccard) -> DataFrame:
@@ -178,7 +196,7 @@ def _screen(entries: DataFrame, n_tokens: int, hot_count: float, jaccard: Jaccar
     is_hot = F.col("token") >= _level(F.lit(hot_count))
     key = F.col("token").bitwiseAND(_LOW_HALF).bitwiseOR(F.when(is_hot, F.expr("(set_id | 1) << 32")).otherwise(0))
     # Spark pushes no join below a generator. Both sides therefore keep the same plan and share one shuffle.
-    shared = entries.withColumn("key", key).drop("token").select(F.inline(F.array(F.struct("*"))))
+    shared = entries.withColumn("key", F.explode(F.array(key))).drop("token")
     passes = jaccard.may_match() & F.expr("own.set_id <> other.set_id") | F.expr("own.key >> 32 <> 0")
     others = shared.alias("other").hint("merge")
     unclear = shared.alias("own").join(others, F.expr("own.key = other.key") & passes, "semi")

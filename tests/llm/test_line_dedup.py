@@ -9,7 +9,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from freightflow.llm import set_similarity
+from freightflow.llm import line_dedup, set_similarity
 from freightflow.llm.corpus import keep
 from freightflow.llm.line_dedup import dedup_lines, deduplicated_lines
 from freightflow.session import setting
@@ -89,6 +89,38 @@ def test_every_token_flips_its_bit_in_one_short_loop(spark, capsys):
     assert capsys.readouterr().out.count("tokens#") < 10
 
 
+def test_bitmaps_are_whole_for_sets_of_every_size(spark):
+    sets = spark.range(1, 300).selectExpr("transform(sequence(1L, id), n -> xxhash64(id, n)) AS tokens")
+    for tokens, low, high in sets.select("tokens", *set_similarity._bitmap()).collect():
+        upper, lower = divmod(reduce(xor, (1 << token % 128 for token in tokens)), 2**64)
+        assert (low % 2**64, high % 2**64) == (lower ^ upper, upper if len(tokens) > set_similarity.SMALL_SET else 0)
+
+
+def test_every_word_is_hashed_and_only_long_lines_need_a_lambda(spark, capsys):
+    lines = [" " + " ".join(f"w{word}" for word in range(size)) + " " * (size % 2) for size in range(1, 300)]
+    sets = line_dedup._token_sets(documents(spark, ["\n".join(lines)]))
+    hashes = [value for _, value in rows(spark.range(300).selectExpr("id", "xxhash64('w' || id) AS value"))]
+    assert {row.place.line_no: row.tokens for row in sets.collect()} == {at: hashes[: at + 1] for at in range(299)}
+    sets.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"transform\(if \(\(size\(words#\d+, \w+\) > 128\)\) slice\(words#\d+, 129,", plan)
+    assert plan.count("transform(") == 1 and plan.count("split(line") == 1
+
+
+@pytest.mark.parametrize("threshold", ["4/5", "1/3", "7/10", "999999/1000000", "1"])
+def test_the_bitmap_filter_is_exact_at_the_threshold(spark, threshold):
+    def entry(size, bits):
+        return f"named_struct('size', {size}, 'position', 0, 'low_bits', {bits}, 'high_bits', 0L)"
+
+    cases = [(shared, differing) for shared in (*range(1, 260), 999_998, 999_999) for differing in range(63)]
+    pairs = spark.createDataFrame(cases, "shared int, differing int").selectExpr(
+        "*", f"{entry('shared', '0L')} AS own", f"{entry('shared + differing', '(1L << differing) - 1')} AS other"
+    )
+    passing = pairs.where(set_similarity.Jaccard(Fraction(threshold)).may_match())
+    expected = {case for case in cases if Fraction(case[0], sum(case)) >= Fraction(threshold)}
+    assert set(rows(passing, "shared", "differing")) == expected
+
+
 def test_a_large_vocabulary_is_stored_as_a_dictionary(spark, monkeypatch):
     encodings = set()
 
