summary_report_job: write reports straight to a mounted disk

Symptom: Storing 5,760 four-line reports cost several times the CPU of counting their 2.2 million input lines.
Evidence: The write stage took 17 of 21 JVM CPU seconds and 71 task seconds; without its native library, Hadoop's local file system starts three chmod processes per report.
Fix: On a mounted disk each task writes its reports itself, with the same folders, bytes and permissions, and the run still appears by one rename; other file systems keep Spark's writer.
Effect: at 1 GB of input CPU 940 -> 189 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 90 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4841 -> 580 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 497 -> 22 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1003 -> 205 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 101 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -50,6 +50,13 @@ def exists(spark: SparkSession, target: str) -> bool:
     return file_system.exists(path)
 
 
+def mounted_path(spark: SparkSession, target: str) -> Path | None:
+    """Where a path lies on a mounted disk, or None if it is on another file system."""
+    file_system, path = _locate(spark, target)
+    uri = file_system.makeQualified(path).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern, for patterns that match few. ``file_table`` is for the others."""
     file_system, path = _locate(spark, pattern)

@@ -11,9 +11,10 @@ A run is written to a staging folder of its own and appears by one rename, so ev
 all of its reports or none. The indexes spare jobs from listing the reports.
 """
 
+from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.errors import NotFoundError
@@ -28,12 +29,9 @@ from freightflow.sources.text import read_lines, with_line_numbers
 PREFIX = "serial="
 _INDEX = "serial string, n_bytes bigint, folder string"
 # Nobody reads a staging folder, so tasks may move their own files into it instead of leaving that to the end.
-# On a local disk, a checksum file beside each report would double the files written.
-_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# What Spark's writer puts in a folder name for null.
+_NO_SERIAL = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ReportFolder:
@@ -75,8 +73,11 @@ class ReportFolder:
             return
         index = "serial", "octet_length(text) + 1L AS n_bytes", f"concat('{run}/{PREFIX}', serial) AS folder"
         with files.staging_folder(self.spark, self.path) as staging:
-            writer = on_all_cores(missing.frame, "serial").write.options(**_WRITE_OPTIONS)
-            writer.mode("append").partitionBy("serial").text(staging)
+            spread = on_all_cores(missing.frame, "serial")
+            if mounted := files.mounted_path(self.spark, staging):
+                _write_mounted(spread, mounted)
+            else:
+                spread.write.options(**_WRITE_OPTIONS).mode("append").partitionBy("serial").text(staging)
             missing.frame.selectExpr(*index).write.parquet(f"{staging}/_index")
             files.make_folder(self.spark, f"{self.path}/_runs")
             files.publish(self.spark, staging, f"{self.path}/{run}")
@@ -133,6 +134,26 @@ class ReportFolder:
         return lines.withColumn("serial", F.regexp_extract("path", rf"/(?:{PREFIX})?([^/]+)/[^/]+\z", 1))
 
 
+def _write_mounted(reports: DataFrame, staging: Path) -> None:
+    """Let the tasks write each ``text`` to a mounted disk, in the folders that Spark's writer would make.
+
+    Without Hadoop's native library, that writer starts three ``chmod`` processes per report on such a disk.
+    """
+    permissions = staging.stat().st_mode & 0o777
+
+    def write_file(report: Row) -> None:
+        folder = staging / f"{PREFIX}{report.serial or _NO_SERIAL}"
+        folder.mkdir(exist_ok=True)
+        folder.chmod(permissions)
+        # The file is hidden until it is whole, so a second attempt of the task cannot leave it cut short.
+        unfinished = folder / f".{uuid4().hex}"
+        unfinished.write_bytes(report.text + b"\n")
+        unfinished.chmod(permissions & 0o666)
+        unfinished.replace(folder / "part-00000.txt")
+
+    reports.selectExpr("serial", "binary(text) AS text").foreach(write_file)
+
+
 def _joined(order: str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "line")))["line"], separator)
 
