@@ -3,47 +3,91 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.graph.network import numbered
 from freightflow.operators.joins import join_at_ends, join_lookup
 from freightflow.operators.lanes import loaded_legs
 from freightflow.operators.routing import ENDS
+from freightflow.session import shuffle_partitions
 from freightflow.sources.scratch import Saved, save
 from freightflow.sources.tables import read_table
 
+LEGS_PER_TASK = 100_000
+
 
 def find_triangles(shipments: DataFrame) -> DataFrame:
     """Every directed cycle of three locations, starting at its smallest code.
 
     Each location lists only its partners that have more legs than itself. No such list is longer than
     the square root of twice the number of legs, and a hub's is nearly empty. A cycle is then found
-    exactly once, by intersecting two lists at the leg opposite its busiest stop.
+    exactly once, by intersecting two lists at the leg opposite its busiest stop. The lists hold ids,
+    which are smaller to shuffle than codes and tell which of two locations is the busier.
     """
-    legs = _towards_busier(save(loaded_legs(shipments)).frame)
-    onward = _partners(legs.where("is_upward"), of="origin", partner="destination")
-    back = _partners(legs.where("NOT is_upward"), of="destination", partner="origin")
-    closing = join_lookup(legs, onward.renamed(code="destination", partners="onward"), ["destination"], spread_by=ENDS)
-    closing = join_lookup(
-        closing, back.renamed(code="origin", partners="back"), ["origin"], spread_by=ENDS, keys_like=legs
-    )
-    cycles = closing.selectExpr("*", "explode(array_intersect(map_keys(onward), map_keys(back))) AS third")
+    legs = save(loaded_legs(shipments))
+    nodes = _quietest_first(legs.frame)
+    partners = _partners(legs, nodes)
+    upward = _cycles(partners, "onward", "back").withColumnsRenamed({"quieter": "origin", "busier": "destination"})
+    downward = _cycles(partners, "back", "onward").withColumnsRenamed({"busier": "origin", "quieter": "destination"})
+    listed = partners.frame.selectExpr("inline(concat(onward, back))")
+    thirds = nodes.renamed(code="third")
+    cycles = join_lookup(upward.unionByName(downward), thirds, ["node"], spread_by=ENDS, keys_like=listed)
     from_smallest = F.least(F.array(*ENDS, "third"), F.array("third", *ENDS), F.array("destination", "third", "origin"))
     return cycles.withColumn("stops", from_smallest).selectExpr(
-        *(f"stops[{place}] AS stop_{place + 1}" for place in range(3)),
-        "least(weight, onward[third], back[third]) AS min_weight",
-        "weight + onward[third] + back[third] AS total_weight",
+        *(f"stops[{place}] AS stop_{place + 1}" for place in range(3)), "min_weight", "total_weight"
     )
 
 
-def _towards_busier(legs: DataFrame) -> DataFrame:
-    """Add ``is_upward``: whether the destination has more legs than the origin, codes breaking ties."""
+def _quietest_first(legs: DataFrame) -> Saved:
+    """Each location ``code`` with a ``node`` id that rises with its number of legs, codes breaking ties."""
     degrees = save(legs.select(F.explode(F.array(*ENDS)).alias("code")).groupBy("code").count())
-    is_upward = "if(origin_count = destination_count, origin < destination, origin_count < destination_count)"
-    return save(join_at_ends(legs, degrees, "code", ENDS).selectExpr(*legs.columns, f"{is_upward} AS is_upward")).frame
+    return numbered(degrees.frame, ["count", "code"], "node").select("code", "node")
+
+
+def _towards_busier(legs: DataFrame, nodes: Saved) -> DataFrame:
+    """Each leg as the ``node`` of its quieter end and the ``partner`` at the other; ``is_upward`` if it leads there."""
+    return join_at_ends(legs, nodes, "code", ENDS).selectExpr(
+        "least(origin_node, destination_node) AS node",
+        "greatest(origin_node, destination_node) AS partner",
+        "origin_node < destination_node AS is_upward",
+        "weight",
+    )
+
 
+def _partners(legs: Saved, nodes: Saved) -> Saved:
+    """Each ``node`` and ``code``, with the busier nodes that it ships to (``onward``) and receives from (``back``)."""
+    rows = _towards_busier(legs.frame, nodes).unionByName(nodes.frame, allowMissingColumns=True)
+    # Plain rows are smaller to shuffle than partial lists, but large in memory, so their number sets the tasks:
+    # up to the session's partitions for each of the two lists.
+    n_tasks = min(legs.n_rows // LEGS_PER_TASK + 1, 2 * shuffle_partitions(rows.sparkSession))
+    entries = "collect_list(struct(partner AS node, weight))"
+    return save(
+        rows.repartition(n_tasks, "node").groupBy("node").agg(
+            F.max("code").alias("code"),
+            F.expr(f"{entries} FILTER (WHERE is_upward) AS onward"),
+            F.expr(f"{entries} FILTER (WHERE NOT is_upward) AS back"),
+        )
+    )
+
+
+def _cycles(partners: Saved, along: str, against: str) -> DataFrame:
+    """The legs in the lists ``along``, each with every ``node`` busier than both its ends that makes it a cycle.
 
-def _partners(legs: DataFrame, of: str, partner: str) -> Saved:
-    """For each location ``code``, a map from its partners to the weight of the leg."""
-    entries = F.map_from_entries(F.collect_list(F.struct(partner, "weight")))
-    return save(legs.groupBy(F.col(of).alias("code")).agg(entries.alias("partners")))
+    The list ``against`` of a leg's ``quieter`` end travels to its ``busier`` end, cut to the nodes busier still.
+    """
+    owners = partners.frame.where(F.size(against) > 0).withColumn("own", F.map_from_entries(against))
+    legs = (
+        owners.selectExpr("code AS quieter", "own", f"inline({along})")
+        .where("array_max(map_keys(own)) > node")
+        .withColumn("own", F.map_filter("own", lambda third, _: third > F.col("node")))
+    )
+    ends = partners.where(f"size({along}) > 0").select("node", "code AS busier", f"map_from_entries({along}) AS other")
+    met = join_lookup(legs, ends, ["node"], spread_by=["quieter"])
+    return met.selectExpr("*", "explode(array_intersect(map_keys(own), map_keys(other))) AS third").selectExpr(
+        "quieter",
+        "busier",
+        "third AS node",
+        "least(weight, own[third], other[third]) AS min_weight",
+        "weight + own[third] + other[third] AS total_weight",
+    )
 
 
 def triangular_tours(spark: SparkSession, data_dir: str) -> DataFrame:
