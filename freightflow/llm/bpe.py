@@ -8,9 +8,10 @@ with their exploded positions. Each text is reassembled from both, by position.
 
 import base64
 import heapq
+import math
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 
@@ -26,10 +27,12 @@ from freightflow.llm.corpus import DOC_KEY, attach, doc_key, keep, read_corpus,
 from freightflow.llm.counts import FREQUENT_WORDS, FrequentKeys, broadcast_frequent, count_keys
 from freightflow.llm.pretokens import split_words
 from freightflow.operators.joins import join_lookup
-from freightflow.sources.scratch import short_lived_folder
+from freightflow.session import shuffle_partitions
+from freightflow.sources.scratch import Saved, short_lived_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _ROWS_AT_ONCE = 256
+_GROUPED_BYTES_PER_TASK = 16 * 1024 * 1024
 _PLACED_WORDS = "array<struct<position: int, key: binary>>"
 
 
@@ -91,10 +94,17 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FR
 
         rare_words = per_chunk(lambda texts: _rare_words(frequent.value, texts), _PLACED_WORDS, text_bytes())
         listed = keep(docs.select(*doc_key(), rare_words.alias("rare")), folder).frame
-        exploded = listed.select(*DOC_KEY, F.inline("rare"))
-        encoded = join_lookup(exploded, vocabulary.select("key", "ids"), ["key"], spread_by=[*DOC_KEY, "position"])
+        # If no document id repeats, a word finds its way back without the hash of its text.
+        is_unique = listed.groupBy("doc_rank").count().where("count > 1").isEmpty()
+        address = ["doc_rank"] if is_unique else DOC_KEY
+        exploded = listed.select(*address, F.inline("rare"))
+        encoded = join_lookup(exploded, vocabulary.select("key", "ids"), ["key"], spread_by=[*address, "position"])
         by_position = F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids")
-        rare_ids = keep(keep(encoded.drop("key"), folder).frame.groupBy(*DOC_KEY).agg(by_position))
+        if is_unique:
+            rare_ids = _grouped_for_join(keep(encoded.drop("key")), by_position)
+        else:
+            # Repeated rows can be a hot key, which Spark splits only in a join that has a shuffle of its own.
+            rare_ids = keep(keep(encoded.drop("key"), folder).frame.groupBy(*DOC_KEY).agg(by_position))
 
     def reassembled(row: Column) -> dict[str, Column]:
         def fill(rows: pa.Array, rare: pa.Array) -> pa.Array:
@@ -103,7 +113,17 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FR
         return {"token_ids": per_batch(fill, "array<int>", F.col("token_ids"), row["ids"])}
 
     rows = per_chunk(lambda texts: _packed(_frequent_rows(frequent.value, split_words(texts))), "binary", text_bytes())
-    return attach(docs.withColumn("token_ids", rows), rare_ids, reassembled)
+    shuffle_hint = "shuffle_hash" if is_unique else "merge"
+    return attach(docs.withColumn("token_ids", rows), rare_ids, reassembled, shuffle_hint=shuffle_hint)
+
+
+def _grouped_for_join(words: Saved, ids: Column) -> Saved:
+    """Group words by ``doc_rank``, in a shuffle that also serves the join to their documents.
+
+    More words make more tasks, so a task's share can always be hashed and the documents need no sorting.
+    """
+    n_tasks = max(shuffle_partitions(words.frame.sparkSession), math.ceil(words.n_bytes / _GROUPED_BYTES_PER_TASK))
+    return replace(words, frame=words.frame.repartition(n_tasks, "doc_rank").groupBy("doc_rank").agg(ids))
 
 
 def _frequent_rows(frequent: FrequentKeys, words: pa.ListArray) -> pa.ListArray:

@@ -59,18 +59,23 @@ def shuffle_join(
 
 
 def attach(
-    docs: DataFrame, found: Saved, columns: Callable[[Column], Mapping[str, Column]], may_broadcast: bool = True
+    docs: DataFrame,
+    found: Saved,
+    columns: Callable[[Column], Mapping[str, Column]],
+    may_broadcast: bool = True,
+    shuffle_hint: str = "merge",
 ) -> DataFrame:
     """Add to each document the ``columns`` made of its row in ``found``, which is unique on ``DOC_KEY``.
 
     That row is passed as a struct, null if there is none, so its names cannot clash with the document's.
+    If no two documents have the same ``doc_rank``, ``found`` may leave out the rest of the key.
     """
     prefix = "_"
     while any(name.startswith(prefix) for name in docs.columns):
         prefix += "_"
-    keys, row = [prefix + name for name in DOC_KEY], f"{prefix}found"
+    keys, row = [prefix + name for name in DOC_KEY if name in found.frame.columns], f"{prefix}found"
     packed = found.select(*(f"{name} AS {key}" for name, key in zip(DOC_KEY, keys)), f"struct(*) AS {row}")
-    lookup = packed.for_join if may_broadcast else packed.frame.hint("merge")
+    lookup = packed.for_join if may_broadcast and packed.is_small else packed.frame.hint(shuffle_hint)
     joined = docs.withColumns(dict(zip(keys, _key_values()))).join(lookup, keys, "left")
     return joined.withColumns(dict(columns(F.col(row)))).drop(*keys, row)
 

@@ -9,11 +9,12 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from freightflow.llm import bpe
 from freightflow.llm.bpe import Tokenizer, decode_tokens, encode_texts, token_round_trip
 from freightflow.llm.pretokens import SPLIT_PATTERN, split_words
 from freightflow.sources.tables import literal_table
 from tests.helpers import in_order, rows
-from tests.llm.corpora import ODD, documents
+from tests.llm.corpora import ODD, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,29 @@ def test_joined_and_broadcast_words_are_reassembled(spark, as_if_large, sample,
     assert rows(encoded, "doc_id", "token_ids") == in_order((entry[0], library_ids(entry[1])) for entry in entries)
 
 
+@pytest.mark.parametrize("frequent_words", [0, 300])
+def test_words_return_to_unique_ids_in_one_shuffle(spark, as_if_large, capsys, tokenizer, library_ids, frequent_words):
+    entries = list({entry[0]: entry for entry in ODD}.values())
+    encoded = encode_texts(documents(spark, entries), tokenizer, frequent_words)
+    encoded.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and "collect_set" in plan and "text_hash" not in plan and "Sort" not in plan
+    assert rows(encoded, "doc_id", "token_ids") == in_order((entry[0], library_ids(entry[1])) for entry in entries)
+
+
+@pytest.mark.parametrize("doc_ids", [(None, 1), (None, None), (None, 2**63 - 1), (1, 1)])
+def test_texts_with_null_or_equal_ids_keep_their_own_words(spark, tokenizer, library_ids, doc_ids):
+    entries = [*zip(doc_ids, [prose(1), prose(2)]), (5, None), (6, "")]
+    encoded = encode_texts(documents(spark, entries), tokenizer, frequent_words=0)
+    assert rows(encoded, "doc_id", "token_ids") == in_order((doc_id, library_ids(text)) for doc_id, text in entries)
+
+
+def test_more_rare_words_are_grouped_by_more_tasks(spark, as_if_large, tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "_GROUPED_BYTES_PER_TASK", 2000)
+    few, many = (encode_texts(documents(spark, [prose(1)] * n), tokenizer, frequent_words=0) for n in (1, 4))
+    assert few.rdd.getNumPartitions() < many.rdd.getNumPartitions()
+
+
 def test_unknown_ids_decode_to_null_and_partial_characters_to_bytes(spark, tokenizer):
     lists = [[], [tokenizer.ranks[b"\xc3"]], None, [1, None], [-1], [len(tokenizer.ranks)]]
     ids = literal_table(spark, "doc_id bigint, token_ids array<int>", enumerate(lists))
