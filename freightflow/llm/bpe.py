@@ -34,6 +34,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _ROWS_AT_ONCE = 256
 _GROUPED_BYTES_PER_TASK = 16 * 1024 * 1024
 _PLACED_WORDS = "array<struct<position: int, key: binary>>"
+# Spark's integers are signed, so ids are lowered by this much on their way to the texts: then 65,536 fit a smallint.
+_ID_OFFSET = 2**15
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,9 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FR
     named ``token_ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    ids = per_chunk(lambda words: map(shared.value.encode_word, words), "array<int>", F.col("key"))
+    ranks = per_chunk(lambda words: map(shared.value.encode_word, words), "array<int>", F.col("key"))
+    id_type = "smallint" if max(tokenizer.ranks.values(), default=0) < 2 * _ID_OFFSET else "int"
+    ids = F.transform(ranks, lambda rank: (rank - _ID_OFFSET).cast(id_type))
     counts = count_keys(docs, lambda texts: [split_words(texts).values], "binary")
     with short_lived_folder(docs.sparkSession) as folder:
         vocabulary = keep(counts.withColumn("ids", ids), folder)
@@ -158,7 +162,8 @@ def _reassemble(frequent_ids: pa.ListArray, packed_rows: pa.Array, rare_ids: pa.
     sources, rare = np.concatenate(rows), rare_ids.flatten()
     sources[sources < 0] = len(frequent_ids) + np.arange(len(rare))
     words = pa.concat_arrays([frequent_ids, rare.cast(frequent_ids.type)]).take(sources)
-    return pa.ListArray.from_arrays(words.offsets.take(np.cumsum([0, *map(len, rows)])), words.values)
+    ids = pc.add(words.values, pa.scalar(_ID_OFFSET, pa.int32()))
+    return pa.ListArray.from_arrays(words.offsets.take(np.cumsum([0, *map(len, rows)])), ids)
 
 
 def decode_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

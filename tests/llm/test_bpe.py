@@ -93,6 +93,15 @@ def test_more_rare_words_are_grouped_by_more_tasks(spark, as_if_large, tokenizer
     assert few.rdd.getNumPartitions() < many.rdd.getNumPartitions()
 
 
+@pytest.mark.parametrize(("highest", "id_type"), [(2**16 - 1, "smallint"), (2**16, "int"), (2**31 - 1, "int")])
+def test_ids_are_shuffled_as_smallints_if_they_fit(spark, as_if_large, capsys, highest, id_type):
+    tokenizer = Tokenizer({b"a": 0, b"b": 2**15, b" ": highest})
+    encoded = encode_texts(documents(spark, ["ab a a a b", None]), tokenizer, frequent_words=1)
+    encoded.explain("formatted")
+    assert f"ids:array<{id_type}>" in capsys.readouterr().out and dict(encoded.dtypes)["token_ids"] == "array<int>"
+    assert rows(encoded, "doc_id", "token_ids") == [(0, [0, 2**15, *[highest, 0] * 3, highest, 2**15]), (1, [])]
+
+
 def test_unknown_ids_decode_to_null_and_partial_characters_to_bytes(spark, tokenizer):
     lists = [[], [tokenizer.ranks[b"\xc3"]], None, [1, None], [-1], [len(tokenizer.ranks)]]
     ids = literal_table(spark, "doc_id bigint, token_ids array<int>", enumerate(lists))
